@@ -1,0 +1,37 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a session on one machine may do without the setting."""
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tillstar-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
+    """Where a job writes: `work_dir` if the caller names one, else a new folder in the shared one."""
+    return work_dir.rstrip("/") if work_dir else f"{shared_folder(spark)}/tillstar-{uuid.uuid4().hex}"
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, so that later steps see the same rows even if executors are lost."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
