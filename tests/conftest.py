@@ -70,6 +70,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

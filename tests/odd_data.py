@@ -40,7 +40,7 @@ BROKEN_FIELDS = {
     "sale_quarter": ["5"],
     "store_name": ['"A, B"', '"The ""Hub"""', '""""', 'in"side', '"open', '"shut"x', ' "late"', "x" * 31, " "],
     "vendor_name": ['"' + 'a""' * 5000 + '"', "😀" * 25],
-    "store_id": ["#7", "﻿S1", "S" * 11],
+    "store_id": ["#7", "\ufeffS1", "S" * 11],
     "sales_channel": ["online", "Mail order catalogue", "Online,"],
 }
 
@@ -111,13 +111,13 @@ def _csv_lines(chance: random.Random, source: list[dict]) -> list[tuple]:
     faults += [{**chance.choice(faults), **chance.choice(faults)} for _ in range(150)]
     texts = [line(900_000 + chance.randrange(400), **fields) for fields in faults]
     texts += [line(900_000 + chance.randrange(400)) for _ in range(150)]
-    texts += [line(source[0]["transaction_id"]), header, "﻿" + header, "", " ", "," * 16, line(1).replace(",", ";")]
+    texts += [line(source[0]["transaction_id"]), header, "\ufeff" + header, "", " ", "," * 16, line(1).replace(",", ";")]
     chance.shuffle(texts)
 
     lines = [("header only.csv", 1, header), ("blank.csv", 1, ""), ("headless.csv", 4, line(7))]
     names = ["a.csv", "B.csv", "a+b %41=/c.csv", "_hidden.csv", ""]
     for index, name in enumerate(names):
-        lines.append((name, 1, line(8) if index == 1 else "﻿" + header))
+        lines.append((name, 1, line(8) if index == 1 else "\ufeff" + header))
         lines += [(name, 2 + place + place // 20, text) for place, text in enumerate(texts[index :: len(names)])]
     return lines
 

@@ -59,7 +59,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return sliced.withColumn(name, (start + F.col(_ROW)).cast(BIGINT)).drop(_SLICE, _ROW)
 
 
-def with_running(rows: DataFrame, order: Order, within: Sequence[str] = (), **measures: Running) -> DataFrame:
+def with_running(rows: DataFrame, order: Order, /, within: Sequence[str] = (), **measures: Running) -> DataFrame:
     """Add a column per measure: its aggregate over the rows of the same `within` group, up to and including this one."""
     sliced = _sorted_slices(rows, [*within, *order])
     so_far = Window.partitionBy(_SLICE, *within).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -46,6 +46,8 @@ log = logging.getLogger(__name__)
 
 # The release note that holds the last bronze load which the fact table reflects.
 LOADED_THROUGH = "bronze_load_id"
+# A rival can overtake a load three times: at the landing, at the dimensions and at the fact.
+RETRIES = 3
 
 
 class Step(str, Enum):
@@ -81,7 +83,7 @@ def load_mart(
     mode: Mode | str = Mode.AUTO,
     up_to: str | None = None,
     on_step: OnStep = lambda step: log.info("mart load: %s", step.value),
-    retries: int = 2,
+    retries: int = RETRIES,
 ) -> Warehouse:
     """Bring the mart up to date with the operational table, and return its warehouse.
 

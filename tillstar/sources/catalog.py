@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -33,10 +35,11 @@ class TableFiles:
 class Database:
     """The catalog database of one warehouse. Its tables are external, so dropping a name never touches a file."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
-        self.name = name
         self.path = path
+        self._owner = hashlib.sha256(path.encode()).hexdigest()[:16]
+        self.name = name or f"tillstar_{self._owner}"
 
     def qualified(self, table: str) -> str:
         return ".".join(f"`{part}`" for part in (*self.name.split("."), table))
@@ -44,21 +47,24 @@ class Database:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
-    def check_name_is_free(self, table: str) -> None:
-        """Refuse to take the name of a table that something other than this warehouse created."""
-        if not self.spark.catalog.tableExists(self.qualified(table)):
-            return
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
-        if properties.get(_OWNER_PROPERTY) != self.path:
-            raise ValueError(f"{self.qualified(table)} exists, but does not belong to the warehouse at {self.path}")
+    def location(self, table: str) -> str | None:
+        """Where the name points, or None if it is free. Raises if something other than this warehouse has taken it."""
+        name = self.qualified(table)
+        if not self.spark.catalog.tableExists(name):
+            return None
+        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        if entry.get("table_properties", {}).get(_OWNER_PROPERTY) != self._owner:
+            raise ValueError(f"{name} exists, but does not belong to the warehouse at {self.path}")
+        return entry["location"]
 
     def point(self, table: str, files: TableFiles) -> None:
         """Make the name stand for `files`. A query sees the old folders or the new ones, never a mixture."""
-        name = self.qualified(table)
-        exists = self.spark.catalog.tableExists(name)
-        if not exists:
+        name, location = self.qualified(table), self.location(table)
+        if location == files.location:
+            return
+        if location is None:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]} LOCATION {_quoted(self.path)}")
-        if not files.partition_by and not exists:
+        if not files.partition_by and location is None:
             self._create(name, files)
         elif not files.partition_by and self.read(table).schema == files.schema:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(files.location)}")
@@ -73,7 +79,7 @@ class Database:
         self.spark.sql(
             f"CREATE TABLE {name} ({files.schema.toDDL()}) USING parquet "
             + (f"PARTITIONED BY ({levels}) " if levels else "")
-            + f"LOCATION {_quoted(files.location)} TBLPROPERTIES ('{_OWNER_PROPERTY}' = {_quoted(self.path)})"
+            + f"LOCATION {_quoted(files.location)} TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{self._owner}')"
         )
         if files.partitions:
             additions = (

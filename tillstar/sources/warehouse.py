@@ -13,7 +13,6 @@ fails with `ConcurrentLoadError` instead of undoing the first.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict
@@ -147,11 +146,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str, database: str | None = None):
         self.spark = spark
         self.root = Folder(spark, path)
-        default_name = f"tillstar_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
-        self.database = Database(spark, database or default_name, self.root.path)
+        self.database = Database(spark, self.root.path, database)
         self._releases = Folder(spark, self.root.child("_releases"))
         self._newest = max(map(int, self._releases.matching("[0-9]*")), default=0)
-        self._named: dict[str, TableFiles] = {}
 
     def release(self, number: int | None = None) -> Release:
         """The newest release, or an earlier one. Reports that join several tables should read them from one."""
@@ -173,7 +170,7 @@ class Warehouse:
         files = self.release().files.get(table.name)
         if files is None:
             raise LookupError(f"the warehouse at {self.root.path} has no table {table.name}")
-        self._name(table.name, files)
+        self.database.point(table.name, files)
         return self.database.read(table.name).select(*files.schema.names)
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -186,21 +183,14 @@ class Warehouse:
     def add_release(self, release: Release, changed: Collection[str]) -> None:
         """Store the release, which is the moment it takes effect, and then bring the catalog in line with it."""
         for name in changed:
-            if name not in self._named:
-                self.database.check_name_is_free(name)
+            # This raises if the name is someone else's, while nothing has happened yet.
+            self.database.location(name)
         staged = Folder.staging_name()
         tables = {name: asdict(files) for name, files in release.files.items()}
         self._releases.write_json(f"{staged}/{_RELEASE_FILE}", {"tables": tables, "notes": release.notes})
         self._releases.reveal(staged, _release_name(release.number))
         for name in changed:
-            self._name(name, release.files[name])
-
-    def _name(self, name: str, files: TableFiles) -> None:
-        if name not in self._named:
-            self.database.check_name_is_free(name)
-        if self._named.get(name) != files:
-            self.database.point(name, files)
-            self._named[name] = files
+            self.database.point(name, release.files[name])
 
 
 def open_warehouse(
