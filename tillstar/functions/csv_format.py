@@ -1,14 +1,11 @@
 """The CSV delivery format: one record per line, 17 fields, quotes doubled inside quoted fields, nothing trimmed.
 
 Spark's CSV reader forgives what the sales table must refuse (stray quotes, `1e3`, `+1`, `1,000`) and cannot say which
-field was at fault, so incoming lines are split and typed by the expressions here.
+field was at fault, so incoming lines are split and typed by the SQL expressions here.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tillstar.schema import INT, SALE, TEXT, TEXT_COLUMNS
 
 # The order of the fields in a delivered file.
@@ -38,36 +35,44 @@ _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 _WHOLE_NUMBER = r"\A-?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+_NEEDS_QUOTES = r'\A\z|[,"\r\n]'
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_FORMED_LINE), quoted_fields)
+def split_fields(line: str) -> str:
+    """SQL for a line's fields with their quotes still on; null if its quoting is broken."""
+    return f"""
+        CASE
+            WHEN NOT contains({line}, '"') THEN split({line}, ',')
+            WHEN {line} RLIKE r'{_WELL_FORMED_LINE}' THEN regexp_extract_all({line} || ',', r'{_NEXT_FIELD}', 1)
+        END"""
 
 
-def field_text(field: Column) -> Column:
-    """What a well-formed field says; null if it is empty, with or without quotes."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def field_text(field: str) -> str:
+    """SQL for what a well-formed field says; null if it is empty, with or without quotes."""
+    return f"""
+        CASE
+            WHEN {field} IN ('', '""') THEN NULL
+            WHEN startswith({field}, '"') THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+            ELSE {field}
+        END"""
 
 
-def typed_value(text: Column, name: str) -> Column:
-    """`text` as a value of the sales column `name`; null if it is no plain number or does not fit the type."""
+def typed_value(text: str, name: str) -> str:
+    """SQL for `text` as a value of the sales column `name`; null if it is no plain number or does not fit the type."""
     data_type = SALE[name].dataType
     if data_type == TEXT:
         return text
-    return F.when(text.rlike(_WHOLE_NUMBER if data_type == INT else _DECIMAL_NUMBER), text.try_cast(data_type))
+    number = _WHOLE_NUMBER if data_type == INT else _DECIMAL_NUMBER
+    return f"CASE WHEN {text} RLIKE r'{number}' THEN try_cast({text} AS {data_type.simpleString()}) END"
 
 
-def record_line() -> Column:
-    """A sale as a line of a delivery, without the line end."""
-    return F.concat_ws(",", *(_written_field(name) for name in FIELD_ORDER))
+def record_line() -> str:
+    """SQL for a sale as a line of a delivery, without the line end."""
+    fields = (f"coalesce({_written_field(name)}, '')" for name in FIELD_ORDER)
+    return f"concat_ws(',', {', '.join(fields)})"
 
 
-def _written_field(name: str) -> Column:
-    value = F.col(name)
-    if name in TEXT_COLUMNS:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        value = F.when(value.rlike(r'\A\z|[,"\r\n]'), quoted).otherwise(value)
-    return F.coalesce(value.cast(TEXT), F.lit(""))
+def _written_field(name: str) -> str:
+    if name not in TEXT_COLUMNS:
+        return f"string({name})"
+    return f"""if({name} RLIKE r'{_NEEDS_QUOTES}', '"' || replace({name}, '"', '""') || '"', {name})"""

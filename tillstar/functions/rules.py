@@ -1,14 +1,11 @@
-"""The operational table's constraints as predicates, since Parquet folders enforce none of them."""
+"""The operational table's constraints as SQL conditions, since Parquet folders enforce none of them."""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tillstar.functions.sales import names_where
 from tillstar.schema import SALE_COLUMNS
@@ -38,36 +35,33 @@ ONLINE, IN_STORE = "Online", "In-Store"
 
 @dataclass(frozen=True)
 class Rule:
-    """A constraint: its name, the reason given to a sender who breaks it, and when each column breaks it."""
+    """A constraint: its name, the reason given to a sender who breaks it, and per column the SQL for a breach."""
 
     name: str
     reason: str
-    faults: Mapping[str, Column]
+    faults: Mapping[str, str]
 
     @property
-    def broken(self) -> Column:
-        """Whether any column breaks the rule. As in a SQL check, an unknown outcome passes."""
-        return F.coalesce(reduce(operator.or_, self.faults.values()), F.lit(False))
+    def broken(self) -> str:
+        """SQL for whether any column breaks the rule. As in a database's check, an unknown outcome passes."""
+        return f"({' OR '.join(self.faults.values())}) IS TRUE"
 
 
-def not_null_rule() -> Rule:
-    """The only rule that a null breaks."""
-    return Rule("not_null", "null_value", {name: F.isnull(name) for name in SALE_COLUMNS})
+# The only rule that a null breaks.
+NOT_NULL = Rule("not_null", "null_value", {name: f"{name} IS NULL" for name in SALE_COLUMNS})
 
-
-def record_rules() -> list[Rule]:
-    """Every rule on a single sales record, gravest first."""
-    return [
-        not_null_rule(),
-        Rule("max_length", "too_long", {name: F.length(name) > limit for name, limit in MAX_LENGTHS.items()}),
-        *(
-            Rule(rule, "out_of_range", {name: ~F.col(name).between(low, high)})
-            for rule, (name, low, high) in RANGES.items()
-        ),
-        Rule("channel_value", "bad_channel", {"sales_channel": ~F.col("sales_channel").isin(ONLINE, IN_STORE)}),
-    ]
+# Every rule on a single sales record, gravest first. The CSV loads, the quarantine and the scorecard all use this list.
+RECORD_RULES = (
+    NOT_NULL,
+    Rule("max_length", "too_long", {name: f"length({name}) > {limit}" for name, limit in MAX_LENGTHS.items()}),
+    *(
+        Rule(rule, "out_of_range", {name: f"{name} NOT BETWEEN {low} AND {high}"})
+        for rule, (name, low, high) in RANGES.items()
+    ),
+    Rule("channel_value", "bad_channel", {"sales_channel": f"sales_channel NOT IN ('{ONLINE}', '{IN_STORE}')"}),
+)
 
 
 def violations() -> Column:
     """The names of the rules that a record breaks, joined by commas; empty for a valid record."""
-    return names_where({rule.name: rule.broken for rule in record_rules()})
+    return names_where({rule.name: rule.broken for rule in RECORD_RULES})

@@ -20,11 +20,12 @@ def revenue_per_unit() -> Column:
     return F.try_divide("revenue", "units_sold")
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names of the conditions that hold, in alphabetical order, joined by commas."""
-    return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The names of the SQL conditions that hold, in alphabetical order, joined by commas."""
+    names = (f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
+    return F.expr(f"concat_ws(',', {', '.join(names)})")
 
 
 def differing_columns(one: str, other: str) -> Column:
     """Names the sales columns in which two structs differ. Null equals null and differs from every value."""
-    return names_where({name: F.expr(f"{one}.{name} IS DISTINCT FROM {other}.{name}") for name in SALE_COLUMNS})
+    return names_where({name: f"{one}.{name} IS DISTINCT FROM {other}.{name}" for name in SALE_COLUMNS})

@@ -2,28 +2,33 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
 with the logarithm of a component's size rather than with the length of its chains, and no step needs a node's
-neighbours in one place, only their minimum.
+neighbours in one place, only their minimum. After each pass every task also resolves the chains among its own edges.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import pin
+from tillstar.sources.scratch import pin_as_table
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
-    """For the nodes in the two columns of `links`: (node, root), where root is the lowest node that it is connected to.
+    """For the nodes in the two columns of `links`: (node, root), where root is the lowest node connected to it.
 
     Roots themselves have no row.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = pin(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = pin_as_table(_local_stars(edges.where(F.col("node") != F.col("root")).distinct()))
     while not _are_stars(edges):
-        edges = pin(_small_star(_large_star(edges)))
+        edges = pin_as_table(_local_stars(_small_star(_large_star(edges))))
     return edges
 
 
@@ -40,6 +45,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges by stars that connect the same nodes. This never adds to the number of edges."""
+
+    # A closure travels with the task, so executors need no copy of this package.
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = pa.concat_arrays(batch.columns).unique().sort()
+            ends = np.array([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+            own = np.arange(len(nodes))
+            root = own.copy()
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch([nodes, nodes.take(root)], schema=batch.schema).filter(root != own)
+
+    return edges.mapInArrow(to_stars, edges.schema)
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has a single root, and no root has one of its own."""
     ends = edges.select("node", F.lit(False).alias("as_root")).union(edges.select("root", F.lit(True)))

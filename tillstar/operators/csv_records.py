@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_format import FIELD_ORDER, field_text, split_fields, typed_value
-from tillstar.functions.rules import record_rules
-from tillstar.operators.joins import lookup
-from tillstar.schema import CSV_LINES, NUMBER_COLUMNS, SALE_COLUMNS, TEXT
+from tillstar.functions.rules import RECORD_RULES
+from tillstar.operators.joins import broadcast_if_small, lookup
+from tillstar.schema import CSV_LINES, NUMBER_COLUMNS, SALE_COLUMNS
+from tillstar.sources.scratch import pin
 
 LINE_COLUMNS = tuple(CSV_LINES.schema.names)
 REJECT_COLUMNS = (*LINE_COLUMNS, "reject_reason", "bad_column")
@@ -20,32 +21,38 @@ def parse_records(lines: DataFrame) -> DataFrame:
     `reject_reason` is null for a valid record. Pin the result before filtering on it, or the optimizer will copy the
     parsing into the filter once for every rule.
     """
-    records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    split = records.withColumn("_fields", split_fields(F.col("line_text")))
-    texts = split.select(
-        *LINE_COLUMNS,
-        (~F.equal_null(F.array_size("_fields"), F.lit(len(FIELD_ORDER)))).alias("_malformed"),
-        *(field_text(F.get("_fields", index)).alias(f"_text_{name}") for index, name in enumerate(FIELD_ORDER)),
+    texts = (f"{field_text(f'get(fields, {index})')} AS {name}_text" for index, name in enumerate(FIELD_ORDER))
+    values = (f"{typed_value(f'{name}_text', name)} AS {name}" for name in SALE_COLUMNS)
+    return (
+        lines.where("line_no <> 1 AND line_text <> ''")
+        .selectExpr(*LINE_COLUMNS, f"{split_fields('line_text')} AS fields")
+        .selectExpr(*LINE_COLUMNS, "array_size(fields) AS field_count", *texts)
+        .selectExpr("*", *values)
+        .selectExpr("*", f"{_first_fault()} AS fault")
+        .select(*LINE_COLUMNS, *SALE_COLUMNS, "fault.*")
     )
-    typed = texts.withColumns({name: typed_value(F.col(f"_text_{name}"), name) for name in SALE_COLUMNS})
-    return typed.withColumn("_fault", _first_fault()).select(*LINE_COLUMNS, *SALE_COLUMNS, "_fault.*")
 
 
 def reject_duplicates(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Enforce the primary key: of the valid records with one transaction id only the first passes, if it is new."""
+    """Enforce the primary key on pinned records: of the valid ones with an id only the first passes, if the id is new.
+
+    Only the contested ids are joined back. They are usually few, and then the wide records are not shuffled at all.
+    """
     place = F.struct("file_name", "line_no")
-    admitted = (
+    contested = (
         records.where(F.isnull("reject_reason"))
         .groupBy("transaction_id")
-        .agg(F.min(place).alias("_admitted"))
-        .join(stored.select("transaction_id"), "transaction_id", "left_anti")
+        .agg(F.count("*").alias("claims"), F.min(place).alias("first_claim"))
+        .join(stored.selectExpr("transaction_id", "true AS is_taken"), "transaction_id", "left")
+        .where("is_taken OR claims > 1")
     )
-    duplicate = F.isnull("reject_reason") & ~F.equal_null(place, "_admitted")
+    is_duplicate = F.isnull("reject_reason") & (F.col("is_taken") | (place != F.col("first_claim")))
     verdict = {
-        "reject_reason": F.when(duplicate, "duplicate_key").otherwise(F.col("reject_reason")),
-        "bad_column": F.when(duplicate, "transaction_id").otherwise(F.col("bad_column")),
+        "reject_reason": F.when(is_duplicate, "duplicate_key").otherwise(F.col("reject_reason")),
+        "bad_column": F.when(is_duplicate, "transaction_id").otherwise(F.col("bad_column")),
     }
-    return lookup(records, admitted, "transaction_id").withColumns(verdict).drop("_admitted")
+    judged = lookup(records, broadcast_if_small(pin(contested)), "transaction_id").withColumns(verdict)
+    return judged.drop("claims", "first_claim", "is_taken")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -58,18 +65,14 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("reject_reason")).select(*REJECT_COLUMNS)
 
 
-def _first_fault() -> Column:
-    """The gravest reason that applies, with the first column in field order that gives it."""
-    faults = {"bad_number": {name: F.isnotnull(f"_text_{name}") & F.isnull(name) for name in NUMBER_COLUMNS}}
-    for rule in record_rules():
+def _first_fault() -> str:
+    """SQL for the gravest reason that applies, with the first column in field order that gives it."""
+    faults = {"bad_number": {name: f"{name}_text IS NOT NULL AND {name} IS NULL" for name in NUMBER_COLUMNS}}
+    for rule in RECORD_RULES:
         faults.setdefault(rule.reason, {}).update(rule.faults)
 
-    fault = F.when(F.col("_malformed"), _fault("malformed", None))
+    cases = [f"WHEN field_count IS DISTINCT FROM {len(FIELD_ORDER)} THEN struct('malformed', NULL)"]
     for reason, by_column in faults.items():
         for name in sorted(by_column, key=FIELD_ORDER.index):
-            fault = fault.when(by_column[name], _fault(reason, name))
-    return fault
-
-
-def _fault(reason: str, column: str | None) -> Column:
-    return F.struct(F.lit(reason).alias("reject_reason"), F.lit(column).cast(TEXT).alias("bad_column"))
+            cases.append(f"WHEN {by_column[name]} THEN struct('{reason}', '{name}')")
+    return f"CAST(CASE {' '.join(cases)} END AS STRUCT<reject_reason: STRING, bad_column: STRING>)"

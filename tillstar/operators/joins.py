@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BYTES_PER_FIELD = 8
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def lookup(rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join many `rows` to the one entry that each key has. A null key finds the entry with a null key, if there is one.
+    """Join many `rows` to the one entry that each key has. A null key finds the entry with a null key, if any.
 
     Spark broadcasts `entries` if it finds them small. Otherwise adaptive execution splits the partitions of hot keys,
     which it can do only if the join has shuffles of its own. A plain equality would share the shuffle of a neighbouring
@@ -22,6 +26,20 @@ def lookup(rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: st
     return rows.join(entries.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_small(entries: DataFrame) -> DataFrame:
+    """Measure pinned `entries`, and mark them for broadcast if they are within the session's threshold for that.
+
+    Spark takes what was derived from a large table to be large, and finds out otherwise only after it has shuffled both
+    sides of the join. Entries beyond the threshold are returned as they are, and joined by a shuffle.
+    """
+    sizes = [str(_BYTES_PER_FIELD * (len(entries.columns) + 1))]
+    for name, data_type in entries.dtypes:
+        if data_type.startswith(("string", "binary", "struct", "array", "map")):
+            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+    size = entries.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return F.broadcast(entries) if size <= _broadcast_threshold(entries.sparkSession) else entries
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
@@ -34,3 +52,9 @@ def in_range_of(batch: DataFrame, name: str) -> Column:
     """
     lowest, highest = batch.agg(F.min(name), F.max(name)).first()
     return F.col(name).between(F.lit(lowest), F.lit(highest))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)

@@ -1,4 +1,7 @@
-"""MERGE for tables that have none: each function returns what the stored rows become."""
+"""MERGE for tables that have none, in two steps: find the rows that change, then apply them to the stored ones.
+
+Between the steps a caller learns which partitions hold a changed row, and can leave all others as they are.
+"""
 
 from __future__ import annotations
 
@@ -7,37 +10,71 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import stack
+from tillstar.operators.joins import broadcast_if_small, stack
+from tillstar.sources.scratch import pin
 
 
 class AmbiguousMergeError(ValueError):
     """Two incoming rows have the same key, so it is open which of them a stored row should become."""
 
 
-def require_unique(incoming: DataFrame, keys: Sequence[str]) -> None:
-    """Raise `AmbiguousMergeError` if two rows share all `keys`. Rows with a null key match nothing and may repeat."""
-    clash = incoming.dropna(subset=list(keys)).groupBy(*keys).count().where(F.col("count") > 1).first()
-    if clash:
-        raise AmbiguousMergeError(f"{clash['count']} incoming rows share the key {dict(zip(keys, clash))}")
-
-
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update every stored row that matches an incoming one on all `keys`, insert the other incoming rows, keep the rest.
 
     Null keys match nothing, repeated stored rows stay repeated, and columns that only `stored` has keep their values.
-    It is a left join and an anti join because Spark cannot split a hot key in the single full join that would do.
     """
-    require_unique(incoming, keys)
-    keys = list(keys)
+    return apply_changes(stored, find_changes(stored, incoming, keys), keys)
+
+
+def find_changes(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows that are new or differ from a stored one, pinned, with the number of `stored_rows` they match.
+
+    Both sides meet in one aggregation instead of a join, so any number of copies is combined before the shuffle.
+    Raises `AmbiguousMergeError` if two incoming rows share all `keys`. Rows with a null key are new and may repeat.
+    """
     values = [name for name in incoming.columns if name not in keys]
-    matched = stored.join(incoming.select(*keys, F.struct(*values).alias("_incoming")), keys, "left")
-    updated = matched.withColumns(
-        {name: F.when(F.isnull("_incoming"), F.col(name)).otherwise(F.col(f"_incoming.{name}")) for name in values}
+    can_match = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    is_change = ["incoming_rows > 1", "stored_rows = 0", *(f"{name}_varies" for name in values)]
+
+    both = stack([stored.select(*incoming.columns), incoming.withColumn("is_incoming", F.lit(True))])
+    compared = (
+        both.where(can_match)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(is_incoming) AS incoming_rows"),
+            F.expr("count(*) - count(is_incoming) AS stored_rows"),
+            *(F.expr(f"max(if(is_incoming, {name}, NULL)) AS {name}") for name in values),
+            *(F.expr(f"{_varies(name)} AS {name}_varies") for name in values),
+        )
+        .where(f"incoming_rows > 0 AND ({' OR '.join(is_change)})")
+        .select(*incoming.columns, "incoming_rows", "stored_rows")
     )
-    inserted = incoming.join(stored.select(*keys).distinct(), keys, "left_anti")
-    return stack([updated.select(*stored.columns), inserted])
+    changes = pin(stack([compared, incoming.where(~can_match).withColumn("stored_rows", F.lit(0))]))
+    if clash := changes.where("incoming_rows > 1").orderBy(*keys).first():
+        key = {name: clash[name] for name in keys}
+        raise AmbiguousMergeError(f"{clash.incoming_rows} incoming rows share the key {key}")
+    return changes.drop("incoming_rows")
+
+
+def updates(changes: DataFrame) -> DataFrame:
+    """Those rows from `find_changes` that overwrite stored ones."""
+    return changes.where("stored_rows > 0").drop("stored_rows")
+
+
+def inserts(changes: DataFrame) -> DataFrame:
+    """Those rows from `find_changes` that match no stored one."""
+    return changes.where("stored_rows = 0").drop("stored_rows")
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with the updates made and the inserts added. `stored` need only hold the rows to be updated."""
+    overwriting = broadcast_if_small(updates(changes))
+    values = [name for name in overwriting.columns if name not in keys]
+    matched = stored.join(overwriting.select(*keys, F.struct(*values).alias("_new")), list(keys), "left")
+    updated = matched.withColumns({name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in values})
+    return stack([updated.select(*stored.columns), inserts(changes)])
 
 
-def replace_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Put each incoming row in place of the stored one with its `key`, or add it. Both sides hold each key once."""
-    return stack([stored.join(incoming.select(key), key, "left_anti").select(*stored.columns), incoming])
+def _varies(name: str) -> str:
+    """SQL for whether a group has several values in a column, null counting as one."""
+    return f"(min({name}) < max({name}) OR count({name}) NOT IN (0, count(*)))"

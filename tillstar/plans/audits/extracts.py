@@ -11,7 +11,7 @@ from tillstar.operators.ordering import running_count, running_max, with_running
 from tillstar.operators.versions import latest_versions
 from tillstar.plans.ingest.watermark import SEED_MARK, current_mark
 from tillstar.schema import BIGINT, BRONZE, SALE_COLUMNS, SOURCE, WATERMARK
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 
 REGULAR_ID = r"\ATXN([0-9]{1,18})\z"
 
@@ -82,18 +82,18 @@ def source_differences(source: DataFrame, sales: DataFrame, mark: str) -> DataFr
     )
 
 
-def watermark_advance_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_advance_log(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rebuild how the mark moved load by load, and count the sales that arrived behind it."""
-    return mark_history(read_input(spark, data_dir, BRONZE))
+    return mark_history(read_input(spark, inputs, BRONZE))
 
 
-def watermark_id_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_id_order_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the transaction ids that a mark compared as text would skip, as it does 'TXN1000000' after 'TXN999999'."""
-    return misordered_ids(read_input(spark, data_dir, SOURCE))
+    return misordered_ids(read_input(spark, inputs, SOURCE))
 
 
-def source_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_bronze_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the operational table with bronze sale by sale, exposing the changes that an extract by id misses."""
-    mark = current_mark(read_input(spark, data_dir, WATERMARK))
-    sales = latest_versions(read_input(spark, data_dir, BRONZE))
-    return source_differences(read_input(spark, data_dir, SOURCE), sales, mark)
+    mark = current_mark(read_input(spark, inputs, WATERMARK))
+    sales = latest_versions(read_input(spark, inputs, BRONZE))
+    return source_differences(read_input(spark, inputs, SOURCE), sales, mark)

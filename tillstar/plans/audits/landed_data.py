@@ -12,7 +12,7 @@ from tillstar.functions.rules import record_rules
 from tillstar.operators.joins import stack
 from tillstar.operators.versions import earliest_versions, latest_versions
 from tillstar.schema import BRONZE, MONEY_TOTAL, SALE_COLUMNS, TEXT, TEXT_COLUMNS, columns
-from tillstar.sources.inputs import literal_rows, read_input
+from tillstar.sources.inputs import Inputs, literal_rows, read_input
 
 # Each descriptive attribute, with the business key that ought to determine it.
 DETERMINED_BY = {
@@ -155,31 +155,31 @@ def landing_lags(landed: DataFrame) -> DataFrame:
     )
 
 
-def load_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_quality_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score each load against each record rule, so that a bad delivery stands out before it reaches gold."""
-    return rule_failures(read_input(spark, data_dir, BRONZE))
+    return rule_failures(read_input(spark, inputs, BRONZE))
 
 
-def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_transaction_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Report the primary-key violations in bronze, telling plain repeats from conflicting versions."""
-    return repeated_transactions(read_input(spark, data_dir, BRONZE))
+    return repeated_transactions(read_input(spark, inputs, BRONZE))
 
 
-def calendar_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_consistency_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find sales whose date columns contradict the calendar, each other or the time of landing."""
-    return calendar_faults(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return calendar_faults(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
-def attribute_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_conflict_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the stores, vendors and products whose sales disagree about them, although a dimension has one row for each."""
-    return attribute_conflicts(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return attribute_conflicts(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Profile every sales column of bronze, to compare what lands with the declared types and limits."""
-    return column_profile(read_input(spark, data_dir, BRONZE))
+    return column_profile(read_input(spark, inputs, BRONZE))
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how long each store's sales take to reach bronze, to know when a reporting period can be closed."""
-    return landing_lags(read_input(spark, data_dir, BRONZE))
+    return landing_lags(read_input(spark, inputs, BRONZE))

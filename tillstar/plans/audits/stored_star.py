@@ -9,7 +9,7 @@ from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.operators.joins import stack
 from tillstar.operators.star import Dimensions
 from tillstar.schema import FACT, FACT_KEYS, MONEY_TOTAL, SHARED_DIMENSIONS, SOURCE, STORE, TRANSACTION, Dimension
-from tillstar.sources.inputs import read_dimensions, read_input
+from tillstar.sources.inputs import Inputs, read_dimensions, read_input
 
 
 def key_integrity(fact: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -76,18 +76,18 @@ def store_balances(fact: DataFrame, dimensions: Dimensions, source: DataFrame) -
     )
 
 
-def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_integrity_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Audit each stored dimension for doubled and unused members, and the fact for keys that point nowhere."""
-    fact = read_input(spark, data_dir, FACT)
-    return stack(key_integrity(fact, members, dimension) for dimension, members in read_dimensions(spark, data_dir).items())
+    fact = read_input(spark, inputs, FACT)
+    return stack(key_integrity(fact, members, dimension) for dimension, members in read_dimensions(spark, inputs).items())
 
 
-def fact_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_grain_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the transactions that occupy more than one fact row."""
-    return grain_violations(read_input(spark, data_dir, FACT), read_input(spark, data_dir, TRANSACTION.table))
+    return grain_violations(read_input(spark, inputs, FACT), read_input(spark, inputs, TRANSACTION.table))
 
 
-def gold_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_source_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reconcile the fact table with the operational table store by store, over the range that gold has loaded."""
-    fact, source = read_input(spark, data_dir, FACT), read_input(spark, data_dir, SOURCE)
-    return store_balances(fact, read_dimensions(spark, data_dir), source)
+    fact, source = read_input(spark, inputs, FACT), read_input(spark, inputs, SOURCE)
+    return store_balances(fact, read_dimensions(spark, inputs), source)

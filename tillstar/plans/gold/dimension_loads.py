@@ -15,7 +15,7 @@ from tillstar.operators.star import Dimensions
 from tillstar.operators.versions import to_silver
 from tillstar.parallel import side_by_side
 from tillstar.schema import BRONZE, DIMENSIONS, PRODUCT, STORE, TEXT, TRANSACTION, VENDOR, Dimension
-from tillstar.sources.inputs import read_dimensions, read_input
+from tillstar.sources.inputs import Inputs, read_dimensions, read_input
 from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
@@ -92,39 +92,39 @@ def _attribute(dimension: Dimension) -> Column:
     return F.col(dimension.attributes[0]) if dimension.attributes else F.lit(None).cast(TEXT)
 
 
-def _load_stored(sales: DataFrame, dimension: Dimension, data_dir: str, work_dir: str | None, mode: str) -> DataFrame:
-    warehouse = open_warehouse(sales.sparkSession, work_dir, data_dir, adopting=[dimension.table])
+def _load_stored(sales: DataFrame, dimension: Dimension, inputs: Inputs, work_dir: str | None, mode: str) -> DataFrame:
+    warehouse = open_warehouse(sales.sparkSession, work_dir, inputs, adopting=[dimension.table])
     load_dimensions(warehouse, [dimension], sales, mode)
     return warehouse.table(dimension.table)
 
 
-def dim_product_load(spark: SparkSession, data_dir: str, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
+def dim_product_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
     """Overwrite the category codes of known SKUs and add the new SKUs. Returns the product dimension."""
-    return _load_stored(to_silver(read_input(spark, data_dir, BRONZE)), PRODUCT, data_dir, work_dir, mode)
+    return _load_stored(to_silver(read_input(spark, inputs, BRONZE)), PRODUCT, inputs, work_dir, mode)
 
 
-def dim_store_load(spark: SparkSession, data_dir: str, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
+def dim_store_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
     """Give known stores the name on their latest sale and add the new stores. Returns the store dimension."""
-    return _load_stored(to_silver(read_input(spark, data_dir, BRONZE)), STORE, data_dir, work_dir, mode)
+    return _load_stored(to_silver(read_input(spark, inputs, BRONZE)), STORE, inputs, work_dir, mode)
 
 
-def dim_vendor_load(spark: SparkSession, data_dir: str, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
+def dim_vendor_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
     """Add the vendors that current sales name for the first time. Returns the vendor dimension."""
-    return _load_stored(to_silver(read_input(spark, data_dir, BRONZE)), VENDOR, data_dir, work_dir, mode)
+    return _load_stored(to_silver(read_input(spark, inputs, BRONZE)), VENDOR, inputs, work_dir, mode)
 
 
 def dim_transaction_load(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, mode: str = "auto"
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto"
 ) -> DataFrame:
     """Give new transactions gapless keys in the order of their ids. Returns the transaction dimension."""
     # Every version of a sale has the same id, so there is no need to find the latest.
-    return _load_stored(read_input(spark, data_dir, BRONZE), TRANSACTION, data_dir, work_dir, mode)
+    return _load_stored(read_input(spark, inputs, BRONZE), TRANSACTION, inputs, work_dir, mode)
 
 
-def dimensions_first_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def dimensions_first_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Create all four dimensions from nothing, keyed from 1. Returns their members in one list."""
     warehouse = open_warehouse(spark, work_dir)
-    load_dimensions(warehouse, DIMENSIONS, pin(member_columns(to_silver(read_input(spark, data_dir, BRONZE)))))
+    load_dimensions(warehouse, DIMENSIONS, pin(member_columns(to_silver(read_input(spark, inputs, BRONZE)))))
     return stack(
         warehouse.table(dimension.table).select(
             F.lit(dimension.name).alias("dimension_name"),
@@ -136,7 +136,7 @@ def dimensions_first_load(spark: SparkSession, data_dir: str, work_dir: str | No
     )
 
 
-def dimension_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_change_preview(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show which incoming members are new, would be overwritten or would stay as they are. No table is written."""
-    sales = pin(member_columns(to_silver(read_input(spark, data_dir, BRONZE))))
-    return preview_changes(sales, read_dimensions(spark, data_dir))
+    sales = pin(member_columns(to_silver(read_input(spark, inputs, BRONZE))))
+    return preview_changes(sales, read_dimensions(spark, inputs))

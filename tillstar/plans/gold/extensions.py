@@ -12,7 +12,7 @@ from tillstar.operators.dimensions import members_in
 from tillstar.operators.joins import lookup, stack
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, FACT, PRODUCT, SOURCE, TRANSACTION, VENDOR, Table
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
@@ -94,27 +94,27 @@ def widen_dimensions(warehouse: Warehouse, sales: DataFrame) -> None:
     draft.publish()
 
 
-def dim_date_build(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def dim_date_build(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Build the date dimension from the sales' separate day, month and year columns."""
-    return open_warehouse(spark, work_dir).save(DIM_DATE, date_dimension(read_input(spark, data_dir, SOURCE)))
+    return open_warehouse(spark, work_dir).save(DIM_DATE, date_dimension(read_input(spark, inputs, SOURCE)))
 
 
-def store_name_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def store_name_history(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Recover the store names that the dimension has overwritten, as a table of dated versions."""
-    return open_warehouse(spark, work_dir).save(STORE_HISTORY, name_versions(read_input(spark, data_dir, SOURCE)))
+    return open_warehouse(spark, work_dir).save(STORE_HISTORY, name_versions(read_input(spark, inputs, SOURCE)))
 
 
-def fact_column_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fact_column_backfill(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Widen the stored fact table so that it can answer questions by time and by buyer."""
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=[TRANSACTION.table, FACT])
-    widen_fact(warehouse, latest_versions(read_input(spark, data_dir, BRONZE)))
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=[TRANSACTION.table, FACT])
+    widen_fact(warehouse, latest_versions(read_input(spark, inputs, BRONZE)))
     return warehouse.table(FACT)
 
 
-def dimension_attribute_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def dimension_attribute_backfill(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Add category, brand and vendor name to the stored members. Returns one row per member and added attribute."""
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=[PRODUCT.table, VENDOR.table])
-    widen_dimensions(warehouse, latest_versions(read_input(spark, data_dir, BRONZE)))
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=[PRODUCT.table, VENDOR.table])
+    widen_dimensions(warehouse, latest_versions(read_input(spark, inputs, BRONZE)))
     return stack(
         warehouse.table(dimension.table)
         .withColumnsRenamed({dimension.key: "member_key", dimension.business_key: "business_key"})

@@ -24,7 +24,7 @@ from tillstar.schema import (
     Table,
     columns,
 )
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
 
@@ -67,15 +67,15 @@ def load_fact(warehouse: Warehouse, sales: DataFrame) -> None:
     draft.publish()
 
 
-def fact_sales_first_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fact_sales_first_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Create the fact table with one row per sale. A business key without a member gives a null key."""
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=DIMENSION_TABLES)
-    load_fact(warehouse, to_silver(read_input(spark, data_dir, BRONZE)))
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=DIMENSION_TABLES)
+    load_fact(warehouse, to_silver(read_input(spark, inputs, BRONZE)))
     return warehouse.table(FACT)
 
 
-def fact_sales_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fact_sales_merge(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Merge the sales into the stored fact table: corrected amounts overwrite, new sales are added, nothing is deleted."""
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=STAR_TABLES)
-    load_fact(warehouse, to_silver(read_input(spark, data_dir, BRONZE)))
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
+    load_fact(warehouse, to_silver(read_input(spark, inputs, BRONZE)))
     return warehouse.table(FACT)

@@ -26,7 +26,7 @@ from tillstar.schema import (
     Dimension,
     Table,
 )
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
@@ -157,29 +157,29 @@ def _stage_renumbered(draft: Draft, dimension: Dimension) -> DataFrame:
     return draft.read_last_write(key_map_table(dimension)).withColumnRenamed("old_key", dimension.key)
 
 
-def fact_missing_key_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fact_missing_key_repair(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Fill the broken keys of stored fact rows from the sales behind them. Returns the repaired fact table."""
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=STAR_TABLES)
-    repair_missing_keys(warehouse, read_input(spark, data_dir, SOURCE))
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
+    repair_missing_keys(warehouse, read_input(spark, inputs, SOURCE))
     return warehouse.table(FACT)
 
 
-def fact_source_sync(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fact_source_sync(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Carry the source's corrections and deletions into the fact table. Returns it, with one row per transaction."""
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=STAR_TABLES)
-    sync_with_source(warehouse, read_input(spark, data_dir, SOURCE))
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
+    sync_with_source(warehouse, read_input(spark, inputs, SOURCE))
     return warehouse.table(FACT)
 
 
-def dim_store_duplicate_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def dim_store_duplicate_repair(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Collapse stores that are in the dimension several times. Returns the repointed fact rows with their stores."""
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=[STORE.table, FACT])
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=[STORE.table, FACT])
     merge_doubled_stores(warehouse)
     return with_members(warehouse.table(FACT), {STORE: warehouse.table(STORE.table)})
 
 
-def surrogate_key_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def surrogate_key_compaction(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Make the sparse keys of all four dimensions dense. Returns the fact table under the new keys."""
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=STAR_TABLES)
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
     compact_keys(warehouse)
     return warehouse.table(FACT)

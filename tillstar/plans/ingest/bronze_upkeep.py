@@ -11,7 +11,7 @@ from tillstar.functions.sales import differing_columns
 from tillstar.operators.joins import stack
 from tillstar.parallel import side_by_side
 from tillstar.schema import BIGINT, BRONZE, SALE_COLUMNS
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import work_folder
 
 
@@ -71,11 +71,11 @@ def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def bronze_validate_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def bronze_validate_quarantine(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Split bronze into valid rows and a quarantine. Returns the verdict on each landing of each sale."""
     work_dir = work_folder(spark, work_dir)
     valid, quarantined = split_by_validity(
-        read_input(spark, data_dir, BRONZE), f"{work_dir}/bronze_valid", f"{work_dir}/bronze_quarantine"
+        read_input(spark, inputs, BRONZE), f"{work_dir}/bronze_valid", f"{work_dir}/bronze_quarantine"
     )
     return (
         stack([valid.withColumn("violations", F.lit("")), quarantined])
@@ -85,9 +85,9 @@ def bronze_validate_quarantine(spark: SparkSession, data_dir: str, work_dir: str
     )
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def bronze_compaction(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Rewrite bronze without the repeats that retried copies left. Returns each landing month before and after."""
-    landed = read_input(spark, data_dir, BRONZE)
+    landed = read_input(spark, inputs, BRONZE)
     compacted = compact(landed, f"{work_folder(spark, work_dir)}/bronze_compacted")
     before = _with_landing_month(landed).groupBy("landing_month").agg(F.count("*").alias("rows_before"))
     loads = (
@@ -104,6 +104,6 @@ def bronze_compaction(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
-def bronze_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_change_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turn repeated landings into real inserts and updates, so that later layers handle only what changed."""
-    return change_feed(read_input(spark, data_dir, BRONZE))
+    return change_feed(read_input(spark, inputs, BRONZE))

@@ -10,7 +10,7 @@ from tillstar.operators.csv_records import REJECT_COLUMNS, accepted, parse_recor
 from tillstar.parallel import side_by_side
 from tillstar.schema import BIGINT, CSV_LINES, SALE, SALE_COLUMNS, SOURCE, TEXT, Table, columns
 from tillstar.sources.csv_files import read_deliveries, read_monthly_batches, write_deliveries, write_monthly_batches
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
@@ -52,23 +52,23 @@ def _fingerprint(sales: DataFrame) -> Row:
     return sales.agg(F.count("*").alias("sales"), F.bit_xor(F.xxhash64(*SALE_COLUMNS)).alias("checksum")).first()
 
 
-def csv_batch_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def csv_batch_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Restore the archived deliveries to CSV files and load them. Returns the sales table, with each row's origin."""
     deliveries = work_folder(spark)
-    write_deliveries(read_input(spark, data_dir, CSV_LINES), deliveries)
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=[SALES_TABLE])
+    write_deliveries(read_input(spark, inputs, CSV_LINES), deliveries)
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=[SALES_TABLE])
     load_csv_batches(warehouse, deliveries)
     return warehouse.table(SALES_TABLE)
 
 
-def csv_quarantine_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def csv_quarantine_lines(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """List the delivered lines that the sales table would refuse, with reason and column, for the sender to fix."""
-    records = parse_records(read_input(spark, data_dir, CSV_LINES)).select(*REJECT_COLUMNS, "transaction_id")
-    refused = rejected(reject_duplicates(pin(records), read_input(spark, data_dir, SOURCE)))
+    records = parse_records(read_input(spark, inputs, CSV_LINES)).select(*REJECT_COLUMNS, "transaction_id")
+    refused = rejected(reject_duplicates(pin(records), read_input(spark, inputs, SOURCE)))
     return open_warehouse(spark, work_dir).save(CSV_QUARANTINE, refused)
 
 
-def sales_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def sales_csv_export(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Export the sales table as monthly batches in the delivery format. Returns each sale's line."""
-    exported = export_sales(read_input(spark, data_dir, SOURCE), f"{work_folder(spark, work_dir)}/csv_export")
+    exported = export_sales(read_input(spark, inputs, SOURCE), f"{work_folder(spark, work_dir)}/csv_export")
     return exported.select("transaction_id", "sale_year", "sale_month", record_line().alias("line_text"))

@@ -12,7 +12,7 @@ from tillstar.operators.ordering import number_rows
 from tillstar.plans.ingest.watermark import current_mark, stage_mark
 from tillstar.schema import BRONZE, SOURCE, WATERMARK
 from tillstar.sources.bronze import Bronze
-from tillstar.sources.inputs import input_path, read_input
+from tillstar.sources.inputs import Inputs, input_path, read_input
 from tillstar.sources.scratch import work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
@@ -112,12 +112,12 @@ def backfill_gaps(source: DataFrame, bronze: Bronze, mark: str) -> DataFrame:
     )
 
 
-def watermark_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def watermark_extract(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Copy the sales above the stored mark to bronze and advance the mark. Returns bronze, with both marks."""
     work_dir = work_folder(spark, work_dir)
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=[WATERMARK])
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=[WATERMARK])
     bronze = Bronze(spark, f"{work_dir}/bronze")
-    previous_mark = run_extract(read_input(spark, data_dir, SOURCE), bronze, warehouse)
+    previous_mark = run_extract(read_input(spark, inputs, SOURCE), bronze, warehouse)
     return bronze.read().select(
         *SOURCE.schema.names,
         F.lit(previous_mark).alias("previous_mark"),
@@ -125,13 +125,13 @@ def watermark_extract(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
-def extract_range_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_range_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cut the source into 64 equally large id ranges, so that a first extract can run in balanced batches."""
-    return id_ranges(read_input(spark, data_dir, SOURCE))
+    return id_ranges(read_input(spark, inputs, SOURCE))
 
 
-def watermark_gap_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def watermark_gap_backfill(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Land the sales that the mark has passed but bronze never got, and report their runs. The mark stays as it is."""
-    bronze = Bronze(spark, f"{work_folder(spark, work_dir)}/bronze", history=[input_path(data_dir, BRONZE)])
-    mark = current_mark(read_input(spark, data_dir, WATERMARK))
-    return backfill_gaps(read_input(spark, data_dir, SOURCE), bronze, mark)
+    bronze = Bronze(spark, f"{work_folder(spark, work_dir)}/bronze", history=[input_path(inputs, BRONZE)])
+    mark = current_mark(read_input(spark, inputs, WATERMARK))
+    return backfill_gaps(read_input(spark, inputs, SOURCE), bronze, mark)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.schema import SOURCE, WATERMARK
-from tillstar.sources.inputs import literal_rows, read_input
+from tillstar.sources.inputs import Inputs, literal_rows, read_input
 from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
 # The start value. It sorts below every id in use; the smallest id itself would not do, since extracts begin above it.
@@ -32,13 +32,13 @@ def create_control_table(warehouse: Warehouse) -> None:
         draft.publish()
 
 
-def watermark_setup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def watermark_setup(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Create the control table, and count the source sales that extracts will and will not reach from its mark."""
     warehouse = open_warehouse(spark, work_dir)
     create_control_table(warehouse)
     mark = current_mark(warehouse.table(WATERMARK))
     pending = F.col("transaction_id") > mark
-    return read_input(spark, data_dir, SOURCE).agg(
+    return read_input(spark, inputs, SOURCE).agg(
         F.lit(mark).alias("last_load"),
         F.min("transaction_id").alias("min_transaction_id"),
         F.max("transaction_id").alias("max_transaction_id"),

@@ -13,7 +13,7 @@ from tillstar.plans.gold.fact_loads import dimensions_of
 from tillstar.plans.ingest.watermark import current_mark
 from tillstar.plans.mart.load import MartPaths, Step, load_mart, read_mart
 from tillstar.schema import DIMENSIONS, FACT, SOURCE, STAR_TABLES, TRANSACTION, WATERMARK
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Release, open_warehouse
 
@@ -59,13 +59,13 @@ def release_figures(release: Release, new_sales: DataFrame) -> DataFrame:
     )
 
 
-def mart_restart_after_stop(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def mart_restart_after_stop(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Load the source up to the stored mark, stop the next load before the fact table, and start it again.
 
     Returns the fact rows with their business keys and the final mark, which are those of two undisturbed loads.
     """
-    source = read_input(spark, data_dir, SOURCE)
-    cut = current_mark(read_input(spark, data_dir, WATERMARK))
+    source = read_input(spark, inputs, SOURCE)
+    cut = current_mark(read_input(spark, inputs, WATERMARK))
     paths = MartPaths.under(work_folder(spark, work_dir))
     warehouse = load_mart(source, paths, Mode.INITIAL, up_to=cut)
     before = warehouse.release()
@@ -78,7 +78,7 @@ def mart_restart_after_stop(spark: SparkSession, data_dir: str, work_dir: str |
     return read_mart(load_mart(source, paths, Mode.INCREMENTAL))
 
 
-def overlapping_load_guard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def overlapping_load_guard(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Let a second nightly load overtake the first, then audit every state that a report could have read meanwhile.
 
     The overtaken load is refused when it comes to publish; it starts again and finds nothing left to do. Returns one
@@ -86,8 +86,8 @@ def overlapping_load_guard(spark: SparkSession, data_dir: str, work_dir: str | N
     dangling rows than before the loads. `refused_attempts` counts how often a load had to start again.
     """
     work_dir = work_folder(spark, work_dir)
-    warehouse = open_warehouse(spark, work_dir, data_dir, adopting=[*STAR_TABLES, WATERMARK])
-    source, paths, first = read_input(spark, data_dir, SOURCE), MartPaths.under(work_dir), warehouse.release()
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=[*STAR_TABLES, WATERMARK])
+    source, paths, first = read_input(spark, inputs, SOURCE), MartPaths.under(work_dir), warehouse.release()
     steps: list[Step] = []
 
     def overtake_once(step: Step) -> None:

@@ -38,7 +38,7 @@ from tillstar.schema import (
 )
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.files import ConcurrentLoadError
-from tillstar.sources.inputs import input_path, read_input
+from tillstar.sources.inputs import Inputs, input_path, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
 
@@ -199,16 +199,16 @@ def read_mart(warehouse: Warehouse, *attributes: str) -> DataFrame:
     return fact.withColumn("last_load", F.lit(current_mark(release.read(WATERMARK))))
 
 
-def mart_initial_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def mart_initial_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Build the whole mart from the operational table. Returns the fact rows with everything that they point to."""
     paths = MartPaths.under(work_folder(spark, work_dir))
-    warehouse = load_mart(read_input(spark, data_dir, SOURCE), paths, Mode.INITIAL)
+    warehouse = load_mart(read_input(spark, inputs, SOURCE), paths, Mode.INITIAL)
     return read_mart(warehouse, "product_category_code", "store_name")
 
 
-def mart_incremental_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def mart_incremental_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Run the nightly load on the stored bronze, star and mark. Returns the fact rows with their business keys."""
     work_dir = work_folder(spark, work_dir)
-    open_warehouse(spark, work_dir, data_dir, adopting=[*STAR_TABLES, WATERMARK])
-    paths = MartPaths.under(work_dir, bronze_history=(input_path(data_dir, BRONZE),))
-    return read_mart(load_mart(read_input(spark, data_dir, SOURCE), paths, Mode.INCREMENTAL)).drop("last_load")
+    open_warehouse(spark, work_dir, inputs, adopting=[*STAR_TABLES, WATERMARK])
+    paths = MartPaths.under(work_dir, bronze_history=(input_path(inputs, BRONZE),))
+    return read_mart(load_mart(read_input(spark, inputs, SOURCE), paths, Mode.INCREMENTAL)).drop("last_load")

@@ -12,7 +12,7 @@ from tillstar.functions.dates import month_number, sale_month_number
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import first_per_group, running_count, with_running
 from tillstar.schema import BIGINT, SOURCE
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 
 FORECAST_FROM = (2024, 10)
@@ -136,16 +136,16 @@ def _first_free_ranks(groups: DataFrame, taken: DataFrame, count: int) -> DataFr
     return gaps.select(*groups.columns, from_gap.alias("rank")).distinct().join(taken, key, "left_anti")
 
 
-def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_response_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fit, per category and channel, how the units in a sale rise with the discount given."""
-    return discount_response(read_input(spark, data_dir, SOURCE))
+    return discount_response(read_input(spark, inputs, SOURCE))
 
 
-def store_units_forecast(spark: SparkSession, data_dir: str, first_month: tuple[int, int] = FORECAST_FROM) -> DataFrame:
+def store_units_forecast(spark: SparkSession, inputs: Inputs, first_month: tuple[int, int] = FORECAST_FROM) -> DataFrame:
     """Forecast each store's monthly units for a quarter from earlier sales, and compare with what happened."""
-    return forecast_units(read_input(spark, data_dir, SOURCE), first_month)
+    return forecast_units(read_input(spark, inputs, SOURCE), first_month)
 
 
-def store_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_product_recommendations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Suggest ten products that each store has never sold but would probably sell well."""
-    return recommend_products(read_input(spark, data_dir, SOURCE))
+    return recommend_products(read_input(spark, inputs, SOURCE))

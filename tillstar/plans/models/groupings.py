@@ -13,7 +13,7 @@ from tillstar.operators.components import lowest_connected
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import SOURCE
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 
 STORE_CLUSTERS = 5
@@ -57,11 +57,11 @@ def store_clusters(sales: DataFrame, clusters: int = STORE_CLUSTERS) -> DataFram
     )
 
 
-def vendor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_identity_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group the vendor ids that belong to one firm, through any number of renames and new registrations."""
-    return vendor_groups(read_input(spark, data_dir, SOURCE))
+    return vendor_groups(read_input(spark, inputs, SOURCE))
 
 
-def store_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_mix_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Divide the stores into five clusters by their mix of categories, so that stores of a kind can be compared."""
-    return store_clusters(read_input(spark, data_dir, SOURCE))
+    return store_clusters(read_input(spark, inputs, SOURCE))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import lookup
 from tillstar.operators.period_effects import ConvergenceError, MonthLinks, per_month
 from tillstar.schema import SOURCE
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 
 MONTH = ["sale_year", "sale_month"]
@@ -92,11 +92,11 @@ def _months_of(cells: DataFrame, *measures: Column) -> pa.Table:
     return months.append_column("column", pa.array(np.arange(len(months))))
 
 
-def store_season_adjusted_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_season_adjusted_units(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Judge each store's months against what its size and the chain's season predict, whenever it was open."""
-    return expected_units(read_input(spark, data_dir, SOURCE))
+    return expected_units(read_input(spark, inputs, SOURCE))
 
 
-def like_for_like_price_index(spark: SparkSession, data_dir: str, base_month: tuple[int, int] = BASE_MONTH) -> DataFrame:
+def like_for_like_price_index(spark: SparkSession, inputs: Inputs, base_month: tuple[int, int] = BASE_MONTH) -> DataFrame:
     """Measure how prices move month by month, unaffected by the changing mix of products on sale."""
-    return price_index(read_input(spark, data_dir, SOURCE), base_month)
+    return price_index(read_input(spark, inputs, SOURCE), base_month)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import lookup
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, TEXT
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 
 FIRST_TEST_YEAR = 2024
@@ -116,11 +116,11 @@ def _surprises(sales: DataFrame) -> DataFrame:
     return lookup(values, usual, group).select(*group, "value", bits.alias("bits"))
 
 
-def customer_segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segment_classifier(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Learn the customer segment from earlier years, and predict it for later sales and wherever it is missing."""
-    return suggest_segments(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return suggest_segments(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
-def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score each landed sale by how unusual it is, to queue errors for checking that break no record rule."""
-    return anomaly_scores(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return anomaly_scores(latest_versions(read_input(spark, inputs, BRONZE)))

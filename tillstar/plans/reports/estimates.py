@@ -9,7 +9,7 @@ from tillstar.operators.joins import lookup, stack
 from tillstar.operators.ordering import first_per_group, running_count, with_running
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, SOURCE, Table
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import open_warehouse
 
@@ -104,22 +104,22 @@ def stratified_sample(sales: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int =
     )
 
 
-def approx_distinct_assortment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def approx_distinct_assortment(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Store a small summary per store and month, and estimate from those how many different products were sold."""
-    sketches = assortment_sketches(read_input(spark, data_dir, SOURCE))
+    sketches = assortment_sketches(read_input(spark, inputs, SOURCE))
     return assortment_sizes(open_warehouse(spark, work_dir).save(ASSORTMENT_SKETCHES, sketches))
 
 
-def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unit_price_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the distribution of revenue per unit for each category and year."""
-    return price_quantiles(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return price_quantiles(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
-def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find each year's twenty most often sold products from summaries that do not grow with the catalogue."""
-    return best_sellers(read_input(spark, data_dir, SOURCE))
+    return best_sellers(read_input(spark, inputs, SOURCE))
 
 
-def stratified_audit_sample(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
+def stratified_audit_sample(spark: SparkSession, inputs: Inputs, seed: int = SAMPLE_SEED) -> DataFrame:
     """Draw a repeatable two-percent sample of the sales of every store and year, for checking by hand."""
-    return stratified_sample(read_input(spark, data_dir, SOURCE), seed=seed)
+    return stratified_sample(read_input(spark, inputs, SOURCE), seed=seed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.rules import ONLINE
 from tillstar.schema import SALE_COLUMNS, SOURCE
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import work_folder
 
 Day = tuple[int, int, int]
@@ -55,25 +55,25 @@ def by_category_and_channel(sales: DataFrame, category: str, channel: str) -> Da
 
 def date_layout_lookup(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     work_dir: str | None = None,
     first: Day = (2023, 11, 24),
     last: Day = (2023, 12, 3),
 ) -> DataFrame:
     """Store the sales table by month, store and category, and fetch a range of days, reading only its months."""
     path = f"{work_folder(spark, work_dir)}/sales_by_month"
-    return between_days(write_clustered(read_input(spark, data_dir, SOURCE), path), first, last)
+    return between_days(write_clustered(read_input(spark, inputs, SOURCE), path), first, last)
 
 
 def store_sales_lookup(
-    spark: SparkSession, data_dir: str, store_ids: Collection[str] = ("ST10001", "ST10042")
+    spark: SparkSession, inputs: Inputs, store_ids: Collection[str] = ("ST10001", "ST10042")
 ) -> DataFrame:
     """Fetch every sale of the given stores."""
-    return of_stores(read_input(spark, data_dir, SOURCE), store_ids)
+    return of_stores(read_input(spark, inputs, SOURCE), store_ids)
 
 
 def category_channel_lookup(
-    spark: SparkSession, data_dir: str, category: str = "Imaging", channel: str = ONLINE
+    spark: SparkSession, inputs: Inputs, category: str = "Imaging", channel: str = ONLINE
 ) -> DataFrame:
     """Fetch the sales of a category, of a channel, and of both."""
-    return by_category_and_channel(read_input(spark, data_dir, SOURCE), category, channel)
+    return by_category_and_channel(read_input(spark, inputs, SOURCE), category, channel)

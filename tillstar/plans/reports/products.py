@@ -10,7 +10,7 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import first_per_group, running_count, running_sum, with_running
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, MONEY, MONEY_TOTAL, SOURCE
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 
 TOP_PRODUCTS = 5
@@ -97,23 +97,23 @@ def revenue_bridge(sales: DataFrame, year_before: int, year_after: int) -> DataF
     )
 
 
-def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each store's five best products of each year by revenue."""
-    return top_products(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return top_products(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Class all products by their place in cumulative revenue, to show which few carry the business."""
-    return abc_classes(read_input(spark, data_dir, SOURCE))
+    return abc_classes(read_input(spark, inputs, SOURCE))
 
 
-def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_price_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Flag sales priced far from their product's median, to catch slipped decimal points and wrong unit counts."""
-    return price_outliers(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return price_outliers(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
 def price_volume_bridge(
-    spark: SparkSession, data_dir: str, year_before: int = 2023, year_after: int = 2024
+    spark: SparkSession, inputs: Inputs, year_before: int = 2023, year_after: int = 2024
 ) -> DataFrame:
     """Explain each category's change in revenue from one year to another."""
-    return revenue_bridge(read_input(spark, data_dir, SOURCE), year_before, year_after)
+    return revenue_bridge(read_input(spark, inputs, SOURCE), year_before, year_after)

@@ -9,7 +9,7 @@ from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.operators.ordering import with_rank
 from tillstar.operators.star import Dimensions, with_members
 from tillstar.schema import FACT, MONEY_TOTAL, PRODUCT, STORE, TRANSACTION, VENDOR
-from tillstar.sources.inputs import read_dimensions, read_input
+from tillstar.sources.inputs import Inputs, read_dimensions, read_input
 
 
 def revenue_by_store_and_code(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -51,11 +51,11 @@ def vendor_scorecard(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return with_rank(vendors, "total_revenue", "revenue_rank")
 
 
-def star_revenue_by_store_and_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_revenue_by_store_and_code(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Query the stored star for revenue and units per store and product category code."""
-    return revenue_by_store_and_code(read_input(spark, data_dir, FACT), read_dimensions(spark, data_dir))
+    return revenue_by_store_and_code(read_input(spark, inputs, FACT), read_dimensions(spark, inputs))
 
 
-def star_vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_vendor_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rank all vendors in the stored star by revenue, with their breadth of products and reach across stores."""
-    return vendor_scorecard(read_input(spark, data_dir, FACT), read_dimensions(spark, data_dir))
+    return vendor_scorecard(read_input(spark, inputs, FACT), read_dimensions(spark, inputs))

@@ -12,7 +12,7 @@ from tillstar.operators.ordering import first_per_group, number_rows, with_rank
 from tillstar.operators.overlap import column_overlaps
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BIGINT, BRONZE, MONEY_TOTAL, SOURCE
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 
 SILENT_DAYS = 7
@@ -95,26 +95,26 @@ def _store_days(sales: DataFrame, measure: Column) -> DataFrame:
     return days.select("store_id", sale_date().alias("sale_date"), days.columns[-1]).dropna(subset=["sale_date"])
 
 
-def units_by_store_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def units_by_store_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Report the units that each store sold each year, best first."""
-    return units_report(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return units_report(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
-def store_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_year_ranking(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rank the stores within each year by units, to see which improve and which decline."""
-    return yearly_ranks(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return yearly_ranks(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
-def store_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_daily_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Track each store's daily revenue with the trailing week, four weeks, year to date and the day a year earlier."""
-    return daily_trend(read_input(spark, data_dir, SOURCE))
+    return daily_trend(read_input(spark, inputs, SOURCE))
 
 
-def store_silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_silent_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find stretches of a week or more without a sale, which point to a closed store or a broken feed."""
-    return silent_periods(read_input(spark, data_dir, SOURCE))
+    return silent_periods(read_input(spark, inputs, SOURCE))
 
 
-def store_assortment_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_assortment_peers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find each store's five most similar stores by the products sold, as a fair group to judge it against."""
-    return assortment_peers(read_input(spark, data_dir, SOURCE))
+    return assortment_peers(read_input(spark, inputs, SOURCE))

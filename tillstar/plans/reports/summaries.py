@@ -10,7 +10,7 @@ from tillstar.functions.rules import IN_STORE, ONLINE
 from tillstar.operators.joins import stack
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, SOURCE
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 
 CALENDAR = ("sale_year", "sale_quarter", "sale_month", "sale_day")
 GRAINS = ["day", "month", "quarter", "year", "all"]
@@ -79,16 +79,16 @@ def discount_bands(sales: DataFrame) -> DataFrame:
     return sales.groupBy("category", band.alias("discount_band")).agg(*figures)
 
 
-def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_calendar_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Total the sales by day, month, quarter, year and overall, with the stores and products active at each level."""
-    return calendar_rollup(read_input(spark, data_dir, SOURCE))
+    return calendar_rollup(read_input(spark, inputs, SOURCE))
 
 
-def category_channel_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_channel_segment_cube(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Summarise the sales for every combination of category, channel and customer segment, with all subtotals."""
-    return sales_cube(latest_versions(read_input(spark, data_dir, BRONZE)))
+    return sales_cube(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
-def discount_band_channel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_band_channel_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare online and in-store sales at each depth of discount, per category."""
-    return discount_bands(read_input(spark, data_dir, SOURCE))
+    return discount_bands(read_input(spark, inputs, SOURCE))

@@ -15,7 +15,7 @@ from tillstar.operators.merge import replace_rows
 from tillstar.operators.versions import newer_versions, replaced_versions, to_silver
 from tillstar.schema import BRONZE, INT, SALE_COLUMNS, SILVER, SILVER_SALE, Table, columns
 from tillstar.sources.files import Folder
-from tillstar.sources.inputs import literal_rows, read_input
+from tillstar.sources.inputs import Inputs, literal_rows, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
 
@@ -95,19 +95,19 @@ def compare_months(before: Release, after: Release) -> DataFrame:
     )
 
 
-def silver_sales_load(spark: SparkSession, data_dir: str, work_dir: str | None = None, runs: int = 2) -> DataFrame:
+def silver_sales_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Append bronze to a silver folder, twice to show that a rerun doubles nothing, and query the folder by its path."""
     path = f"{work_folder(spark, work_dir)}/silver"
     for _ in range(runs):
-        append_new_sales(read_input(spark, data_dir, BRONZE), path)
+        append_new_sales(read_input(spark, inputs, BRONZE), path)
     return spark.sql(f"SELECT * FROM parquet.`{path}`")
 
 
 def silver_month_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, last_refresh: str = LAST_REFRESH
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None, last_refresh: str = LAST_REFRESH
 ) -> DataFrame:
     """Build silver as of `last_refresh`, apply what has landed since, and report the effect on each month."""
-    landed = read_input(spark, data_dir, BRONZE)
+    landed = read_input(spark, inputs, BRONZE)
     earlier = F.col("loaded_at") < F.lit(last_refresh).cast("timestamp_ntz")
     warehouse = open_warehouse(spark, work_dir)
     refresh_silver(warehouse, landed.where(earlier))

@@ -15,7 +15,7 @@ from tillstar.operators.versions import latest_versions, replaced_versions
 from tillstar.parallel import side_by_side
 from tillstar.plans.silver.loads import pending_changes, stage_changes
 from tillstar.schema import BIGINT, BRONZE, BY_MONTH, INT, TEXT, Table, columns
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
@@ -68,10 +68,10 @@ def _postings(sales: DataFrame, sign: int) -> DataFrame:
 
 
 def units_report_restatement(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, published_at: str = PUBLISHED_AT
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None, published_at: str = PUBLISHED_AT
 ) -> DataFrame:
     """Store the report as of `published_at`, update it from later loads, and split each change by its cause."""
-    landed = read_input(spark, data_dir, BRONZE)
+    landed = read_input(spark, inputs, BRONZE)
     earlier = F.col("loaded_at") < F.lit(published_at).cast("timestamp_ntz")
     warehouse = open_warehouse(spark, work_dir)
     update_units_report(warehouse, landed.where(earlier))

@@ -59,9 +59,9 @@ MEASURES = ("revenue", "units_sold")
 class Table:
     """A table's name, columns and layout.
 
-    `partition_by` maps each folder level to the integer SQL expression that decides a row's folder.
+    `partition_by` maps each folder level to the integer SQL expression that decides a row's partition.
     `sort_by` orders the rows in a file, so that Parquet statistics can skip most of it.
-    An `append_only` table has a folder for each release that added to it instead.
+    A partitioned or `append_only` table takes new rows in new folders; any other is rewritten whole by every change.
     A table that is only ever written whole needs no `schema`; one that is read before its first write does.
     """
 
@@ -71,10 +71,20 @@ class Table:
     sort_by: tuple[str, ...] = ()
     append_only: bool = False
 
+    @property
+    def levels(self) -> list[str]:
+        """The table's folder levels: the release that wrote a folder, then the partition."""
+        return ["release", *self.partition_by] if self.partition_by or self.append_only else []
+
 
 BY_MONTH = {"year": "sale_year", "month": "sale_month"}
 
-# Transactions keyed in the same load share a folder, so a load rewrites few of them. Block numbers wrap around at a
+# Ids rise with time, so blocks of them are much like months. But no correction moves a sale to another block, and no
+# mistyped date makes a new one. Twelve digits give 233 blocks; ids without a number share the null block.
+IDS_PER_BLOCK = 2**32
+BY_ID_BLOCK = {"id_block": f"pmod(try_cast(substring(transaction_id, 4) AS BIGINT) div {IDS_PER_BLOCK}, 251)"}
+
+# Transactions keyed in the same load share a block, so a load rewrites few of them. Block numbers wrap around at a
 # prime, which bounds the number of folders however sparse the keys are.
 KEYS_PER_BLOCK = 2**28
 BY_KEY_BLOCK = {"key_block": f"pmod(dim_transaction_key div {KEYS_PER_BLOCK}, 1021)"}
@@ -126,7 +136,7 @@ CSV_LINES = Table("csv_batch_lines", columns(file_name=TEXT, line_no=BIGINT, lin
 BRONZE = Table("bronze_sales", columns(*SALE, load_id=BIGINT, loaded_at=TimestampNTZType()))
 WATERMARK = Table("load_watermark", columns(last_load=TEXT))
 SILVER_SALE = columns(*SALE, product_category_code=TEXT, revenue_per_unit=DecimalType(21, 13))
-SILVER = Table("silver_sales", columns(*SILVER_SALE, load_id=BIGINT), BY_MONTH, sort_by=("transaction_id",))
+SILVER = Table("silver_sales", columns(*SILVER_SALE, load_id=BIGINT), BY_ID_BLOCK, sort_by=("transaction_id",))
 FACT = Table("fact_sales", columns(**dict.fromkeys(FACT_KEYS, BIGINT), revenue=MONEY, units_sold=INT), BY_KEY_BLOCK)
 
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)

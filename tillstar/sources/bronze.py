@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.schema import BIGINT, BRONZE, SALE_COLUMNS
 from tillstar.sources.files import Folder
-from tillstar.sources.inputs import literal_rows
+from tillstar.sources.inputs import read_folders
 
 _LOAD_PREFIX = "load_id="
 _RECEIPT_FILE = "_receipt.json"
@@ -20,24 +19,21 @@ _RECEIPT_FILE = "_receipt.json"
 class Bronze:
     """An append-only folder of loads. Each appears whole or not at all, with a receipt that says where it came from.
 
-    `history` names Parquet data landed before this folder was started. It is read where it lies.
+    `history` holds the rows that landed elsewhere before this folder was started. They are read where they lie.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.history = list(history)
+        self.history = history
 
     def read(self, after_load: int | None = None, through_load: int | None = None) -> DataFrame:
         """All landed rows, or only those of a span of loads. The files of other loads are then not even listed."""
         loads = [load for load in self._loads() if through_load is None or load <= through_load]
         wanted = [load for load in loads if after_load is None or load > after_load]
-        folders = [self.folder.child(f"{_LOAD_PREFIX}{load}") for load in wanted]
-        if wanted == loads:
-            folders += self.history
-        if not folders:
-            return literal_rows(self.spark, [], BRONZE.schema)
-        landed = self.spark.read.schema(BRONZE.schema).parquet(*folders)
+        landed = read_folders(self.spark, BRONZE.schema, [self.folder.child(f"{_LOAD_PREFIX}{n}") for n in wanted])
+        if self.history is not None and wanted == loads:
+            landed = landed.unionByName(self.history)
         return landed if after_load is None else landed.where(F.col("load_id") > after_load)
 
     def last_load_id(self) -> int:
@@ -71,6 +67,6 @@ class Bronze:
 
     @cached_property
     def _last_load_in_history(self) -> int:
-        if not self.history:
+        if self.history is None:
             return 0
-        return self.spark.read.schema(BRONZE.schema).parquet(*self.history).agg(F.max("load_id")).first()[0] or 0
+        return self.history.agg(F.max("load_id")).first()[0] or 0

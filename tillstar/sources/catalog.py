@@ -5,31 +5,12 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_OWNER_PROPERTY = "tillstar.warehouse"
-
-
-@dataclass(frozen=True)
-class TableFiles:
-    """The folders that make up one version of a table.
-
-    `location` is the folder written last. In a partitioned table, `partitions` maps each partition
-    (`year=2024/month=7`) to its folder, which may stem from an earlier write.
-    """
+from tillstar.sources.layout import NULL_PARTITION, TableFiles
 
-    schema_json: dict
-    location: str
-    partition_by: list[str] = field(default_factory=list)
-    partitions: dict[str, str] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.schema_json)
+_OWNER_PROPERTY = "tillstar.warehouse"
 
 
 class Database:
@@ -40,11 +21,14 @@ class Database:
         self.path = path
         self._owner = hashlib.sha256(path.encode()).hexdigest()[:16]
         self.name = name or f"tillstar_{self._owner}"
+        self._quoted_name = ".".join(f"`{part}`" for part in self.name.split("."))
 
     def qualified(self, table: str) -> str:
-        return ".".join(f"`{part}`" for part in (*self.name.split("."), table))
+        """The table's name as SQL needs it."""
+        return f"{self._quoted_name}.`{table}`"
 
     def read(self, table: str) -> DataFrame:
+        """The table as SQL sees it, with its folder levels as further columns."""
         return self.spark.table(self.qualified(table))
 
     def location(self, table: str) -> str | None:
@@ -57,16 +41,20 @@ class Database:
             raise ValueError(f"{name} exists, but does not belong to the warehouse at {self.path}")
         return entry["location"]
 
-    def point(self, table: str, files: TableFiles) -> None:
-        """Make the name stand for `files`. A query sees the old folders or the new ones, never a mixture."""
+    def point(self, table: str, files: TableFiles | None) -> None:
+        """Make the name stand for `files`, or free it. A query sees the old folders or the new, never a mixture.
+
+        The catalog cannot change several partitions at once, so a table that has any is set up under another name and
+        then renamed. For that instant the name is missing.
+        """
         name, location = self.qualified(table), self.location(table)
-        if location == files.location:
+        if files is None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        elif location == files.location:
             return
-        if location is None:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]} LOCATION {_quoted(self.path)}")
-        if not files.partition_by and location is None:
+        elif not files.levels and location is None:
             self._create(name, files)
-        elif not files.partition_by and self.read(table).schema == files.schema:
+        elif not files.levels and self.read(table).schema == files.schema:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(files.location)}")
         else:
             successor = self.qualified(f"{table}_{uuid.uuid4().hex}")
@@ -75,16 +63,18 @@ class Database:
             self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
 
     def _create(self, name: str, files: TableFiles) -> None:
-        levels = ", ".join(f"`{level}` BIGINT" for level in files.partition_by)
+        if not self.spark.catalog.databaseExists(self._quoted_name):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._quoted_name} LOCATION {_quoted(self.path)}")
+        levels = ", ".join(f"`{level}` BIGINT" for level in files.levels)
         self.spark.sql(
             f"CREATE TABLE {name} ({files.schema.toDDL()}) USING parquet "
             + (f"PARTITIONED BY ({levels}) " if levels else "")
             + f"LOCATION {_quoted(files.location)} TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{self._owner}')"
         )
-        if files.partitions:
+        if files.folders:
             additions = (
-                f"PARTITION ({partition.replace('/', ', ').replace(NULL_PARTITION, 'NULL')}) LOCATION {_quoted(folder)}"
-                for partition, folder in files.partitions.items()
+                f"PARTITION ({folder.replace('/', ', ').replace(NULL_PARTITION, 'NULL')}) LOCATION {_quoted(path)}"
+                for folder, path in files.folders.items()
             )
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
 

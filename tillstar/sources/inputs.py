@@ -1,8 +1,8 @@
-"""The tables of a data folder, each stored as `<name>.parquet` and read under its declared schema."""
+"""The input tables of a job, read under their declared schemas."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +11,36 @@ from pyspark.sql.types import StructType
 
 from tillstar.schema import DIMENSIONS, Dimension, Table
 
+# A folder that holds each table as `<name>.parquet`, or the tables themselves by name, such as those of a live mart.
+Inputs = str | Mapping[str, DataFrame]
 
-def input_path(data_dir: str, table: Table) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
+class MissingInputError(LookupError):
+    """A job needs a table that it was not given."""
 
-def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
 
+def input_path(folder: str, table: Table) -> str:
+    """Where a folder of inputs keeps a table, as one Parquet file or as a folder of them."""
+    return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
-def read_dimensions(spark: SparkSession, data_dir: str) -> dict[Dimension, DataFrame]:
-    return {dimension: read_input(spark, data_dir, dimension.table) for dimension in DIMENSIONS}
+
+def read_input(spark: SparkSession, inputs: Inputs, table: Table) -> DataFrame:
+    """One input table with exactly its declared columns. A column that the data lacks is null."""
+    if not isinstance(inputs, Mapping):
+        return spark.read.schema(table.schema).parquet(input_path(inputs, table))
+    if table.name not in inputs:
+        raise MissingInputError(f"the job needs the table {table.name}, but was given only {sorted(inputs)}")
+    return inputs[table.name].to(table.schema)
+
+
+def read_dimensions(spark: SparkSession, inputs: Inputs, *dimensions: Dimension) -> dict[Dimension, DataFrame]:
+    """The stored members of some dimensions; by default of all four."""
+    return {dimension: read_input(spark, inputs, dimension.table) for dimension in dimensions or DIMENSIONS}
+
+
+def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet folders, even of none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else literal_rows(spark, [], schema)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

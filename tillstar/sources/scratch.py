@@ -35,3 +35,14 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later steps see the same rows even if executors are lost."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like `pin`, but as Parquet, for loops that join a result with itself.
+
+    A checkpoint keeps the size that was estimated for its plan. Each self-join squares that number, until working it
+    out takes longer than the job. A written table has its real size.
+    """
+    path = work_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

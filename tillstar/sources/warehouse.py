@@ -14,19 +14,18 @@ fails with `ConcurrentLoadError` instead of undoing the first.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.schema import BIGINT, Table
-from tillstar.sources.catalog import NULL_PARTITION, Database, TableFiles
+from tillstar.schema import Table
+from tillstar.sources.catalog import Database
 from tillstar.sources.files import Folder
-from tillstar.sources.inputs import input_path, literal_rows
+from tillstar.sources.inputs import Inputs, input_path, literal_rows, read_folders, read_input
+from tillstar.sources.layout import Partition, TableFiles, partition_named, partitions_of, write_laid_out
 from tillstar.sources.scratch import work_folder
 
-MAX_APPENDED_FOLDERS = 512
 _RELEASE_FILE = "release.json"
 
 
@@ -42,28 +41,44 @@ class Release:
     def has(self, table: Table) -> bool:
         return table.name in self.files
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions. A table that does not exist is empty and has its declared schema."""
-        files = self.files.get(table.name)
-        if files is None:
+    def read(self, table: Table) -> DataFrame:
+        """The whole table. One that does not exist is empty and has its declared schema."""
+        if not self.has(table):
             return literal_rows(self.spark, [], table.schema)
-        folders = [files.location]
-        if files.partition_by:
-            folders = [folder for name, folder in files.partitions.items() if partitions is None or name in partitions]
-        if not folders:
-            return literal_rows(self.spark, [], files.schema)
-        return self.spark.read.schema(files.schema).parquet(*folders)
+        return self._read_paths(table, self.files[table.name].paths)
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The partitions of the table that `rows` belong to; all of it if it is not stored in partitions."""
+        if not self._is_laid_out(table):
+            return self.read(table)
+        return self._read_partitions(table, partitions_of(rows, table))
 
     def read_last_write(self, table: Table) -> DataFrame:
         """Only the rows that the table's most recent write put there."""
-        files = self.files.get(table.name)
-        partitions = files.partitions.items() if files else ()
-        return self.read(table, [name for name, folder in partitions if folder.startswith(files.location)])
+        files = self.files[table.name]
+        return self._read_paths(table, [path for path in files.paths if path.startswith(files.location)])
+
+    def read_unshared(self, table: Table, other: Release) -> DataFrame:
+        """The rows in those of the table's folders that the `other` release does not have."""
+        if not (self.has(table) and other.has(table)):
+            return self.read(table)
+        shared = set(other.files[table.name].paths)
+        return self._read_paths(table, [path for path in self.files[table.name].paths if path not in shared])
+
+    def partitions_changed_since(self, earlier: Release, table: Table) -> set[Partition]:
+        """The partitions that were added, added to, replaced or emptied since an earlier release."""
+        now, before = (release.files[table.name].folders.items() for release in (self, earlier))
+        return {partition_named(name) for name, _ in now ^ before}
+
+    def _is_laid_out(self, table: Table) -> bool:
+        return self.has(table) and bool(table.levels) and self.files[table.name].levels == table.levels
 
-    def partitions_changed_since(self, earlier: Release, table: Table) -> list[tuple[int | None, ...]]:
-        """The values of the partitions that were added, replaced or emptied since an earlier release."""
-        now, before = (release.files[table.name].partitions for release in (self, earlier))
-        return [_partition_values(name) for name in sorted({*now, *before}) if now.get(name) != before.get(name)]
+    def _read_partitions(self, table: Table, partitions: Collection[Partition]) -> DataFrame:
+        folders = self.files[table.name].folders
+        return self._read_paths(table, [path for name, path in folders.items() if partition_named(name) in partitions])
+
+    def _read_paths(self, table: Table, paths: list[str]) -> DataFrame:
+        return read_folders(self.spark, self.files[table.name].schema, paths)
 
 
 class Draft(Release):
@@ -76,65 +91,57 @@ class Draft(Release):
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as the table's content. It is read where it lies and never changed."""
-        self._stage(table, TableFiles(table.schema.jsonValue(), Folder(self.spark, path).path))
+        folder = Folder(self.spark, path)
+        if not folder.exists():
+            raise FileNotFoundError(f"there is nothing at {folder.path} to adopt as {table.name}")
+        self._stage(table, TableFiles(table.schema.jsonValue(), folder.path))
 
     def forget(self, *tables: Table) -> None:
-        """Start these tables from nothing. Each must be written again before the draft is published."""
+        """Start these tables from nothing. Unless they are written again, the next release does not have them."""
         for table in tables:
-            self.files.pop(table.name, None)
+            if self.files.pop(table.name, None):
+                self._changed.append(table.name)
 
-    def write(self, table: Table, rows: DataFrame, replacing: Collection[str] | None = None) -> None:
-        """Write `rows` to a new folder as the whole table, or in place of the partitions in `replacing`."""
-        version = f"{_release_name(self.number + 1)}-{uuid.uuid4().hex[:12]}"
-        folder = Folder(self.spark, self._warehouse.root.child(f"{table.name}/{version}"))
-        if table.append_only:
-            levels = ["release"]
-            rows.write.parquet(folder.child(f"release={self.number + 1}"))
-        else:
-            levels = list(table.partition_by)
-            _laid_out(rows, table).write.partitionBy(*levels).parquet(folder.path)
-
-        partitions = {}
-        if replacing is not None:
-            stored = self.files[table.name].partitions
-            partitions = {name: location for name, location in stored.items() if name not in replacing}
-        if levels:
-            written = folder.matching("/".join(f"{level}=*" for level in levels))
-            if overlap := partitions.keys() & written:
-                raise ValueError(f"rows for {table.name} fall into partitions that are not replaced: {sorted(overlap)}")
-            partitions.update({name: folder.child(name) for name in written})
-        self._stage(table, TableFiles(rows.schema.toNullable().jsonValue(), folder.path, levels, partitions))
-
-    def rewrite(self, table: Table, touched_by: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply `change` to the partitions that the rows of `touched_by` belong to; the others are not even read.
-
-        `change` must keep its result within those partitions. Data that is not in the table's layout yet, such as
-        adopted data, is rewritten whole.
-        """
-        if not (self.has(table) and table.partition_by and self.files[table.name].partition_by):
-            self.write(table, change(self.read(table)))
-        elif touched := _partitions_of(touched_by, table):
-            self.write(table, change(self.read(table, touched)), replacing=touched)
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Write `rows` to a new folder as the whole table."""
+        self._write(table, rows, kept={})
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to an append-only table, once per release.
+        """Add rows to a table, at most once per release."""
+        self.rewrite(table, None, lambda stored: stored.unionByName(rows, allowMissingColumns=True))
+
+    def rewrite(self, table: Table, touched_by: DataFrame | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that the rows of `touched_by` belong to by what `change` makes of them.
 
-        Its stored rows are left alone, unless they were adopted or lie in so many folders that they are due to be merged.
+        Other partitions are not even read; rows that `change` returns for them are added to them. Data that is not in
+        the table's layout yet, such as adopted data, is rewritten whole.
         """
-        files = self.files.get(table.name)
-        if files is None:
-            self.write(table, rows)
-        elif 0 < len(files.partitions) < MAX_APPENDED_FOLDERS:
-            self.write(table, rows, replacing=())
-        else:
-            self.write(table, self.read(table).unionByName(rows, allowMissingColumns=True))
+        if not self._is_laid_out(table):
+            self.write(table, change(self.read(table)))
+            return
+        files = self.files[table.name]
+        touched = files.crowded_partitions() | (set() if touched_by is None else partitions_of(touched_by, table))
+        kept = {name: path for name, path in files.folders.items() if partition_named(name) not in touched}
+        self._write(table, change(self._read_partitions(table, touched)), kept)
 
     def publish(self) -> None:
         """Make everything written so far visible at once. The draft can then be used for the release after that."""
-        self._warehouse.add_release(Release(self.spark, self.number + 1, self.files, self.notes), self._changed)
+        release = Release(self.spark, self.number + 1, self.files, self.notes)
+        self._warehouse.add_release(release, dict.fromkeys(self._changed))
         self.number += 1
         self._changed = []
 
+    def _write(self, table: Table, rows: DataFrame, kept: dict[str, str]) -> None:
+        version = f"{_release_name(self.number + 1)}-{uuid.uuid4().hex[:12]}"
+        folder = Folder(self.spark, self._warehouse.root.child(f"{table.name}/{version}"))
+        write_laid_out(rows, table, folder.child(f"release={self.number + 1}") if table.levels else folder.path)
+
+        written = folder.matching("/".join(f"{level}=*" for level in table.levels)) if table.levels else []
+        if twice := sorted(kept.keys() & written):
+            raise ValueError(f"one release cannot add to {table.name} twice: {twice}")
+        folders = {**kept, **{name: folder.child(name) for name in written}}
+        self._stage(table, TableFiles(rows.schema.toNullable().jsonValue(), folder.path, table.levels, folders))
+
     def _stage(self, table: Table, files: TableFiles) -> None:
         self.files[table.name] = files
         self._changed.append(table.name)
@@ -152,10 +159,11 @@ class Warehouse:
 
     def release(self, number: int | None = None) -> Release:
         """The newest release, or an earlier one. Reports that join several tables should read them from one."""
-        if number is None:
-            while self._releases.has(_release_name(self._newest + 1)):
-                self._newest += 1
-            number = self._newest
+        while self._releases.has(_release_name(self._newest + 1)):
+            self._newest += 1
+        number = self._newest if number is None else number
+        if not 0 <= number <= self._newest:
+            raise LookupError(f"the warehouse at {self.root.path} has no release {number}")
         if number == 0:
             return Release(self.spark, 0, {}, {})
         stored = self._releases.read_json(f"{_release_name(number)}/{_RELEASE_FILE}")
@@ -163,6 +171,7 @@ class Warehouse:
         return Release(self.spark, number, files, stored["notes"])
 
     def draft(self) -> Draft:
+        """Begin the release after the newest."""
         return Draft(self, self.release())
 
     def table(self, table: Table) -> DataFrame:
@@ -171,7 +180,7 @@ class Warehouse:
         if files is None:
             raise LookupError(f"the warehouse at {self.root.path} has no table {table.name}")
         self.database.point(table.name, files)
-        return self.database.read(table.name).select(*files.schema.names)
+        return self.database.read(table.name).drop(*files.levels)
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create or replace one table, and return it read by its name."""
@@ -180,6 +189,36 @@ class Warehouse:
         draft.publish()
         return self.table(table)
 
+    def restore(self, number: int) -> None:
+        """Undo everything since an earlier release by publishing that one again. No data is copied."""
+        earlier, newest = self.release(number), self.release()
+        changed = [name for name in {**newest.files, **earlier.files} if newest.files.get(name) != earlier.files.get(name)]
+        for name in earlier.files.keys() & changed:
+            # This raises if a folder has been cleared away since.
+            earlier.read(Table(name))
+        self.add_release(Release(self.spark, newest.number + 1, earlier.files, earlier.notes), changed)
+
+    def unused_folders(self, keep_releases: int) -> list[str]:
+        """The folders of past writes that the last `keep_releases` releases do not read, for a clean-up to remove.
+
+        Folders that a running load may yet publish are left out.
+        """
+        if keep_releases < 1:
+            raise ValueError("the newest release must be kept")
+        newest = self.release().number
+        kept = (self.release(number) for number in range(max(newest - keep_releases, 0) + 1, newest + 1))
+        read = {path for release in kept for files in release.files.values() for path in (files.location, *files.paths)}
+        needed = {path[:end] for path in read for end, char in enumerate(f"{path}/") if char == "/"}
+
+        def unused(name: str) -> list[str]:
+            if self.root.child(name) not in needed:
+                return [self.root.child(name)]
+            return [path for inner in self.root.matching(f"{name}/*=*") for path in unused(inner)]
+
+        versions = self.root.matching("[a-z]*/[0-9]*-*")
+        past = (name for name in versions if name.partition("/")[2] < _release_name(newest + 1))
+        return [path for name in past for path in unused(name)]
+
     def add_release(self, release: Release, changed: Collection[str]) -> None:
         """Store the release, which is the moment it takes effect, and then bring the catalog in line with it."""
         for name in changed:
@@ -190,45 +229,30 @@ class Warehouse:
         self._releases.write_json(f"{staged}/{_RELEASE_FILE}", {"tables": tables, "notes": release.notes})
         self._releases.reveal(staged, _release_name(release.number))
         for name in changed:
-            self.database.point(name, release.files[name])
+            self.database.point(name, release.files.get(name))
 
 
 def open_warehouse(
-    spark: SparkSession, work_dir: str | None, data_dir: str | None = None, adopting: Iterable[Table] = ()
+    spark: SparkSession, work_dir: str | None, inputs: Inputs | None = None, adopting: Iterable[Table] = ()
 ) -> Warehouse:
-    """The warehouse of a job's work folder, starting from the tables of `data_dir` that it does not hold yet."""
+    """The warehouse of a job's work folder, starting from those `adopting` tables of `inputs` that it lacks."""
     warehouse = Warehouse(spark, f"{work_folder(spark, work_dir)}/warehouse")
+    adopt_tables(warehouse, inputs, adopting)
+    return warehouse
+
+
+def adopt_tables(warehouse: Warehouse, inputs: Inputs | None, tables: Iterable[Table]) -> None:
+    """Publish those of the input tables that the warehouse lacks. Files stay where they lie; DataFrames are copied."""
     draft = warehouse.draft()
-    missing = [table for table in adopting if not draft.has(table)]
+    missing = [table for table in tables if not draft.has(table)]
     for table in missing:
-        draft.adopt(table, input_path(data_dir, table))
+        if isinstance(inputs, Mapping):
+            draft.write(table, read_input(warehouse.spark, inputs, table))
+        else:
+            draft.adopt(table, input_path(inputs, table))
     if missing:
         draft.publish()
-    return warehouse
 
 
 def _release_name(number: int) -> str:
     return f"{number:08d}"
-
-
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Gather each partition into few files. Unlike a repartition, the rebalance hint also splits a hot partition."""
-    if table.partition_by:
-        levels = {level: F.expr(expression) for level, expression in table.partition_by.items()}
-        rows = rows.withColumns(levels).hint("rebalance", *levels)
-    return rows.sortWithinPartitions(*table.partition_by, *table.sort_by) if table.sort_by else rows
-
-
-def _partitions_of(rows: DataFrame, table: Table) -> set[str]:
-    """The names of the partitions that `rows` fall into: one per folder, not one per row."""
-    found = rows.selectExpr(*table.partition_by.values()).distinct().collect()
-    return {_partition_name(table.partition_by, values) for values in found}
-
-
-def _partition_name(levels: Iterable[str], values: Iterable[int | None]) -> str:
-    return "/".join(f"{level}={NULL_PARTITION if value is None else value}" for level, value in zip(levels, values))
-
-
-def _partition_values(name: str) -> tuple[int | None, ...]:
-    texts = (level.partition("=")[2] for level in name.split("/"))
-    return tuple(None if text == NULL_PARTITION else int(text) for text in texts)

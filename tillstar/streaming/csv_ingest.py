@@ -13,7 +13,7 @@ from tillstar.plans.ingest.csv_batches import CSV_QUARANTINE
 from tillstar.schema import BIGINT, CSV_LINES, MONEY_TOTAL, TEXT, Table, columns
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.csv_files import number_lines, scan_lines
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 from tillstar.streaming.arrivals import Feed, replay_deliveries
@@ -85,9 +85,9 @@ def _receipts(lines: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Ingest the archived CSV deliveries as a stream, into bronze and a quarantine. Returns the receipt of each file."""
     work_dir = work_folder(spark, work_dir)
     feed, bronze, warehouse = Feed.under(work_dir), Bronze(spark, f"{work_dir}/bronze"), open_warehouse(spark, work_dir)
-    replay_deliveries(read_input(spark, data_dir, CSV_LINES), feed, lambda: csv_ingest_writer(feed, bronze, warehouse))
+    replay_deliveries(read_input(spark, inputs, CSV_LINES), feed, lambda: csv_ingest_writer(feed, bronze, warehouse))
     return read_receipts(warehouse)

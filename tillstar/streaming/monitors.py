@@ -11,7 +11,7 @@ from tillstar.functions.rules import not_null_rule
 from tillstar.operators.joins import stack
 from tillstar.parallel import side_by_side
 from tillstar.schema import BIGINT, BRONZE, DATE, MONEY_TOTAL, SHARED_DIMENSIONS, TEXT, Table, columns
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Release, Warehouse, open_warehouse
 from tillstar.streaming.arrivals import Feed, replay_landings
@@ -104,18 +104,18 @@ def _tally(mentions: DataFrame) -> DataFrame:
     )
 
 
-def stream_landing_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_landing_monitor(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Replay bronze as a stream and watch it over a sliding week, so that lost, doubled or broken loads show."""
     work_dir = work_folder(spark, work_dir)
     feed, warehouse = Feed.under(work_dir), open_warehouse(spark, work_dir)
-    replay_landings(read_input(spark, data_dir, BRONZE), feed, lambda: landing_monitor_writer(feed, warehouse))
+    replay_landings(read_input(spark, inputs, BRONZE), feed, lambda: landing_monitor_writer(feed, warehouse))
     return warehouse.release().read(LANDING_WINDOWS)
 
 
-def stream_unknown_member_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_unknown_member_alerts(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Replay bronze as a stream and alert once on each product, store or vendor that the stored dimensions lack."""
     work_dir = work_folder(spark, work_dir)
     feed = Feed.under(work_dir)
-    warehouse = open_warehouse(spark, work_dir, data_dir, [dimension.table for dimension in SHARED_DIMENSIONS])
-    replay_landings(read_input(spark, data_dir, BRONZE), feed, lambda: member_alerts_writer(feed, warehouse))
+    warehouse = open_warehouse(spark, work_dir, inputs, [dimension.table for dimension in SHARED_DIMENSIONS])
+    replay_landings(read_input(spark, inputs, BRONZE), feed, lambda: member_alerts_writer(feed, warehouse))
     return warehouse.release().read(UNKNOWN_MEMBERS)

@@ -25,7 +25,7 @@ from tillstar.plans.gold.fact_loads import dimensions_of
 from tillstar.plans.silver.loads import refresh_silver
 from tillstar.plans.silver.units_report import read_units_report, update_units_report
 from tillstar.schema import BIGINT, BRONZE, FACT, MEASURES, PRODUCT, SILVER, STORE, TRANSACTION, VENDOR, Table, columns
-from tillstar.sources.inputs import read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 from tillstar.streaming.arrivals import Feed, replay_landings
@@ -85,24 +85,24 @@ def _stage_naming_sales(draft: Draft, sales: DataFrame) -> DataFrame:
     return draft.read(NAMING_SALES)
 
 
-def _replayed(spark: SparkSession, data_dir: str, work_dir: str | None, writer) -> Warehouse:
+def _replayed(spark: SparkSession, inputs: Inputs, work_dir: str | None, writer) -> Warehouse:
     work_dir = work_folder(spark, work_dir)
     feed, warehouse = Feed.under(work_dir), open_warehouse(spark, work_dir)
-    replay_landings(read_input(spark, data_dir, BRONZE), feed, lambda: writer(feed, warehouse))
+    replay_landings(read_input(spark, inputs, BRONZE), feed, lambda: writer(feed, warehouse))
     return warehouse
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Replay bronze as a stream into an empty silver table. Returns silver: the newest version of each sale."""
-    return _replayed(spark, data_dir, work_dir, silver_writer).release().read(SILVER)
+    return _replayed(spark, inputs, work_dir, silver_writer).release().read(SILVER)
 
 
-def stream_store_year_units(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_store_year_units(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Replay bronze as a stream into a live units report, in which corrections take back what they replace."""
-    return read_units_report(_replayed(spark, data_dir, work_dir, units_report_writer))
+    return read_units_report(_replayed(spark, inputs, work_dir, units_report_writer))
 
 
-def stream_star_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_star_upsert(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Replay bronze as a stream into an empty star. Returns the fact rows with their business keys."""
-    release = _replayed(spark, data_dir, work_dir, star_writer).release()
+    release = _replayed(spark, inputs, work_dir, star_writer).release()
     return readable_fact(release.read(VERSIONED_FACT), dimensions_of(release))
