@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.sales import category_code, revenue_per_unit
+from tillstar.operators.joins import broadcast_if_small, stack
 from tillstar.operators.ordering import first_per_group
 from tillstar.schema import SILVER
 
@@ -44,3 +45,9 @@ def newer_versions(incoming: DataFrame, stored: DataFrame, key: str = "transacti
 def replaced_versions(changes: DataFrame) -> DataFrame:
     """The stored rows that the output of `newer_versions` puts an end to."""
     return changes.where(F.isnotnull("replaced")).select("replaced.*")
+
+
+def apply_versions(stored: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """The stored rows with the pinned output of `newer_versions` put in place."""
+    outdated = broadcast_if_small(replaced_versions(changes).select(key))
+    return stack([stored.join(outdated, key, "left_anti").select(*stored.columns), changes.drop("replaced")])

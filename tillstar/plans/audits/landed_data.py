@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from tillstar.functions.aggregates import money_total, value_at_percent, whole_total
 from tillstar.functions.dates import sale_date
-from tillstar.functions.rules import record_rules
+from tillstar.functions.rules import RECORD_RULES
 from tillstar.operators.joins import stack
 from tillstar.operators.versions import earliest_versions, latest_versions
 from tillstar.schema import BRONZE, MONEY_TOTAL, SALE_COLUMNS, TEXT, TEXT_COLUMNS, columns
@@ -26,11 +26,11 @@ ON_TIME_DAYS = 1
 
 def rule_failures(landed: DataFrame) -> DataFrame:
     """For each load and record rule, how many of the load's rows break it. One pass counts all rules."""
-    rules = record_rules()
+    failures = (F.count_if(F.expr(rule.broken)).alias(rule.name) for rule in RECORD_RULES)
     return (
         landed.groupBy("load_id")
-        .agg(F.count("*").alias("rows_checked"), *(F.count_if(rule.broken).alias(rule.name) for rule in rules))
-        .unpivot(["load_id", "rows_checked"], [rule.name for rule in rules], "rule_name", "rows_failed")
+        .agg(F.count("*").alias("rows_checked"), *failures)
+        .unpivot(["load_id", "rows_checked"], [rule.name for rule in RECORD_RULES], "rule_name", "rows_failed")
         .withColumn("failure_rate", F.col("rows_failed") / F.col("rows_checked"))
         .select("load_id", "rule_name", "rows_checked", "rows_failed", "failure_rate")
     )

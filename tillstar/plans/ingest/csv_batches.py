@@ -71,4 +71,4 @@ def csv_quarantine_lines(spark: SparkSession, inputs: Inputs, work_dir: str | No
 def sales_csv_export(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Export the sales table as monthly batches in the delivery format. Returns each sale's line."""
     exported = export_sales(read_input(spark, inputs, SOURCE), f"{work_folder(spark, work_dir)}/csv_export")
-    return exported.select("transaction_id", "sale_year", "sale_month", record_line().alias("line_text"))
+    return exported.select("transaction_id", "sale_year", "sale_month", F.expr(record_line()).alias("line_text"))

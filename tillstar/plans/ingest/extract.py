@@ -12,7 +12,7 @@ from tillstar.operators.ordering import number_rows
 from tillstar.plans.ingest.watermark import current_mark, stage_mark
 from tillstar.schema import BRONZE, SOURCE, WATERMARK
 from tillstar.sources.bronze import Bronze
-from tillstar.sources.inputs import Inputs, input_path, read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
@@ -132,6 +132,6 @@ def extract_range_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def watermark_gap_backfill(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Land the sales that the mark has passed but bronze never got, and report their runs. The mark stays as it is."""
-    bronze = Bronze(spark, f"{work_folder(spark, work_dir)}/bronze", history=[input_path(inputs, BRONZE)])
+    bronze = Bronze(spark, f"{work_folder(spark, work_dir)}/bronze", history=read_input(spark, inputs, BRONZE))
     mark = current_mark(read_input(spark, inputs, WATERMARK))
     return backfill_gaps(read_input(spark, inputs, SOURCE), bronze, mark)

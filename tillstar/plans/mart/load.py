@@ -38,7 +38,7 @@ from tillstar.schema import (
 )
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.files import ConcurrentLoadError
-from tillstar.sources.inputs import Inputs, input_path, read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
 
@@ -70,7 +70,6 @@ class MartPaths:
     bronze: str
     warehouse: str
     database: str | None = None
-    bronze_history: tuple[str, ...] = ()
 
     @classmethod
     def under(cls, folder: str, **others) -> MartPaths:
@@ -84,6 +83,7 @@ def load_mart(
     up_to: str | None = None,
     on_step: OnStep = lambda step: log.info("mart load: %s", step.value),
     retries: int = RETRIES,
+    history: DataFrame | None = None,
 ) -> Warehouse:
     """Bring the mart up to date with the operational table, and return its warehouse.
 
@@ -96,7 +96,7 @@ def load_mart(
     """
     spark = source.sparkSession
     warehouse = Warehouse(spark, paths.warehouse, paths.database)
-    bronze = Bronze(spark, paths.bronze, paths.bronze_history)
+    bronze = Bronze(spark, paths.bronze, history)
     draft = warehouse.draft()
     is_empty = not any(draft.has(table) for table in STAR_TABLES)
     is_initial = Mode(mode) is Mode.INITIAL or (Mode(mode) is Mode.AUTO and is_empty)
@@ -110,7 +110,7 @@ def load_mart(
         if retries == 0:
             raise
         on_step(Step.OVERTAKEN)
-        return load_mart(source, paths, mode, up_to, on_step, retries - 1)
+        return load_mart(source, paths, mode, up_to, on_step, retries - 1, history)
     return warehouse
 
 
@@ -210,5 +210,5 @@ def mart_incremental_load(spark: SparkSession, inputs: Inputs, work_dir: str | N
     """Run the nightly load on the stored bronze, star and mark. Returns the fact rows with their business keys."""
     work_dir = work_folder(spark, work_dir)
     open_warehouse(spark, work_dir, inputs, adopting=[*STAR_TABLES, WATERMARK])
-    paths = MartPaths.under(work_dir, bronze_history=(input_path(inputs, BRONZE),))
-    return read_mart(load_mart(read_input(spark, inputs, SOURCE), paths, Mode.INCREMENTAL)).drop("last_load")
+    source, history = read_input(spark, inputs, SOURCE), read_input(spark, inputs, BRONZE)
+    return read_mart(load_mart(source, MartPaths.under(work_dir), Mode.INCREMENTAL, history=history)).drop("last_load")

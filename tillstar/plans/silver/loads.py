@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import money_total
 from tillstar.operators.joins import in_range_of, lookup, stack
-from tillstar.operators.merge import replace_rows
-from tillstar.operators.versions import newer_versions, replaced_versions, to_silver
+from tillstar.operators.versions import apply_versions, newer_versions, replaced_versions, to_silver
 from tillstar.schema import BRONZE, INT, SALE_COLUMNS, SILVER, SILVER_SALE, Table, columns
 from tillstar.sources.files import Folder
 from tillstar.sources.inputs import Inputs, literal_rows, read_input
@@ -47,7 +46,7 @@ def stage_changes(draft: Draft, table: Table, changes: DataFrame) -> None:
     """Apply pinned `pending_changes`, rewriting only the partitions that a sale enters or leaves."""
     arriving = changes.drop("replaced")
     touched_by = stack([arriving, replaced_versions(changes)])
-    draft.rewrite(table, touched_by, lambda stored: replace_rows(stored, arriving, "transaction_id"))
+    draft.rewrite(table, touched_by, lambda stored: apply_versions(stored, changes))
 
 
 def stage_silver(draft: Draft, sales: DataFrame, loads_in_order: bool = True) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.functions.csv_format import FIELD_ORDER
 from tillstar.schema import BIGINT, SALE, SALE_COLUMNS, TEXT_COLUMNS, columns
-from tillstar.sources.catalog import NULL_PARTITION
+from tillstar.sources.layout import NULL_PARTITION
 from tillstar.sources.scratch import pin
 
 LINES_PER_PIECE = 250_000

@@ -27,6 +27,9 @@ class Folder:
         """The full path of an entry in this folder."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._new_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(name))
 

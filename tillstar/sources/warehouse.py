@@ -58,13 +58,6 @@ class Release:
         files = self.files[table.name]
         return self._read_paths(table, [path for path in files.paths if path.startswith(files.location)])
 
-    def read_unshared(self, table: Table, other: Release) -> DataFrame:
-        """The rows in those of the table's folders that the `other` release does not have."""
-        if not (self.has(table) and other.has(table)):
-            return self.read(table)
-        shared = set(other.files[table.name].paths)
-        return self._read_paths(table, [path for path in self.files[table.name].paths if path not in shared])
-
     def partitions_changed_since(self, earlier: Release, table: Table) -> set[Partition]:
         """The partitions that were added, added to, replaced or emptied since an earlier release."""
         now, before = (release.files[table.name].folders.items() for release in (self, earlier))
@@ -189,15 +182,6 @@ class Warehouse:
         draft.publish()
         return self.table(table)
 
-    def restore(self, number: int) -> None:
-        """Undo everything since an earlier release by publishing that one again. No data is copied."""
-        earlier, newest = self.release(number), self.release()
-        changed = [name for name in {**newest.files, **earlier.files} if newest.files.get(name) != earlier.files.get(name)]
-        for name in earlier.files.keys() & changed:
-            # This raises if a folder has been cleared away since.
-            earlier.read(Table(name))
-        self.add_release(Release(self.spark, newest.number + 1, earlier.files, earlier.notes), changed)
-
     def unused_folders(self, keep_releases: int) -> list[str]:
         """The folders of past writes that the last `keep_releases` releases do not read, for a clean-up to remove.
 

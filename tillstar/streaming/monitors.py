@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.aggregates import money_total, whole_total
-from tillstar.functions.rules import not_null_rule
+from tillstar.functions.rules import NOT_NULL
 from tillstar.operators.joins import stack
 from tillstar.parallel import side_by_side
 from tillstar.schema import BIGINT, BRONZE, DATE, MONEY_TOTAL, SHARED_DIMENSIONS, TEXT, Table, columns
@@ -41,7 +41,7 @@ def landing_monitor_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter
         .groupBy(F.col("loaded_at").cast(DATE).alias("day"))
         .agg(
             F.count("*").alias("rows"),
-            F.count_if(not_null_rule().broken).alias("incomplete"),
+            F.count_if(F.expr(NOT_NULL.broken)).alias("incomplete"),
             F.sum("revenue").alias("revenue"),
         )
     )

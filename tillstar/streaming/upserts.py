@@ -15,10 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import sale_order
 from tillstar.operators.joins import in_range_of, stack
-from tillstar.operators.merge import replace_rows
 from tillstar.operators.ordering import first_per_group
 from tillstar.operators.star import readable_fact, with_keys
-from tillstar.operators.versions import newer_versions, to_silver
+from tillstar.operators.versions import apply_versions, newer_versions, replaced_versions, to_silver
 from tillstar.parallel import side_by_side
 from tillstar.plans.gold.dimension_loads import member_columns, stage_dimension
 from tillstar.plans.gold.fact_loads import dimensions_of
@@ -68,11 +67,8 @@ def upsert_star(warehouse: Warehouse, landed: DataFrame) -> None:
         lambda: stage_dimension(draft, VENDOR, sales),
     )
     incoming = pin(with_keys(sales, dimensions_of(draft, nearby)).select(*VERSIONED_FACT.schema.names))
-
-    def with_newer(stored: DataFrame) -> DataFrame:
-        return replace_rows(stored, newer_versions(incoming, stored, TRANSACTION.key).drop("replaced"), TRANSACTION.key)
-
-    draft.rewrite(VERSIONED_FACT, incoming, with_newer)
+    changes = pin(newer_versions(incoming, draft.read_near(VERSIONED_FACT, incoming), TRANSACTION.key))
+    draft.rewrite(VERSIONED_FACT, replaced_versions(changes), lambda rows: apply_versions(rows, changes, TRANSACTION.key))
     draft.publish()
 
 
