@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import odd_tables
-from tests.support import write_data_folder
+from tests.support import CLUSTER_PLANNING, write_data_folder
 from tillstar.session import build_session
 from tillstar.sources.warehouse import Warehouse
 
@@ -17,7 +17,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run many small queries once each, for which the JVM's optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -46,8 +49,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure) -> None:
-    """Plan small data as large data is planned: no broadcasts, and shuffles that stay in several partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(CLUSTER_PLANNING)
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""A small data folder with every oddity that the tables allow. All of it is made up, the corrupted CSV lines included."""
+"""Small tables with every oddity that they allow. All of it is made up, the corrupted CSV lines included."""
 
 from __future__ import annotations
 
@@ -11,11 +11,23 @@ from tillstar.schema import SALE_COLUMNS
 
 # U+FF5E sorts below the emoji by code point, but above it in UTF-16.
 STORES = ["ST10001", "ST10001", "ST10001", "ST10042", "st10001", "ST10001 ", "", "#7", "～", "😀"]
-SKUS = ["AB-1", "AB-1", "AB-2", "ab-1", "NODASH", "-X", "A-B-C", "", "A–1", "～-1", "😀-1", *(f"P-{n}" for n in range(25))]
+SKUS = ["AB-1", "AB-1", "AB-2", "ab-1", "NODASH", "-X", "A-B-C", "", "A–1", "～-1", "😀-1"]
+SKUS += [f"P-{n}" for n in range(25)]
 VENDORS = [*(f"V{n:02d}" for n in range(30)), "", " V01"]
 STORE_NAMES = ["North", "north", "North ", "", 'The "Hub"', "A, B", "line\nbreak", "cr\r\nlf", "back\\", "😀" * 30]
-ODD_IDS = ["TXN999999", "TXN1000000", "TXN0999999", "TXN", "txn000000005", "TXN12 ", "TXN00000", "", "A1", "TXN٣", "TXN7\n"]
-ODD_DATES = [(2023, 11, 31), (2023, 2, 29), (2024, 2, 29), (1, 1, 1), (9999, 12, 31), (0, 1, 1), (-5, 6, 7), (1582, 10, 10)]
+ODD_IDS = ["TXN999999", "TXN1000000", "TXN0999999"]
+ODD_IDS += ["TXN", "txn000000005", "TXN12 ", "TXN00000", "", "A1", "TXN٣", "TXN7\n"]
+ODD_DATES = [
+    (2023, 11, 31),
+    (2023, 2, 29),
+    (2024, 2, 29),
+    (1, 1, 1),
+    (9999, 12, 31),
+    (0, 1, 1),
+    (-5, 6, 7),
+    (1582, 10, 10),
+]
+NON_ASCII_LETTERS = "ÉéİK"
 INT_MAX = 2**31 - 1
 
 BROKEN_VALUES = {
@@ -62,6 +74,10 @@ def _random_sale(chance: random.Random, transaction_id: str) -> dict:
     if chance.random() < 0.1:
         year, month, day = chance.choice(ODD_DATES)
     vendor = chance.randrange(len(VENDORS))
+    # Most vendors also go by their predecessor's name in another spelling, which links them into chains.
+    vendor_names = [f"Firm {vendor}", f" FIRM {vendor + vendor % 9 // 7 - 1} ", "", " "]
+    if vendor < 9:
+        vendor_names.append(NON_ASCII_LETTERS[vendor % 4] * vendor)
     return sale(
         transaction_id,
         store_id=chance.choice(STORES),
@@ -74,7 +90,7 @@ def _random_sale(chance: random.Random, transaction_id: str) -> dict:
         sale_day=day,
         sale_quarter=chance.choice([(month + 2) // 3] * 5 + [1]),
         store_name=chance.choice(STORE_NAMES),
-        vendor_name=chance.choice([f"Firm {vendor}", f" FIRM {vendor + vendor % 9 // 7 - 1} ", "", " ", "ÉéİK"[vendor % 4] * vendor][: 4 + (vendor < 9)]),
+        vendor_name=chance.choice(vendor_names),
         category=chance.choice(["Imaging", "imaging", "Printers, Scanners", ""]),
         product_brand=chance.choice(["Brandy", "Other", ""]),
         discount_applied=chance.choice(["0.000", "0.001", "0.100", "0.101", "1.000"]),
@@ -89,11 +105,11 @@ def _bronze(chance: random.Random, source: list[dict]) -> list[dict]:
     voided = [_random_sale(chance, id_) for id_ in [txn(1500), txn(2500), " TXN000001000", "T" * 16]]
     rows = []
     for version in chance.sample(source, len(source) * 3 // 4) + voided:
-        original = version
+        original, id_ = version, version["transaction_id"]
         for load in sorted(chance.sample(sorted(times), chance.choice([1, 1, 2, 4]))):
             name = chance.choice(SALE_COLUMNS[1:])
-            broken = sale(version["transaction_id"], **{**version, name: chance.choice([None, *BROKEN_VALUES.get(name, [])])})
-            version = chance.choice([version, version, original, broken, _random_sale(chance, version["transaction_id"])])
+            broken = sale(id_, **{**version, name: chance.choice([None, *BROKEN_VALUES.get(name, [])])})
+            version = chance.choice([version, version, original, broken, _random_sale(chance, id_)])
             rows += [{**version, "load_id": load, "loaded_at": times[load]}] * chance.choice([1, 1, 1, 3])
     rows.append({"transaction_id": txn(3500), "load_id": 3, "loaded_at": times[3]})
     rows += [rows[0]] * (len(rows) // 2)
@@ -111,7 +127,8 @@ def _csv_lines(chance: random.Random, source: list[dict]) -> list[tuple]:
     faults += [{**chance.choice(faults), **chance.choice(faults)} for _ in range(150)]
     texts = [line(900_000 + chance.randrange(400), **fields) for fields in faults]
     texts += [line(900_000 + chance.randrange(400)) for _ in range(150)]
-    texts += [line(source[0]["transaction_id"]), header, "\ufeff" + header, "", " ", "," * 16, line(1).replace(",", ";")]
+    texts += [line(source[0]["transaction_id"]), header, "\ufeff" + header]
+    texts += ["", " ", "," * 16, line(1).replace(",", ";")]
     chance.shuffle(texts)
 
     lines = [("header only.csv", 1, header), ("blank.csv", 1, ""), ("headless.csv", 4, line(7))]

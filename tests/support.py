@@ -19,6 +19,12 @@ from tillstar.schema import BRONZE, CSV_LINES, SOURCE, STAR_TABLES, WATERMARK, T
 
 INPUT_TABLES = (SOURCE, BRONZE, CSV_LINES, WATERMARK, *STAR_TABLES)
 
+# Small data is then planned as large data is: no broadcasts, and shuffles that stay in several partitions.
+CLUSTER_PLANNING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def txn(number: int) -> str:
     return f"TXN{number:09d}"

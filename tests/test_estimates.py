@@ -3,9 +3,6 @@
 import math
 from collections import Counter, defaultdict
 
-import pytest
-from pyspark.sql import functions as F
-
 from tests.support import assert_same_rows, run_sql, tuples
 from tillstar.plans import reports
 from tillstar.plans.reports.estimates import best_sellers, stratified_sample
@@ -56,8 +53,9 @@ def test_best_sellers_are_within_the_sketch_error(spark, any_dir):
 
 
 def test_best_sellers_are_listed_when_no_product_stands_out(spark):
-    sales = spark.range(5000).select(F.lit(2024).alias("sale_year"), F.format_string("P%04d", "id").alias("product_sku"))
-    assert tuples(best_sellers(sales, count=2, tracked=50)) == [(2024, 1, "P0000", 1, 5000), (2024, 2, "P0001", 1, 5000)]
+    sales = spark.range(5000).selectExpr("2024 AS sale_year", "format_string('P%04d', id) AS product_sku")
+    listed = best_sellers(sales, count=2, tracked=50)
+    assert tuples(listed) == [(2024, 1, "P0000", 1, 5000), (2024, 2, "P0001", 1, 5000)]
 
 
 def test_sample_has_exact_sizes_and_no_bias(spark, any_dir):

@@ -1,5 +1,6 @@
 """CSV deliveries, the extract and the upkeep of bronze: what they store, and how they behave when run again."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.support import assert_same_rows, frame, sale, tuples, txn
 from tillstar.functions.csv_format import FIELD_ORDER
 from tillstar.plans import ingest
+from tillstar.plans.audits.extracts import misordered_ids
 from tillstar.plans.ingest import csv_batches, extract
 from tillstar.plans.ingest.csv_batches import CSV_QUARANTINE, SALES_TABLE, ExportMismatchError, load_csv_batches
 from tillstar.plans.ingest.extract import run_extract
@@ -46,7 +48,8 @@ def test_a_plain_delivery_loads_into_a_new_sales_table(warehouse, tmp_path):
         "S1,V1,AB-1,10,1,TXN000000002,15,13,2024,1,North,Acme,Imaging,Brandy,0.1,Student,Online"
     )
     load_csv_batches(warehouse, str(tmp_path / "in"))
-    assert [row.asDict() for row in warehouse.table(SALES_TABLE).collect()] == [sale(1, file_name="july.csv", line_no=2)]
+    (loaded,) = warehouse.table(SALES_TABLE).collect()
+    assert loaded.asDict() == sale(1, file_name="july.csv", line_no=2)
     assert tuples(warehouse.table(CSV_QUARANTINE).drop("line_text")) == [("july.csv", 3, "out_of_range", "sale_month")]
 
 
@@ -74,7 +77,9 @@ def test_an_export_that_loses_a_sale_is_reported(spark, tmp_path, monkeypatch):
         csv_batches.export_sales(frame(spark, SOURCE, [sale(1), sale(2)]), str(tmp_path / "export"))
 
 
-@pytest.mark.parametrize(("stored", "mark"), [([], "TXN00000"), ([None], "TXN00000"), ([""], ""), (["A", None, "B"], "B")])
+@pytest.mark.parametrize(
+    ("stored", "mark"), [([], "TXN00000"), ([None], "TXN00000"), ([""], ""), (["A", None, "B"], "B")]
+)
 def test_the_mark_is_the_greatest_stored_value(spark, stored, mark):
     assert current_mark(frame(spark, WATERMARK, [(value,) for value in stored])) == mark
 
@@ -102,7 +107,8 @@ def test_an_extract_that_stops_before_the_mark_lands_each_sale_once(spark, wareh
 
     for _ in range(2):
         run_extract(source(4), bronze, warehouse)
-        assert tuples(bronze.read().select("transaction_id", "load_id")) == [(txn(1), 1), (txn(2), 2), (txn(3), 2), (txn(4), 3)]
+        landed = bronze.read().select("transaction_id", "load_id")
+        assert tuples(landed) == [(txn(1), 1), (txn(2), 2), (txn(3), 2), (txn(4), 3)]
         assert current_mark(warehouse.table(WATERMARK)) == txn(4)
 
 
@@ -112,6 +118,22 @@ def test_a_backfill_closes_every_gap_with_one_load(spark, odd_dir, tmp_path):
     assert tuples(Bronze(spark, str(tmp_path / "bronze")).read().groupBy("load_id").count()) == [(20, missing)]
 
 
+def test_no_sale_differs_from_the_source_once_its_corrections_have_landed(spark, odd_dir, tmp_path):
+    corrected = ingest.source_correction_backfill(spark, odd_dir, str(tmp_path))
+    landed = Bronze(spark, str(tmp_path / "bronze")).read()
+    assert_same_rows(landed.drop("load_id", "loaded_at"), corrected.drop("changed_columns"))
+    assert ingest.source_correction_backfill(spark, odd_dir, str(tmp_path)).isEmpty()
+
+
+def test_the_id_audit_agrees_with_comparing_all_pairs(spark, like_a_cluster):
+    chance = random.Random(5)
+    spans = {1: (3, 9), 3: (0, 400), 4: (350, 500), 6: (100_000, 999_999), 18: (10**17, 10**18)}
+    ids = {f"TXN{chance.randrange(*span):0{digits}d}" for digits, span in spans.items() for _ in range(40)}
+    blockers = {one: [other for other in ids if other > one and int(other[3:]) < int(one[3:])] for one in ids}
+    expected = sorted((one, "shadowed", max(others)) for one, others in blockers.items() if others)
+    assert tuples(misordered_ids(frame(spark, SOURCE, map(sale, ids)))) == expected
+
+
 def test_every_landed_row_reaches_one_side_of_the_quarantine(spark, odd_dir, tmp_path):
     ingest.bronze_validate_quarantine(spark, odd_dir, str(tmp_path))
     valid, quarantined = (spark.read.parquet(str(tmp_path / name)) for name in ("bronze_valid", "bronze_quarantine"))

@@ -1,24 +1,42 @@
-"""Every job that has SQL beside it returns what that SQL returns."""
+"""Every job that has SQL beside it returns what that SQL returns: on ordinary, odd and empty tables."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import CLUSTER_PLANNING, assert_same_rows, run_sql
 from tillstar.jobs import JOBS, sql_of
 
-each_job = pytest.mark.parametrize("job", [job for job in JOBS.values() if sql_of(job)], ids=lambda job: job.__name__)
-
-
-@each_job
-def test_on_ordinary_data(spark, data_dir, job):
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql_of(job)))
-
-
-@each_job
-def test_on_odd_data(spark, like_a_cluster, configure, odd_dir, job):
-    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
-    assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, sql_of(job)))
-
-
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_same_rows(job(spark, empty_dir), run_sql(empty_dir, sql_of(job)))
+SETTINGS_BY_FOLDER = {
+    "data_dir": {},
+    "odd_dir": {**CLUSTER_PLANNING, "spark.sql.session.timeZone": "Europe/Berlin"},
+    "empty_dir": {},
+}
+JOBS_AT_ONCE = 5
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results of the selected cases. Small jobs spend their time on planning, so several run at once."""
+
+    def run(name: str, folder: str, path: str):
+        session = spark.newSession()
+        for setting, value in SETTINGS_BY_FOLDER[folder].items():
+            session.conf.set(setting, value)
+        return JOBS[name](session, path).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    started: dict[tuple[str, str], Future] = {}
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        for case in cases:
+            name, folder = case["name"], case["folder"]
+            started[name, folder] = pool.submit(run, name, folder, request.getfixturevalue(folder))
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", SETTINGS_BY_FOLDER)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
+def test_job_equals_its_sql(request, results, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), sql_of(JOBS[name]))
+    assert_same_rows(results.pop((name, folder)).result(), expected)

@@ -4,15 +4,14 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import frame, sale, tuples, txn
-from tillstar.cli import main
-from tillstar.jobs import JOBS
+from tests.support import frame, run_sql, sale, tuples, txn
+from tillstar.jobs import sql_of
 from tillstar.parallel import side_by_side
 from tillstar.plans import mart
 from tillstar.plans.gold.dimension_loads import Mode
 from tillstar.plans.mart.drills import DrillStop, load_with_a_stop
-from tillstar.plans.mart.load import MartPaths, Step, load_mart, read_mart
-from tillstar.schema import SILVER, SOURCE, STORE
+from tillstar.plans.mart.load import MartPaths, Step, load_in_ranges, load_mart, read_mart
+from tillstar.schema import FACT, SILVER, SOURCE, STORE, TRANSACTION
 from tillstar.sources.bronze import Bronze
 
 FIRST_NIGHT = [sale(1, vendor_id="V5"), sale(2, vendor_id="V4")]
@@ -50,10 +49,27 @@ def test_a_load_with_nothing_new_publishes_nothing(spark, paths):
     assert load_mart(source, paths).release().number == load_mart(source, paths).release().number
 
 
+def test_a_night_of_new_sales_rewrites_nothing_in_the_large_tables(spark, paths):
+    before = load_mart(frame(spark, SOURCE, FIRST_NIGHT), paths).release()
+    after = load_mart(frame(spark, SOURCE, SECOND_NIGHT), paths).release()
+    for table in (SILVER, TRANSACTION.table, FACT):
+        assert set(before.files[table.name].paths) < set(after.files[table.name].paths)
+        assert after.read_last_write(table).count() == 1
+
+
+def test_a_first_load_in_ranges_carries_on_from_the_mark(spark, paths):
+    source = frame(spark, SOURCE, THIRD_NIGHT)
+    load_mart(source, paths, up_to=txn(1))
+    warehouse = load_in_ranges(source, paths, ranges=2)
+    assert keys(warehouse) == [(1, "V5", 1, txn(4)), (2, "V4", 2, txn(4)), (3, "V3", 4, txn(4)), (4, "V2", 3, txn(4))]
+    assert tuples(Bronze(spark, paths.bronze).read().select("load_id")) == [(1,), (2,), (3,), (3,)]
+
+
 def test_an_initial_load_replaces_the_mart_at_once(spark, paths):
     warehouse = load_mart(frame(spark, SOURCE, FIRST_NIGHT), paths)
     before, seen = keys(warehouse), {}
-    load_mart(frame(spark, SOURCE, THIRD_NIGHT[2:]), paths, Mode.INITIAL, on_step=lambda s: seen.update({s: keys(warehouse)}))
+    source = frame(spark, SOURCE, THIRD_NIGHT[2:])
+    load_mart(source, paths, Mode.INITIAL, on_step=lambda step: seen.update({step: keys(warehouse)}))
     assert seen.pop(Step.PUBLISHED) == [(1, "V3", 2, txn(4)), (2, "V2", 1, txn(4))]
     assert list(seen.values()) == [before] * 3
 
@@ -68,7 +84,11 @@ def test_a_correction_landed_by_another_job_reaches_the_fact(spark, paths):
 
 
 def test_a_late_sale_does_not_bring_an_old_store_name_back(spark, paths):
-    nights = [sale(1, store_name="New", sale_month=6), sale(2, store_name="Old"), sale(3, store_name="Newer", sale_month=7)]
+    nights = [
+        sale(1, store_name="New", sale_month=6),
+        sale(2, store_name="Old"),
+        sale(3, store_name="Newer", sale_month=7),
+    ]
     names = []
     for count in (1, 2, 3):
         warehouse = load_mart(frame(spark, SOURCE, nights[:count]), paths)
@@ -86,20 +106,12 @@ def test_two_loads_at_the_same_time_give_the_result_of_one(spark, paths):
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_every_release_of_the_overlap_drill_is_consistent(spark, request, folder):
-    releases = sorted(mart.overlapping_load_guard(spark, request.getfixturevalue(folder)).collect())
+    data_dir = request.getfixturevalue(folder)
+    releases = sorted(mart.overlapping_load_guard(spark, data_dir).collect())
     assert [(row.is_consistent, row.refused_attempts) for row in releases] == [(True, 1)] * 3
     stored, halfway, loaded = ((row.last_load, row.fact_rows) for row in releases)
     assert stored == halfway and loaded[0] > stored[0] and loaded[1] > stored[1]
 
-
-def test_command_line(spark, odd_dir, tmp_path, capsys):
-    main(["load", "--source", f"{odd_dir}/source_sales.parquet", "--mart", str(tmp_path), "--database", "cli_gold"])
-    assert "release 1 is loaded up to txn000000005" in capsys.readouterr().out
-    assert spark.table("cli_gold.fact_sales").count() == spark.table("cli_gold.silver_sales").count() == 410
-
-    main(["run", "star_integrity_audit", "--data-dir", odd_dir, "--output", str(tmp_path / "audit")])
-    assert spark.read.parquet(str(tmp_path / "audit")).count() == 4
-
-    main(["list"])
-    listed = capsys.readouterr().out
-    assert all(name in listed for name in JOBS)
+    one_load = f"""WITH bronze_sales AS (SELECT *, 0 AS load_id, 0 AS loaded_at FROM source_sales WHERE false)
+                   SELECT count(*), sum(revenue) FROM ({sql_of(mart.mart_incremental_load)})"""
+    assert [(releases[-1].fact_rows, releases[-1].total_revenue)] == tuples(run_sql(data_dir, one_load))

@@ -44,11 +44,11 @@ def test_expected_units_meet_both_margins(spark, any_dir):
 
 
 def test_expected_units_along_a_chain_of_stores_that_barely_overlap(spark):
-    rows = [
-        sale(2 * n + step, store_id=f"S{n}", sale_year=2020 + (n + step) // 12, sale_month=(n + step) % 12 + 1, units_sold=units)
-        for n in range(30)
-        for step, units in enumerate((1 + n % 3, 5 + n))
-    ]
+    rows = []
+    for store in range(30):
+        for step, units in enumerate((1 + store % 3, 5 + store)):
+            year, month = divmod(2020 * 12 + store + step, 12)
+            rows.append(sale(len(rows), store_id=f"S{store}", sale_year=year, sale_month=month + 1, units_sold=units))
     cells = expected_units(frame(spark, SOURCE, [*rows, sale(99, store_id="alone", sale_year=1990)])).toPandas()
     # Without a cycle among the cells, the factors can meet every cell exactly.
     np.testing.assert_allclose(cells.performance_ratio, 1, rtol=1e-8)
@@ -66,14 +66,18 @@ def test_price_index_equals_least_squares(spark, request, folder):
     found = models.like_for_like_price_index(spark, data_dir).toPandas()
     months = found.sale_year * 12 + found.sale_month
     assert dict(zip(months, found.product_count)) == Counter(cells.month)
-    np.testing.assert_allclose(found.price_index, 100 * np.exp(effects.loc[months] - effects.loc[2023 * 12 + 1]), rtol=1e-8)
+    expected = 100 * np.exp(effects.loc[months] - effects.loc[2023 * 12 + 1])
+    np.testing.assert_allclose(found.price_index, expected, rtol=1e-8)
 
 
 @pytest.mark.parametrize("max_dense_months", [0, 1024])
 def test_price_index_follows_chains_and_leaves_other_months_null(spark, monkeypatch, max_dense_months):
     monkeypatch.setattr(period_effects, "MAX_DENSE_MONTHS", max_dense_months)
     prices = [("A", 1, 10), ("A", 2, 20), ("B", 2, 8), ("B", 3, 2), ("C", 4, 5), ("C", 5, 7), ("D", 6, 1)]
-    rows = [sale(n, product_sku=sku, sale_year=2023, sale_month=m, revenue=price) for n, (sku, m, price) in enumerate(prices)]
+    rows = [
+        sale(number, product_sku=sku, sale_year=2023, sale_month=month, revenue=price)
+        for number, (sku, month, price) in enumerate(prices)
+    ]
     index = [row[3] for row in tuples(price_index(frame(spark, SOURCE, rows)))]
     assert index == [pytest.approx(100), pytest.approx(200), pytest.approx(50), None, None, None]
 
@@ -84,11 +88,12 @@ def test_price_index_without_a_base_month(spark, empty_dir):
 
 
 def test_forecast_reports_actuals_and_baseline(spark, any_dir):
-    sql = """SELECT store_id, month AS sale_month,
-                    coalesce(sum(units_sold) FILTER ((sale_year, sale_month) = (2024, month)), 0)::BIGINT AS actual_units,
-                    coalesce(sum(units_sold) FILTER (sale_year = 2024 AND sale_month IN (7, 8, 9)), 0) / 3 AS baseline_units
-             FROM source_sales, (VALUES (10), (11), (12)) AS months (month)
-             WHERE units_sold > 0 GROUP BY store_id, month HAVING min((sale_year, sale_month)) < (2024, 10)"""
+    sql = """
+        SELECT store_id, month AS sale_month,
+            coalesce(sum(units_sold) FILTER ((sale_year, sale_month) = (2024, month)), 0)::BIGINT AS actual_units,
+            coalesce(sum(units_sold) FILTER (sale_year = 2024 AND sale_month IN (7, 8, 9)), 0) / 3 AS baseline_units
+        FROM source_sales, (VALUES (10), (11), (12)) AS months (month)
+        WHERE units_sold > 0 GROUP BY store_id, month HAVING min((sale_year, sale_month)) < (2024, 10)"""
     found = models.store_units_forecast(spark, any_dir)
     assert_same_rows(found.drop("forecast_units"), run_sql(any_dir, sql))
     assert all(0 <= row.forecast_units < float("inf") for row in found.collect())
@@ -150,8 +155,8 @@ def test_segments_are_predicted_well_and_with_honest_confidence(spark, data_dir)
 def test_segment_predictions_ignore_the_labels_they_are_tested_on(spark, data_dir):
     sales = latest_versions(read_input(spark, data_dir, BRONZE))
     hidden = sales.withColumn("customer_segment", F.when(F.col("sale_year") < 2024, F.col("customer_segment")))
-    first, second = (tuples(suggest_segments(rows).drop("customer_segment")) for rows in (sales, hidden.repartition(3)))
-    assert first == second
+    first, second = (suggest_segments(rows).drop("customer_segment") for rows in (sales, hidden.repartition(3)))
+    assert tuples(first) == tuples(second)
 
 
 def test_segments_with_no_label_or_one_to_learn_from(spark):
@@ -162,7 +167,8 @@ def test_segments_with_no_label_or_one_to_learn_from(spark):
 
 def test_every_sale_gets_an_anomaly_score(spark, any_dir):
     found = models.sale_anomaly_scores(spark, any_dir)
-    assert_same_rows(found.select("transaction_id"), run_sql(any_dir, "SELECT DISTINCT transaction_id FROM bronze_sales"))
+    landed = run_sql(any_dir, "SELECT DISTINCT transaction_id FROM bronze_sales")
+    assert_same_rows(found.select("transaction_id"), landed)
     assert found.where("anomaly_score IS NULL OR anomaly_score NOT BETWEEN 0 AND 200").isEmpty()
 
 
@@ -199,7 +205,8 @@ def test_recommendations_are_the_top_of_the_complete_list(spark, data_dir):
 def test_recommendations_sell_better_later_than_the_chains_best_sellers(spark, large_dir):
     sales = read_input(spark, large_dir, SOURCE)
     earlier = F.expr("sale_year * 100 + sale_month < 202407")
-    past, future, pair = sales.where(earlier), sales.where(~earlier & (F.col("units_sold") > 0)), ["store_id", "product_sku"]
+    past, future = sales.where(earlier), sales.where(~earlier & (F.col("units_sold") > 0))
+    pair = ["store_id", "product_sku"]
     by_popularity = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("count"), "product_sku"))
     best_sellers = (
         past.select("store_id")

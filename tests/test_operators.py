@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, landing, tuples
 from tillstar.operators.clustering import cluster_profiles
 from tillstar.operators.components import lowest_connected
-from tillstar.operators.joins import lookup
-from tillstar.operators.merge import AmbiguousMergeError, upsert
+from tillstar.operators.joins import lookup, narrow_to
+from tillstar.operators.merge import AmbiguousMergeError, find_changes, upsert
 from tillstar.operators.ordering import number_rows, running_count, running_max, running_sum, with_rank, with_running
 from tillstar.operators.overlap import column_overlaps
 from tillstar.operators.versions import to_silver
@@ -50,8 +50,8 @@ def test_running_aggregates_equal_window_functions(grouped, within):
     expected = grouped.withColumns(
         {"rows": F.count("*").over(window), "total": F.sum("value").over(window), "top": F.max(text).over(window)}
     )
-    found = with_running(grouped, ["id"], within, rows=running_count(), total=running_sum("value"), top=running_max(text))
-    assert_same_rows(found, expected)
+    measures = {"rows": running_count(), "total": running_sum("value"), "top": running_max(text)}
+    assert_same_rows(with_running(grouped, ["id"], within, **measures), expected)
 
 
 def test_ranks_share_ties(grouped):
@@ -65,6 +65,20 @@ def test_lookup_keeps_every_row_and_matches_null_with_null(spark):
     assert tuples(lookup(rows, entries, "key")) == [(None, 2), ("", None), ("a", 1), ("a", 1), ("b", None)]
 
 
+@pytest.mark.parametrize(("threshold", "kept"), [("-1", [3, 4, 5, 6]), ("10b", [3, 4, 5, 6]), ("1MB", [3, 6])])
+def test_narrowing_keeps_every_row_that_a_batch_can_match(spark, configure, threshold, kept):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    stored, batch = spark.range(10), spark.sql("VALUES (6), (3), (3), (NULL) AS t(id)")
+    assert tuples(narrow_to(stored, batch, "id")) == [(key,) for key in kept]
+    assert narrow_to(stored, batch.where("id IS NULL"), "id").isEmpty()
+
+
+def test_only_new_and_different_rows_count_as_changes(spark):
+    stored = spark.sql("VALUES (1, 10), (1, 10), (2, 20), (2, 21), (3, NULL), (4, NULL), (5, 50) AS t(key, value)")
+    incoming = spark.sql("VALUES (1, 10), (2, 20), (3, NULL), (4, 40), (5, NULL), (6, 60) AS t(key, value)")
+    assert tuples(find_changes(stored, incoming, ["key"])) == [(2, 20, 2), (4, 40, 1), (5, None, 1), (6, 60, 0)]
+
+
 def test_upsert_updates_inserts_and_keeps(spark):
     stored = spark.sql("VALUES (1, 10, 'x'), (1, 11, 'y'), (2, 20, 'z'), (NULL, 30, 'n') AS t(key, value, extra)")
     incoming = spark.sql("VALUES (1, NULL), (3, 33), (NULL, 44), (NULL, 45) AS t(key, value)")

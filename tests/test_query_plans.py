@@ -1,15 +1,18 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.csv_records import parse_records
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.merge import upsert
 from tillstar.operators.star import fact_rows
 from tillstar.operators.versions import latest_versions
 from tillstar.plans import reports
-from tillstar.schema import BRONZE
+from tillstar.schema import BRONZE, CSV_LINES
 from tillstar.sources.inputs import read_dimensions, read_input
 
 
@@ -51,6 +54,19 @@ def test_the_star_join_shuffles_sales_by_transaction_only_once(spark, like_a_clu
     assert final_plan(fact).count("Exchange hashpartitioning(transaction_id") == 2
 
 
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (10_000, False)])
+def test_entries_are_broadcast_only_if_they_measure_small(spark, configure, length, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    entries = spark.range(100).withColumn("text", F.repeat(F.lit("x"), length))
+    plan = broadcast_if_small(entries)._jdf.queryExecution().analyzed().toString()
+    assert ("broadcast" in plan) == is_broadcast
+
+
+def test_the_csv_parser_stays_small_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    parse_records(read_input(spark, data_dir, CSV_LINES)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_store_lookup_is_pushed_into_the_scan(spark, data_dir):
     assert "PushedFilters: [In(store_id, [ST10001,ST10042])]" in final_plan(reports.store_sales_lookup(spark, data_dir))
 

@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, landing, run_sql, tuples, txn
+from tillstar.operators.merge import AmbiguousMergeError
 from tillstar.operators.versions import to_silver
 from tillstar.plans import gold
 from tillstar.plans.gold.dimension_loads import Mode, load_dimensions
 from tillstar.plans.gold.extensions import widen_dimensions
 from tillstar.plans.gold.fact_loads import HELD_BACK, load_fact
 from tillstar.plans.gold.repairs import MERGED_STORE_KEYS, REMOVED_FACT_ROWS, STILL_BROKEN, key_map_table
-from tillstar.plans.silver.loads import append_new_sales, refresh_silver
-from tillstar.schema import BRONZE, DIMENSIONS, FACT, PRODUCT, SILVER, STORE, VENDOR
+from tillstar.plans.silver.loads import MONTHLY_SILVER, append_new_sales, refresh_silver
+from tillstar.schema import BRONZE, DIMENSIONS, FACT, PRODUCT, SHARED_DIMENSIONS, SILVER, STORE, VENDOR
 from tillstar.sources.inputs import read_input
 from tillstar.sources.warehouse import open_warehouse
 
@@ -51,12 +52,14 @@ def test_only_new_sales_are_appended_to_a_silver_folder(spark, tmp_path):
 
 
 def test_a_refresh_rewrites_the_months_that_a_sale_leaves_and_enters(spark, warehouse):
-    refresh_silver(warehouse, frame(spark, BRONZE, [landing(month, sale_month=month) for month in (1, 2, 3)]))
+    first = [landing(month, sale_month=month) for month in (1, 2, 3)]
+    refresh_silver(warehouse, frame(spark, BRONZE, first), MONTHLY_SILVER)
     before = warehouse.release()
     moved, resent = landing(1, 2, sale_month=None), landing(2, 2, sale_month=2)
-    refresh_silver(warehouse, frame(spark, BRONZE, [moved, resent]))
-    assert warehouse.release().partitions_changed_since(before, SILVER) == [(2024, 1), (2024, None)]
-    assert tuples(warehouse.table(SILVER).select("transaction_id", "sale_month")) == [(txn(1), None), (txn(2), 2), (txn(3), 3)]
+    refresh_silver(warehouse, frame(spark, BRONZE, [moved, resent]), MONTHLY_SILVER)
+    assert warehouse.release().partitions_changed_since(before, MONTHLY_SILVER) == {(2024, 1), (2024, None)}
+    months = warehouse.table(MONTHLY_SILVER).select("transaction_id", "sale_month")
+    assert tuples(months) == [(txn(1), None), (txn(2), 2), (txn(3), 3)]
 
 
 def test_a_version_between_two_equal_ones_cannot_overwrite_the_later(spark, warehouse):
@@ -75,6 +78,11 @@ def test_modes_of_a_dimension_load(warehouse, sales, mode, members):
     assert tuples(warehouse.table(VENDOR.table)) == members
 
 
+def test_a_dimension_that_the_inputs_lack_is_created(spark):
+    inputs = {BRONZE.name: frame(spark, BRONZE, [landing(1, vendor_id="V2"), landing(2, vendor_id="V1")])}
+    assert tuples(gold.dim_vendor_load(spark, inputs)) == [(1, "V1"), (2, "V2")]
+
+
 def test_a_mistyped_mode_is_refused(warehouse, sales):
     with pytest.raises(ValueError, match="not a valid Mode"):
         load_dimensions(warehouse, [VENDOR], sales(landing(1)), "inital")
@@ -84,7 +92,8 @@ def test_a_load_keeps_attributes_that_were_added_later(warehouse, sales):
     load_dimensions(warehouse, [PRODUCT, VENDOR], sales(landing(1)))
     widen_dimensions(warehouse, sales(landing(1)))
     load_dimensions(warehouse, [PRODUCT], sales(landing(1), landing(2, product_sku="CD-2")))
-    assert tuples(warehouse.table(PRODUCT.table)) == [(1, "AB-1", "AB", "Imaging", "Brandy"), (2, "CD-2", "CD", None, None)]
+    products = warehouse.table(PRODUCT.table)
+    assert tuples(products) == [(1, "AB-1", "AB", "Imaging", "Brandy"), (2, "CD-2", "CD", None, None)]
 
 
 def test_a_sale_is_held_back_until_it_has_all_keys(warehouse, sales):
@@ -92,7 +101,8 @@ def test_a_sale_is_held_back_until_it_has_all_keys(warehouse, sales):
     load_dimensions(warehouse, DIMENSIONS, first)
     load_fact(warehouse, first)
     load_fact(warehouse, both)
-    assert tuples(warehouse.table(HELD_BACK).select("transaction_id", "vendor_id", VENDOR.key)) == [(txn(2), "V2", None)]
+    held_back = warehouse.table(HELD_BACK).select("transaction_id", "vendor_id", VENDOR.key)
+    assert tuples(held_back) == [(txn(2), "V2", None)]
 
     load_dimensions(warehouse, DIMENSIONS, both)
     load_fact(warehouse, warehouse.table(HELD_BACK))
@@ -100,9 +110,18 @@ def test_a_sale_is_held_back_until_it_has_all_keys(warehouse, sales):
     assert tuples(warehouse.table(FACT)) == [(1, 1, 1, 1, Decimal(11), 1), (2, 1, 1, 2, Decimal(10), 1)]
 
 
+def test_a_merge_of_two_sales_with_the_same_keys_is_refused_and_changes_nothing(warehouse, sales):
+    first = sales(landing(1))
+    load_dimensions(warehouse, DIMENSIONS, first)
+    load_fact(warehouse, first)
+    with pytest.raises(AmbiguousMergeError):
+        load_fact(warehouse, first.union(sales(landing(1, revenue=11))))
+    assert tuples(warehouse.table(FACT)) == [(1, 1, 1, 1, Decimal(10), 1)]
+
+
 def test_rows_that_cannot_be_repaired_are_listed(spark, odd_dir, tmp_path):
     repaired = gold.fact_missing_key_repair(spark, odd_dir, str(tmp_path))
-    members = [{row[0] for row in read_input(spark, odd_dir, each.table).collect()} for each in (PRODUCT, STORE, VENDOR)]
+    members = [{row[0] for row in read_input(spark, odd_dir, each.table).collect()} for each in SHARED_DIMENSIONS]
     broken = [row for row in tuples(repaired) if any(key not in keys for key, keys in zip(row[1:4], members))]
     assert broken and tuples(open_warehouse(spark, str(tmp_path)).table(STILL_BROKEN)) == broken
 
@@ -127,7 +146,8 @@ def test_doubled_stores_are_merged_and_mapped(spark, odd_dir, tmp_path):
     warehouse = open_warehouse(spark, str(tmp_path))
     lowest = "min(dim_store_key) OVER (PARTITION BY store_id)"
     survivors = f"SELECT * FROM dim_store QUALIFY dim_store_key = {lowest}"
-    moves = f"SELECT dim_store_key AS removed_key, {lowest} AS surviving_key FROM dim_store QUALIFY removed_key > {lowest}"
+    moves = f"""SELECT dim_store_key AS removed_key, {lowest} AS surviving_key
+                FROM dim_store QUALIFY removed_key > {lowest}"""
     assert_same_rows(warehouse.table(STORE.table), run_sql(odd_dir, survivors))
     assert_same_rows(warehouse.table(MERGED_STORE_KEYS), run_sql(odd_dir, moves))
 
@@ -138,4 +158,5 @@ def test_key_maps_lead_from_the_old_dimensions_to_the_new(spark, odd_dir, tmp_pa
     for dimension in DIMENSIONS:
         old = read_input(spark, odd_dir, dimension.table)
         mapped = old.join(warehouse.table(key_map_table(dimension)), F.col(dimension.key) == F.col("old_key"))
-        assert_same_rows(warehouse.table(dimension.table), mapped.withColumn(dimension.key, F.col("new_key"))[old.columns])
+        renumbered = mapped.withColumn(dimension.key, F.col("new_key")).select(*old.columns)
+        assert_same_rows(warehouse.table(dimension.table), renumbered)

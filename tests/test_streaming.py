@@ -1,18 +1,22 @@
 """Streams that crash and are started again end where undisturbed ones do."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, frame, landing, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, frame, landing, run_sql, tuples
 from tillstar import streaming
 from tillstar.jobs import sql_of
 from tillstar.plans.ingest.csv_batches import CSV_QUARANTINE
+from tillstar.plans.silver.units_report import read_units_report
 from tillstar.schema import BRONZE, DIMENSIONS, FACT, FACT_KEYS, STORE
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.warehouse import Draft, open_warehouse
-from tillstar.streaming.arrivals import Feed
+from tillstar.streaming.arrivals import Feed, catch_up
 from tillstar.streaming.monitors import MEMBER_ALERTS
-from tillstar.streaming.upserts import upsert_star
+from tillstar.streaming.upserts import units_report_writer, upsert_star
 
 
 @pytest.fixture
@@ -99,3 +103,31 @@ def test_a_correction_moves_a_fact_row_and_a_late_batch_renames_nothing(spark, w
         upsert_star(warehouse, frame(spark, BRONZE, batch))
     assert tuples(warehouse.table(STORE.table)) == [(1, "S2", "New"), (2, "S1", "North")]
     assert tuples(warehouse.table(FACT).select(STORE.key, "load_id")) == [(2, 3)]
+
+
+def test_a_store_that_no_sale_names_still_gets_a_member(spark, warehouse):
+    upsert_star(warehouse, frame(spark, BRONZE, [landing(1, store_name=None)]))
+    assert tuples(warehouse.table(STORE.table)) == [(1, "S1", None)]
+    assert tuples(warehouse.table(FACT).select(STORE.key)) == [(1,)]
+
+
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_passed_over(warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    feed = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    for number, modified_at in ((1, 1_700_000_000), (2, 1_000_000_000)):
+        path = tmp_path / "landing" / f"{number}.parquet"
+        pq.write_table(arrow_table(BRONZE, [landing(number)]), path)
+        os.utime(path, (modified_at, modified_at))
+        catch_up(units_report_writer(feed, warehouse))
+    assert tuples(read_units_report(warehouse)) == [(2024, "North", 2, 2)]
+
+
+def test_a_bronze_folder_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    bronze = tmp_path / "bronze_sales.parquet"
+    bronze.mkdir()
+    for load in range(6, 0, -1):
+        pq.write_table(arrow_table(BRONZE, [landing(1, load, units_sold=load)]), bronze / f"{load}.parquet")
+    report = streaming.stream_store_year_units(spark, str(tmp_path), str(tmp_path / "work"))
+    assert tuples(report) == [(2024, "North", 1, 6)]
+    assert open_warehouse(spark, str(tmp_path / "work")).release().number == 3
+    assert not list(tmp_path.glob("work/streams/*/landing"))

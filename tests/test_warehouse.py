@@ -1,19 +1,21 @@
 """Publishing tables: all or nothing, one writer at a time, and never at the cost of what is stored."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, landing, sale, tuples
-from tillstar.schema import BRONZE, INT, SOURCE, Table, columns
-from tillstar.sources import warehouse as warehouse_module
+from tillstar.schema import APPENDED, BRONZE, INT, SOURCE, Layout, Table, columns
+from tillstar.sources import layout
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.files import ConcurrentLoadError, Folder
 from tillstar.sources.warehouse import Warehouse
 
 PLAIN = Table("plain", columns(n=INT))
 OTHER = Table("other", columns(n=INT))
-BY_TENS = Table("by_tens", columns(n=INT), {"tens": "n div 10"})
-LOG = Table("log", columns(n=INT), append_only=True)
+BY_TENS = Table("by_tens", columns(n=INT), Layout({"tens": "n div 10"}))
+LOG = Table("log", columns(n=INT), APPENDED)
 
 
 @pytest.fixture
@@ -85,17 +87,27 @@ def test_rewrite_touches_only_the_partitions_concerned(warehouse, numbers):
     draft.rewrite(BY_TENS, numbers(12, 35, None), lambda stored: stored.dropna().union(numbers(12, 35)))
     draft.publish()
     assert values(warehouse.table(BY_TENS)) == [1, 11, 12, 21, 35]
-    assert warehouse.release().partitions_changed_since(before, BY_TENS) == [(1,), (3,), (None,)]
+    assert warehouse.release().partitions_changed_since(before, BY_TENS) == {(1,), (3,), (None,)}
+
+
+def test_rows_for_a_partition_that_was_not_read_are_added_beside_its_files(warehouse, numbers):
+    stored_files = set(warehouse.save(BY_TENS, numbers(11)).inputFiles())
+    draft = warehouse.draft()
+    draft.rewrite(BY_TENS, numbers(2), lambda _: numbers(2, 12))
+    draft.publish()
+    assert values(warehouse.table(BY_TENS)) == [2, 11, 12]
+    assert stored_files < set(warehouse.table(BY_TENS).inputFiles())
 
 
-def test_rewrite_refuses_rows_for_a_partition_that_it_did_not_read(warehouse, numbers):
-    warehouse.save(BY_TENS, numbers(1, 11))
+def test_one_release_cannot_add_to_a_partition_twice(warehouse, numbers):
+    draft = warehouse.draft()
+    draft.append(BY_TENS, numbers(11))
     with pytest.raises(ValueError, match="tens=1"):
-        warehouse.draft().rewrite(BY_TENS, numbers(2), lambda _: numbers(12))
+        draft.append(BY_TENS, numbers(12))
 
 
 def test_appends_leave_stored_files_alone_until_there_are_too_many(warehouse, numbers, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_APPENDED_FOLDERS", 2)
+    monkeypatch.setattr(layout, "MAX_APPENDED_FOLDERS", 2)
     draft, written = warehouse.draft(), []
     for value in range(4):
         draft.append(LOG, numbers(value))
@@ -123,6 +135,40 @@ def test_names_are_restored_from_storage(spark, tmp_path, numbers):
     assert values(Warehouse(spark, str(tmp_path), "restored").table(BY_TENS)) == [1, 11]
 
 
+def test_a_warehouse_remembers_its_database(spark, tmp_path, numbers):
+    Warehouse(spark, str(tmp_path), "remembered").save(PLAIN, numbers(1))
+    Warehouse(spark, str(tmp_path)).save(PLAIN, numbers(2))
+    assert values(spark.table("remembered.plain")) == [2]
+
+
+def test_a_forgotten_table_loses_its_name_but_not_its_files(spark, warehouse, numbers):
+    warehouse.save(PLAIN, numbers(1))
+    before, draft = warehouse.release(), warehouse.draft()
+    draft.forget(PLAIN)
+    draft.publish()
+    assert not spark.catalog.tableExists(warehouse.database.qualified(PLAIN.name))
+    assert values(before.read(PLAIN)) == [1]
+
+
+def test_unused_folders_hold_exactly_the_files_that_no_kept_release_reads(warehouse, numbers, tmp_path):
+    def files_under(*folders: str) -> set[Path]:
+        return {file for folder in folders for file in Path(folder.removeprefix("file:")).rglob("*.parquet")}
+
+    def files_of(*releases) -> set[Path]:
+        return files_under(*(path for release in releases for files in release.files.values() for path in files.paths))
+
+    draft = warehouse.draft()
+    for added in (numbers(1, 11), numbers(12), numbers(13)):
+        draft.write(PLAIN, added)
+        draft.rewrite(BY_TENS, added, added.union)
+        draft.publish()
+    draft.write(OTHER, numbers(5))
+
+    for keep in (1, 2, 5):
+        kept = [warehouse.release(number) for number in (3, 2, 1)][:keep]
+        assert files_under(*warehouse.unused_folders(keep)) == files_under(str(tmp_path)) - files_of(*kept, draft)
+
+
 def test_a_table_of_someone_else_is_not_replaced(spark, tmp_path, numbers):
     spark.sql(f"CREATE DATABASE shared LOCATION '{tmp_path}/theirs'")
     numbers(7).write.saveAsTable("shared.plain")
@@ -134,8 +180,7 @@ def test_a_table_of_someone_else_is_not_replaced(spark, tmp_path, numbers):
 
 
 def test_bronze_continues_after_its_history(spark, tmp_path):
-    frame(spark, BRONZE, [landing(1, 8), landing(2, 9)]).write.parquet(str(tmp_path / "history"))
-    bronze = Bronze(spark, str(tmp_path / "bronze"), [str(tmp_path / "history")])
+    bronze = Bronze(spark, str(tmp_path / "bronze"), history=frame(spark, BRONZE, [landing(1, 8), landing(2, 9)]))
     for number in (3, 4):
         bronze.land(frame(spark, SOURCE, [sale(number)]), bronze.last_load_id() + 1, "test", number=number)
 

@@ -1,4 +1,4 @@
-"""The command line: `python -m tillstar load | run | list`."""
+"""The command line: `python -m tillstar load | run | unused | list`."""
 
 from __future__ import annotations
 
@@ -7,12 +7,20 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tillstar.jobs import JOBS, SUBJECTS
 from tillstar.plans.gold.dimension_loads import Mode
 from tillstar.plans.ingest.watermark import current_mark
-from tillstar.plans.mart.load import MartPaths, load_mart
-from tillstar.schema import SALE, WATERMARK
+from tillstar.plans.mart.load import MartPaths, load_in_ranges, load_mart, mart_inputs
+from tillstar.schema import SOURCE, WATERMARK
 from tillstar.session import build_session
+from tillstar.sources.inputs import Inputs
+from tillstar.sources.warehouse import Warehouse
+
+
+class UsageError(ValueError):
+    """The options given do not go together."""
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -20,9 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillstar").setLevel(logging.INFO)
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command is _run and options.work_dir and "work_dir" not in inspect.signature(JOBS[options.job]).parameters:
-        parser.error(f"{options.job} writes no tables, so it takes no --work-dir")
-    options.command(options)
+    try:
+        options.command(options)
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,37 +42,79 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--source", required=True, help="the operational table, as Parquet")
     load.add_argument("--mart", required=True, help="the folder that holds bronze and the warehouse")
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.AUTO.value)
-    load.add_argument("--database", help="the catalog database in which the tables are named")
-    load.add_argument("--up-to", help="leave the sales above this transaction id to a later load")
+    load.add_argument("--database", help="the catalog database in which the tables are named; later loads remember it")
+    portion = load.add_mutually_exclusive_group()
+    portion.add_argument("--up-to", help="leave the sales above this transaction id to a later load")
+    portion.add_argument("--ranges", type=_positive, help="take the source in this many resumable loads of equal size")
     load.set_defaults(command=_load)
 
-    run = commands.add_parser("run", help="run one job on the tables of a data folder")
+    run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--data-dir", required=True, help="the folder with the input tables")
-    run.add_argument("--work-dir", help="where the job keeps its tables; by default a new folder in the shared one")
+    tables = run.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data-dir", help="a folder with the input tables, each as <name>.parquet")
+    tables.add_argument("--mart", help="a mart whose bronze and newest release are the input tables")
+    run.add_argument("--source", help="with --mart: the operational table, for the jobs that read it")
+    run.add_argument("--work-dir", help="where the job keeps its tables; give the mart's folder to change the mart")
     run.add_argument("--output", help="a new folder for the result, as Parquet; without it, the first rows are shown")
     run.set_defaults(command=_run)
 
+    unused = commands.add_parser("unused", help="list the folders that a mart no longer reads; nothing is removed")
+    unused.add_argument("--mart", required=True)
+    unused.add_argument("--keep", type=_positive, default=14, help="how many releases must stay readable")
+    unused.set_defaults(command=_unused)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of at least 1")
+    return int(text)
+
+
 def _load(options: argparse.Namespace) -> None:
-    source = build_session().read.schema(SALE).parquet(options.source)
-    warehouse = load_mart(source, MartPaths.under(options.mart, database=options.database), options.mode, options.up_to)
+    if options.ranges and options.mode == Mode.INITIAL:
+        raise UsageError("--ranges adds to a mart or starts a new one; it cannot replace one")
+    source = build_session().read.schema(SOURCE.schema).parquet(options.source)
+    paths = MartPaths.under(options.mart, options.database)
+    if options.ranges:
+        warehouse = load_in_ranges(source, paths, options.ranges)
+    else:
+        warehouse = load_mart(source, paths, options.mode, up_to=options.up_to)
     release = warehouse.release()
     print(f"release {release.number} is loaded up to {current_mark(release.read(WATERMARK))}")
 
 
 def _run(options: argparse.Namespace) -> None:
+    job = JOBS[options.job]
+    if options.work_dir and "work_dir" not in inspect.signature(job).parameters:
+        raise UsageError(f"{options.job} writes no tables, so it takes no --work-dir")
+    if options.source and not options.mart:
+        raise UsageError("--source goes with --mart; a data folder has its own operational table")
+    spark = build_session()
     storage = {"work_dir": options.work_dir} if options.work_dir else {}
-    result = JOBS[options.job](build_session(), options.data_dir, **storage)
+    result = job(spark, _inputs(spark, options), **storage)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
+    if options.data_dir:
+        return options.data_dir
+    tables = mart_inputs(spark, MartPaths.under(options.mart))
+    if options.source:
+        tables[SOURCE.name] = spark.read.schema(SOURCE.schema).parquet(options.source)
+    return tables
+
+
+def _unused(options: argparse.Namespace) -> None:
+    for folder in Warehouse(build_session(), MartPaths.under(options.mart).warehouse).unused_folders(options.keep):
+        print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     for subject in SUBJECTS:
         print(subject.__doc__)

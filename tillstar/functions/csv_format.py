@@ -39,21 +39,14 @@ _NEEDS_QUOTES = r'\A\z|[,"\r\n]'
 
 
 def split_fields(line: str) -> str:
-    """SQL for a line's fields with their quotes still on; null if its quoting is broken."""
+    """SQL for the texts of a line's fields, without their quotes; null if the line's quoting is broken."""
     return f"""
         CASE
             WHEN NOT contains({line}, '"') THEN split({line}, ',')
-            WHEN {line} RLIKE r'{_WELL_FORMED_LINE}' THEN regexp_extract_all({line} || ',', r'{_NEXT_FIELD}', 1)
-        END"""
-
-
-def field_text(field: str) -> str:
-    """SQL for what a well-formed field says; null if it is empty, with or without quotes."""
-    return f"""
-        CASE
-            WHEN {field} IN ('', '""') THEN NULL
-            WHEN startswith({field}, '"') THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-            ELSE {field}
+            WHEN {line} RLIKE r'{_WELL_FORMED_LINE}' THEN transform(
+                regexp_extract_all({line} || ',', r'{_NEXT_FIELD}', 1),
+                field -> if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)
+            )
         END"""
 
 

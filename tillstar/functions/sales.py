@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstar.schema import SALE_COLUMNS
+from tillstar.schema import SALE_COLUMNS, Dimension
 
 
 def category_code() -> Column:
@@ -20,6 +20,11 @@ def revenue_per_unit() -> Column:
     return F.try_divide("revenue", "units_sold")
 
 
+def member_of(dimension: Dimension) -> tuple[Column, Column]:
+    """The member that a row names, as `dimension_name` and `business_key`, so that all kinds fit into one list."""
+    return F.lit(dimension.name).alias("dimension_name"), F.col(dimension.business_key).alias("business_key")
+
+
 def names_where(conditions: Mapping[str, str]) -> Column:
     """The names of the SQL conditions that hold, in alphabetical order, joined by commas."""
     names = (f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))

@@ -18,6 +18,6 @@ JOBS: dict[str, Job] = {name: getattr(subject, name) for subject in SUBJECTS for
 
 
 def sql_of(job: Job) -> str | None:
-    """The DuckDB SQL beside a job that states the same result over views named after the input tables, if it has any."""
+    """The DuckDB SQL beside a job, if any. It states the same result over views named after the input tables."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -21,8 +21,8 @@ Centres = list[dict[str, float]]
 def cluster_profiles(points: DataFrame, id_column: str, clusters: int) -> DataFrame:
     """Add `cluster` and `distance` to pinned points whose `profile` maps names to shares between 0 and 1.
 
-    There are fewer than `clusters` clusters only if there are fewer distinct profiles. Each point ends up nearest to its
-    own centre, and each centre is the mean of its points.
+    There are fewer than `clusters` clusters only if there are fewer distinct profiles. Each point ends up nearest to
+    its own centre, and each centre is the mean of its points.
     """
     starts: list[Centres] = [[] for _ in range(STARTS)]
     seen = []
@@ -69,11 +69,12 @@ def _seeded(points: DataFrame, id_column: str, starts: list[Centres], clusters:
 
 def _means(points: DataFrame, starts: list[Centres]) -> tuple[list[Centres], list[float]]:
     """Move each centre to the mean of its points. A start's cost is its sum of squares, less a constant."""
+    exact_share = F.col("share").cast("decimal(18,17)")
     sums = (
         _nearest(points, starts)
         .select("start", "cluster", F.posexplode("profile").alias("entry", "name", "share"))
         .groupBy("start", "cluster", "name")
-        .agg(F.sum(F.col("share").cast("decimal(18,17)")).alias("total"), F.count_if(F.col("entry") == 0).alias("points"))
+        .agg(F.sum(exact_share).alias("total"), F.count_if(F.col("entry") == 0).alias("points"))
     )
     by_cluster = defaultdict(list)
     for row in sorted(sums.collect()):

@@ -46,7 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _local_stars(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by stars that connect the same nodes. This never adds to the number of edges."""
+    """Replace each Arrow batch of edges by stars that connect the same nodes, which never takes more edges."""
 
     # A closure travels with the task, so executors need no copy of this package.
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_format import FIELD_ORDER, field_text, split_fields, typed_value
+from tillstar.functions.csv_format import FIELD_ORDER, split_fields, typed_value
 from tillstar.functions.rules import RECORD_RULES
 from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.schema import CSV_LINES, NUMBER_COLUMNS, SALE_COLUMNS
@@ -21,7 +21,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     `reject_reason` is null for a valid record. Pin the result before filtering on it, or the optimizer will copy the
     parsing into the filter once for every rule.
     """
-    texts = (f"{field_text(f'get(fields, {index})')} AS {name}_text" for index, name in enumerate(FIELD_ORDER))
+    texts = (f"nullif(get(fields, {index}), '') AS {name}_text" for index, name in enumerate(FIELD_ORDER))
     values = (f"{typed_value(f'{name}_text', name)} AS {name}" for name in SALE_COLUMNS)
     return (
         lines.where("line_no <> 1 AND line_text <> ''")
@@ -34,7 +34,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def reject_duplicates(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Enforce the primary key on pinned records: of the valid ones with an id only the first passes, if the id is new.
+    """Enforce the primary key on pinned records: of the valid ones with a new id, only the first passes.
 
     Only the contested ids are joined back. They are usually few, and then the wide records are not shuffled at all.
     """

@@ -44,11 +44,12 @@ def overwrite_attributes(stored: DataFrame, members: DataFrame, dimension: Dimen
         return stored
     incoming = {name: f"_incoming_{name}" for name in dimension.attributes}
     joined = lookup(stored, members.withColumnsRenamed(incoming), dimension.business_key)
-    return joined.withColumns({name: F.coalesce(value, name) for name, value in incoming.items()}).select(stored.columns)
+    overwritten = joined.withColumns({name: F.coalesce(value, name) for name, value in incoming.items()})
+    return overwritten.select(*stored.columns)
 
 
 def key_index(stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per business key: the member that sales are keyed to. Of several copies it is the one with the lowest key."""
+    """One row per business key: the member that sales are keyed to. Of several, it is the one with the lowest key."""
     if not dimension.may_repeat:
         return stored
     others = [name for name in stored.columns if name not in (dimension.key, dimension.business_key)]

@@ -32,26 +32,36 @@ def broadcast_if_small(entries: DataFrame) -> DataFrame:
     Spark takes what was derived from a large table to be large, and finds out otherwise only after it has shuffled both
     sides of the join. Entries beyond the threshold are returned as they are, and joined by a shuffle.
     """
-    sizes = [str(_BYTES_PER_FIELD * (len(entries.columns) + 1))]
-    for name, data_type in entries.dtypes:
-        if data_type.startswith(("string", "binary", "struct", "array", "map")):
-            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
-    size = entries.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    size = entries.agg(_total_bytes(entries)).first()[0]
     return F.broadcast(entries) if size <= _broadcast_threshold(entries.sparkSession) else entries
 
 
+def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The `stored` rows that share their `key` with a row of `batch`, and perhaps some more, found without a shuffle.
+
+    Transaction ids and keys rise with time, so the batch's span of them lets Parquet statistics skip older files.
+    If the batch's keys measure within the broadcast threshold, they also sift what is left during the scan.
+    """
+    keys = batch.select(key).dropna()
+    lowest, highest, size = keys.agg(F.min(key), F.max(key), _total_bytes(keys)).first()
+    in_span = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if size > _broadcast_threshold(stored.sparkSession):
+        return in_span
+    return in_span.join(F.broadcast(keys), key, "left_semi").select(*stored.columns)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def in_range_of(batch: DataFrame, name: str) -> Column:
-    """A filter for the span of values that `batch` has in a column.
-
-    Transaction ids rise with time, so on a stored table it lets Parquet statistics skip the history before a join.
-    """
-    lowest, highest = batch.agg(F.min(name), F.max(name)).first()
-    return F.col(name).between(F.lit(lowest), F.lit(highest))
+def _total_bytes(rows: DataFrame) -> Column:
+    """Aggregates rows to their size in memory: a word per row and per field, plus the values of variable length."""
+    sizes = [str(_BYTES_PER_FIELD * (len(rows.columns) + 1))]
+    for name, data_type in rows.dtypes:
+        if data_type.startswith(("string", "binary", "struct", "array", "map")):
+            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -19,7 +19,7 @@ class AmbiguousMergeError(ValueError):
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Update every stored row that matches an incoming one on all `keys`, insert the other incoming rows, keep the rest.
+    """Update each stored row that matches an incoming one on all `keys`, insert the other incoming ones, keep the rest.
 
     Null keys match nothing, repeated stored rows stay repeated, and columns that only `stored` has keep their values.
     """

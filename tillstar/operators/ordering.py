@@ -60,7 +60,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
 
 
 def with_running(rows: DataFrame, order: Order, /, within: Sequence[str] = (), **measures: Running) -> DataFrame:
-    """Add a column per measure: its aggregate over the rows of the same `within` group, up to and including this one."""
+    """Add a column per measure: its aggregate over the same `within` group, up to and including this row."""
     sliced = _sorted_slices(rows, [*within, *order])
     so_far = Window.partitionBy(_SLICE, *within).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumns({name: measure.aggregate.over(so_far) for name, measure in measures.items()})

@@ -14,7 +14,7 @@ Dimensions = Mapping[Dimension, DataFrame]
 
 
 def with_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Give each sale the surrogate keys of its business keys; null where there is no member. No sale is lost or doubled.
+    """Give each sale the surrogate keys of its business keys; null without a member. No sale is lost or doubled.
 
     A large dimension has no hot keys and goes first, with a plain join, which reuses the shuffle by transaction that
     picked the sales' latest versions.

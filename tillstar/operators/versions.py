@@ -32,14 +32,17 @@ def to_silver(landed: DataFrame) -> DataFrame:
     return with_silver_columns(latest_versions(landed))
 
 
-def newer_versions(incoming: DataFrame, stored: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """The `incoming` rows that are new or of a higher load than the stored one, which comes along as `replaced`.
+def with_stored_version(incoming: DataFrame, stored: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Give each incoming row the stored one with its `key`, if any, as the struct `replaced`.
 
-    Both sides hold one row per `key`.
+    Both sides hold one row per key, so this is a plain join, which reuses the shuffle of `latest_versions`.
     """
-    known = stored.select(key, F.struct(*stored.columns).alias("replaced"))
-    is_newer = F.isnull("replaced") | (F.col("load_id") > F.col("replaced.load_id"))
-    return incoming.join(known, key, "left").where(is_newer)
+    return incoming.join(stored.select(key, F.struct(*stored.columns).alias("replaced")), key, "left")
+
+
+def newer_versions(compared: DataFrame) -> DataFrame:
+    """Those rows from `with_stored_version` that are new, or of a higher load than the stored one."""
+    return compared.where("replaced IS NULL OR load_id > replaced.load_id")
 
 
 def replaced_versions(changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run all steps in the caller's job group and return their results. The first error is raised once all have ended."""
+    """Run all steps in the caller's job group and return their results. An error is raised once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

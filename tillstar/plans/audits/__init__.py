@@ -6,10 +6,16 @@ from tillstar.plans.audits.landed_data import (
     bronze_column_profile,
     calendar_consistency_audit,
     duplicate_transaction_report,
+    key_spelling_audit,
     late_arrival_profile,
     load_quality_scorecard,
 )
-from tillstar.plans.audits.stored_star import fact_grain_violations, gold_source_reconciliation, star_integrity_audit
+from tillstar.plans.audits.stored_star import (
+    fact_grain_violations,
+    gold_source_reconciliation,
+    layer_coverage_audit,
+    star_integrity_audit,
+)
 
 __all__ = [
     "attribute_conflict_audit",
@@ -18,7 +24,9 @@ __all__ = [
     "duplicate_transaction_report",
     "fact_grain_violations",
     "gold_source_reconciliation",
+    "key_spelling_audit",
     "late_arrival_profile",
+    "layer_coverage_audit",
     "load_quality_scorecard",
     "source_bronze_reconciliation",
     "star_integrity_audit",

@@ -2,7 +2,8 @@
 WITH sales AS (
     SELECT * FROM bronze_sales QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY load_id DESC) = 1
 ), dated AS (
-    SELECT *, CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
+    SELECT *,
+        CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
     FROM sales
 )
 SELECT transaction_id, sale_year, sale_month, sale_day, sale_quarter,

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.sales import differing_columns
-from tillstar.operators.joins import lookup, stack
+from tillstar.operators.joins import broadcast_if_small, lookup, stack
 from tillstar.operators.ordering import running_count, running_max, with_running
 from tillstar.operators.versions import latest_versions
 from tillstar.plans.ingest.watermark import SEED_MARK, current_mark
-from tillstar.schema import BIGINT, BRONZE, SALE_COLUMNS, SOURCE, WATERMARK
+from tillstar.schema import BRONZE, ID_NUMBER, ID_PREFIX, SALE_COLUMNS, SOURCE, WATERMARK
 from tillstar.sources.inputs import Inputs, read_input
+from tillstar.sources.scratch import pin
 
-REGULAR_ID = r"\ATXN([0-9]{1,18})\z"
+REGULAR_ID = rf"\A{ID_PREFIX}[0-9]{{1,18}}\z"
 
 
 def mark_history(landed: DataFrame) -> DataFrame:
     """Per load, the mark before and after it, and how many of its ids were fresh, sent again, or new but late."""
     landings = landed.select("transaction_id", "load_id")
-    loads = landings.distinct().groupBy("load_id").agg(F.max("transaction_id").alias("top_id"), F.count("*").alias("ids"))
-    mark_after = running_max(F.greatest("top_id", F.lit(SEED_MARK)))
-    ordered = with_running(loads, ["load_id"], position=running_count(), mark_after=mark_after)
+    top_id = F.greatest(F.max("transaction_id"), F.lit(SEED_MARK))
+    loads = landings.distinct().groupBy("load_id").agg(top_id.alias("top_id"), F.count("*").alias("ids"))
+    ordered = with_running(loads, ["load_id"], position=running_count(), mark_after=running_max("top_id"))
     previous = ordered.select((F.col("position") + 1).alias("position"), F.col("mark_after").alias("mark_before"))
-    marks = ordered.join(previous, "position", "left").fillna({"mark_before": SEED_MARK})
+    marks = pin(ordered.join(previous, "position", "left").fillna({"mark_before": SEED_MARK}))
 
     first_landings = landings.groupBy("transaction_id").agg(F.min("load_id").alias("load_id"))
     is_fresh = F.col("transaction_id") > F.col("mark_before")
     first_seen = (
-        lookup(first_landings, marks.select("load_id", "mark_before"), "load_id")
+        lookup(first_landings, broadcast_if_small(marks.select("load_id", "mark_before")), "load_id")
         .groupBy("load_id")
         .agg(F.count_if(is_fresh).alias("fresh_ids"), F.count_if(~is_fresh).alias("late_ids"))
     )
@@ -44,9 +45,10 @@ def misordered_ids(sales: DataFrame) -> DataFrame:
     """The ids that are not of the regular form, and those that sort as text below an id with a smaller number."""
     ids = sales.select("transaction_id")
     is_regular = F.col("transaction_id").rlike(REGULAR_ID)
-    numbered = ids.where(is_regular).withColumn("number", F.regexp_extract("transaction_id", REGULAR_ID, 1).cast(BIGINT))
+    numbered = ids.where(is_regular).withColumn("number", F.expr(ID_NUMBER))
+    suspects = numbered.where(_crosses_another_length(numbered))
     # Ids with the same number come in text order, so only one with a smaller number can raise the maximum above an id.
-    ordered = with_running(numbered, ["number", "transaction_id"], blocking_id=running_max("transaction_id"))
+    ordered = with_running(pin(suspects), ["number", "transaction_id"], blocking_id=running_max("transaction_id"))
     shadowed = ordered.where(F.col("blocking_id") > F.col("transaction_id"))
     return stack(
         [
@@ -56,6 +58,22 @@ def misordered_ids(sales: DataFrame) -> DataFrame:
     )
 
 
+def _crosses_another_length(numbered: DataFrame) -> Column:
+    """Holds for every id that can shadow another or be shadowed, so that the rest need not be sorted.
+
+    Among ids of one length, text order is number order. So the lowest and the highest id of each of the at most 18
+    lengths show which ids of other lengths can be out of order with any of them.
+    """
+    text, number = F.col("transaction_id"), F.col("number")
+    spans = numbered.groupBy(F.length(text)).agg(F.min(number), F.max(number)).collect()
+    crosses = F.lit(False)
+    for length, lowest, highest in spans:
+        first, last = (ID_PREFIX + str(bound).zfill(length - len(ID_PREFIX)) for bound in (lowest, highest))
+        out_of_order = ((number > lowest) & (text < last)) | ((number < highest) & (text > first))
+        crosses |= (F.length(text) != length) & out_of_order
+    return crosses
+
+
 def source_differences(source: DataFrame, sales: DataFrame, mark: str) -> DataFrame:
     """The transactions on which the operational table and the landed sales disagree. Each side holds an id once."""
 
@@ -83,17 +101,29 @@ def source_differences(source: DataFrame, sales: DataFrame, mark: str) -> DataFr
 
 
 def watermark_advance_log(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Rebuild how the mark moved load by load, and count the sales that arrived behind it."""
+    """Rebuild how the mark moved load by load, and count the sales that arrived behind it.
+
+    Returns one row per load. Each of its ids is fresh (above the mark before it), resent (held by a lower load) or late
+    (new, yet not above the mark).
+    """
     return mark_history(read_input(spark, inputs, BRONZE))
 
 
 def watermark_id_order_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find the transaction ids that a mark compared as text would skip, as it does 'TXN1000000' after 'TXN999999'."""
+    """Find the ids that a mark compared as text would skip, as it does 'TXN1000000' after 'TXN999999'.
+
+    Returns the 'irregular' ids, which are not TXN and up to 18 digits, and the 'shadowed' ones, each with the greatest
+    id that has a smaller number but sorts above it.
+    """
     return misordered_ids(read_input(spark, inputs, SOURCE))
 
 
 def source_bronze_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Compare the operational table with bronze sale by sale, exposing the changes that an extract by id misses."""
+    """Compare the operational table with bronze sale by sale, exposing the changes that an extract by id misses.
+
+    Returns one row per disagreement: 'pending' above the mark, 'missed' below it, 'not_in_source', or 'different' with
+    the columns concerned.
+    """
     mark = current_mark(read_input(spark, inputs, WATERMARK))
     sales = latest_versions(read_input(spark, inputs, BRONZE))
     return source_differences(read_input(spark, inputs, SOURCE), sales, mark)

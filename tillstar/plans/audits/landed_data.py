@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tillstar.functions.aggregates import money_total, value_at_percent, whole_total
 from tillstar.functions.dates import sale_date
 from tillstar.functions.rules import RECORD_RULES
-from tillstar.operators.joins import stack
+from tillstar.functions.sales import member_of
+from tillstar.operators.joins import lookup, stack
 from tillstar.operators.versions import earliest_versions, latest_versions
-from tillstar.schema import BRONZE, MONEY_TOTAL, SALE_COLUMNS, TEXT, TEXT_COLUMNS, columns
+from tillstar.schema import BRONZE, DIMENSIONS, MONEY_TOTAL, NUMBER_COLUMNS, SALE_COLUMNS, TEXT, TEXT_COLUMNS, columns
 from tillstar.sources.inputs import Inputs, literal_rows, read_input
+from tillstar.sources.scratch import pin
 
 # Each descriptive attribute, with the business key that ought to determine it.
 DETERMINED_BY = {
@@ -37,7 +40,7 @@ def rule_failures(landed: DataFrame) -> DataFrame:
 
 
 def repeated_transactions(landed: DataFrame) -> DataFrame:
-    """The transactions with several rows: how many loads and versions they have, and the revenue counted too often."""
+    """The transactions with several rows: their numbers of loads and versions, and the revenue counted too often."""
     surplus = money_total() - F.zeroifnull(F.max_by("revenue_once", "load_id"))
     repeats = (
         landed.groupBy("transaction_id", "load_id")
@@ -65,7 +68,7 @@ def repeated_transactions(landed: DataFrame) -> DataFrame:
 
 
 def calendar_faults(sales: DataFrame) -> DataFrame:
-    """The fully dated sales whose date does not exist, lies in another quarter than stated, or after their landing."""
+    """The fully dated sales whose date does not exist, or lies outside the stated quarter or after their landing."""
     date_columns = ["sale_year", "sale_month", "sale_day", "sale_quarter"]
     month, day = F.col("sale_month"), F.col("day")
     flags = {
@@ -104,19 +107,28 @@ def attribute_conflicts(sales: DataFrame) -> DataFrame:
     )
 
 
+def stray_spellings(sales: DataFrame) -> DataFrame:
+    """The business keys with lower-case ASCII letters or outer spaces, beside the same key without either."""
+    keys = pin(
+        sales.select(F.inline(F.array(*(F.struct(*member_of(dimension)) for dimension in DIMENSIONS))), "revenue")
+        .groupBy("dimension_name", "business_key")
+        .agg(F.count("*").alias("sale_count"), money_total().alias("total_revenue"))
+    )
+    plain_key = F.translate(F.trim("business_key"), ascii_lowercase, ascii_uppercase)
+    strays = keys.where(F.col("business_key").rlike(r"[a-z]|\A | \z")).withColumn("plain_key", plain_key)
+    plain = keys.selectExpr("dimension_name", "business_key AS plain_key", "sale_count AS plain_key_sales")
+    return lookup(strays, plain, ["dimension_name", "plain_key"]).fillna(0, ["plain_key_sales"])
+
+
 def column_profile(landed: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and extremes of each sales column.
 
-    The columns are stacked and counted by value, so one scan and one pre-aggregated shuffle serve all 17.
+    The columns are stacked and counted by value, so two pre-aggregated shuffles serve all 17.
     """
-
-    def cell(name: str):
-        text, number = (F.col(name), F.lit(None)) if name in TEXT_COLUMNS else (F.lit(None), F.col(name))
-        return F.struct(
-            F.lit(name).alias("column_name"), text.cast(TEXT).alias("text"), number.cast(DecimalType(18, 3)).alias("number")
-        )
-
-    values = landed.select(F.inline(F.array(*map(cell, SALE_COLUMNS)))).groupBy("column_name", "text", "number").count()
+    texts = landed.unpivot([], list(TEXT_COLUMNS), "column_name", "text")
+    widened = landed.select(*(F.col(name).cast("decimal(18,3)") for name in NUMBER_COLUMNS))
+    numbers = widened.unpivot([], list(NUMBER_COLUMNS), "column_name", "number")
+    values = stack(cells.groupBy(*cells.columns).count() for cells in (texts, numbers))
     every_column = literal_rows(landed.sparkSession, [(name,) for name in SALE_COLUMNS], columns(column_name=TEXT))
     is_null = F.isnull("text") & F.isnull("number")
     return (
@@ -135,7 +147,7 @@ def column_profile(landed: DataFrame) -> DataFrame:
 
 
 def landing_lags(landed: DataFrame) -> DataFrame:
-    """Per store, the days from a sale to its first landing. The percentiles are exact, read from a histogram of days."""
+    """Per store, the days from a sale to its first landing. The percentiles are exact, read from a histogram."""
     lag = F.datediff(F.col("loaded_at").cast("date"), sale_date())
     store = Window.partitionBy("store_id")
     return (
@@ -156,30 +168,63 @@ def landing_lags(landed: DataFrame) -> DataFrame:
 
 
 def load_quality_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Score each load against each record rule, so that a bad delivery stands out before it reaches gold."""
+    """Score each load against each record rule, so that a bad delivery stands out before it reaches gold.
+
+    Returns eight rows per load, one for each rule, with the number and the share of the load's rows that break it.
+    Repeats count.
+    """
     return rule_failures(read_input(spark, inputs, BRONZE))
 
 
 def duplicate_transaction_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Report the primary-key violations in bronze, telling plain repeats from conflicting versions."""
+    """Report the primary-key violations in bronze, telling plain repeats from conflicting versions.
+
+    Returns one row per transaction that landed more than once. `surplus_revenue` is what a blind append would count on
+    top of its latest version.
+    """
     return repeated_transactions(read_input(spark, inputs, BRONZE))
 
 
 def calendar_consistency_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find sales whose date columns contradict the calendar, each other or the time of landing."""
+    """Find sales whose date columns contradict the calendar, each other or the time of landing.
+
+    Returns one row per such sale, with the flags `no_real_date`, `wrong_quarter` and `after_landing`. Sales with a null
+    among the four columns are left to the record rules.
+    """
     return calendar_faults(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
 def attribute_conflict_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find the stores, vendors and products whose sales disagree about them, although a dimension has one row for each."""
+    """Find the stores, vendors and products whose sales disagree about them, although a dimension has one row each.
+
+    Returns one row per attribute and business key with several values: the value that most sales give (the lowest on a
+    tie), and how many sales do and do not give it.
+    """
     return attribute_conflicts(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
+def key_spelling_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find ids in lower case or padded with spaces, each of which would become a dimension member of its own.
+
+    A database that ignores case and trailing spaces hides them, but the mart compares text exactly. Returns one row
+    per such business key, with its sales and revenue, its plain spelling and the number of sales that use that one.
+    """
+    return stray_spellings(latest_versions(read_input(spark, inputs, BRONZE)))
+
+
 def bronze_column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Profile every sales column of bronze, to compare what lands with the declared types and limits."""
+    """Profile every sales column of bronze, to compare what lands with the declared types and limits.
+
+    Returns one row per column, over all rows with their repeats: nulls, exact distinct values, and the extremes of a
+    number or of a text's length.
+    """
     return column_profile(read_input(spark, inputs, BRONZE))
 
 
 def late_arrival_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Measure how long each store's sales take to reach bronze, to know when a reporting period can be closed."""
+    """Measure how long each store's sales take to reach bronze, to know when a reporting period can be closed.
+
+    Returns one row per store, over the first landings of sales with a real date: how many took more than a day, and the
+    median, 95th percentile and greatest number of days.
+    """
     return landing_lags(read_input(spark, inputs, BRONZE))

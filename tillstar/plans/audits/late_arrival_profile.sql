@@ -2,7 +2,8 @@
 WITH first_landings AS (
     SELECT * FROM bronze_sales QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY load_id) = 1
 ), dated AS (
-    SELECT *, CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
+    SELECT *,
+        CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
     FROM first_landings
 ), lags AS (
     SELECT store_id, (loaded_at::DATE - sale_date)::INTEGER AS lag FROM dated WHERE sale_date IS NOT NULL

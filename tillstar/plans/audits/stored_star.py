@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.operators.joins import stack
 from tillstar.operators.star import Dimensions
-from tillstar.schema import FACT, FACT_KEYS, MONEY_TOTAL, SHARED_DIMENSIONS, SOURCE, STORE, TRANSACTION, Dimension
+from tillstar.schema import (
+    BRONZE,
+    FACT,
+    FACT_KEYS,
+    MONEY_TOTAL,
+    SHARED_DIMENSIONS,
+    SOURCE,
+    STORE,
+    TRANSACTION,
+    Dimension,
+)
 from tillstar.sources.inputs import Inputs, read_dimensions, read_input
 
 
@@ -51,7 +61,8 @@ def grain_violations(fact: DataFrame, transactions: DataFrame) -> DataFrame:
         )
         .where(F.col("fact_rows") > 1)
     )
-    return repeated.join(transactions, TRANSACTION.key, "left").select(TRANSACTION.key, "transaction_id", *repeated.columns[1:])
+    named = repeated.join(transactions, TRANSACTION.key, "left")
+    return named.select(TRANSACTION.key, "transaction_id", *repeated.columns[1:])
 
 
 def store_balances(fact: DataFrame, dimensions: Dimensions, source: DataFrame) -> DataFrame:
@@ -61,33 +72,78 @@ def store_balances(fact: DataFrame, dimensions: Dimensions, source: DataFrame) -
 
     def totals(rows: DataFrame, by: str, side: str) -> DataFrame:
         return rows.groupBy(by).agg(
-            F.count("*").alias(f"{side}_rows"), money_total().alias(f"{side}_revenue"), whole_total().alias(f"{side}_units")
+            F.count("*").alias(f"{side}_rows"),
+            money_total().alias(f"{side}_revenue"),
+            whole_total().alias(f"{side}_units"),
         )
 
     expected = totals(source.where(F.col("transaction_id") <= F.lit(horizon)), "store_id", "source")
     found = totals(fact, STORE.key, "gold").join(dimensions[STORE], STORE.key, "left")
     sums = {"rows": whole_total, "revenue": money_total, "units": whole_total}
+    figures = {f"{side}_{name}": total for side in ("source", "gold") for name, total in sums.items()}
     return (
         stack([expected, found])
         .groupBy("store_id")
-        .agg(*(total(f"{side}_{name}").alias(f"{side}_{name}") for side in ("source", "gold") for name, total in sums.items()))
+        .agg(*(total(name).alias(name) for name, total in figures.items()))
         .withColumn("revenue_gap", (F.col("gold_revenue") - F.col("source_revenue")).cast(MONEY_TOTAL))
         .withColumn("is_balanced", F.least(*(F.col(f"gold_{name}") == F.col(f"source_{name}") for name in sums)))
     )
 
 
+def monthly_coverage(source: DataFrame, landed: DataFrame, transactions: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per month of the source, how many of its sales each later layer holds. Repeats are dropped before any join."""
+
+    def ids_in(rows: DataFrame, key: str, flag: str) -> DataFrame:
+        return rows.select(key).distinct().withColumn(flag, F.lit(True))
+
+    members = transactions.join(ids_in(fact, TRANSACTION.key, "in_fact"), TRANSACTION.key, "left")
+    return (
+        source.join(ids_in(landed, "transaction_id", "in_bronze"), "transaction_id", "left")
+        .join(members, "transaction_id", "left")
+        .groupBy("sale_year", "sale_month")
+        .agg(
+            F.count("*").alias("source_sales"),
+            F.count("in_bronze").alias("landed_sales"),
+            F.count(TRANSACTION.key).alias("keyed_sales"),
+            F.count("in_fact").alias("loaded_sales"),
+            money_total(F.when(F.isnull("in_fact"), F.col("revenue"))).alias("unloaded_revenue"),
+        )
+    )
+
+
 def star_integrity_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Audit each stored dimension for doubled and unused members, and the fact for keys that point nowhere."""
-    fact = read_input(spark, inputs, FACT)
-    return stack(key_integrity(fact, members, dimension) for dimension, members in read_dimensions(spark, inputs).items())
+    """Audit each stored dimension for doubled and unused members, and the fact for keys that point nowhere.
+
+    Returns one row per dimension. Its null, orphan and good references add up to the number of fact rows.
+    """
+    fact, dimensions = read_input(spark, inputs, FACT), read_dimensions(spark, inputs)
+    return stack(key_integrity(fact, members, dimension) for dimension, members in dimensions.items())
 
 
 def fact_grain_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find the transactions that occupy more than one fact row."""
+    """Find the transactions that occupy more than one fact row.
+
+    Returns one row for each. `ambiguous_rows` counts those of its rows that share all four keys with another, so that a
+    merge cannot tell them apart; `null_key_rows` those that a merge can never match.
+    """
     return grain_violations(read_input(spark, inputs, FACT), read_input(spark, inputs, TRANSACTION.table))
 
 
 def gold_source_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Reconcile the fact table with the operational table store by store, over the range that gold has loaded."""
+    """Reconcile the fact table with the operational table store by store, over the range that gold has loaded.
+
+    Returns one row per store with the rows, revenue and units of both sides, and whether all three agree. Fact rows
+    without a known store are gathered under a null store_id.
+    """
     fact, source = read_input(spark, inputs, FACT), read_input(spark, inputs, SOURCE)
-    return store_balances(fact, read_dimensions(spark, inputs), source)
+    return store_balances(fact, read_dimensions(spark, inputs, STORE, TRANSACTION), source)
+
+
+def layer_coverage_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show how far each month's sales have come, to tell the months that can be reported from those still under way.
+
+    Returns one row per month of the operational table: its sales, how many of them are in bronze, in the transaction
+    dimension and in the fact table, and the revenue of those that the fact table lacks.
+    """
+    tables = (read_input(spark, inputs, table) for table in (SOURCE, BRONZE, TRANSACTION.table, FACT))
+    return monthly_coverage(*tables)

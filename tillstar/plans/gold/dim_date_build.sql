@@ -1,6 +1,7 @@
 -- Every day of the years that have a sale with a real date.
 WITH dated AS (
-    SELECT *, CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
+    SELECT *,
+        CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
     FROM source_sales
 ), days AS (
     SELECT unnest(generate_series(make_date(sale_year, 1, 1), make_date(sale_year, 12, 31), INTERVAL 1 DAY))::DATE AS d

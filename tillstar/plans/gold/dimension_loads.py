@@ -1,4 +1,7 @@
-"""Loading the four dimensions from silver sales. Known members keep their keys; new ones continue the numbering."""
+"""Loading the four dimensions from silver sales. Known members keep their keys; new ones continue the numbering.
+
+New keys follow the order of the business keys, so they do not depend on how the input is ordered or split.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +12,30 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.sales import member_of
 from tillstar.operators.dimensions import greatest_key, key_index, members_in, new_members, overwrite_attributes
 from tillstar.operators.joins import stack
-from tillstar.operators.star import Dimensions
+from tillstar.operators.ordering import number_rows
+from tillstar.operators.star import Dimensions, with_keys
 from tillstar.operators.versions import to_silver
 from tillstar.parallel import side_by_side
-from tillstar.schema import BRONZE, DIMENSIONS, PRODUCT, STORE, TEXT, TRANSACTION, VENDOR, Dimension
-from tillstar.sources.inputs import Inputs, read_dimensions, read_input
+from tillstar.plans.versioned import stored_for
+from tillstar.schema import (
+    BRONZE,
+    BUSINESS_KEYS,
+    DIMENSIONS,
+    MEASURES,
+    PRODUCT,
+    SHARED_DIMENSIONS,
+    STORE,
+    TEXT,
+    TRANSACTION,
+    VENDOR,
+    Dimension,
+)
+from tillstar.sources.inputs import Inputs, has_input, read_dimensions, read_input
 from tillstar.sources.scratch import pin
-from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
+from tillstar.sources.warehouse import Draft, Release, Warehouse, adopt_tables, open_warehouse
 
 
 class Mode(str, Enum):
@@ -28,26 +46,21 @@ class Mode(str, Enum):
     INCREMENTAL = "incremental"
 
 
-def stage_dimension(draft: Draft, dimension: Dimension, sales: DataFrame, candidates: Column | None = None) -> None:
-    """Merge the members of `sales` into the draft's dimension, which counts as empty if it does not exist.
+def dimensions_of(release: Release, dimensions: Iterable[Dimension] = DIMENSIONS) -> Dimensions:
+    """The members of some dimensions as a release or a draft holds them; by default of all four."""
+    return {dimension: release.read(dimension.table) for dimension in dimensions}
 
-    `candidates` may narrow down the stored members that the sales can possibly name.
-    """
-    table = dimension.table
-    stored = draft.read(table)
-    members = members_in(sales, dimension)
+
+def stage_dimension(draft: Draft, dimension: Dimension, sales: DataFrame) -> None:
+    """Merge the members of `sales` into the draft's dimension, which counts as empty if it does not exist."""
+    stored, members = draft.read(dimension.table), members_in(sales, dimension)
     if dimension.attributes:
         members = pin(members)
-
-    after_key = 0
-    if draft.has(table):
-        # Keys only rise, so the greatest is in the rows written last, unless that write was empty.
-        after_key = greatest_key(draft.read_last_write(table), dimension) or greatest_key(stored, dimension)
-    added = new_members(members, stored if candidates is None else stored.where(candidates), dimension, after_key)
-    if table.append_only:
-        draft.append(table, added)
+    added = new_members(members, stored, dimension, after_key=_greatest_key(draft, dimension))
+    if dimension.large:
+        draft.append(dimension.table, added)
     else:
-        draft.write(table, stack([overwrite_attributes(stored, members, dimension), added]))
+        draft.write(dimension.table, stack([overwrite_attributes(stored, members, dimension), added]))
 
 
 def load_dimensions(
@@ -64,6 +77,27 @@ def load_dimensions(
     draft.publish()
 
 
+def with_known_transactions(sales: DataFrame, release: Release, landed: DataFrame) -> DataFrame:
+    """Give the sales that were drawn from `landed` rows their transaction's key, or null if it has none yet."""
+    return with_keys(sales, {TRANSACTION: stored_for(release, TRANSACTION.table, landed)})
+
+
+def stage_members(draft: Draft, sales: DataFrame, naming_stores: DataFrame) -> DataFrame:
+    """Bring all four dimensions up to date, and return the sales with their four keys.
+
+    `sales` come from `with_known_transactions` and are read several times, so they should be pinned or stored.
+    The stores and their names are taken from the sales in `naming_stores`.
+    """
+    keyed, *_ = side_by_side(
+        draft.spark,
+        lambda: _stage_transactions(draft, sales),
+        lambda: stage_dimension(draft, PRODUCT, sales),
+        lambda: stage_dimension(draft, STORE, naming_stores),
+        lambda: stage_dimension(draft, VENDOR, sales),
+    )
+    return with_keys(keyed, dimensions_of(draft, SHARED_DIMENSIONS))
+
+
 def member_columns(sales: DataFrame, *others: str) -> DataFrame:
     """Just the columns of silver sales that the dimensions are made from, and any `others`."""
     named = (name for dimension in DIMENSIONS for name in (dimension.business_key, *dimension.attributes))
@@ -71,64 +105,99 @@ def member_columns(sales: DataFrame, *others: str) -> DataFrame:
 
 
 def preview_changes(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """For each member in `sales`, what is stored about it, what would be, and whether that is new, changed or neither."""
-    compared = []
-    for dimension, stored in dimensions.items():
-        business_key = F.col(dimension.business_key).alias("business_key")
-        incoming = members_in(sales, dimension).select(business_key, _attribute(dimension).alias("incoming_value"))
-        known = key_index(stored, dimension).select(
-            business_key, F.col(dimension.key).alias("stored_key"), _attribute(dimension).alias("stored_value")
+    """For each member in `sales`: what is stored about it, what would be, and whether that is new or a change."""
+
+    def compared(dimension: Dimension) -> DataFrame:
+        business_key, value = F.col(dimension.business_key).alias("business_key"), _attribute(dimension)
+        incoming = members_in(sales, dimension).select(business_key, value.alias("incoming_value"))
+        known = key_index(dimensions[dimension], dimension).select(
+            business_key, F.col(dimension.key).alias("stored_key"), value.alias("stored_value")
         )
-        compared.append(incoming.join(known, "business_key", "left").withColumn("dimension_name", F.lit(dimension.name)))
+        return incoming.join(known, "business_key", "left").withColumn("dimension_name", F.lit(dimension.name))
 
     overwritten = F.isnotnull("incoming_value") & ~F.equal_null("incoming_value", "stored_value")
     change_kind = F.when(F.isnull("stored_key"), "new").when(overwritten, "changed").otherwise("unchanged")
-    return stack(compared).select(
-        "dimension_name", "business_key", "stored_key", "stored_value", "incoming_value", change_kind.alias("change_kind")
+    return (
+        stack(map(compared, dimensions))
+        .select("dimension_name", "business_key", "stored_key", "stored_value", "incoming_value")
+        .withColumn("change_kind", change_kind)
     )
 
 
+def _stage_transactions(draft: Draft, sales: DataFrame) -> DataFrame:
+    """Number new transactions on the sales themselves, which saves a join with a dimension as large as they are."""
+    sales = sales.select(*BUSINESS_KEYS, *MEASURES, "load_id", TRANSACTION.key)
+    is_new, after_key = F.isnull(TRANSACTION.key), _greatest_key(draft, TRANSACTION)
+    added = number_rows(sales.where(is_new).drop(TRANSACTION.key), ["transaction_id"], TRANSACTION.key, after_key)
+    draft.append(TRANSACTION.table, added.select(*TRANSACTION.table.schema.names))
+    return stack([sales.where(~is_new), added])
+
+
+def _greatest_key(release: Release, dimension: Dimension) -> int:
+    """Keys only rise, so the greatest is among the rows written last, unless that write was empty."""
+    table = dimension.table
+    if not release.has(table):
+        return 0
+    return greatest_key(release.read_last_write(table), dimension) or greatest_key(release.read(table), dimension)
+
+
 def _attribute(dimension: Dimension) -> Column:
     return F.col(dimension.attributes[0]) if dimension.attributes else F.lit(None).cast(TEXT)
 
 
 def _load_stored(sales: DataFrame, dimension: Dimension, inputs: Inputs, work_dir: str | None, mode: str) -> DataFrame:
-    warehouse = open_warehouse(sales.sparkSession, work_dir, inputs, adopting=[dimension.table])
+    warehouse = open_warehouse(sales.sparkSession, work_dir)
+    if has_input(sales.sparkSession, inputs, dimension.table):
+        adopt_tables(warehouse, inputs, [dimension.table])
     load_dimensions(warehouse, [dimension], sales, mode)
     return warehouse.table(dimension.table)
 
 
 def dim_product_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
-    """Overwrite the category codes of known SKUs and add the new SKUs. Returns the product dimension."""
+    """Overwrite the category codes of known SKUs and add the new SKUs.
+
+    Returns the product dimension. Members that no current sale names stay as they are.
+    """
     return _load_stored(to_silver(read_input(spark, inputs, BRONZE)), PRODUCT, inputs, work_dir, mode)
 
 
 def dim_store_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
-    """Give known stores the name on their latest sale and add the new stores. Returns the store dimension."""
+    """Give known stores the name on their latest sale that has one, and add the new stores.
+
+    Returns the store dimension. A store that is in it under several keys keeps them all, and each row takes the name.
+    """
     return _load_stored(to_silver(read_input(spark, inputs, BRONZE)), STORE, inputs, work_dir, mode)
 
 
 def dim_vendor_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
-    """Add the vendors that current sales name for the first time. Returns the vendor dimension."""
+    """Add the vendors that current sales name for the first time.
+
+    Returns the vendor dimension. An id that only superseded versions of a sale carried does not become a member.
+    """
     return _load_stored(to_silver(read_input(spark, inputs, BRONZE)), VENDOR, inputs, work_dir, mode)
 
 
 def dim_transaction_load(
     spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto"
 ) -> DataFrame:
-    """Give new transactions gapless keys in the order of their ids. Returns the transaction dimension."""
+    """Give new transactions gapless keys in the order of their ids, compared as text.
+
+    Returns the transaction dimension. It is as large as the fact table, so later loads only append to it.
+    """
     # Every version of a sale has the same id, so there is no need to find the latest.
     return _load_stored(read_input(spark, inputs, BRONZE), TRANSACTION, inputs, work_dir, mode)
 
 
 def dimensions_first_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Create all four dimensions from nothing, keyed from 1. Returns their members in one list."""
+    """Create all four dimensions from nothing, each keyed from 1 without gaps.
+
+    Returns the members of the four written tables in one list, with a product's code or a store's name.
+    """
     warehouse = open_warehouse(spark, work_dir)
     load_dimensions(warehouse, DIMENSIONS, pin(member_columns(to_silver(read_input(spark, inputs, BRONZE)))))
     return stack(
         warehouse.table(dimension.table).select(
-            F.lit(dimension.name).alias("dimension_name"),
-            F.col(dimension.business_key).alias("business_key"),
+            *member_of(dimension),
             F.col(dimension.key).alias("member_key"),
             _attribute(dimension).alias("attribute_value"),
         )
@@ -137,6 +206,10 @@ def dimensions_first_load(spark: SparkSession, inputs: Inputs, work_dir: str | N
 
 
 def dimension_change_preview(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Show which incoming members are new, would be overwritten or would stay as they are. No table is written."""
+    """Show what a load would do to the dimensions, without writing any table.
+
+    Returns one row per member that the sales name, with its stored and its incoming attribute, and `change_kind`:
+    'new', 'changed' or 'unchanged'. A null never overwrites anything.
+    """
     sales = pin(member_columns(to_silver(read_input(spark, inputs, BRONZE))))
     return preview_changes(sales, read_dimensions(spark, inputs))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tillstar.functions.dates import date_key, sale_date
 from tillstar.operators.dimensions import members_in
 from tillstar.operators.joins import lookup, stack
 from tillstar.operators.versions import latest_versions
-from tillstar.schema import BRONZE, FACT, PRODUCT, SOURCE, TRANSACTION, VENDOR, Table
+from tillstar.parallel import side_by_side
+from tillstar.schema import BRONZE, FACT, PRODUCT, SOURCE, TRANSACTION, VENDOR, Dimension, Table
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Warehouse, open_warehouse
@@ -87,32 +89,51 @@ def widen_dimensions(warehouse: Warehouse, sales: DataFrame) -> None:
     draft = warehouse.draft()
     needed = (name for dimension, added in ADDED_TO_DIMENSIONS.items() for name in (dimension.business_key, *added))
     sales = pin(sales.select(*needed, "sale_year", "sale_month", "sale_day", "transaction_id"))
-    for dimension, added in ADDED_TO_DIMENSIONS.items():
+
+    def widen(dimension: Dimension, added: tuple[str, ...]) -> None:
         stored = draft.read(dimension.table).drop(*added)
         described = members_in(sales, replace(dimension, derived=(), described=added))
-        draft.write(dimension.table, stored.join(described, dimension.business_key, "left").select(*stored.columns, *added))
+        widened = stored.join(described, dimension.business_key, "left")
+        draft.write(dimension.table, widened.select(*stored.columns, *added))
+
+    side_by_side(warehouse.spark, *(partial(widen, *addition) for addition in ADDED_TO_DIMENSIONS.items()))
     draft.publish()
 
 
 def dim_date_build(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Build the date dimension from the sales' separate day, month and year columns."""
+    """Build the date dimension from the sales' separate day, month and year columns.
+
+    Returns the written table: every day of every year that has a sale with a real date, keyed as yyyymmdd, with its
+    calendar parts (Monday is day 1) and whether anything was sold on it.
+    """
     return open_warehouse(spark, work_dir).save(DIM_DATE, date_dimension(read_input(spark, inputs, SOURCE)))
 
 
 def store_name_history(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Recover the store names that the dimension has overwritten, as a table of dated versions."""
+    """Recover the store names that the dimension has overwritten, as a table of dated versions.
+
+    Returns the written table. A version lasts until the next one's `valid_from`, exclusive, and going back to an
+    earlier name starts a new one.
+    """
     return open_warehouse(spark, work_dir).save(STORE_HISTORY, name_versions(read_input(spark, inputs, SOURCE)))
 
 
 def fact_column_backfill(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Widen the stored fact table so that it can answer questions by time and by buyer."""
+    """Widen the stored fact table so that it can answer questions by time and by buyer.
+
+    Returns the table with the same rows as before, plus date key, discount, segment and channel. They are null for a
+    row whose sale bronze does not have.
+    """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[TRANSACTION.table, FACT])
     widen_fact(warehouse, latest_versions(read_input(spark, inputs, BRONZE)))
     return warehouse.table(FACT)
 
 
 def dimension_attribute_backfill(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Add category, brand and vendor name to the stored members. Returns one row per member and added attribute."""
+    """Add category and brand to the stored products, and the name to the stored vendors, under unchanged keys.
+
+    Returns one row per member and added attribute, null where no sale states it.
+    """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[PRODUCT.table, VENDOR.table])
     widen_dimensions(warehouse, latest_versions(read_input(spark, inputs, BRONZE)))
     return stack(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import stack
-from tillstar.operators.merge import upsert
-from tillstar.operators.star import Dimensions, fact_rows, with_keys
+from tillstar.operators.merge import apply_changes, find_changes, updates
+from tillstar.operators.star import fact_rows, with_keys
 from tillstar.operators.versions import to_silver
 from tillstar.parallel import side_by_side
+from tillstar.plans.versioned import stored_for
 from tillstar.schema import (
     BRONZE,
     BUSINESS_KEYS,
@@ -26,56 +27,61 @@ from tillstar.schema import (
 )
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
-from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
+from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
 HELD_BACK = Table("held_back_sales", columns(*(SALE[name] for name in BUSINESS_KEYS), *FACT.schema))
 
 
-def dimensions_of(release: Release, transactions: Column | None = None) -> Dimensions:
-    """The four dimensions as a release or a draft holds them, the large one narrowed by a filter if one is given."""
-    dimensions = {dimension: release.read(dimension.table) for dimension in DIMENSIONS}
-    if transactions is not None:
-        dimensions[TRANSACTION] = dimensions[TRANSACTION].where(transactions)
-    return dimensions
+def stage_fact_merge(draft: Draft, keyed: DataFrame) -> None:
+    """Upsert sales that carry their business and surrogate keys into the draft's fact table, on all four keys.
 
-
-def stage_fact_merge(draft: Draft, sales: DataFrame, dimensions: Dimensions) -> None:
-    """Upsert sales into the draft's fact table on all four keys.
-
-    A sale that lacks a key could never match again and would be inserted anew by every run. It waits in the held-back
-    table instead, until it comes in again and has all its keys.
+    Only the partitions in which an amount changes are rewritten. A sale that lacks a key could never match again and
+    would be inserted anew by every run. It waits in the held-back table instead, until it comes in with all its keys.
     """
-    keyed = pin(with_keys(sales.select(*BUSINESS_KEYS, *MEASURES), dimensions))
+    keyed = pin(keyed.select(*HELD_BACK.schema.names))
     lacks_key = F.greatest(*(F.isnull(key) for key in FACT_KEYS))
-    incoming = keyed.where(~lacks_key).select(*FACT.schema.names)
-    still_waiting = draft.read(HELD_BACK).join(keyed, "transaction_id", "left_anti")
-    side_by_side(
-        draft.spark,
-        lambda: draft.rewrite(FACT, incoming, lambda stored: upsert(stored, incoming, FACT_KEYS)),
-        lambda: draft.write(HELD_BACK, stack([still_waiting, keyed.where(lacks_key)])),
-    )
+
+    def merge() -> None:
+        incoming = keyed.where(~lacks_key).select(*FACT.schema.names)
+        changes = find_changes(stored_for(draft, FACT, incoming, TRANSACTION.key), incoming, FACT_KEYS)
+        draft.rewrite(FACT, updates(changes), lambda stored: apply_changes(stored, changes, FACT_KEYS))
+
+    def hold_back() -> None:
+        still_waiting = draft.read(HELD_BACK).join(keyed, "transaction_id", "left_anti")
+        draft.write(HELD_BACK, stack([still_waiting, keyed.where(lacks_key)]))
+
+    side_by_side(draft.spark, merge, hold_back)
 
 
 def load_fact(warehouse: Warehouse, sales: DataFrame) -> None:
     """Key sales by the named dimension tables, and create the fact table from them or merge them into it."""
     draft = warehouse.draft()
+    sales = sales.select(*BUSINESS_KEYS, *MEASURES)
     dimensions = {dimension: warehouse.table(dimension.table) for dimension in DIMENSIONS}
     if draft.has(FACT):
-        stage_fact_merge(draft, sales, dimensions)
+        stage_fact_merge(draft, with_keys(sales, dimensions))
     else:
         draft.write(FACT, fact_rows(sales, dimensions))
     draft.publish()
 
 
 def fact_sales_first_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Create the fact table with one row per sale. A business key without a member gives a null key."""
+    """Create the fact table by replacing each sale's business keys with those of the stored dimensions.
+
+    Returns the table, with exactly one row per sale. A business key without a member gives a null key, and a store
+    that is stored several times gives its lowest.
+    """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=DIMENSION_TABLES)
     load_fact(warehouse, to_silver(read_input(spark, inputs, BRONZE)))
     return warehouse.table(FACT)
 
 
 def fact_sales_merge(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Merge the sales into the stored fact table: corrected amounts overwrite, new sales are added, nothing is deleted."""
+    """Merge the sales into the stored fact table: corrected amounts overwrite and new sales are added.
+
+    Returns the whole table. Nothing is deleted, so repeated rows stay, as does the old row of a sale whose keys have
+    changed. Sales without all four members go to `held_back_sales`.
+    """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
     load_fact(warehouse, to_silver(read_input(spark, inputs, BRONZE)))
     return warehouse.table(FACT)

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.dimensions import key_index
-from tillstar.operators.joins import lookup, stack
+from tillstar.operators.joins import broadcast_if_small, lookup, stack
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.star import Dimensions, with_keys, with_members
 from tillstar.parallel import side_by_side
-from tillstar.plans.gold.fact_loads import dimensions_of
+from tillstar.plans.gold.dimension_loads import dimensions_of
 from tillstar.schema import (
+    APPENDED,
     BUSINESS_KEYS,
     DIMENSIONS,
     FACT,
@@ -31,13 +32,13 @@ from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
 STILL_BROKEN = Table("fact_broken_keys")
-REMOVED_FACT_ROWS = Table("fact_removed_rows", append_only=True)
-MERGED_STORE_KEYS = Table("dim_store_merged_keys", append_only=True)
+REMOVED_FACT_ROWS = Table("fact_removed_rows", layout=APPENDED)
+MERGED_STORE_KEYS = Table("dim_store_merged_keys", layout=APPENDED)
 
 
 def key_map_table(dimension: Dimension) -> Table:
     """Where each renumbering records a dimension's old and new keys, for anything outside that holds the old ones."""
-    return Table(f"{dimension.table.name}_key_map", append_only=True)
+    return Table(f"{dimension.table.name}_key_map", layout=APPENDED)
 
 
 def repair_missing_keys(warehouse: Warehouse, source: DataFrame) -> None:
@@ -76,24 +77,19 @@ def _with_soundness(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def _mend(broken: DataFrame, source: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Fill each unsound key with the one that the row's sale in the source leads to, if it leads to any."""
     keys = [dimension.key for dimension in SHARED_DIMENSIONS]
-    wanted = _sales_behind(broken, source, dimensions).select(TRANSACTION.key, F.struct(*keys).alias("wanted"))
+    transactions = dimensions[TRANSACTION].join(broken.select(TRANSACTION.key).distinct(), TRANSACTION.key)
+    sales = source.select(*BUSINESS_KEYS).join(transactions, "transaction_id")
+    keyed = with_keys(sales, {dimension: dimensions[dimension] for dimension in SHARED_DIMENSIONS})
     return (
-        lookup(broken, wanted, TRANSACTION.key)
+        lookup(broken, keyed.select(TRANSACTION.key, F.struct(*keys).alias("wanted")), TRANSACTION.key)
         .withColumns({f"sound_{key}": F.coalesce(f"sound_{key}", f"wanted.{key}") for key in keys})
         .withColumns({key: F.coalesce(f"sound_{key}", key) for key in keys})
         .drop("wanted")
     )
 
 
-def _sales_behind(fact: DataFrame, source: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The fact row that the source would give today, for each transaction in `fact` that the source still has."""
-    held = dimensions[TRANSACTION].join(fact.select(TRANSACTION.key).distinct(), TRANSACTION.key)
-    sales = source.select(*BUSINESS_KEYS, *MEASURES).join(held, "transaction_id")
-    shared = {dimension: dimensions[dimension] for dimension in SHARED_DIMENSIONS}
-    return with_keys(sales, shared).select(*FACT.schema.names)
-
-
 def sync_with_source(warehouse: Warehouse, source: DataFrame) -> None:
     """Reduce each transaction in the fact to one row as the source has it now, or to none if the source dropped it.
 
@@ -101,19 +97,23 @@ def sync_with_source(warehouse: Warehouse, source: DataFrame) -> None:
     known transaction. Columns added to the fact since it was created keep a value that the transaction had.
     """
     draft = warehouse.draft()
-    fact, dimensions = draft.read(FACT), dimensions_of(draft)
-    synced = pin(_sales_behind(fact, source, dimensions))
-    dropped = lookup(fact, synced.select(TRANSACTION.key), TRANSACTION.key, "left_anti")
+    fact = draft.read(FACT)
+    added_columns = (F.max(name).alias(name) for name in fact.columns if name not in FACT.schema.names)
+    held = fact.groupBy(TRANSACTION.key).agg(F.count("*").alias("fact_rows"), *added_columns)
+    named = held.join(draft.read(TRANSACTION.table), TRANSACTION.key, "left")
+    sales = source.select(*BUSINESS_KEYS, *MEASURES, F.lit(True).alias("in_source"))
+    verdicts = pin(lookup(named.drop("fact_rows"), sales, "transaction_id"))
 
-    def log_dropped() -> None:
-        named = with_members(pin(dropped), {TRANSACTION: dimensions[TRANSACTION]})
+    def keep() -> None:
+        synced = with_keys(verdicts.where("in_source"), dimensions_of(draft, SHARED_DIMENSIONS))
+        draft.write(FACT, synced.select(*fact.columns))
+
+    def log_removed() -> None:
         reason = F.when(F.isnull("transaction_id"), "set_aside").otherwise("deleted")
-        draft.append(REMOVED_FACT_ROWS, named.withColumn("reason", reason))
+        gone = verdicts.where(F.isnull("in_source")).select(TRANSACTION.key, "transaction_id", reason.alias("reason"))
+        draft.append(REMOVED_FACT_ROWS, lookup(fact, broadcast_if_small(gone), TRANSACTION.key, "inner"))
 
-    if added := [name for name in fact.columns if name not in synced.columns]:
-        kept = fact.groupBy(TRANSACTION.key).agg(*(F.max(name).alias(name) for name in added))
-        synced = synced.join(kept, TRANSACTION.key)
-    side_by_side(warehouse.spark, lambda: draft.write(FACT, synced), log_dropped)
+    side_by_side(warehouse.spark, keep, log_removed)
     draft.publish()
 
 
@@ -122,13 +122,11 @@ def merge_doubled_stores(warehouse: Warehouse) -> None:
     draft = warehouse.draft()
     stores, fact = draft.read(STORE.table), draft.read(FACT)
     survivors = key_index(stores, STORE).select(*stores.columns)
-    moves = (
-        lookup(stores, survivors.select("store_id", F.col(STORE.key).alias("surviving_key")), "store_id")
-        .where(F.col(STORE.key) != F.col("surviving_key"))
-        .select(STORE.key, "surviving_key")
-    )
-    moves = pin(moves)
-    repointed = lookup(fact, moves, STORE.key).withColumn(STORE.key, F.coalesce("surviving_key", STORE.key))
+    surviving_keys = survivors.select("store_id", F.col(STORE.key).alias("surviving_key"))
+    moves = lookup(stores, surviving_keys, "store_id").where(F.col(STORE.key) != F.col("surviving_key"))
+    moves = pin(moves.select(STORE.key, "surviving_key"))
+    moved = lookup(fact, broadcast_if_small(moves), STORE.key)
+    repointed = moved.withColumn(STORE.key, F.coalesce("surviving_key", STORE.key))
     # The catalog follows the order of writing, so even a query by name never finds a fact row without its store.
     draft.write(FACT, repointed.select(*fact.columns))
     draft.write(STORE.table, survivors)
@@ -143,14 +141,15 @@ def compact_keys(warehouse: Warehouse) -> None:
     """
     draft = warehouse.draft()
     fact = draft.read(FACT)
-    key_maps = side_by_side(warehouse.spark, *(partial(_stage_renumbered, draft, dimension) for dimension in DIMENSIONS))
-    for dimension, key_map in zip(DIMENSIONS, key_maps):
+    renumberings = (partial(_stage_renumbered, draft, dimension) for dimension in DIMENSIONS)
+    for dimension, key_map in zip(DIMENSIONS, side_by_side(warehouse.spark, *renumberings)):
         fact = lookup(fact, key_map, dimension.key).withColumn(dimension.key, F.col("new_key")).drop("new_key")
     draft.write(FACT, fact)
     draft.publish()
 
 
 def _stage_renumbered(draft: Draft, dimension: Dimension) -> DataFrame:
+    """Write the dimension under dense keys, and return the written map from its key to `new_key`."""
     renumbered = number_rows(draft.read(dimension.table), [dimension.key], "new_key")
     draft.write(dimension.table, renumbered.withColumn(dimension.key, F.col("new_key")).drop("new_key"))
     draft.append(key_map_table(dimension), renumbered.select(F.col(dimension.key).alias("old_key"), "new_key"))
@@ -158,28 +157,41 @@ def _stage_renumbered(draft: Draft, dimension: Dimension) -> DataFrame:
 
 
 def fact_missing_key_repair(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Fill the broken keys of stored fact rows from the sales behind them. Returns the repaired fact table."""
+    """Fill the null and dangling keys of stored fact rows from the sales behind them, and drop the resulting repeats.
+
+    Returns the repaired fact table. Rows that cannot be mended stay in it and are also listed in `fact_broken_keys`.
+    """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
     repair_missing_keys(warehouse, read_input(spark, inputs, SOURCE))
     return warehouse.table(FACT)
 
 
 def fact_source_sync(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Carry the source's corrections and deletions into the fact table. Returns it, with one row per transaction."""
+    """Carry the source's corrections and deletions into the fact table, transaction by transaction.
+
+    Returns the table, with one row for each of its transactions that the source still has. No sale is added.
+    What was taken out is kept in `fact_removed_rows`.
+    """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
     sync_with_source(warehouse, read_input(spark, inputs, SOURCE))
     return warehouse.table(FACT)
 
 
 def dim_store_duplicate_repair(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Collapse stores that are in the dimension several times. Returns the repointed fact rows with their stores."""
+    """Collapse stores that are in the dimension several times onto their lowest key.
+
+    Returns the repointed fact rows with their stores. `dim_store_merged_keys` records which key went where.
+    """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[STORE.table, FACT])
     merge_doubled_stores(warehouse)
     return with_members(warehouse.table(FACT), {STORE: warehouse.table(STORE.table)})
 
 
 def surrogate_key_compaction(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Make the sparse keys of all four dimensions dense. Returns the fact table under the new keys."""
+    """Make the sparse keys of all four dimensions dense, keeping their order.
+
+    Returns the fact table under the new keys. It is published together with the dimensions and their key maps.
+    """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
     compact_keys(warehouse)
     return warehouse.table(FACT)

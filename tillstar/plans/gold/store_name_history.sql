@@ -1,6 +1,7 @@
 -- Each store's names as dated versions, with the units sold in each span.
 WITH dated AS (
-    SELECT *, CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
+    SELECT *,
+        CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
     FROM source_sales
 ), days AS (
     SELECT store_id, sale_date, arg_max(store_name, transaction_id) AS store_name, sum(units_sold) AS units

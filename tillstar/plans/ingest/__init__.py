@@ -1,8 +1,9 @@
 """Getting sales into the operational table and from there into bronze."""
 
+from tillstar.plans.ingest.backfills import source_correction_backfill, watermark_gap_backfill
 from tillstar.plans.ingest.bronze_upkeep import bronze_change_feed, bronze_compaction, bronze_validate_quarantine
 from tillstar.plans.ingest.csv_batches import csv_batch_load, csv_quarantine_lines, sales_csv_export
-from tillstar.plans.ingest.extract import extract_range_split, watermark_extract, watermark_gap_backfill
+from tillstar.plans.ingest.extract import extract_range_split, watermark_extract
 from tillstar.plans.ingest.watermark import watermark_setup
 
 __all__ = [
@@ -13,6 +14,7 @@ __all__ = [
     "csv_quarantine_lines",
     "extract_range_split",
     "sales_csv_export",
+    "source_correction_backfill",
     "watermark_extract",
     "watermark_gap_backfill",
     "watermark_setup",

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.aggregates import money_total, whole_total
+from tillstar.functions.aggregates import money_total
 from tillstar.functions.rules import violations
 from tillstar.functions.sales import differing_columns
 from tillstar.operators.joins import stack
 from tillstar.parallel import side_by_side
-from tillstar.schema import BIGINT, BRONZE, SALE_COLUMNS
+from tillstar.schema import BRONZE, SALE_COLUMNS
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import work_folder
 
 
 def split_by_validity(landed: DataFrame, valid_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write each row to one of two new folders, the quarantined ones with their violations. Returns both as written."""
+    """Write each row to one of two new folders, the quarantined ones with their violations, and return both."""
     checked = landed.withColumn("violations", violations())
     is_valid = F.col("violations") == ""
     valid, quarantined = side_by_side(
@@ -48,7 +48,7 @@ def change_feed(landed: DataFrame) -> DataFrame:
         .withColumn("changed_columns", F.when(F.isnotnull("previous"), differing_columns("sale", "previous")))
     )
 
-    def change_in(name, data_type):
+    def change_in(name: str, data_type: str) -> Column:
         now, before = (F.zeroifnull(f"{version}.{name}").cast(data_type) for version in ("sale", "previous"))
         return (now - before).cast(data_type)
 
@@ -58,7 +58,7 @@ def change_feed(landed: DataFrame) -> DataFrame:
         F.when(F.isnull("previous"), "insert").otherwise("update").alias("change_kind"),
         "changed_columns",
         change_in("revenue", "decimal(11,2)").alias("revenue_change"),
-        change_in("units_sold", BIGINT).alias("units_change"),
+        change_in("units_sold", "bigint").alias("units_change"),
     )
 
 
@@ -72,7 +72,11 @@ def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def bronze_validate_quarantine(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Split bronze into valid rows and a quarantine. Returns the verdict on each landing of each sale."""
+    """Hold bronze against the operational table's constraints, and split it into valid rows and a quarantine.
+
+    Returns one row per sale and load, with its number of copies and the names of the rules that it breaks. Neither a
+    repeat nor a day such as 31 April breaks any.
+    """
     work_dir = work_folder(spark, work_dir)
     valid, quarantined = split_by_validity(
         read_input(spark, inputs, BRONZE), f"{work_dir}/bronze_valid", f"{work_dir}/bronze_quarantine"
@@ -86,7 +90,11 @@ def bronze_validate_quarantine(spark: SparkSession, inputs: Inputs, work_dir: st
 
 
 def bronze_compaction(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Rewrite bronze without the repeats that retried copies left. Returns each landing month before and after."""
+    """Rewrite bronze by landing month, without the exact repeats that retried copies left.
+
+    The input is not touched. Returns each month's rows before, and its rows, loads, transactions and revenue as counted
+    in the new folder.
+    """
     landed = read_input(spark, inputs, BRONZE)
     compacted = compact(landed, f"{work_folder(spark, work_dir)}/bronze_compacted")
     before = _with_landing_month(landed).groupBy("landing_month").agg(F.count("*").alias("rows_before"))
@@ -94,7 +102,7 @@ def bronze_compaction(spark: SparkSession, inputs: Inputs, work_dir: str | None
         compacted.groupBy("landing_month", "load_id")
         .agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
         .groupBy("landing_month")
-        .agg(whole_total("rows").alias("rows_after"), F.count("*").alias("load_count"), money_total().alias("revenue_after"))
+        .agg(F.sum("rows").alias("rows_after"), F.count("*").alias("load_count"), money_total().alias("revenue_after"))
     )
     transactions = compacted.groupBy("landing_month").agg(F.count_distinct("transaction_id").alias("transaction_count"))
     return (
@@ -105,5 +113,9 @@ def bronze_compaction(spark: SparkSession, inputs: Inputs, work_dir: str | None
 
 
 def bronze_change_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Turn repeated landings into real inserts and updates, so that later layers handle only what changed."""
+    """Turn repeated landings into real inserts and updates, so that later layers handle only what changed.
+
+    Returns one row per insert or update, with the columns that changed and the change in revenue and units. A
+    transaction's changes add up to its latest amounts.
+    """
     return change_feed(read_input(spark, inputs, BRONZE))

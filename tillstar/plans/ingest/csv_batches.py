@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tillstar.functions.csv_format import record_line
 from tillstar.operators.csv_records import REJECT_COLUMNS, accepted, parse_records, reject_duplicates, rejected
 from tillstar.parallel import side_by_side
-from tillstar.schema import BIGINT, CSV_LINES, SALE, SALE_COLUMNS, SOURCE, TEXT, Table, columns
+from tillstar.schema import APPENDED, BIGINT, CSV_LINES, SALE, SALE_COLUMNS, SOURCE, TEXT, Table, columns
 from tillstar.sources.csv_files import read_deliveries, read_monthly_batches, write_deliveries, write_monthly_batches
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
-SALES_TABLE = Table(SOURCE.name, columns(*SALE, file_name=TEXT, line_no=BIGINT), append_only=True)
-CSV_QUARANTINE = Table("csv_quarantine", append_only=True)
+SALES_TABLE = Table(SOURCE.name, columns(*SALE, file_name=TEXT, line_no=BIGINT), APPENDED)
+CSV_QUARANTINE = Table("csv_quarantine", layout=APPENDED)
 
 
 class ExportMismatchError(RuntimeError):
@@ -29,7 +29,7 @@ def load_csv_batches(warehouse: Warehouse, folder: str) -> None:
     """
     draft = warehouse.draft()
     records = pin(parse_records(read_deliveries(warehouse.spark, folder)))
-    judged = pin(reject_duplicates(records, draft.read(SALES_TABLE)))
+    judged = reject_duplicates(records, draft.read(SALES_TABLE))
     side_by_side(
         warehouse.spark,
         lambda: draft.append(SALES_TABLE, accepted(judged)),
@@ -53,7 +53,11 @@ def _fingerprint(sales: DataFrame) -> Row:
 
 
 def csv_batch_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Restore the archived deliveries to CSV files and load them. Returns the sales table, with each row's origin."""
+    """Restore the archived deliveries to CSV files and load them into the sales table, guarding its constraints.
+
+    A line is inserted if it is a valid record and the first with an id that the table lacks; every other goes to
+    `csv_quarantine`. Returns the whole sales table, with file name and line number on the inserted rows.
+    """
     deliveries = work_folder(spark)
     write_deliveries(read_input(spark, inputs, CSV_LINES), deliveries)
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[SALES_TABLE])
@@ -62,13 +66,20 @@ def csv_batch_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = N
 
 
 def csv_quarantine_lines(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """List the delivered lines that the sales table would refuse, with reason and column, for the sender to fix."""
+    """List the delivered lines that the sales table would refuse, with reason and column, for the sender to fix.
+
+    Returns the written quarantine. `reject_reason` is the gravest that applies: malformed, bad_number, null_value,
+    too_long, out_of_range, bad_channel, duplicate_key. `bad_column` is the leftmost field with that fault.
+    """
     records = parse_records(read_input(spark, inputs, CSV_LINES)).select(*REJECT_COLUMNS, "transaction_id")
     refused = rejected(reject_duplicates(pin(records), read_input(spark, inputs, SOURCE)))
     return open_warehouse(spark, work_dir).save(CSV_QUARANTINE, refused)
 
 
 def sales_csv_export(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Export the sales table as monthly batches in the delivery format. Returns each sale's line."""
+    """Export the sales table as monthly batches in the delivery format, for replay into another environment.
+
+    The files are read back and checked against the table. Returns each sale's month and its line as written.
+    """
     exported = export_sales(read_input(spark, inputs, SOURCE), f"{work_folder(spark, work_dir)}/csv_export")
     return exported.select("transaction_id", "sale_year", "sale_month", F.expr(record_line()).alias("line_text"))

@@ -1,4 +1,4 @@
-"""Copying sales from the operational table to bronze: the nightly extract, a first one in ranges, and filling gaps."""
+"""Copying sales from the operational table to bronze: the nightly extract, and ranges for a first one."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.aggregates import money_total
 from tillstar.operators.ordering import number_rows
 from tillstar.plans.ingest.watermark import current_mark, stage_mark
-from tillstar.schema import BRONZE, SOURCE, WATERMARK
+from tillstar.schema import SOURCE, WATERMARK
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import work_folder
@@ -21,7 +21,7 @@ EXTRACT_RANGES = 64
 
 @dataclass(frozen=True)
 class Extract:
-    """What an extract has landed: the loads after `after_load`, with ids up to `up_to` (None if there were no sales)."""
+    """What an extract has landed: the loads after `after_load`, with ids up to `up_to` (None without any sales)."""
 
     after_load: int
     up_to: str | None
@@ -83,37 +83,12 @@ def id_ranges(source: DataFrame, count: int = EXTRACT_RANGES) -> DataFrame:
     )
 
 
-def missed_sales(source: DataFrame, landed: DataFrame, mark: str) -> DataFrame:
-    """The source sales at or below the mark that never landed. Neighbours in id order have the same `run`."""
-    passed = F.col("transaction_id") <= mark
-    landed_ids = landed.where(passed).select("transaction_id").distinct().withColumn("landed", F.lit(True))
-    due = source.where(passed).select("transaction_id", "revenue").join(landed_ids, "transaction_id", "left")
-    missed = number_rows(due, ["transaction_id"], "among_all").where(F.isnull("landed"))
-    # The two numberings drift apart by one at each landed sale, and not otherwise.
-    run = F.col("among_all") - F.col("among_missed")
-    return number_rows(missed, ["among_all"], "among_missed").select("transaction_id", "revenue", run.alias("run"))
-
-
-def backfill_gaps(source: DataFrame, bronze: Bronze, mark: str) -> DataFrame:
-    """Land the sales that the mark has passed over as one new load, and return one row per unbroken run of them."""
-    load_id = bronze.last_load_id() + 1
-    missed = missed_sales(source, bronze.read(), mark)
-    if not missed.isEmpty():
-        bronze.land(source.join(missed, "transaction_id", "left_semi"), load_id, "backfill")
-    return (
-        missed.groupBy("run")
-        .agg(
-            F.min("transaction_id").alias("first_id"),
-            F.max("transaction_id").alias("last_id"),
-            F.count("*").alias("missing_sales"),
-            money_total().alias("missing_revenue"),
-        )
-        .drop("run")
-    )
-
-
 def watermark_extract(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Copy the sales above the stored mark to bronze and advance the mark. Returns bronze, with both marks."""
+    """Copy the sales above the stored mark to bronze, then advance the mark, so that a run takes only what is new.
+
+    Returns the sales in the bronze folder, with the mark before and after the run. A run that stops between landing and
+    advancing can be started again without landing any sale twice.
+    """
     work_dir = work_folder(spark, work_dir)
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[WATERMARK])
     bronze = Bronze(spark, f"{work_dir}/bronze")
@@ -126,12 +101,9 @@ def watermark_extract(spark: SparkSession, inputs: Inputs, work_dir: str | None
 
 
 def extract_range_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Cut the source into 64 equally large id ranges, so that a first extract can run in balanced batches."""
-    return id_ranges(read_input(spark, inputs, SOURCE))
-
+    """Cut the source into 64 equally large id ranges, so that a first extract can run in balanced batches.
 
-def watermark_gap_backfill(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Land the sales that the mark has passed but bronze never got, and report their runs. The mark stays as it is."""
-    bronze = Bronze(spark, f"{work_folder(spark, work_dir)}/bronze", history=read_input(spark, inputs, BRONZE))
-    mark = current_mark(read_input(spark, inputs, WATERMARK))
-    return backfill_gaps(read_input(spark, inputs, SOURCE), bronze, mark)
+    Returns one row per range: the ids above `after_id` and up to `up_to_id`, with their count and revenue as control
+    totals.
+    """
+    return id_ranges(read_input(spark, inputs, SOURCE))

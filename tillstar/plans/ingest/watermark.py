@@ -33,7 +33,11 @@ def create_control_table(warehouse: Warehouse) -> None:
 
 
 def watermark_setup(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Create the control table, and count the source sales that extracts will and will not reach from its mark."""
+    """Create the control table with its start value, unless there is one, and check its mark against the source.
+
+    Returns one row: the mark, the source's smallest and greatest id, and how many sales lie above the mark
+    (`pending_sales`) or would never be extracted (`unreachable_sales`).
+    """
     warehouse = open_warehouse(spark, work_dir)
     create_control_table(warehouse)
     mark = current_mark(warehouse.table(WATERMARK))

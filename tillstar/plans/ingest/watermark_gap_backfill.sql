@@ -5,7 +5,7 @@ WITH mark AS (
     SELECT transaction_id, revenue, transaction_id IN (SELECT transaction_id FROM bronze_sales) AS landed
     FROM source_sales JOIN mark ON transaction_id <= mark.id
 ), runs AS (
-    SELECT *, count(*) FILTER (landed) OVER (ORDER BY transaction_id) AS run FROM due
+    SELECT *, sum(landed::INTEGER) OVER (ORDER BY transaction_id) AS run FROM due
 )
 SELECT min(transaction_id) AS first_id, max(transaction_id) AS last_id, count(*) AS missing_sales,
     sum(revenue)::DECIMAL(20, 2) AS missing_revenue

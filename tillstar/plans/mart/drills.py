@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.aggregates import money_total
+from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.operators.joins import stack
 from tillstar.operators.star import readable_fact
-from tillstar.plans.gold.dimension_loads import Mode
-from tillstar.plans.gold.fact_loads import dimensions_of
+from tillstar.plans.gold.dimension_loads import Mode, dimensions_of
 from tillstar.plans.ingest.watermark import current_mark
 from tillstar.plans.mart.load import MartPaths, Step, load_mart, read_mart
-from tillstar.schema import DIMENSIONS, FACT, SOURCE, STAR_TABLES, TRANSACTION, WATERMARK
+from tillstar.schema import DIMENSIONS, FACT, SOURCE, STAR_TABLES, WATERMARK
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Release, open_warehouse
@@ -36,26 +35,28 @@ def load_with_a_stop(source: DataFrame, paths: MartPaths, stop_at: Step) -> None
     load_mart(source, paths, Mode.INCREMENTAL, on_step=stop)
 
 
-def release_figures(release: Release, new_sales: DataFrame) -> DataFrame:
-    """One row on how a release's fact table agrees with its dimensions and, for `new_sales`, with its mark."""
+def release_figures(release: Release, source: DataFrame, after_id: str) -> DataFrame:
+    """One row on how a release's fact table agrees with its dimensions and, above `after_id`, with its mark."""
     mark = current_mark(release.read(WATERMARK))
-    fact, dimensions = release.read(FACT), dimensions_of(release)
+    transaction = F.col("transaction_id")
+    is_due = (transaction > after_id) & (transaction <= mark)
     dangling = F.greatest(*(F.isnotnull(dimension.key) & F.isnull(dimension.business_key) for dimension in DIMENSIONS))
-    loaded = dimensions[TRANSACTION].join(fact.select(TRANSACTION.key).distinct(), TRANSACTION.key)
-    missing = new_sales.where(F.col("transaction_id") <= mark).join(loaded, "transaction_id", "left_anti")
-    rows = stack(
-        [
-            readable_fact(fact, dimensions).select("revenue", dangling.alias("dangling")),
-            missing.select(F.lit(True).alias("missing")),
-        ]
+    # Only the sales that are due keep their id. All other fact rows are summed up before the shuffle.
+    loaded = readable_fact(release.read(FACT), dimensions_of(release)).select(
+        F.when(is_due, transaction).alias("transaction_id"), "revenue", dangling.alias("dangling")
     )
-    return rows.agg(
-        F.lit(release.number).alias("release_no"),
-        F.lit(mark).alias("last_load"),
-        F.count("dangling").alias("fact_rows"),
-        money_total().alias("total_revenue"),
-        F.count_if("dangling").alias("dangling_rows"),
-        F.count("missing").alias("sales_missing_below_mark"),
+    return (
+        stack([loaded, source.where(is_due).select("transaction_id")])
+        .groupBy("transaction_id")
+        .agg(F.count("dangling").alias("rows"), F.count_if("dangling").alias("lost"), F.sum("revenue").alias("revenue"))
+        .agg(
+            F.lit(release.number).alias("release_no"),
+            F.lit(mark).alias("last_load"),
+            whole_total("rows").alias("fact_rows"),
+            money_total().alias("total_revenue"),
+            whole_total("lost").alias("dangling_rows"),
+            F.count_if(F.col("rows") == 0).alias("sales_missing_below_mark"),
+        )
     )
 
 
@@ -97,9 +98,9 @@ def overlapping_load_guard(spark: SparkSession, inputs: Inputs, work_dir: str |
 
     load_mart(source, paths, Mode.INCREMENTAL, on_step=overtake_once)
 
-    new_sales = source.where(F.col("transaction_id") > current_mark(first.read(WATERMARK)))
+    first_mark = current_mark(first.read(WATERMARK))
     numbers = range(first.number, warehouse.release().number + 1)
-    figures = pin(stack(release_figures(warehouse.release(number), new_sales) for number in numbers))
+    figures = pin(stack(release_figures(warehouse.release(number), source, first_mark) for number in numbers))
     dangling_before = figures.where(F.col("release_no") == first.number).first().dangling_rows
     is_consistent = (F.col("sales_missing_below_mark") == 0) & (F.col("dangling_rows") <= dangling_before)
     return figures.withColumns({"is_consistent": is_consistent, "refused_attempts": F.lit(steps.count(Step.OVERTAKEN))})

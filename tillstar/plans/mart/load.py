@@ -6,36 +6,29 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import sale_order
 from tillstar.operators.dimensions import latest_value
-from tillstar.operators.joins import in_range_of, stack
-from tillstar.operators.star import fact_rows, readable_fact
+from tillstar.operators.joins import broadcast_if_small, lookup, stack
+from tillstar.operators.star import readable_fact
 from tillstar.operators.versions import to_silver, with_silver_columns
 from tillstar.parallel import side_by_side
-from tillstar.plans.gold.dimension_loads import Mode, member_columns, stage_dimension
-from tillstar.plans.gold.fact_loads import HELD_BACK, dimensions_of, stage_fact_merge
-from tillstar.plans.ingest.extract import land_above_mark, land_sales
-from tillstar.plans.ingest.watermark import SEED_MARK, current_mark, stage_mark
-from tillstar.plans.silver.loads import stage_silver
-from tillstar.schema import (
-    BRONZE,
-    DIMENSION_TABLES,
-    DIMENSIONS,
-    FACT,
-    PRODUCT,
-    SILVER,
-    SOURCE,
-    STAR_TABLES,
-    STORE,
-    TRANSACTION,
-    VENDOR,
-    WATERMARK,
+from tillstar.plans.gold.dimension_loads import (
+    Mode,
+    dimensions_of,
+    member_columns,
+    stage_members,
+    with_known_transactions,
 )
+from tillstar.plans.gold.fact_loads import HELD_BACK, stage_fact_merge
+from tillstar.plans.ingest.extract import id_ranges, land_above_mark, land_sales
+from tillstar.plans.ingest.watermark import SEED_MARK, current_mark, stage_mark
+from tillstar.plans.silver.loads import compare_with_silver, real_changes
+from tillstar.plans.versioned import stage_versions
+from tillstar.schema import BRONZE, DIMENSION_TABLES, FACT, SILVER, SOURCE, STAR_TABLES, STORE, WATERMARK
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.files import ConcurrentLoadError
 from tillstar.sources.inputs import Inputs, read_input
@@ -72,18 +65,23 @@ class MartPaths:
     database: str | None = None
 
     @classmethod
-    def under(cls, folder: str, **others) -> MartPaths:
-        return cls(f"{folder}/bronze", f"{folder}/warehouse", **others)
+    def under(cls, folder: str, database: str | None = None) -> MartPaths:
+        return cls(f"{folder}/bronze", f"{folder}/warehouse", database)
+
+
+def _log_step(step: Step) -> None:
+    log.info("mart load: %s", step.value)
 
 
 def load_mart(
     source: DataFrame,
     paths: MartPaths,
     mode: Mode | str = Mode.AUTO,
+    *,
     up_to: str | None = None,
-    on_step: OnStep = lambda step: log.info("mart load: %s", step.value),
-    retries: int = RETRIES,
     history: DataFrame | None = None,
+    on_step: OnStep = _log_step,
+    retries: int = RETRIES,
 ) -> Warehouse:
     """Bring the mart up to date with the operational table, and return its warehouse.
 
@@ -92,26 +90,50 @@ def load_mart(
     published together and last, so a load that fails leaves both as they were and can simply be started again.
     A load that is overtaken by another starts again by itself, at most `retries` times.
 
-    `up_to` leaves the sales above an id to later loads, so that a long history can be taken in several steps.
+    `up_to` leaves the sales above an id to later loads. `history` holds bronze rows that landed elsewhere before this
+    mart was started; its first incremental load takes them in.
     """
-    spark = source.sparkSession
-    warehouse = Warehouse(spark, paths.warehouse, paths.database)
-    bronze = Bronze(spark, paths.bronze, history)
-    draft = warehouse.draft()
-    is_empty = not any(draft.has(table) for table in STAR_TABLES)
-    is_initial = Mode(mode) is Mode.INITIAL or (Mode(mode) is Mode.AUTO and is_empty)
+    warehouse = Warehouse(source.sparkSession, paths.warehouse, paths.database)
+    bronze = Bronze(source.sparkSession, paths.bronze, history)
     due = source if up_to is None else source.where(F.col("transaction_id") <= up_to)
-    try:
-        if is_initial:
-            _load_initial(due, bronze, draft, on_step, SEED_MARK if up_to is None else min(SEED_MARK, up_to))
-        else:
-            _load_incremental(due, bronze, draft, on_step)
-    except ConcurrentLoadError:
-        if retries == 0:
-            raise
-        on_step(Step.OVERTAKEN)
-        return load_mart(source, paths, mode, up_to, on_step, retries - 1, history)
-    return warehouse
+    while True:
+        draft = warehouse.draft()
+        is_empty = not any(draft.has(table) for table in STAR_TABLES)
+        try:
+            if Mode(mode) is Mode.INITIAL or (Mode(mode) is Mode.AUTO and is_empty):
+                _load_initial(due, bronze, draft, on_step, SEED_MARK if up_to is None else min(SEED_MARK, up_to))
+            else:
+                _load_incremental(due, bronze, draft, on_step)
+            return warehouse
+        except ConcurrentLoadError:
+            if retries <= 0:
+                raise
+            retries -= 1
+            on_step(Step.OVERTAKEN)
+
+
+def load_in_ranges(source: DataFrame, paths: MartPaths, ranges: int) -> Warehouse:
+    """Take a long history in several loads of equal size. Called again after a stop, it carries on from the mark."""
+    cuts = sorted(row.up_to_id for row in id_ranges(source, ranges).collect())
+    for up_to in cuts[:-1]:
+        load_mart(source, paths, up_to=up_to)
+    return load_mart(source, paths)
+
+
+def read_mart(warehouse: Warehouse, *attributes: str) -> DataFrame:
+    """The fact rows with their business keys, any member `attributes` and the mark, all from the same release."""
+    release = warehouse.release()
+    fact = readable_fact(release.read(FACT), dimensions_of(release), *attributes)
+    return fact.withColumn("last_load", F.lit(current_mark(release.read(WATERMARK))))
+
+
+def mart_inputs(spark: SparkSession, paths: MartPaths) -> dict[str, DataFrame]:
+    """Bronze, and the star and the mark of the newest release, as the inputs of any audit, report or model."""
+    release = Warehouse(spark, paths.warehouse, paths.database).release()
+    if release.number == 0:
+        raise FileNotFoundError(f"nothing has been published at {paths.warehouse}")
+    tables = {table.name: release.read(table) for table in (*STAR_TABLES, WATERMARK)}
+    return {**tables, BRONZE.name: Bronze(spark, paths.bronze).read()}
 
 
 def _load_initial(source: DataFrame, bronze: Bronze, draft: Draft, on_step: OnStep, mark_if_empty: str) -> None:
@@ -123,15 +145,15 @@ def _load_initial(source: DataFrame, bronze: Bronze, draft: Draft, on_step: OnSt
     landed = bronze.read(extract.after_load, last_load)
     # A single load from the operational table holds each sale once, so there are no versions to choose from.
     is_single_load = extract.up_to is not None and last_load == extract.after_load + 1
-    draft.write(SILVER, with_silver_columns(landed) if is_single_load else to_silver(landed))
-    sales = draft.read(SILVER)
-    draft.forget(*DIMENSION_TABLES)
-    side_by_side(draft.spark, *(partial(stage_dimension, draft, dimension, sales) for dimension in DIMENSIONS))
+    silver = with_silver_columns(landed) if is_single_load else pin(to_silver(landed))
+    draft.forget(*DIMENSION_TABLES, HELD_BACK)
+    sales = with_known_transactions(silver, draft, landed)
+    keyed, _ = side_by_side(
+        draft.spark, lambda: stage_members(draft, sales, naming_stores=sales), lambda: draft.write(SILVER, silver)
+    )
     on_step(Step.MEMBERS_WRITTEN)
 
-    draft.write(FACT, fact_rows(sales, dimensions_of(draft)))
-    if draft.has(HELD_BACK):
-        draft.write(HELD_BACK, draft.read(HELD_BACK).where(F.lit(False)))
+    draft.write(FACT, keyed.select(*FACT.schema.names))
     _finish(draft, mark_if_empty if extract.up_to is None else extract.up_to, last_load, on_step)
 
 
@@ -143,21 +165,19 @@ def _load_incremental(source: DataFrame, bronze: Bronze, draft: Draft, on_step:
     last_load = bronze.last_load_id()
     if last_load == draft.notes.get(LOADED_THROUGH):
         return
-    sales = pin(to_silver(bronze.read(draft.notes.get(LOADED_THROUGH), last_load)))
-    nearby = in_range_of(sales, "transaction_id")
+    landed = bronze.read(draft.notes.get(LOADED_THROUGH), last_load)
+    # One shuffle by transaction picks the latest versions, compares them with silver and finds their keys.
+    sales = pin(with_known_transactions(compare_with_silver(draft, landed), draft, landed))
     naming_stores = _sales_that_name_stores(draft, sales)
-    side_by_side(
+    keyed, _ = side_by_side(
         draft.spark,
-        lambda: stage_silver(draft, sales),
-        lambda: stage_dimension(draft, TRANSACTION, sales, nearby),
-        lambda: stage_dimension(draft, PRODUCT, sales),
-        lambda: stage_dimension(draft, STORE, naming_stores),
-        lambda: stage_dimension(draft, VENDOR, sales),
+        lambda: stage_members(draft, sales, naming_stores),
+        lambda: stage_versions(draft, SILVER, real_changes(sales)),
     )
     draft.publish()
     on_step(Step.MEMBERS_WRITTEN)
 
-    stage_fact_merge(draft, sales, dimensions_of(draft, nearby))
+    stage_fact_merge(draft, keyed)
     _finish(draft, new_mark, last_load, on_step)
 
 
@@ -172,43 +192,45 @@ def _finish(draft: Draft, mark: str, last_load: int, on_step: OnStep) -> None:
 def _sales_that_name_stores(release: Release, sales: DataFrame) -> DataFrame:
     """The sales to take store names from.
 
-    A late sale may carry a name that its store has since dropped. So if the batch would rename a store, the stored
-    sales from that time on have a say as well. On other nights silver is not read for this.
+    A late sale may carry a name that its store has since dropped. So where the batch would rename a store, that
+    store's later sales in silver have a say as well. On other nights silver is not read for this.
     """
     if not release.has(SILVER):
         return sales
-    renames = (
+    renames = pin(
         sales.dropna(subset=["store_id", "store_name"])
         .groupBy("store_id")
-        .agg(latest_value("store_name").alias("store_name"), F.max(sale_order()).alias("at"))
+        .agg(latest_value("store_name").alias("store_name"), F.max(sale_order()).alias("renamed_at"))
         .join(release.read(STORE.table), ["store_id", "store_name"], "left_anti")
+        .drop("store_name")
     )
-    earliest = renames.agg(F.min("at")).first()[0]
-    if earliest is None:
+    if renames.isEmpty():
         return sales
-    stored = release.read(SILVER)
-    if earliest.sale_year is not None:
-        stored = stored.where(F.col("sale_year") >= earliest.sale_year)
-    return stack([member_columns(sales), member_columns(stored.join(sales, "transaction_id", "left_anti"))])
-
-
-def read_mart(warehouse: Warehouse, *attributes: str) -> DataFrame:
-    """The fact rows with their business keys, any member `attributes` and the mark, all from the same release."""
-    release = warehouse.release()
-    fact = readable_fact(release.read(FACT), dimensions_of(release), *attributes)
-    return fact.withColumn("last_load", F.lit(current_mark(release.read(WATERMARK))))
+    later = (
+        lookup(release.read(SILVER), broadcast_if_small(renames), "store_id", "inner")
+        .where(sale_order() > F.col("renamed_at"))
+        .join(sales.select("transaction_id"), "transaction_id", "left_anti")
+    )
+    return stack([member_columns(sales), member_columns(later)])
 
 
 def mart_initial_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Build the whole mart from the operational table. Returns the fact rows with everything that they point to."""
+    """Build the whole mart from the operational table: bronze, silver, four dimensions, the fact and the mark.
+
+    Returns one row per sale: its fact row with everything that the four keys point to, and the stored mark.
+    """
     paths = MartPaths.under(work_folder(spark, work_dir))
     warehouse = load_mart(read_input(spark, inputs, SOURCE), paths, Mode.INITIAL)
     return read_mart(warehouse, "product_category_code", "store_name")
 
 
 def mart_incremental_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Run the nightly load on the stored bronze, star and mark. Returns the fact rows with their business keys."""
+    """Run the nightly load on a stored bronze, star and mark: extract above the mark, then update silver and gold.
+
+    Returns every fact row afterwards, with the business keys that it points to.
+    """
     work_dir = work_folder(spark, work_dir)
     open_warehouse(spark, work_dir, inputs, adopting=[*STAR_TABLES, WATERMARK])
     source, history = read_input(spark, inputs, SOURCE), read_input(spark, inputs, BRONZE)
-    return read_mart(load_mart(source, MartPaths.under(work_dir), Mode.INCREMENTAL, history=history)).drop("last_load")
+    release = load_mart(source, MartPaths.under(work_dir), Mode.INCREMENTAL, history=history).release()
+    return readable_fact(release.read(FACT), dimensions_of(release))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import whole_total
 from tillstar.functions.dates import month_number, sale_month_number
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, stack
 from tillstar.operators.ordering import first_per_group, running_count, with_running
-from tillstar.schema import BIGINT, SOURCE
+from tillstar.schema import SOURCE
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 
@@ -27,7 +27,7 @@ _FULL_WEIGHT = 10_000
 
 
 def discount_response(sales: DataFrame) -> DataFrame:
-    """Per category and channel, the least-squares line of units against discount. Null without two different discounts."""
+    """Per category and channel, the least-squares line of units against discount; null if all discounts are equal."""
     units, discount = F.col("units_sold").cast("double"), F.col("discount_applied").cast("double")
     has_line, units_vary = F.min(discount) < F.max(discount), F.min(units) < F.max(units)
     slope = F.when(has_line, F.when(units_vary, F.regr_slope(units, discount)).otherwise(0.0))
@@ -44,7 +44,7 @@ def discount_response(sales: DataFrame) -> DataFrame:
 
 
 def forecast_units(sales: DataFrame, first_month: tuple[int, int] = FORECAST_FROM) -> DataFrame:
-    """Forecast each store's units for three months from the sales before them, beside a flat baseline and the outcome.
+    """Forecast each store's units for three months from the sales before them, beside a baseline and the outcome.
 
     A single store has too few sales to show a season. So the chain is forecast, and each store gets its recent share.
     """
@@ -59,12 +59,13 @@ def forecast_units(sales: DataFrame, first_month: tuple[int, int] = FORECAST_FRO
     chain_level = sum(total * MONTHLY_DECAY ** (newest - month) for month, total in sorted(chain.items()))
     level = F.sum(F.when(ahead < 0, units * F.pow(MONTHLY_DECAY, newest - ahead)).cast("decimal(28,9)"))
     share = F.try_divide(level.cast("double"), F.lit(chain_level))
+    baseline = whole_total(F.when(ahead.between(-BASELINE_MONTHS, -1), units)) / BASELINE_MONTHS
 
     def month_ahead(step: int) -> Column:
         return F.struct(
             F.lit((first_month[1] - 1 + step) % 12 + 1).alias("sale_month"),
             whole_total(F.when(ahead == step, units)).alias("actual_units"),
-            (whole_total(F.when(ahead.between(-BASELINE_MONTHS, -1), units)) / BASELINE_MONTHS).alias("baseline_units"),
+            baseline.alias("baseline_units"),
             (share * _chain_forecast(chain, step)).alias("forecast_units"),
         )
 
@@ -77,21 +78,24 @@ def forecast_units(sales: DataFrame, first_month: tuple[int, int] = FORECAST_FRO
 
 
 def _chain_forecast(chain: Mapping[int, int], step: int) -> float:
-    """The last months' units, times how the month `step` compared with those months in the years that have them all."""
+    """The last months' units, times how month `step` compared with those months in the years that have them all."""
     recent = range(-BASELINE_MONTHS, 0)
-    years_back = [back for back in range(12, -min(chain, default=0), 12) if all(m - back in chain for m in (*recent, step))]
+    years_back = range(12, -min(chain, default=0), 12)
+    complete = [back for back in years_back if all(month - back in chain for month in (*recent, step))]
     season = 1 / BASELINE_MONTHS
-    if years_back:
-        season = sum(chain[step - back] for back in years_back) / sum(chain[m - back] for back in years_back for m in recent)
+    if complete:
+        run_up = sum(chain[month - back] for back in complete for month in recent)
+        season = sum(chain[step - back] for back in complete) / run_up
     return season * sum(chain.get(month, 0) for month in recent)
 
 
 def recommend_products(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each store, the products it has never sold with the highest expected sales per month.
 
-    The expectation is the product's recent sales in the whole chain, times the store's share of the chain's sales in the
-    product's category. Within a category all stores thus rank products alike, so a store's best products are the first
-    gaps in the ranks that it has sold. That finds the exact top of the list without scoring every store with every product.
+    The expectation is the product's recent sales in the whole chain, times the store's share of the chain's sales in
+    the product's category. Within a category all stores thus rank products alike, so a store's best products are the
+    first gaps in the ranks that it has sold. That finds the exact top of the list without scoring every store with
+    every product.
     """
     offered = pin(_weighted_sales(sales))
     products = (
@@ -113,7 +117,8 @@ def recommend_products(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFr
     scored = lookup(candidates.join(shares, shelf), ranked, ["category", "rank"], "inner").withColumn(
         "expected_monthly_sales", F.col("own") / F.col("chain") * per_month
     )
-    best = first_per_group(scored, ["store_id"], [F.desc("expected_monthly_sales"), "product_sku"], count, "list_position")
+    best_first = [F.desc("expected_monthly_sales"), "product_sku"]
+    best = first_per_group(scored, ["store_id"], best_first, count, "list_position")
     return best.select("store_id", "list_position", "product_sku", "category", "expected_monthly_sales")
 
 
@@ -130,22 +135,35 @@ def _weighted_sales(sales: DataFrame) -> DataFrame:
 def _first_free_ranks(groups: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     """Ranks from 1 up that a group has not `taken`, among them its lowest `count`."""
     key = [*groups.columns, "rank"]
-    after_taken = taken.withColumn("rank", F.col("rank") + 1).unionByName(groups.withColumn("rank", F.lit(1).cast(BIGINT)))
+    after_taken = stack([groups.withColumn("rank", F.lit(1)), taken.withColumn("rank", F.col("rank") + 1)])
     gaps = first_per_group(after_taken.join(taken, key, "left_anti").distinct(), groups.columns, ["rank"], count, "gap")
     from_gap = F.explode(F.sequence("rank", F.col("rank") + count - F.col("gap")))
     return gaps.select(*groups.columns, from_gap.alias("rank")).distinct().join(taken, key, "left_anti")
 
 
 def discount_response_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Fit, per category and channel, how the units in a sale rise with the discount given."""
+    """Fit, per category and channel, how the units in a sale rise with the discount given.
+
+    Returns the line as `base_units` and `discount_slope`, and in `r_squared` how much of the variance it explains.
+    Returns and charges without goods are left out.
+    """
     return discount_response(read_input(spark, inputs, SOURCE))
 
 
-def store_units_forecast(spark: SparkSession, inputs: Inputs, first_month: tuple[int, int] = FORECAST_FROM) -> DataFrame:
-    """Forecast each store's monthly units for a quarter from earlier sales, and compare with what happened."""
+def store_units_forecast(
+    spark: SparkSession, inputs: Inputs, first_month: tuple[int, int] = FORECAST_FROM
+) -> DataFrame:
+    """Forecast each store's monthly units for a quarter from earlier sales, and compare with what happened.
+
+    Returns three rows per store that had opened before `first_month`. The baseline to beat is the store's mean over the
+    three months before.
+    """
     return forecast_units(read_input(spark, inputs, SOURCE), first_month)
 
 
 def store_product_recommendations(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Suggest ten products that each store has never sold but would probably sell well."""
+    """Suggest ten products that each store has never sold but would probably sell well.
+
+    Returns them best first, each with its category and the number of sales per month to expect from it.
+    """
     return recommend_products(read_input(spark, inputs, SOURCE))

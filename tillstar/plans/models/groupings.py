@@ -35,7 +35,9 @@ def vendor_groups(sales: DataFrame) -> DataFrame:
         .join(roots, "vendor_id", "left")
         .withColumn("group_vendor_id", F.coalesce("root", "vendor_id"))
     )
-    groups = vendors.groupBy("group_vendor_id").agg(F.count("*").alias("group_size"), money_total().alias("group_revenue"))
+    groups = vendors.groupBy("group_vendor_id").agg(
+        F.count("*").alias("group_size"), money_total().alias("group_revenue")
+    )
     return lookup(vendors.select("vendor_id", "group_vendor_id"), groups, "group_vendor_id")
 
 
@@ -58,10 +60,16 @@ def store_clusters(sales: DataFrame, clusters: int = STORE_CLUSTERS) -> DataFram
 
 
 def vendor_identity_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Group the vendor ids that belong to one firm, through any number of renames and new registrations."""
+    """Group the vendor ids that belong to one firm, through any number of renames and new registrations.
+
+    Returns one row per vendor id, with the lowest id, the number of ids and the revenue of its group.
+    """
     return vendor_groups(read_input(spark, inputs, SOURCE))
 
 
 def store_mix_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Divide the stores into five clusters by their mix of categories, so that stores of a kind can be compared."""
+    """Divide the stores into five clusters by their mix of categories, so that stores of a kind can be compared.
+
+    Returns one row per store, with its cluster and its distance from that cluster's mean mix. The result is repeatable.
+    """
     return store_clusters(read_input(spark, inputs, SOURCE))

@@ -24,8 +24,8 @@ _LAST_STEP_SIZE = 1e-5
 def expected_units(sales: DataFrame) -> DataFrame:
     """Each store's months against store factor times month factor, fitted so that both kinds of totals are met.
 
-    This is the result of iterative proportional fitting. Newton's method on the month factors reaches it in a handful of
-    passes, also where few stores link the months and proportional fitting would need thousands.
+    This is the result of iterative proportional fitting. Newton's method on the month factors reaches it in a handful
+    of passes, also where few stores link the months and proportional fitting would need thousands.
     """
     sold = sales.where(F.col("units_sold") > 0)
     cells = pin(sold.groupBy(F.col("store_id").alias("row"), *MONTH).agg(F.sum("units_sold").alias("actual_units")))
@@ -67,11 +67,12 @@ def price_index(sales: DataFrame, base_month: tuple[int, int] = BASE_MONTH) -> D
     It is 100 in `base_month`, and null in months that no chain of shared products links to that one.
     """
     log_price = F.log(F.sum("revenue").cast("double") / F.sum("units_sold"))
+    residual = F.col("log_price") - F.avg("log_price").over(Window.partitionBy("row"))
     cells = pin(
         sales.where((F.col("revenue") > 0) & (F.col("units_sold") > 0))
         .groupBy(F.col("product_sku").alias("row"), *MONTH)
         .agg(log_price.alias("log_price"))
-        .select("row", *MONTH, (F.col("log_price") - F.avg("log_price").over(Window.partitionBy("row"))).alias("residual"))
+        .select("row", *MONTH, residual.alias("residual"))
     )
     months = _months_of(cells, F.count("*").alias("product_count"), F.sum("residual").alias("residual"))
     calendar = list(zip(*(months[name].to_pylist() for name in MONTH)))
@@ -83,20 +84,30 @@ def price_index(sales: DataFrame, base_month: tuple[int, int] = BASE_MONTH) -> D
         links = MonthLinks(indexed.withColumn("weight", F.lit(1.0)), len(months))
         effects = links.solve(months["residual"].to_numpy())
         index = pa.array(100 * np.exp(effects - effects[base]), mask=~links.linked_to(base))
-    return sales.sparkSession.createDataFrame(months.select([*MONTH, "product_count"]).append_column("price_index", index))
+    indexed_months = months.select([*MONTH, "product_count"]).append_column("price_index", index)
+    return sales.sparkSession.createDataFrame(indexed_months)
 
 
 def _months_of(cells: DataFrame, *measures: Column) -> pa.Table:
-    """One row per month in calendar order, with its index in `column`. The record rules bound the number of months."""
+    """One row per month in calendar order, with its index in `column`. The record rules bound their number."""
     months = cells.groupBy(*MONTH).agg(*measures).toArrow().sort_by([(name, "ascending") for name in MONTH])
     return months.append_column("column", pa.array(np.arange(len(months))))
 
 
 def store_season_adjusted_units(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Judge each store's months against what its size and the chain's season predict, whenever it was open."""
+    """Judge each store's months against what its size and the chain's season predict, whenever it was open.
+
+    Returns one row per store and month with units sold. A `performance_ratio` above 1 is a month that went better than
+    expected. A month without sales counts as unknown, not as zero.
+    """
     return expected_units(read_input(spark, inputs, SOURCE))
 
 
-def like_for_like_price_index(spark: SparkSession, inputs: Inputs, base_month: tuple[int, int] = BASE_MONTH) -> DataFrame:
-    """Measure how prices move month by month, unaffected by the changing mix of products on sale."""
+def like_for_like_price_index(
+    spark: SparkSession, inputs: Inputs, base_month: tuple[int, int] = BASE_MONTH
+) -> DataFrame:
+    """Measure how prices move month by month, unaffected by the changing mix of products on sale.
+
+    Returns one row per month, with its number of products and an index that is 100 in `base_month`.
+    """
     return price_index(read_input(spark, inputs, SOURCE), base_month)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, TEXT
 from tillstar.sources.inputs import Inputs, read_input
@@ -40,8 +40,8 @@ def _discount_band() -> Column:
 def suggest_segments(sales: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Learn the customer segment from the labelled sales before a year, and predict it for all other sales.
 
-    The model is naive Bayes on category, channel, units and discount, trained in one pass on counts of their combinations.
-    Brand and price mostly repeat the category; with them it is less accurate and overstates its confidence.
+    The model is naive Bayes on category, channel, units and discount, trained in one pass on the counts of their
+    combinations. Brand and price mostly repeat the category; with them it is less accurate and overconfident.
     """
     traits = {
         "category": F.col("category"),
@@ -66,7 +66,9 @@ def suggest_segments(sales: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
         others = model.transform(hasher.transform(others))
         segment = F.lit(indexer.labels)[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array(F.col("probability")))
-    return others.select("transaction_id", "customer_segment", segment.alias("predicted_segment"), confidence.alias("confidence"))
+    return others.select(
+        "transaction_id", "customer_segment", segment.alias("predicted_segment"), confidence.alias("confidence")
+    )
 
 
 def anomaly_scores(sales: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def anomaly_scores(sales: DataFrame) -> DataFrame:
     surprises = pin(_surprises(scored))
     for name, among in JUDGED_AMONG.items():
         bits = surprises.where(F.col("aspect") == name).drop("aspect").toDF(among, name, f"{name}_bits")
-        scored = lookup(scored, bits, [among, name])
+        scored = lookup(scored, broadcast_if_small(bits), [among, name])
 
     worst = F.greatest(*(F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name).alias("name")) for name in aspects))
     return scored.select(
@@ -117,10 +119,18 @@ def _surprises(sales: DataFrame) -> DataFrame:
 
 
 def customer_segment_classifier(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Learn the customer segment from earlier years, and predict it for later sales and wherever it is missing."""
+    """Learn the customer segment from earlier years, and predict it for later sales and wherever it is missing.
+
+    Returns every sale that was not trained on, with its own segment, the predicted one and that one's probability. Both
+    are null if there is nothing to learn from.
+    """
     return suggest_segments(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
 def sale_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Score each landed sale by how unusual it is, to queue errors for checking that break no record rule."""
+    """Score each landed sale by how unusual it is, to queue errors for checking that break no record rule.
+
+    Returns every sale with its `anomaly_score` in bits and the aspect that contributes most: price, units, discount or
+    category.
+    """
     return anomaly_scores(latest_versions(read_input(spark, inputs, BRONZE)))

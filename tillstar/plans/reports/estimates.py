@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup, stack
+from tillstar.operators.joins import broadcast_if_small, lookup, stack
 from tillstar.operators.ordering import first_per_group, running_count, with_running
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, SOURCE, Table
@@ -35,7 +35,8 @@ def assortment_sketches(sales: DataFrame) -> DataFrame:
     """Per store and month, the number of sales and a HyperLogLog sketch of the products sold."""
     # SKUs go in as hashes, because the sketch would pass over an empty one.
     products = F.hll_sketch_agg(F.xxhash64("product_sku"), SKETCH_BITS)
-    return sales.groupBy("store_id", "sale_year", "sale_month").agg(F.count("*").alias("sales"), products.alias("products"))
+    months = sales.groupBy("store_id", "sale_year", "sale_month")
+    return months.agg(F.count("*").alias("sales"), products.alias("products"))
 
 
 def assortment_sizes(sketches: DataFrame) -> DataFrame:
@@ -69,10 +70,10 @@ def best_sellers(sales: DataFrame, count: int = BEST_SELLERS, tracked: int = TRA
     is_full = F.size("frequent") == count
     counts = years.where(is_full).select("sale_year", "year_sales", F.inline("frequent").alias("product_sku", "count"))
     if not years.where(~is_full).isEmpty():
-        flat = lookup(sales, years.where(~is_full).drop("frequent"), "sale_year", "inner")
+        flat = lookup(sales, broadcast_if_small(years.where(~is_full).drop("frequent")), "sale_year", "inner")
         counts = stack([counts, flat.groupBy("sale_year", "year_sales", "product_sku").count()])
     listed = first_per_group(counts, ["sale_year"], [F.desc("count"), "product_sku"], count, "list_position")
-    return listed.select("sale_year", "list_position", "product_sku", F.col("count").alias("approx_sales"), "year_sales")
+    return listed.selectExpr("sale_year", "list_position", "product_sku", "count AS approx_sales", "year_sales")
 
 
 def stratified_sample(sales: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -86,7 +87,7 @@ def stratified_sample(sales: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int =
         *stratum, "transaction_id", "revenue", ticket.alias("ticket"), F.shiftright(ticket, 64 - _LOT_BITS).alias("lot")
     )
     whole = Window.partitionBy(*stratum)
-    quotas = (
+    quotas = pin(
         tickets.groupBy(*stratum, "lot")
         .count()
         .withColumns({"stratum_size": F.sum("count").over(whole), "so_far": F.sum("count").over(whole.orderBy("lot"))})
@@ -95,7 +96,7 @@ def stratified_sample(sales: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int =
         .groupBy(*stratum, "stratum_size", "draws")
         .agg(F.min("lot").alias("last_lot"))
     )
-    shortlist = pin(lookup(tickets, quotas, stratum, "inner").where(F.col("lot") <= F.col("last_lot")))
+    shortlist = pin(lookup(tickets, broadcast_if_small(quotas), stratum, "inner").where("lot <= last_lot"))
     return (
         with_running(shortlist, ["ticket", "transaction_id"], stratum, draw_no=running_count())
         .where(F.col("draw_no") <= F.col("draws"))
@@ -105,21 +106,35 @@ def stratified_sample(sales: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int =
 
 
 def approx_distinct_assortment(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Store a small summary per store and month, and estimate from those how many different products were sold."""
+    """Store a small summary per store and month, and estimate from those how many different products were sold.
+
+    Returns one row per store and year, per store (null year), per year (null store) and overall, with the exact number
+    of sales. The estimates have a standard error of 0.8%.
+    """
     sketches = assortment_sketches(read_input(spark, inputs, SOURCE))
     return assortment_sizes(open_warehouse(spark, work_dir).save(ASSORTMENT_SKETCHES, sketches))
 
 
 def approx_unit_price_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimate the distribution of revenue per unit for each category and year."""
+    """Estimate the distribution of revenue per unit for each category and year.
+
+    Returns six percent points per group, from 5 to 99, over the sales that have revenue and positive units.
+    """
     return price_quantiles(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
 def approx_best_sellers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find each year's twenty most often sold products from summaries that do not grow with the catalogue."""
+    """Find each year's twenty most often sold products from summaries that do not grow with the catalogue.
+
+    Returns them with their estimated number of sales, which is off by less than one in 5,000 of the year's.
+    """
     return best_sellers(read_input(spark, inputs, SOURCE))
 
 
 def stratified_audit_sample(spark: SparkSession, inputs: Inputs, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Draw a repeatable two-percent sample of the sales of every store and year, for checking by hand."""
+    """Draw a repeatable two-percent sample of the sales of every store and year, for checking by hand.
+
+    Returns one row per draw. `sample_weight` is the number of sales that it stands for. The same data and `seed` give
+    the same draws, however the input is split.
+    """
     return stratified_sample(read_input(spark, inputs, SOURCE), seed=seed)

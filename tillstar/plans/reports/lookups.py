@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.rules import ONLINE
@@ -28,8 +28,8 @@ def write_clustered(sales: DataFrame, path: str) -> DataFrame:
 def between_days(sales: DataFrame, first: Day, last: Day) -> DataFrame:
     """The sales from one (year, month, day) to another, both included, comparing the three as plain numbers."""
 
-    def within(*names: str):
-        def bound(day: Day):
+    def within(*names: str) -> Column:
+        def bound(day: Day) -> Column:
             return F.struct(*(F.lit(number).alias(name) for name, number in zip(names, day)))
 
         return F.struct(*names).between(bound(first), bound(last))
@@ -39,6 +39,7 @@ def between_days(sales: DataFrame, first: Day, last: Day) -> DataFrame:
 
 
 def of_stores(sales: DataFrame, store_ids: Collection[str]) -> DataFrame:
+    """The sales of some stores. On what `write_clustered` wrote, Parquet statistics skip the other stores' rows."""
     return sales.where(F.col("store_id").isin(list(store_ids)))
 
 
@@ -60,7 +61,11 @@ def date_layout_lookup(
     first: Day = (2023, 11, 24),
     last: Day = (2023, 12, 3),
 ) -> DataFrame:
-    """Store the sales table by month, store and category, and fetch a range of days, reading only its months."""
+    """Store the sales table by month, store and category, and fetch a range of days, reading only its months.
+
+    Returns the sales from `first` to `last`, both included. Days compare as plain numbers, so a stored 31 November is
+    found like any other.
+    """
     path = f"{work_folder(spark, work_dir)}/sales_by_month"
     return between_days(write_clustered(read_input(spark, inputs, SOURCE), path), first, last)
 

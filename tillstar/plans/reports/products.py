@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import money_total, whole_total
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import first_per_group, running_count, running_sum, with_running
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, MONEY, MONEY_TOTAL, SOURCE
@@ -64,9 +64,10 @@ def price_outliers(sales: DataFrame) -> DataFrame:
     unit_price = F.round(F.try_divide("revenue", "units_sold"), 2).cast(MONEY)
     paid = sales.where(F.isnotnull("product_sku") & (F.col("revenue") > 0) & (F.col("units_sold") > 0))
     priced = pin(paid.select("transaction_id", "product_sku", unit_price.alias("unit_price")))
-    medians = median_prices(priced).where(F.col("sku_sales") >= OUTLIER_MIN_SALES)
+    medians = broadcast_if_small(pin(median_prices(priced).where(F.col("sku_sales") >= OUTLIER_MIN_SALES)))
     direction = F.when(price > median * OUTLIER_FACTOR, "high").when(price * OUTLIER_FACTOR < median, "low")
-    return lookup(priced, medians, "product_sku", "inner").withColumn("direction", direction).dropna(subset=["direction"])
+    compared = lookup(priced, medians, "product_sku", "inner").withColumn("direction", direction)
+    return compared.dropna(subset=["direction"])
 
 
 def revenue_bridge(sales: DataFrame, year_before: int, year_after: int) -> DataFrame:
@@ -98,22 +99,37 @@ def revenue_bridge(sales: DataFrame, year_before: int, year_after: int) -> DataF
 
 
 def top_products_per_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List each store's five best products of each year by revenue."""
+    """List each store's five best products of each year by revenue.
+
+    Returns are netted off. Equal revenues are ordered by SKU, so a tie never adds a sixth row.
+    """
     return top_products(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
 def product_abc_classes(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Class all products by their place in cumulative revenue, to show which few carry the business."""
+    """Class all products by their place in cumulative revenue, to show which few carry the business.
+
+    Returns one row per SKU. It is in class A while those before it have earned less than 80% of all positive revenue,
+    in B below 95%, and otherwise in C, as is every SKU that has earned nothing.
+    """
     return abc_classes(read_input(spark, inputs, SOURCE))
 
 
 def unit_price_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Flag sales priced far from their product's median, to catch slipped decimal points and wrong unit counts."""
+    """Flag sales priced far from their product's median, to catch slipped decimal points and wrong unit counts.
+
+    Returns the sales at more than three times the median or less than a third of it, among products with at least five
+    paid sales.
+    """
     return price_outliers(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
 def price_volume_bridge(
     spark: SparkSession, inputs: Inputs, year_before: int = 2023, year_after: int = 2024
 ) -> DataFrame:
-    """Explain each category's change in revenue from one year to another."""
+    """Explain each category's change in revenue from one year to another.
+
+    Returns one row per category. The earlier revenue, the price and volume effects of the products sold in both years,
+    and the revenue of new products, less that of discontinued ones, add up to the later revenue.
+    """
     return revenue_bridge(read_input(spark, inputs, SOURCE), year_before, year_after)

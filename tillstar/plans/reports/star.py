@@ -52,10 +52,16 @@ def vendor_scorecard(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def star_revenue_by_store_and_code(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Query the stored star for revenue and units per store and product category code."""
-    return revenue_by_store_and_code(read_input(spark, inputs, FACT), read_dimensions(spark, inputs))
+    """Query the stored star for revenue and units per store and product category code.
+
+    Every fact row counts, repeats included, so the totals add up to the table's. A store's several keys fall together.
+    """
+    return revenue_by_store_and_code(read_input(spark, inputs, FACT), read_dimensions(spark, inputs, STORE, PRODUCT))
 
 
 def star_vendor_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Rank all vendors in the stored star by revenue, with their breadth of products and reach across stores."""
-    return vendor_scorecard(read_input(spark, inputs, FACT), read_dimensions(spark, inputs))
+    """Rank all vendors in the stored star by revenue, with their breadth of products and reach across stores.
+
+    Returns one row per member of the vendor dimension, with zeros for one without sales. Equal revenues share a rank.
+    """
+    return vendor_scorecard(read_input(spark, inputs, FACT), read_dimensions(spark, inputs, STORE, VENDOR))

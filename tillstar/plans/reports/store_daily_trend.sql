@@ -1,6 +1,7 @@
 -- Each store's revenue per day with its trailing totals.
 WITH dated AS (
-    SELECT *, CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
+    SELECT *,
+        CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
     FROM source_sales
 ), days AS (
     SELECT store_id, sale_date, sum(revenue)::DECIMAL(20, 2) AS day_revenue

@@ -1,6 +1,7 @@
 -- Gaps of seven days or more between a store's sale dates.
 WITH dated AS (
-    SELECT *, CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
+    SELECT *,
+        CASE WHEN sale_year BETWEEN 1 AND 9999 THEN try(make_date(sale_year, sale_month, sale_day)) END AS sale_date
     FROM source_sales
 )
 SELECT store_id, sale_date + 1 AS silent_from, lead(sale_date) OVER store - 1 AS silent_to,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.functions.dates import sale_date
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import first_per_group, number_rows, with_rank
 from tillstar.operators.overlap import column_overlaps
 from tillstar.operators.versions import latest_versions
@@ -72,7 +72,7 @@ def silent_periods(sales: DataFrame, at_least: int = SILENT_DAYS) -> DataFrame:
 def assortment_peers(sales: DataFrame, count: int = PEERS) -> DataFrame:
     """Each store's most similar stores, by the exact Jaccard similarity of the products that they sold."""
     sold = sales.where(F.col("units_sold") > 0).select("store_id", "product_sku")
-    stores = number_rows(sold.select("store_id").distinct(), ["store_id"], "column", after=-1)
+    stores = broadcast_if_small(number_rows(sold.select("store_id").distinct(), ["store_id"], "column", after=-1))
     cells = lookup(sold, stores, "store_id").select(F.col("product_sku").alias("row"), "column").distinct()
     overlaps = pin(column_overlaps(cells.withColumn("value", F.lit(1.0)), stores.count()))
 
@@ -83,7 +83,8 @@ def assortment_peers(sales: DataFrame, count: int = PEERS) -> DataFrame:
     pairs = lookup(lookup(overlaps.where(F.col("column") != F.col("other")), own, "column"), peer, "other")
     shared = F.col("overlap")
     scored = pairs.withColumn("similarity", shared / (F.col("own_products") + F.col("peer_products") - shared))
-    return first_per_group(scored, ["store_id"], [F.desc("similarity"), "peer_store_id"], count, "list_position").select(
+    nearest = first_per_group(scored, ["store_id"], [F.desc("similarity"), "peer_store_id"], count, "list_position")
+    return nearest.select(
         "store_id", "list_position", "peer_store_id", shared.cast(BIGINT).alias("shared_products"), "similarity"
     )
 
@@ -96,25 +97,44 @@ def _store_days(sales: DataFrame, measure: Column) -> DataFrame:
 
 
 def units_by_store_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Report the units that each store sold each year, best first."""
+    """Report the units that each store sold each year, best first, to show which do well and which do badly.
+
+    Returns one row per year and store name, numbered in `report_position`. Stores that share a name are added together,
+    and a renamed store appears under each of its names.
+    """
     return units_report(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
 def store_year_ranking(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Rank the stores within each year by units, to see which improve and which decline."""
+    """Rank the stores within each year by units, to see which improve and which decline.
+
+    Returns one row per year and store id, with the units and rank of the year before and the growth since. Equal units
+    share a rank.
+    """
     return yearly_ranks(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
 def store_daily_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Track each store's daily revenue with the trailing week, four weeks, year to date and the day a year earlier."""
+    """Track each store's daily revenue with the trailing week and four weeks, the year to date and last year.
+
+    Returns one row per store and real date with a sale. `revenue_year_ago` is that of the same weekday, 364 days
+    earlier, and null if the store sold nothing then.
+    """
     return daily_trend(read_input(spark, inputs, SOURCE))
 
 
 def store_silent_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find stretches of a week or more without a sale, which point to a closed store or a broken feed."""
+    """Find stretches of a week or more without a sale, which point to a closed store or a broken feed.
+
+    Returns each stretch with its first and last day. The time before a store's first sale or after its last is not one.
+    """
     return silent_periods(read_input(spark, inputs, SOURCE))
 
 
 def store_assortment_peers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find each store's five most similar stores by the products sold, as a fair group to judge it against."""
+    """Find each store's five most similar stores by the products sold, as a fair group to judge it against.
+
+    Returns the peers that share at least one product. `similarity` is the products that both sold, divided by those
+    that either did.
+    """
     return assortment_peers(read_input(spark, inputs, SOURCE))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import money_total, whole_total
@@ -25,7 +25,7 @@ def calendar_rollup(sales: DataFrame) -> DataFrame:
     days per product, and each of the two is rolled up per member before the members are counted.
     """
 
-    def per_level(days: DataFrame, member: str):
+    def per_level(days: DataFrame, member: str) -> GroupedData:
         levels = [[member, *CALENDAR[:depth]] for depth in range(len(CALENDAR) + 1)]
         return days.groupingSets(levels, member, *CALENDAR)
 
@@ -33,8 +33,10 @@ def calendar_rollup(sales: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("sales", "revenue", "units_sold")]
     store_days = sales.withColumn("sales", F.lit(1)).groupBy("store_id", *CALENDAR).agg(*sums)
     product_days = sales.select("product_sku", *CALENDAR).distinct()
+    stores = per_level(store_days, "store_id").agg(time_grain, *sums)
+    products = per_level(product_days, "product_sku").agg(time_grain)
     return (
-        stack([per_level(store_days, "store_id").agg(time_grain, *sums), per_level(product_days, "product_sku").agg(time_grain)])
+        stack([stores, products])
         .groupBy("time_grain", *CALENDAR)
         .agg(
             whole_total("sales").alias("sale_count"),
@@ -80,15 +82,26 @@ def discount_bands(sales: DataFrame) -> DataFrame:
 
 
 def sales_calendar_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Total the sales by day, month, quarter, year and overall, with the stores and products active at each level."""
+    """Total the sales by day, month, quarter, year and overall, with the stores and products active at each level.
+
+    `time_grain` names a row's level, and the date columns below that level are null. Dates are taken as stored, whether
+    or not the calendar has them.
+    """
     return calendar_rollup(read_input(spark, inputs, SOURCE))
 
 
 def category_channel_segment_cube(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Summarise the sales for every combination of category, channel and customer segment, with all subtotals."""
+    """Summarise the sales for every combination of category, channel and customer segment, with all subtotals.
+
+    `subtotal_code` tells a subtotal from a real null: it adds 4 for all categories, 2 for all channels and 1 for all
+    segments.
+    """
     return sales_cube(latest_versions(read_input(spark, inputs, BRONZE)))
 
 
 def discount_band_channel_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Compare online and in-store sales at each depth of discount, per category."""
+    """Compare online and in-store sales at each depth of discount, per category.
+
+    Returns the sales, units and revenue of both channels per band. Band 0 is no discount, band 1 up to 10%, and so on.
+    """
     return discount_bands(read_input(spark, inputs, SOURCE))

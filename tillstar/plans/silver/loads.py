@@ -1,7 +1,7 @@
 """The silver layer: each sale once, with its category code and revenue per unit.
 
 `append_new_sales` keeps a plain Parquet folder for sources whose sales never change. Where corrections arrive,
-`stage_silver` keeps a warehouse table by month and rewrites the months that they touch.
+`refresh_silver` keeps a warehouse table and rewrites the partitions that they touch.
 """
 
 from __future__ import annotations
@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import money_total
-from tillstar.operators.joins import in_range_of, lookup, stack
-from tillstar.operators.versions import apply_versions, newer_versions, replaced_versions, to_silver
-from tillstar.schema import BRONZE, INT, SALE_COLUMNS, SILVER, SILVER_SALE, Table, columns
+from tillstar.operators.joins import broadcast_if_small, lookup, stack
+from tillstar.operators.versions import newer_versions, to_silver, with_stored_version
+from tillstar.plans.versioned import stage_versions, stored_for
+from tillstar.schema import BRONZE, BY_MONTH, INT, SALE_COLUMNS, SILVER, SILVER_SALE, Table, columns
 from tillstar.sources.files import Folder
 from tillstar.sources.inputs import Inputs, literal_rows, read_input
 from tillstar.sources.scratch import pin, work_folder
-from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
+from tillstar.sources.warehouse import Release, Warehouse, open_warehouse
+
+# Silver for readers who filter by date. The mart's own is divided by id, which suits loads better.
+MONTHLY_SILVER = Table("silver_sales_by_month", SILVER.schema, BY_MONTH)
 
 LAST_REFRESH = "2024-10-01 00:00:00"
 
@@ -30,62 +34,47 @@ def append_new_sales(landed: DataFrame, path: str) -> None:
         new_ids = pin(landed.select("transaction_id").distinct().join(known, "transaction_id", "left_anti"))
         if new_ids.isEmpty():
             return
-        landed = lookup(landed, new_ids, "transaction_id", "left_semi")
+        landed = lookup(landed, broadcast_if_small(new_ids), "transaction_id", "left_semi")
     to_silver(landed).select(*SILVER_SALE.names).write.mode("append").parquet(path)
 
 
-def pending_changes(release: Release, table: Table, sales: DataFrame) -> DataFrame:
-    """Those of the pinned `sales` that are new to the table or newer than its version, which comes as `replaced`."""
-    stored = release.read(table)
-    if release.has(table):
-        stored = stored.where(in_range_of(sales, "transaction_id"))
-    return newer_versions(sales, stored)
+def compare_with_silver(release: Release, landed: DataFrame, table: Table = SILVER) -> DataFrame:
+    """The latest version of each landed sale in the shape of silver, with the stored version as `replaced`."""
+    return with_stored_version(to_silver(landed), stored_for(release, table, landed))
 
 
-def stage_changes(draft: Draft, table: Table, changes: DataFrame) -> None:
-    """Apply pinned `pending_changes`, rewriting only the partitions that a sale enters or leaves."""
-    arriving = changes.drop("replaced")
-    touched_by = stack([arriving, replaced_versions(changes)])
-    draft.rewrite(table, touched_by, lambda stored: apply_versions(stored, changes))
+def real_changes(compared: DataFrame) -> DataFrame:
+    """Those sales from `compare_with_silver` that are new, or newer than the stored version and different from it."""
+    before = F.struct(*(f"replaced.{name}" for name in SALE_COLUMNS))
+    return newer_versions(compared).where(~F.equal_null(F.struct(*SALE_COLUMNS), before))
 
 
-def stage_silver(draft: Draft, sales: DataFrame, loads_in_order: bool = True) -> None:
-    """Bring silver up to date with pinned silver `sales`. An older version never overwrites a newer one.
+def refresh_silver(warehouse: Warehouse, landed: DataFrame, table: Table = SILVER, loads_in_order: bool = True) -> None:
+    """Apply landed rows to a silver table, creating it if need be. An older version never overwrites a newer one.
 
     While loads are applied in order, a sale that was sent again unchanged touches nothing. Otherwise its new load_id
     must be stored, to shut out versions in between that are still on their way.
     """
-    if not draft.has(SILVER):
-        draft.write(SILVER, sales)
-        return
-    changes = pending_changes(draft, SILVER, sales)
-    if loads_in_order:
-        before = F.struct(*(f"replaced.{name}" for name in SALE_COLUMNS))
-        changes = changes.where(~F.equal_null(F.struct(*SALE_COLUMNS), before))
-    stage_changes(draft, SILVER, pin(changes))
-
-
-def refresh_silver(warehouse: Warehouse, landed: DataFrame, loads_in_order: bool = True) -> None:
-    """Apply landed rows to the warehouse's silver table, creating it if need be."""
     draft = warehouse.draft()
-    sales = to_silver(landed)
-    stage_silver(draft, pin(sales) if draft.has(SILVER) else sales, loads_in_order)
+    compared = compare_with_silver(draft, landed, table)
+    changes = real_changes(compared) if loads_in_order else newer_versions(compared)
+    stage_versions(draft, table, pin(changes) if draft.has(table) else changes)
     draft.publish()
 
 
 def compare_months(before: Release, after: Release) -> DataFrame:
-    """Silver's sales and revenue per month in two releases, and whether the month's folder was replaced in between."""
-    month = ["sale_year", "sale_month"]
-    rewritten = literal_rows(after.spark, after.partitions_changed_since(before, SILVER), columns(sale_year=INT, sale_month=INT))
+    """Monthly silver's sales and revenue per month in two releases, and whether the month was written in between."""
+    month = columns(sale_year=INT, sale_month=INT)
+    rewritten = literal_rows(after.spark, after.partitions_changed_since(before, MONTHLY_SILVER), month)
     rows = stack(
         [
-            before.read(SILVER).select(*month, "revenue", F.lit("before").alias("side")),
-            after.read(SILVER).select(*month, "revenue", F.lit("after").alias("side")),
+            before.read(MONTHLY_SILVER).select(*month.names, "revenue", F.lit("before").alias("side")),
+            after.read(MONTHLY_SILVER).select(*month.names, "revenue", F.lit("after").alias("side")),
             rewritten.withColumn("side", F.lit("rewritten")),
         ]
     )
     is_before, is_after = F.col("side") == "before", F.col("side") == "after"
-    return rows.groupBy(*month).agg(
+    return rows.groupBy(*month.names).agg(
         F.count_if(is_before).alias("sales_before"),
         F.count_if(is_after).alias("sales_after"),
         money_total(F.when(is_before, F.col("revenue"))).alias("revenue_before"),
@@ -95,7 +84,11 @@ def compare_months(before: Release, after: Release) -> DataFrame:
 
 
 def silver_sales_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, runs: int = 2) -> DataFrame:
-    """Append bronze to a silver folder, twice to show that a rerun doubles nothing, and query the folder by its path."""
+    """Append bronze to a silver folder, twice to show that a rerun doubles nothing.
+
+    Returns the folder, queried by its path: the latest version of each transaction as it landed, unvalidated, plus
+    `product_category_code` (the SKU up to its first dash) and `revenue_per_unit` (null without units).
+    """
     path = f"{work_folder(spark, work_dir)}/silver"
     for _ in range(runs):
         append_new_sales(read_input(spark, inputs, BRONZE), path)
@@ -105,11 +98,15 @@ def silver_sales_load(spark: SparkSession, inputs: Inputs, work_dir: str | None
 def silver_month_refresh(
     spark: SparkSession, inputs: Inputs, work_dir: str | None = None, last_refresh: str = LAST_REFRESH
 ) -> DataFrame:
-    """Build silver as of `last_refresh`, apply what has landed since, and report the effect on each month."""
+    """Build silver by month as of `last_refresh`, then apply the late sales and corrections that have landed since.
+
+    Returns one row per month with its sales and revenue before and after. `was_rewritten` tells whether a sale entered
+    the month, left it or changed in it; the files of all other months stay as they are.
+    """
     landed = read_input(spark, inputs, BRONZE)
     earlier = F.col("loaded_at") < F.lit(last_refresh).cast("timestamp_ntz")
     warehouse = open_warehouse(spark, work_dir)
-    refresh_silver(warehouse, landed.where(earlier))
+    refresh_silver(warehouse, landed.where(earlier), MONTHLY_SILVER)
     before = warehouse.release()
-    refresh_silver(warehouse, landed.where(~earlier))
+    refresh_silver(warehouse, landed.where(~earlier), MONTHLY_SILVER)
     return compare_months(before, warehouse.release())

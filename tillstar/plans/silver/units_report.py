@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import whole_total
 from tillstar.operators.joins import stack
-from tillstar.operators.versions import latest_versions, replaced_versions
+from tillstar.operators.versions import latest_versions, newer_versions, replaced_versions, with_stored_version
 from tillstar.parallel import side_by_side
-from tillstar.plans.silver.loads import pending_changes, stage_changes
-from tillstar.schema import BIGINT, BRONZE, BY_MONTH, INT, TEXT, Table, columns
+from tillstar.plans.versioned import stage_versions, stored_for
+from tillstar.schema import BIGINT, BRONZE, BY_ID_BLOCK, INT, TEXT, Table, columns
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Warehouse, open_warehouse
@@ -26,17 +26,16 @@ COUNTERS = ("sale_count", "sales_with_units", "units")
 UNITS_REPORT = Table("units_report", columns(sale_year=INT, store_name=TEXT, **dict.fromkeys(COUNTERS, BIGINT)))
 UNITS_LEDGER = Table(
     "units_ledger",
-    columns(transaction_id=TEXT, load_id=BIGINT, sale_year=INT, sale_month=INT, store_name=TEXT, units_sold=INT),
-    BY_MONTH,
-    sort_by=("transaction_id",),
+    columns(transaction_id=TEXT, load_id=BIGINT, sale_year=INT, store_name=TEXT, units_sold=INT),
+    BY_ID_BLOCK,
 )
 
 
 def update_units_report(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Count landed rows into the stored report, in any order and however often. Returns the sales that changed it."""
     draft = warehouse.draft()
-    sales = pin(latest_versions(landed).select(*UNITS_LEDGER.schema.names))
-    changes = pin(pending_changes(draft, UNITS_LEDGER, sales))
+    sales = latest_versions(landed).select(*UNITS_LEDGER.schema.names)
+    changes = pin(newer_versions(with_stored_version(sales, stored_for(draft, UNITS_LEDGER, landed))))
     report = (
         stack([draft.read(UNITS_REPORT), _postings(changes, 1), _postings(replaced_versions(changes), -1)])
         .groupBy(*LINE)
@@ -46,7 +45,7 @@ def update_units_report(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     side_by_side(
         warehouse.spark,
         lambda: draft.write(UNITS_REPORT, report),
-        lambda: stage_changes(draft, UNITS_LEDGER, changes),
+        lambda: stage_versions(draft, UNITS_LEDGER, changes),
     )
     draft.publish()
     return changes
@@ -70,7 +69,11 @@ def _postings(sales: DataFrame, sign: int) -> DataFrame:
 def units_report_restatement(
     spark: SparkSession, inputs: Inputs, work_dir: str | None = None, published_at: str = PUBLISHED_AT
 ) -> DataFrame:
-    """Store the report as of `published_at`, update it from later loads, and split each change by its cause."""
+    """Store the units report as of `published_at`, update it from later loads, and split each change by its cause.
+
+    Returns one row per year and store name. The published units, those of sales that have landed since, and the net
+    effect of corrections add up to the current units.
+    """
     landed = read_input(spark, inputs, BRONZE)
     earlier = F.col("loaded_at") < F.lit(published_at).cast("timestamp_ntz")
     warehouse = open_warehouse(spark, work_dir)

@@ -54,40 +54,62 @@ TEXT_COLUMNS = tuple(column.name for column in SALE if column.dataType == TEXT)
 NUMBER_COLUMNS = tuple(name for name in SALE_COLUMNS if name not in TEXT_COLUMNS)
 MEASURES = ("revenue", "units_sold")
 
+# A transaction id is this prefix and a number, usually. `ID_NUMBER` is SQL for the number; null if there is none.
+ID_PREFIX = "TXN"
+ID_NUMBER = f"try_cast(substring(transaction_id, {len(ID_PREFIX) + 1}) AS BIGINT)"
+
 
 @dataclass(frozen=True)
-class Table:
-    """A table's name, columns and layout.
+class Layout:
+    """How a growing table is divided among folders, so that a load adds or replaces some of them and leaves the rest.
 
     `partition_by` maps each folder level to the integer SQL expression that decides a row's partition.
+    `spread_by` is SQL with a few values per partition; it shares the writing of one partition among as many tasks.
     `sort_by` orders the rows in a file, so that Parquet statistics can skip most of it.
-    A partitioned or `append_only` table takes new rows in new folders; any other is rewritten whole by every change.
-    A table that is only ever written whole needs no `schema`; one that is read before its first write does.
     """
 
-    name: str
-    schema: StructType = field(default_factory=StructType)
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    spread_by: str = "0"
     sort_by: tuple[str, ...] = ()
-    append_only: bool = False
 
-    @property
-    def levels(self) -> list[str]:
-        """The table's folder levels: the release that wrote a folder, then the partition."""
-        return ["release", *self.partition_by] if self.partition_by or self.append_only else []
 
+# No partitions: each load adds one folder.
+APPENDED = Layout()
 
-BY_MONTH = {"year": "sale_year", "month": "sale_month"}
+BY_MONTH = Layout({"year": "sale_year", "month": "sale_month"}, sort_by=("transaction_id",))
 
 # Ids rise with time, so blocks of them are much like months. But no correction moves a sale to another block, and no
 # mistyped date makes a new one. Twelve digits give 233 blocks; ids without a number share the null block.
-IDS_PER_BLOCK = 2**32
-BY_ID_BLOCK = {"id_block": f"pmod(try_cast(substring(transaction_id, 4) AS BIGINT) div {IDS_PER_BLOCK}, 251)"}
+BY_ID_BLOCK = Layout(
+    {"id_block": f"pmod({ID_NUMBER} div {2**32}, 251)"},
+    spread_by=f"pmod({ID_NUMBER} div {2**28}, 16)",
+    sort_by=("transaction_id",),
+)
 
 # Transactions keyed in the same load share a block, so a load rewrites few of them. Block numbers wrap around at a
 # prime, which bounds the number of folders however sparse the keys are.
-KEYS_PER_BLOCK = 2**28
-BY_KEY_BLOCK = {"key_block": f"pmod(dim_transaction_key div {KEYS_PER_BLOCK}, 1021)"}
+BY_KEY_BLOCK = Layout(
+    {"key_block": f"pmod(dim_transaction_key div {2**28}, 1021)"},
+    spread_by=f"pmod(dim_transaction_key div {2**15}, 32)",
+)
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's name, columns and layout.
+
+    Without a `layout`, every change rewrites the whole table. A table that is never read before its first write needs
+    no `schema`; it takes that of the rows written.
+    """
+
+    name: str
+    schema: StructType = field(default_factory=StructType)
+    layout: Layout | None = None
+
+    @property
+    def levels(self) -> list[str]:
+        """The table's folder levels: the release that wrote a folder, then the partition."""
+        return ["release", *self.layout.partition_by] if self.layout else []
 
 
 @dataclass(frozen=True)
@@ -117,7 +139,7 @@ class Dimension:
     @property
     def table(self) -> Table:
         schema = columns(**{self.key: BIGINT}, **dict.fromkeys((self.business_key, *self.attributes), TEXT))
-        return Table(f"dim_{self.name}", schema, append_only=self.large)
+        return Table(f"dim_{self.name}", schema, APPENDED if self.large else None)
 
 
 TRANSACTION = Dimension("transaction", "transaction_id", large=True)
@@ -136,7 +158,7 @@ CSV_LINES = Table("csv_batch_lines", columns(file_name=TEXT, line_no=BIGINT, lin
 BRONZE = Table("bronze_sales", columns(*SALE, load_id=BIGINT, loaded_at=TimestampNTZType()))
 WATERMARK = Table("load_watermark", columns(last_load=TEXT))
 SILVER_SALE = columns(*SALE, product_category_code=TEXT, revenue_per_unit=DecimalType(21, 13))
-SILVER = Table("silver_sales", columns(*SILVER_SALE, load_id=BIGINT), BY_MONTH, sort_by=("transaction_id",))
+SILVER = Table("silver_sales", columns(*SILVER_SALE, load_id=BIGINT), BY_ID_BLOCK)
 FACT = Table("fact_sales", columns(**dict.fromkeys(FACT_KEYS, BIGINT), revenue=MONEY, units_sold=INT), BY_KEY_BLOCK)
 
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.functions.csv_format import FIELD_ORDER
+from tillstar.operators.joins import broadcast_if_small
 from tillstar.schema import BIGINT, SALE, SALE_COLUMNS, TEXT_COLUMNS, columns
 from tillstar.sources.layout import NULL_PARTITION
 from tillstar.sources.scratch import pin
@@ -49,7 +50,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .select(*split, _delivery_name().alias("file_name"), (lines_before + 1 - F.col("first_id")).alias("shift"))
     )
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return lines.join(splits, split).select("file_name", line_no, "line_text")
+    return lines.join(broadcast_if_small(pin(splits)), split).select("file_name", line_no, "line_text")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from typing import Any
@@ -17,7 +18,6 @@ class Folder:
     """A folder on a Hadoop file system, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(path)
         self._file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -27,12 +27,23 @@ class Folder:
         """The full path of an entry in this folder."""
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> Folder:
+        inner = copy.copy(self)
+        inner.path = self.child(name)
+        return inner
+
     def exists(self) -> bool:
         return self._file_system.exists(self._new_path(self.path))
 
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(name))
 
+    def file_count(self) -> int:
+        """The number of files in this folder and its subfolders, without the marker that a Spark write leaves."""
+        summary = self._file_system.getContentSummary(self._new_path(self.path))
+        has_marker = summary.getDirectoryCount() > 0 and self.has("_SUCCESS")
+        return summary.getFileCount() - int(has_marker)
+
     def matching(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, relative to this folder and sorted."""
         literal_path = "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in self.path)

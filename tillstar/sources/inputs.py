@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.schema import DIMENSIONS, Dimension, Table
+from tillstar.sources.files import Folder
 
 # A folder that holds each table as `<name>.parquet`, or the tables themselves by name, such as those of a live mart.
 Inputs = str | Mapping[str, DataFrame]
@@ -24,6 +25,11 @@ def input_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
+def has_input(spark: SparkSession, inputs: Inputs, table: Table) -> bool:
+    """Whether the inputs include a table."""
+    return table.name in inputs if isinstance(inputs, Mapping) else Folder(spark, input_path(inputs, table)).exists()
+
+
 def read_input(spark: SparkSession, inputs: Inputs, table: Table) -> DataFrame:
     """One input table with exactly its declared columns. A column that the data lacks is null."""
     if not isinstance(inputs, Mapping):
@@ -43,7 +49,7 @@ def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str])
     return spark.read.schema(schema).parquet(*paths) if paths else literal_rows(spark, [], schema)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few given rows, or none, as a relation whose exact size the optimizer knows."""
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.schema import Table
+from tillstar.schema import Layout
 
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -54,16 +54,17 @@ def partition_named(folder_name: str) -> Partition:
     return tuple(None if text == NULL_PARTITION else int(text) for text in texts)
 
 
-def partitions_of(rows: DataFrame, table: Table) -> set[Partition]:
+def partitions_of(rows: DataFrame, layout: Layout) -> set[Partition]:
     """The partitions that `rows` fall into. One row is collected per partition, however many rows there are."""
-    return set(map(tuple, rows.selectExpr(*table.partition_by.values()).distinct().collect()))
+    return set(map(tuple, rows.selectExpr(*layout.partition_by.values()).distinct().collect()))
 
 
-def write_laid_out(rows: DataFrame, table: Table, path: str) -> None:
+def write_laid_out(rows: DataFrame, layout: Layout, path: str) -> None:
     """Write each partition as few files. Unlike a repartition, the rebalance hint also splits a hot partition."""
-    if table.partition_by:
-        levels = {level: F.expr(expression) for level, expression in table.partition_by.items()}
-        rows = rows.withColumns(levels).hint("rebalance", *levels)
-    if table.sort_by:
-        rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-    rows.write.partitionBy(*table.partition_by).parquet(path)
+    levels = {level: F.expr(expression) for level, expression in layout.partition_by.items()}
+    if levels:
+        placed = rows.withColumns({**levels, "_writer": F.expr(layout.spread_by)})
+        rows = placed.hint("rebalance", *levels, "_writer").drop("_writer")
+    if layout.sort_by:
+        rows = rows.sortWithinPartitions(*levels, *layout.sort_by)
+    rows.write.partitionBy(*levels).parquet(path)

@@ -47,12 +47,6 @@ class Release:
             return literal_rows(self.spark, [], table.schema)
         return self._read_paths(table, self.files[table.name].paths)
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The partitions of the table that `rows` belong to; all of it if it is not stored in partitions."""
-        if not self._is_laid_out(table):
-            return self.read(table)
-        return self._read_partitions(table, partitions_of(rows, table))
-
     def read_last_write(self, table: Table) -> DataFrame:
         """Only the rows that the table's most recent write put there."""
         files = self.files[table.name]
@@ -113,7 +107,9 @@ class Draft(Release):
             self.write(table, change(self.read(table)))
             return
         files = self.files[table.name]
-        touched = files.crowded_partitions() | (set() if touched_by is None else partitions_of(touched_by, table))
+        touched = files.crowded_partitions()
+        if touched_by is not None:
+            touched |= partitions_of(touched_by, table.layout)
         kept = {name: path for name, path in files.folders.items() if partition_named(name) not in touched}
         self._write(table, change(self._read_partitions(table, touched)), kept)
 
@@ -126,10 +122,14 @@ class Draft(Release):
 
     def _write(self, table: Table, rows: DataFrame, kept: dict[str, str]) -> None:
         version = f"{_release_name(self.number + 1)}-{uuid.uuid4().hex[:12]}"
-        folder = Folder(self.spark, self._warehouse.root.child(f"{table.name}/{version}"))
-        write_laid_out(rows, table, folder.child(f"release={self.number + 1}") if table.levels else folder.path)
+        folder = self._warehouse.root.subfolder(f"{table.name}/{version}")
+        if table.layout:
+            write_laid_out(rows, table.layout, folder.child(f"release={self.number + 1}"))
+            written = folder.matching("/".join(f"{level}=*" for level in table.levels))
+        else:
+            rows.write.parquet(folder.path)
+            written = []
 
-        written = folder.matching("/".join(f"{level}=*" for level in table.levels)) if table.levels else []
         if twice := sorted(kept.keys() & written):
             raise ValueError(f"one release cannot add to {table.name} twice: {twice}")
         folders = {**kept, **{name: folder.child(name) for name in written}}
@@ -141,14 +141,19 @@ class Draft(Release):
 
 
 class Warehouse:
-    """The tables under one folder, named in one catalog database (by default one named after the folder)."""
+    """The tables under one folder, named in one catalog database.
+
+    Without `database`, it is the one that the newest release was published in, or else one named after the folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str, database: str | None = None):
         self.spark = spark
         self.root = Folder(spark, path)
-        self.database = Database(spark, self.root.path, database)
-        self._releases = Folder(spark, self.root.child("_releases"))
+        self._releases = self.root.subfolder("_releases")
         self._newest = max(map(int, self._releases.matching("[0-9]*")), default=0)
+        if database is None and self._newest:
+            database = self._stored(self._newest)["database"]
+        self.database = Database(spark, self.root.path, database)
 
     def release(self, number: int | None = None) -> Release:
         """The newest release, or an earlier one. Reports that join several tables should read them from one."""
@@ -159,7 +164,7 @@ class Warehouse:
             raise LookupError(f"the warehouse at {self.root.path} has no release {number}")
         if number == 0:
             return Release(self.spark, 0, {}, {})
-        stored = self._releases.read_json(f"{_release_name(number)}/{_RELEASE_FILE}")
+        stored = self._stored(number)
         files = {name: TableFiles(**entry) for name, entry in stored["tables"].items()}
         return Release(self.spark, number, files, stored["notes"])
 
@@ -210,11 +215,15 @@ class Warehouse:
             self.database.location(name)
         staged = Folder.staging_name()
         tables = {name: asdict(files) for name, files in release.files.items()}
-        self._releases.write_json(f"{staged}/{_RELEASE_FILE}", {"tables": tables, "notes": release.notes})
+        content = {"database": self.database.name, "tables": tables, "notes": release.notes}
+        self._releases.write_json(f"{staged}/{_RELEASE_FILE}", content)
         self._releases.reveal(staged, _release_name(release.number))
         for name in changed:
             self.database.point(name, release.files.get(name))
 
+    def _stored(self, number: int) -> dict:
+        return self._releases.read_json(f"{_release_name(number)}/{_RELEASE_FILE}")
+
 
 def open_warehouse(
     spark: SparkSession, work_dir: str | None, inputs: Inputs | None = None, adopting: Iterable[Table] = ()
@@ -226,7 +235,7 @@ def open_warehouse(
 
 
 def adopt_tables(warehouse: Warehouse, inputs: Inputs | None, tables: Iterable[Table]) -> None:
-    """Publish those of the input tables that the warehouse lacks. Files stay where they lie; DataFrames are copied."""
+    """Publish the input tables that the warehouse lacks. Files stay where they lie; DataFrames are copied."""
     draft = warehouse.draft()
     missing = [table for table in tables if not draft.has(table)]
     for table in missing:

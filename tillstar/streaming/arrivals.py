@@ -1,39 +1,46 @@
-"""Reading a landing folder as a stream, and replaying stored data into one."""
+"""Reading a landing folder as a stream that can be stopped and started again."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillstar.schema import BRONZE
-from tillstar.sources.csv_files import write_deliveries
-from tillstar.sources.files import Folder
 from tillstar.sources.warehouse import Draft
 
-REPLAY_WAVES = 3
+# Spark would silently pass over a file that is a week older than the newest. Here no delivery is ever too late.
+_MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """The folder in which files arrive, and the one in which a stream remembers which of them it has handled."""
+    """The folder in which files arrive, and the one in which a stream remembers which of them it has handled.
+
+    Files beyond `files_per_batch` wait for the next batch, so a backlog is worked off in steps.
+    """
 
     landing: str
     checkpoint: str
+    files_per_batch: int = 10_000
 
-    @classmethod
-    def under(cls, folder: str) -> Feed:
-        return cls(f"{folder}/landing", f"{folder}/checkpoint")
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A stream reader for the files in the landing folder and its subfolders."""
+        return spark.readStream.options(
+            recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE
+        )
 
     def landed_rows(self, spark: SparkSession) -> DataFrame:
         """The arriving Parquet files as a stream of bronze rows."""
-        return spark.readStream.schema(BRONZE.schema).option("recursiveFileLookup", True).parquet(self.landing)
+        return self.reader(spark).schema(BRONZE.schema).parquet(self.landing)
+
+    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+        """A writer that hands each batch to `handle`. After a stop, the batch under way is handed over again.
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        """A writer that hands each batch to `handle`. After a stop, the batch under way is handed over again."""
+        Spark reads every column of `stream`, whichever of them `handle` uses, so select them beforehand.
+        """
         return stream.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(handle)
 
     def claim_batch(self, draft: Draft, batch_id: int) -> bool:
@@ -48,35 +55,3 @@ class Feed:
 def catch_up(writer: DataStreamWriter) -> None:
     """Handle everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay_landings(landed: DataFrame, feed: Feed, writer: Callable[[], DataStreamWriter]) -> None:
-    """Send stored bronze rows through a stream in waves that are out of load order, stopping it between waves."""
-
-    def write(folder: str) -> None:
-        landed.withColumn("wave", _wave("load_id")).write.partitionBy("wave").parquet(folder)
-
-    _replay(landed.sparkSession, write, feed, writer)
-
-
-def replay_deliveries(lines: DataFrame, feed: Feed, writer: Callable[[], DataStreamWriter]) -> None:
-    """Send archived CSV lines through a stream as files, in waves that are out of date order."""
-
-    def write(folder: str) -> None:
-        write_deliveries(lines.withColumn("wave", _wave("file_name")), folder, under=("wave",))
-
-    _replay(lines.sparkSession, write, feed, writer)
-
-
-def _wave(name: str) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(REPLAY_WAVES))
-
-
-def _replay(spark: SparkSession, write: Callable[[str], None], feed: Feed, writer: Callable[[], DataStreamWriter]) -> None:
-    landing, staged = Folder(spark, feed.landing), Folder.staging_name()
-    write(landing.child(staged))
-    for path in landing.matching(f"{staged}/wave=*"):
-        wave = path.removeprefix(f"{staged}/")
-        if not landing.has(wave):
-            landing.reveal(path, wave)
-        catch_up(writer())

@@ -10,18 +10,25 @@ from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.operators.csv_records import accepted, parse_records, rejected
 from tillstar.parallel import side_by_side
 from tillstar.plans.ingest.csv_batches import CSV_QUARANTINE
-from tillstar.schema import BIGINT, CSV_LINES, MONEY_TOTAL, TEXT, Table, columns
+from tillstar.schema import APPENDED, BIGINT, MONEY_TOTAL, TEXT, Table, columns
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.csv_files import number_lines, scan_lines
-from tillstar.sources.inputs import Inputs, read_input
+from tillstar.sources.inputs import Inputs
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
-from tillstar.streaming.arrivals import Feed, replay_deliveries
+from tillstar.streaming.arrivals import Feed, catch_up
+from tillstar.streaming.replay import delivery_feed
 
 CSV_RECEIPTS = Table(
     "csv_receipts",
-    columns(file_name=TEXT, accepted_lines=BIGINT, rejected_lines=BIGINT, accepted_revenue=MONEY_TOTAL, accepted_units=BIGINT),
-    append_only=True,
+    columns(
+        file_name=TEXT,
+        accepted_lines=BIGINT,
+        rejected_lines=BIGINT,
+        accepted_revenue=MONEY_TOTAL,
+        accepted_units=BIGINT,
+    ),
+    APPENDED,
 )
 
 
@@ -52,7 +59,7 @@ def csv_ingest_writer(feed: Feed, bronze: Bronze, warehouse: Warehouse) -> DataS
         )
         draft.publish()
 
-    return feed.each_batch(scan_lines(warehouse.spark.readStream, feed.landing), ingest)
+    return feed.each_batch(scan_lines(feed.reader(warehouse.spark), feed.landing), ingest)
 
 
 def read_receipts(warehouse: Warehouse) -> DataFrame:
@@ -86,8 +93,11 @@ def _receipts(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def stream_csv_ingest(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Ingest the archived CSV deliveries as a stream, into bronze and a quarantine. Returns the receipt of each file."""
+    """Ingest the archived CSV deliveries as a stream: valid records into bronze, all other lines into a quarantine.
+
+    Bronze has no key, so a repeated id is accepted. Returns a receipt for each file, also for one without records.
+    """
     work_dir = work_folder(spark, work_dir)
-    feed, bronze, warehouse = Feed.under(work_dir), Bronze(spark, f"{work_dir}/bronze"), open_warehouse(spark, work_dir)
-    replay_deliveries(read_input(spark, inputs, CSV_LINES), feed, lambda: csv_ingest_writer(feed, bronze, warehouse))
+    bronze, warehouse = Bronze(spark, f"{work_dir}/bronze"), open_warehouse(spark, work_dir)
+    catch_up(csv_ingest_writer(delivery_feed(spark, inputs, work_dir), bronze, warehouse))
     return read_receipts(warehouse)

@@ -8,13 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.functions.rules import NOT_NULL
+from tillstar.functions.sales import member_of
 from tillstar.operators.joins import stack
 from tillstar.parallel import side_by_side
-from tillstar.schema import BIGINT, BRONZE, DATE, MONEY_TOTAL, SHARED_DIMENSIONS, TEXT, Table, columns
-from tillstar.sources.inputs import Inputs, read_input
+from tillstar.schema import APPENDED, BIGINT, DATE, MONEY_TOTAL, SHARED_DIMENSIONS, TEXT, Table, columns
+from tillstar.sources.inputs import Inputs
 from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Release, Warehouse, open_warehouse
-from tillstar.streaming.arrivals import Feed, replay_landings
+from tillstar.streaming.arrivals import Feed
+from tillstar.streaming.replay import replay_bronze
 
 WINDOW_DAYS = 7
 
@@ -25,16 +27,17 @@ UNKNOWN_MEMBERS = Table(
     "unknown_members",
     columns(dimension_name=TEXT, business_key=TEXT, row_count=BIGINT, first_load_id=BIGINT, last_load_id=BIGINT),
 )
-MEMBER_ALERTS = Table("unknown_member_alerts", append_only=True)
+MEMBER_ALERTS = Table("unknown_member_alerts", layout=APPENDED)
 
 _MEMBER = ["dimension_name", "business_key"]
+_CHECKED_COLUMNS = [*(dimension.business_key for dimension in SHARED_DIMENSIONS), "load_id"]
 
 
 def landing_monitor_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
     """Publish rows, incomplete rows and revenue for every seven-day window after each batch.
 
-    The stream's state is one row per day of landing, so it needs no watermark and no row is ever too late. Days are spread
-    over their seven windows only for publishing; a sliding window in the stream would copy every row seven times.
+    The stream's state is one row per day of landing, so it needs no watermark and no row is ever too late. Days are
+    spread over their windows only for publishing; a sliding window in the stream would copy every row seven times.
     """
     days = (
         feed.landed_rows(warehouse.spark)
@@ -62,7 +65,7 @@ def landing_monitor_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter
 
 
 def member_alerts_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep a tally of the products, stores and vendors without a member, and append one alert when each is first seen."""
+    """Keep a tally of the products, stores and vendors without a member, and add an alert when one is first seen."""
 
     def check(landed: DataFrame, batch_id: int) -> None:
         draft = warehouse.draft()
@@ -77,22 +80,18 @@ def member_alerts_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
         )
         draft.publish()
 
-    return feed.each_batch(feed.landed_rows(warehouse.spark), check)
+    return feed.each_batch(feed.landed_rows(warehouse.spark).select(*_CHECKED_COLUMNS), check)
 
 
 def unknown_members(landed: DataFrame, release: Release) -> DataFrame:
     """The business keys in landed rows that have no member, counted before the join so that hot ones are one row."""
-
-    def named(dimension):
-        return F.lit(dimension.name).alias("dimension_name"), F.col(dimension.business_key).alias("business_key")
-
     mentions = landed.select(
-        F.inline(F.array(*(F.struct(*named(dimension)) for dimension in SHARED_DIMENSIONS))),
+        F.inline(F.array(*(F.struct(*member_of(dimension)) for dimension in SHARED_DIMENSIONS))),
         F.lit(1).alias("row_count"),
         F.col("load_id").alias("first_load_id"),
         F.col("load_id").alias("last_load_id"),
     )
-    members = stack(release.read(dimension.table).select(*named(dimension)) for dimension in SHARED_DIMENSIONS)
+    members = stack(release.read(dimension.table).select(*member_of(dimension)) for dimension in SHARED_DIMENSIONS)
     return _tally(mentions.dropna(subset=["business_key"])).join(members, _MEMBER, "left_anti")
 
 
@@ -105,17 +104,21 @@ def _tally(mentions: DataFrame) -> DataFrame:
 
 
 def stream_landing_monitor(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Replay bronze as a stream and watch it over a sliding week, so that lost, doubled or broken loads show."""
-    work_dir = work_folder(spark, work_dir)
-    feed, warehouse = Feed.under(work_dir), open_warehouse(spark, work_dir)
-    replay_landings(read_input(spark, inputs, BRONZE), feed, lambda: landing_monitor_writer(feed, warehouse))
-    return warehouse.release().read(LANDING_WINDOWS)
+    """Replay bronze as a stream and watch it over a sliding week, so that lost, doubled or broken loads show.
+
+    Returns one row per seven days of landing, starting at any midnight: the rows with their repeats, those among them
+    that have a null, and their revenue.
+    """
+    return replay_bronze(spark, inputs, work_dir, landing_monitor_writer).release().read(LANDING_WINDOWS)
 
 
 def stream_unknown_member_alerts(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Replay bronze as a stream and alert once on each product, store or vendor that the stored dimensions lack."""
+    """Replay bronze as a stream and alert once on each product, store or vendor that the stored dimensions lack.
+
+    The alerts go to `unknown_member_alerts`. Returns each unknown key with the number of rows that carried it,
+    superseded versions included, and their first and last load.
+    """
     work_dir = work_folder(spark, work_dir)
-    feed = Feed.under(work_dir)
-    warehouse = open_warehouse(spark, work_dir, inputs, [dimension.table for dimension in SHARED_DIMENSIONS])
-    replay_landings(read_input(spark, inputs, BRONZE), feed, lambda: member_alerts_writer(feed, warehouse))
+    open_warehouse(spark, work_dir, inputs, adopting=[dimension.table for dimension in SHARED_DIMENSIONS])
+    warehouse = replay_bronze(spark, inputs, work_dir, member_alerts_writer, _CHECKED_COLUMNS)
     return warehouse.release().read(UNKNOWN_MEMBERS)

@@ -14,24 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import sale_order
-from tillstar.operators.joins import in_range_of, stack
+from tillstar.functions.sales import category_code
+from tillstar.operators.joins import stack
 from tillstar.operators.ordering import first_per_group
-from tillstar.operators.star import readable_fact, with_keys
-from tillstar.operators.versions import apply_versions, newer_versions, replaced_versions, to_silver
-from tillstar.parallel import side_by_side
-from tillstar.plans.gold.dimension_loads import member_columns, stage_dimension
-from tillstar.plans.gold.fact_loads import dimensions_of
+from tillstar.operators.star import readable_fact
+from tillstar.operators.versions import latest_versions, newer_versions, with_stored_version
+from tillstar.plans.gold.dimension_loads import dimensions_of, stage_members, with_known_transactions
 from tillstar.plans.silver.loads import refresh_silver
-from tillstar.plans.silver.units_report import read_units_report, update_units_report
-from tillstar.schema import BIGINT, BRONZE, FACT, MEASURES, PRODUCT, SILVER, STORE, TRANSACTION, VENDOR, Table, columns
-from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin, work_folder
-from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
-from tillstar.streaming.arrivals import Feed, replay_landings
+from tillstar.plans.silver.units_report import UNITS_LEDGER, read_units_report, update_units_report
+from tillstar.plans.versioned import stage_versions, stored_for
+from tillstar.schema import BIGINT, BRONZE, FACT, MEASURES, SILVER, TRANSACTION, Table, columns
+from tillstar.sources.inputs import Inputs
+from tillstar.sources.scratch import pin
+from tillstar.sources.warehouse import Draft, Warehouse
+from tillstar.streaming.arrivals import Feed
+from tillstar.streaming.replay import replay_bronze
 
 VERSIONED_FACT = replace(FACT, schema=columns(*FACT.schema, load_id=BIGINT))
 
 _NAMING_COLUMNS = ("store_id", "store_name", "sale_year", "sale_month", "sale_day", "transaction_id", "load_id")
+_STAR_COLUMNS = (*_NAMING_COLUMNS, "product_sku", "vendor_id", *MEASURES)
 NAMING_SALES = Table("store_naming_sales", columns(*(BRONZE.schema[name] for name in _NAMING_COLUMNS)))
 
 
@@ -43,62 +45,66 @@ def silver_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
 
 def units_report_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
     """Count each batch into the stored report of units by store and year."""
-    return feed.each_batch(feed.landed_rows(warehouse.spark), lambda landed, _: update_units_report(warehouse, landed))
+    stream = feed.landed_rows(warehouse.spark).select(*UNITS_LEDGER.schema.names)
+    return feed.each_batch(stream, lambda landed, _: update_units_report(warehouse, landed))
 
 
 def star_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert each batch into the four dimensions and then into the fact."""
-    return feed.each_batch(feed.landed_rows(warehouse.spark), lambda landed, _: upsert_star(warehouse, landed))
+    stream = feed.landed_rows(warehouse.spark).select(*_STAR_COLUMNS)
+    return feed.each_batch(stream, lambda landed, _: upsert_star(warehouse, landed))
 
 
 def upsert_star(warehouse: Warehouse, landed: DataFrame) -> None:
     """Add the members of landed rows, then put their facts in place by transaction, all in one release.
 
-    Unlike the nightly merge on four keys, this replaces a sale's row even if a correction has changed its keys.
+    Unlike the nightly merge on four keys, this replaces a sale's row even if a correction has changed its keys. For
+    that its fact table carries each row's load_id, so it cannot take over one that nightly loads have built.
     """
     draft = warehouse.draft()
-    sales = pin(member_columns(to_silver(landed), *MEASURES, "load_id"))
-    nearby = in_range_of(sales, "transaction_id")
-    side_by_side(
-        warehouse.spark,
-        lambda: stage_dimension(draft, TRANSACTION, sales, nearby),
-        lambda: stage_dimension(draft, PRODUCT, sales),
-        lambda: stage_dimension(draft, STORE, _stage_naming_sales(draft, sales)),
-        lambda: stage_dimension(draft, VENDOR, sales),
-    )
-    incoming = pin(with_keys(sales, dimensions_of(draft, nearby)).select(*VERSIONED_FACT.schema.names))
-    changes = pin(newer_versions(incoming, draft.read_near(VERSIONED_FACT, incoming), TRANSACTION.key))
-    draft.rewrite(VERSIONED_FACT, replaced_versions(changes), lambda rows: apply_versions(rows, changes, TRANSACTION.key))
+    latest = latest_versions(landed.select(*_STAR_COLUMNS)).withColumn("product_category_code", category_code())
+    sales = pin(with_known_transactions(latest, draft, landed))
+    keyed = stage_members(draft, sales, naming_stores=_stage_naming_sales(draft, sales))
+
+    stored = stored_for(draft, VERSIONED_FACT, sales, TRANSACTION.key)
+    changes = newer_versions(with_stored_version(keyed.select(*VERSIONED_FACT.schema.names), stored, TRANSACTION.key))
+    stage_versions(draft, VERSIONED_FACT, pin(changes) if draft.has(VERSIONED_FACT) else changes, TRANSACTION.key)
     draft.publish()
 
 
 def _stage_naming_sales(draft: Draft, sales: DataFrame) -> DataFrame:
-    """Keep each store's latest named sale, so that a late batch cannot bring an old name back."""
-    named = sales.select(*_NAMING_COLUMNS).dropna(subset=["store_id", "store_name"])
-    newest_first = [sale_order().desc(), F.desc("load_id")]
-    latest = first_per_group(stack([draft.read(NAMING_SALES), named]), ["store_id"], newest_first, 1, "position")
+    """Keep each store's latest named sale, so that a late batch cannot bring an old name back.
+
+    A store that has never been named keeps a nameless sale, since it needs a member all the same.
+    """
+    candidates = stack([draft.read(NAMING_SALES), sales.select(*_NAMING_COLUMNS).dropna(subset=["store_id"])])
+    newest_named_first = [F.isnull("store_name"), sale_order().desc(), F.desc("load_id")]
+    latest = first_per_group(candidates, ["store_id"], newest_named_first, 1, "position")
     draft.write(NAMING_SALES, latest.drop("position"))
     return draft.read(NAMING_SALES)
 
 
-def _replayed(spark: SparkSession, inputs: Inputs, work_dir: str | None, writer) -> Warehouse:
-    work_dir = work_folder(spark, work_dir)
-    feed, warehouse = Feed.under(work_dir), open_warehouse(spark, work_dir)
-    replay_landings(read_input(spark, inputs, BRONZE), feed, lambda: writer(feed, warehouse))
-    return warehouse
-
-
 def stream_silver_upsert(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Replay bronze as a stream into an empty silver table. Returns silver: the newest version of each sale."""
-    return _replayed(spark, inputs, work_dir, silver_writer).release().read(SILVER)
+    """Replay bronze as a stream into an empty silver table.
+
+    Returns silver: each sale as its highest load has it, with that load_id, in whatever order the loads came.
+    """
+    return replay_bronze(spark, inputs, work_dir, silver_writer).release().read(SILVER)
 
 
 def stream_store_year_units(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Replay bronze as a stream into a live units report, in which corrections take back what they replace."""
-    return read_units_report(_replayed(spark, inputs, work_dir, units_report_writer))
+    """Replay bronze as a stream into a live report of units by year and store name.
+
+    Returns the final report. A repeat counts once, and a correction takes back what the sale had contributed, also
+    from another line. A line that loses its last sale disappears.
+    """
+    return read_units_report(replay_bronze(spark, inputs, work_dir, units_report_writer, UNITS_LEDGER.schema.names))
 
 
 def stream_star_upsert(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Replay bronze as a stream into an empty star. Returns the fact rows with their business keys."""
-    release = _replayed(spark, inputs, work_dir, star_writer).release()
+    """Replay bronze as a stream into an empty star, adding members before the facts that need them.
+
+    Returns one fact row per sale, with its business keys. Key values depend on the order of arrival, but never change.
+    """
+    release = replay_bronze(spark, inputs, work_dir, star_writer, _STAR_COLUMNS).release()
     return readable_fact(release.read(VERSIONED_FACT), dimensions_of(release))
