@@ -1,8 +1,8 @@
 """Fitting one effect per month in a table of members by months that has holes, such as products not sold all year.
 
-Once each member's own effect is eliminated, the normal equations involve the months alone. Their matrix is the Laplacian
-of a graph that links two months by the members that they share. Spark sums the links over all members; what is solved
-afterwards has one unknown per calendar month, however many members there are.
+Once each member's own effect is eliminated, the normal equations involve the months alone. Their matrix is the
+Laplacian of a graph that links two months by the members that they share. Spark sums the links over all members; what
+is solved afterwards has one unknown per calendar month, however many members there are.
 """
 
 from __future__ import annotations
