@@ -132,7 +132,7 @@ def _csv_lines(chance: random.Random, source: list[dict]) -> list[tuple]:
     chance.shuffle(texts)
 
     lines = [("header only.csv", 1, header), ("blank.csv", 1, ""), ("headless.csv", 4, line(7))]
-    names = ["a.csv", "B.csv", "a+b %41=/c.csv", "_hidden.csv", ""]
+    names = ["a.csv", "B.csv", "a+b %41=/c.csv", "_hidden.csv", "", "März 😀.csv"]
     for index, name in enumerate(names):
         lines.append((name, 1, line(8) if index == 1 else "\ufeff" + header))
         lines += [(name, 2 + place + place // 20, text) for place, text in enumerate(texts[index :: len(names)])]

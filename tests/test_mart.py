@@ -9,6 +9,7 @@ from tillstar.jobs import sql_of
 from tillstar.parallel import side_by_side
 from tillstar.plans import mart
 from tillstar.plans.gold.dimension_loads import Mode
+from tillstar.plans.ingest.extract import land_above_mark
 from tillstar.plans.mart.drills import DrillStop, load_with_a_stop
 from tillstar.plans.mart.load import MartPaths, Step, load_in_ranges, load_mart, read_mart
 from tillstar.schema import FACT, SILVER, SOURCE, STORE, TRANSACTION
@@ -104,6 +105,20 @@ def test_two_loads_at_the_same_time_give_the_result_of_one(spark, paths):
     assert Bronze(spark, paths.bronze).read().count() == 3
 
 
+def test_sales_that_a_rival_landed_beyond_the_mark_do_not_land_again(spark, paths):
+    bronze, grown = Bronze(spark, paths.bronze), frame(spark, SOURCE, THIRD_NIGHT)
+
+    def let_a_rival_land(step: Step) -> None:
+        if step is Step.LANDED:
+            land_above_mark(grown, bronze, txn(2))
+
+    load_mart(frame(spark, SOURCE, FIRST_NIGHT), paths)
+    load_mart(frame(spark, SOURCE, SECOND_NIGHT), paths, on_step=let_a_rival_land)
+    loaded = read_mart(load_mart(grown, paths)).select("transaction_id", "last_load")
+    assert tuples(loaded) == [(txn(number), txn(4)) for number in range(1, 5)]
+    assert bronze.read().count() == 4
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_every_release_of_the_overlap_drill_is_consistent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

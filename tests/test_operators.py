@@ -1,6 +1,7 @@
 """The building blocks against brute force, on data that is spread over many partitions and has a hot group."""
 
 import random
+import statistics
 from decimal import Decimal
 
 import numpy as np
@@ -17,6 +18,7 @@ from tillstar.operators.merge import AmbiguousMergeError, find_changes, upsert
 from tillstar.operators.ordering import number_rows, running_count, running_max, running_sum, with_rank, with_running
 from tillstar.operators.overlap import column_overlaps
 from tillstar.operators.versions import to_silver
+from tillstar.plans.reports.products import median_prices
 from tillstar.schema import BRONZE
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -54,6 +56,17 @@ def test_running_aggregates_equal_window_functions(grouped, within):
     assert_same_rows(with_running(grouped, ["id"], within, **measures), expected)
 
 
+def test_median_prices_across_many_bands(spark):
+    chance = random.Random(4)
+    skus = [chance.choice(["hot", f"P{chance.randrange(150)}"]) for _ in range(1500)]
+    cents = [chance.choice([100_000, chance.randrange(400_000), chance.randrange(10**10)]) for _ in skus]
+    prices = [Decimal(amount) / 100 for amount in cents]
+    priced = pa.table({"product_sku": skus, "unit_price": pa.array(prices, pa.decimal128(10, 2))})
+    by_sku = {sku: [price for own, price in zip(skus, prices) if own == sku] for sku in set(skus)}
+    expected = sorted((sku, statistics.median_low(own), len(own)) for sku, own in by_sku.items())
+    assert tuples(median_prices(spark.createDataFrame(priced))) == expected
+
+
 def test_ranks_share_ties(grouped):
     rank = F.rank().over(Window.partitionBy("group").orderBy(F.desc("value"))).cast("bigint")
     assert_same_rows(with_rank(grouped, "value", "rank", ["group"]), grouped.withColumn("rank", rank))

@@ -83,6 +83,13 @@ def test_a_dimension_that_the_inputs_lack_is_created(spark):
     assert tuples(gold.dim_vendor_load(spark, inputs)) == [(1, "V1"), (2, "V2")]
 
 
+def test_dimensions_are_not_renumbered_under_a_stored_fact(warehouse, sales):
+    load_dimensions(warehouse, DIMENSIONS, sales(landing(1)))
+    load_fact(warehouse, sales(landing(1)))
+    with pytest.raises(ValueError, match="stored fact table"):
+        load_dimensions(warehouse, [VENDOR], sales(landing(2, vendor_id="V0")), Mode.INITIAL)
+
+
 def test_a_mistyped_mode_is_refused(warehouse, sales):
     with pytest.raises(ValueError, match="not a valid Mode"):
         load_dimensions(warehouse, [VENDOR], sales(landing(1)), "inital")

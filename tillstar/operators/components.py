@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import pin_as_table
+from tillstar.scratch import pin_as_table
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:

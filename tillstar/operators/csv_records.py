@@ -9,7 +9,7 @@ from tillstar.functions.csv_format import FIELD_ORDER, split_fields, typed_value
 from tillstar.functions.rules import RECORD_RULES
 from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.schema import CSV_LINES, NUMBER_COLUMNS, SALE_COLUMNS
-from tillstar.sources.scratch import pin
+from tillstar.scratch import pin
 
 LINE_COLUMNS = tuple(CSV_LINES.schema.names)
 REJECT_COLUMNS = (*LINE_COLUMNS, "reject_reason", "bad_column")

@@ -1,10 +1,9 @@
-"""Joins and unions that recur throughout the jobs."""
+"""Joins that hold up when one key has most of the rows, and that broadcast only what they have measured."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +49,6 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return in_span.join(F.broadcast(keys), key, "left_semi").select(*stored.columns)
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
 def _total_bytes(rows: DataFrame) -> Column:
     """Aggregates rows to their size in memory: a word per row and per field, plus the values of variable length."""
     sizes = [str(_BYTES_PER_FIELD * (len(rows.columns) + 1))]

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import broadcast_if_small, stack
-from tillstar.sources.scratch import pin
+from tillstar.frames import stack
+from tillstar.operators.joins import broadcast_if_small
+from tillstar.scratch import pin
 
 
 class AmbiguousMergeError(ValueError):

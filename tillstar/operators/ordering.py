@@ -14,10 +14,10 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.frames import literal_rows
 from tillstar.operators.joins import lookup
 from tillstar.schema import BIGINT, columns
-from tillstar.sources.inputs import literal_rows
-from tillstar.sources.scratch import pin
+from tillstar.scratch import pin
 
 Order = Sequence[Column | str]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.overlap import column_overlaps
-from tillstar.sources.scratch import pin
+from tillstar.scratch import pin
 
 # The links among up to this many months are fetched as a dense matrix. Beyond that they stay in Spark.
 MAX_DENSE_MONTHS = 1024

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.sales import category_code, revenue_per_unit
-from tillstar.operators.joins import broadcast_if_small, stack
+from tillstar.operators.joins import broadcast_if_small
 from tillstar.operators.ordering import first_per_group
 from tillstar.schema import SILVER
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.sales import differing_columns
-from tillstar.operators.joins import broadcast_if_small, lookup, stack
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import running_count, running_max, with_running
 from tillstar.operators.versions import latest_versions
 from tillstar.plans.ingest.watermark import SEED_MARK, current_mark
 from tillstar.schema import BRONZE, ID_NUMBER, ID_PREFIX, SALE_COLUMNS, SOURCE, WATERMARK
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 
 REGULAR_ID = rf"\A{ID_PREFIX}[0-9]{{1,18}}\z"
 

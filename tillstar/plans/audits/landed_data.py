@@ -7,15 +7,26 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.frames import literal_rows, stack
 from tillstar.functions.aggregates import money_total, value_at_percent, whole_total
 from tillstar.functions.dates import sale_date
 from tillstar.functions.rules import RECORD_RULES
 from tillstar.functions.sales import member_of
-from tillstar.operators.joins import lookup, stack
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.versions import earliest_versions, latest_versions
-from tillstar.schema import BRONZE, DIMENSIONS, MONEY_TOTAL, NUMBER_COLUMNS, SALE_COLUMNS, TEXT, TEXT_COLUMNS, columns
-from tillstar.sources.inputs import Inputs, literal_rows, read_input
-from tillstar.sources.scratch import pin
+from tillstar.schema import (
+    BRONZE,
+    BUSINESS_KEYS,
+    DIMENSIONS,
+    MONEY_TOTAL,
+    NUMBER_COLUMNS,
+    SALE_COLUMNS,
+    TEXT,
+    TEXT_COLUMNS,
+    columns,
+)
+from tillstar.scratch import pin
+from tillstar.sources.inputs import Inputs, read_input
 
 # Each descriptive attribute, with the business key that ought to determine it.
 DETERMINED_BY = {
@@ -109,15 +120,23 @@ def attribute_conflicts(sales: DataFrame) -> DataFrame:
 
 def stray_spellings(sales: DataFrame) -> DataFrame:
     """The business keys with lower-case ASCII letters or outer spaces, beside the same key without either."""
-    keys = pin(
-        sales.select(F.inline(F.array(*(F.struct(*member_of(dimension)) for dimension in DIMENSIONS))), "revenue")
-        .groupBy("dimension_name", "business_key")
+    member = ["dimension_name", "business_key"]
+    members = F.inline(F.array(*(F.struct(*member_of(dimension)) for dimension in DIMENSIONS)))
+    mentions = pin(sales.select(*BUSINESS_KEYS, "revenue")).select(members, "revenue")
+    strays = pin(
+        mentions.where(F.col("business_key").rlike(r"[a-z]|\A | \z"))
+        .groupBy(*member)
         .agg(F.count("*").alias("sale_count"), money_total().alias("total_revenue"))
+        .withColumn("plain_key", F.translate(F.trim("business_key"), ascii_lowercase, ascii_uppercase))
     )
-    plain_key = F.translate(F.trim("business_key"), ascii_lowercase, ascii_uppercase)
-    strays = keys.where(F.col("business_key").rlike(r"[a-z]|\A | \z")).withColumn("plain_key", plain_key)
-    plain = keys.selectExpr("dimension_name", "business_key AS plain_key", "sale_count AS plain_key_sales")
-    return lookup(strays, plain, ["dimension_name", "plain_key"]).fillna(0, ["plain_key_sales"])
+    plain_member = ["dimension_name", "plain_key"]
+    wanted = broadcast_if_small(strays.select(*plain_member))
+    plain = (
+        lookup(mentions.withColumnRenamed("business_key", "plain_key"), wanted, plain_member, "left_semi")
+        .groupBy(*plain_member)
+        .agg(F.count("*").alias("plain_key_sales"))
+    )
+    return lookup(strays, plain, plain_member).fillna(0, ["plain_key_sales"])
 
 
 def column_profile(landed: DataFrame) -> DataFrame:

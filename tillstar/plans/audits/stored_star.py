@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.aggregates import money_total, whole_total
-from tillstar.operators.joins import stack
 from tillstar.operators.star import Dimensions
 from tillstar.schema import (
     BRONZE,

@@ -5,16 +5,16 @@ New keys follow the order of the business keys, so they do not depend on how the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.sales import member_of
 from tillstar.operators.dimensions import greatest_key, key_index, members_in, new_members, overwrite_attributes
-from tillstar.operators.joins import stack
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.star import Dimensions, with_keys
 from tillstar.operators.versions import to_silver
@@ -24,6 +24,7 @@ from tillstar.schema import (
     BRONZE,
     BUSINESS_KEYS,
     DIMENSIONS,
+    FACT,
     MEASURES,
     PRODUCT,
     SHARED_DIMENSIONS,
@@ -33,8 +34,8 @@ from tillstar.schema import (
     VENDOR,
     Dimension,
 )
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, has_input, read_dimensions, read_input
-from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Draft, Release, Warehouse, adopt_tables, open_warehouse
 
 
@@ -64,16 +65,18 @@ def stage_dimension(draft: Draft, dimension: Dimension, sales: DataFrame) -> Non
 
 
 def load_dimensions(
-    warehouse: Warehouse, dimensions: Iterable[Dimension], sales: DataFrame, mode: Mode | str = Mode.AUTO
+    warehouse: Warehouse, dimensions: Sequence[Dimension], sales: DataFrame, mode: Mode | str = Mode.AUTO
 ) -> None:
-    """Create or update dimension tables and publish them together. Initial mode numbers their members afresh."""
+    """Create or update dimension tables and publish them together.
+
+    Initial mode numbers the members afresh. It is refused while a fact table points to the old keys.
+    """
     draft = warehouse.draft()
-    steps = []
-    for dimension in dimensions:
-        if Mode(mode) is Mode.INITIAL:
-            draft.forget(dimension.table)
-        steps.append(partial(stage_dimension, draft, dimension, sales))
-    side_by_side(warehouse.spark, *steps)
+    if Mode(mode) is Mode.INITIAL:
+        if draft.has(FACT):
+            raise ValueError("new keys would not fit the stored fact table; run an initial load of the whole mart")
+        draft.forget(*(dimension.table for dimension in dimensions))
+    side_by_side(warehouse.spark, *(partial(stage_dimension, draft, dimension, sales) for dimension in dimensions))
     draft.publish()
 
 

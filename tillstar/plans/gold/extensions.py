@@ -8,14 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.dates import date_key, sale_date
 from tillstar.operators.dimensions import members_in
-from tillstar.operators.joins import lookup, stack
+from tillstar.operators.joins import lookup
 from tillstar.operators.versions import latest_versions
 from tillstar.parallel import side_by_side
 from tillstar.schema import BRONZE, FACT, PRODUCT, SOURCE, TRANSACTION, VENDOR, Dimension, Table
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
 DIM_DATE = Table("dim_date")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import stack
+from tillstar.frames import stack
 from tillstar.operators.merge import apply_changes, find_changes, updates
 from tillstar.operators.star import fact_rows, with_keys
 from tillstar.operators.versions import to_silver
@@ -25,8 +25,8 @@ from tillstar.schema import (
     Table,
     columns,
 )
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
 HELD_BACK = Table("held_back_sales", columns(*(SALE[name] for name in BUSINESS_KEYS), *FACT.schema))

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.operators.dimensions import key_index
-from tillstar.operators.joins import broadcast_if_small, lookup, stack
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.star import Dimensions, with_keys, with_members
 from tillstar.parallel import side_by_side
@@ -27,8 +28,8 @@ from tillstar.schema import (
     Dimension,
     Table,
 )
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
 STILL_BROKEN = Table("fact_broken_keys")

@@ -8,16 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.aggregates import money_total
 from tillstar.functions.sales import differing_columns
-from tillstar.operators.joins import broadcast_if_small, stack
+from tillstar.operators.joins import broadcast_if_small
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.versions import latest_versions, with_stored_version
 from tillstar.plans.ingest.watermark import current_mark
 from tillstar.schema import BRONZE, SALE_COLUMNS, SOURCE, WATERMARK
+from tillstar.scratch import pin, work_folder
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin, work_folder
 
 
 def missed_sales(source: DataFrame, landed: DataFrame, mark: str) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.aggregates import money_total
 from tillstar.functions.rules import violations
 from tillstar.functions.sales import differing_columns
-from tillstar.operators.joins import stack
 from tillstar.parallel import side_by_side
 from tillstar.schema import BRONZE, SALE_COLUMNS
+from tillstar.scratch import work_folder
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import work_folder
 
 
 def split_by_validity(landed: DataFrame, valid_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:

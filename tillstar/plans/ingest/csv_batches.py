@@ -9,9 +9,9 @@ from tillstar.functions.csv_format import record_line
 from tillstar.operators.csv_records import REJECT_COLUMNS, accepted, parse_records, reject_duplicates, rejected
 from tillstar.parallel import side_by_side
 from tillstar.schema import APPENDED, BIGINT, CSV_LINES, SALE, SALE_COLUMNS, SOURCE, TEXT, Table, columns
+from tillstar.scratch import pin, work_folder
 from tillstar.sources.csv_files import read_deliveries, read_monthly_batches, write_deliveries, write_monthly_batches
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
 SALES_TABLE = Table(SOURCE.name, columns(*SALE, file_name=TEXT, line_no=BIGINT), APPENDED)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,48 +11,61 @@ from tillstar.functions.aggregates import money_total
 from tillstar.operators.ordering import number_rows
 from tillstar.plans.ingest.watermark import current_mark, stage_mark
 from tillstar.schema import SOURCE, WATERMARK
+from tillstar.scratch import work_folder
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
 EXTRACT_RANGES = 64
 
+_ORIGIN = "extract"
+
 
 @dataclass(frozen=True)
 class Extract:
-    """What an extract has landed: the loads after `after_load`, with ids up to `up_to` (None without any sales)."""
+    """What an extract has landed so far. It is also the receipt that the extract leaves with each of its loads.
+
+    The ids above `above` (None for all) and up to `up_to` (None while there are none) lie in the loads after
+    `after_load`. Runs with the same `purpose` may share this work.
+    """
 
+    purpose: str
+    above: str | None
     after_load: int
-    up_to: str | None
+    up_to: str | None = None
+
+    def has_begun(self, wanted: Extract) -> bool:
+        """Whether the first of the sales that `wanted` asks for are among those landed here."""
+        if self.purpose != wanted.purpose:
+            return False
+        return wanted.above is None or self.above <= wanted.above < self.up_to
 
 
-def land_sales(source: DataFrame, bronze: Bronze, above: str | None, attempt: str) -> Extract:
+def land_sales(source: DataFrame, bronze: Bronze, above: str | None, purpose: str) -> Extract:
     """Land the source's sales above an id, or all of them, as a new bronze load.
 
-    A restart passes the same `attempt` as the run that stopped. It then finds that run's receipt and lands only what
-    the source has gained since, so no sale lands twice.
+    If a run that stopped or one that is still under way has landed some of them, only the rest is taken. So no sale
+    lands twice.
     """
     last_load = bronze.last_load_id()
-    receipt = bronze.last_receipt("extract")
-    landed = Extract(last_load, None)
-    if receipt and receipt["attempt"] == attempt:
-        landed = Extract(receipt["after_load"], receipt["up_to"])
-        above = landed.up_to
+    extract = Extract(purpose, above, last_load)
+    receipt = bronze.last_receipt(_ORIGIN)
+    if receipt and Extract(**receipt).has_begun(extract):
+        extract = Extract(**receipt)
+        above = extract.up_to
 
     batch = source if above is None else source.where(F.col("transaction_id") > above)
     up_to = batch.agg(F.max("transaction_id")).first()[0]
-    if up_to is None:
-        return landed
-    # The source is live: what it gains from here on belongs to the next extract.
-    batch = batch.where(F.col("transaction_id") <= up_to)
-    bronze.land(batch, last_load + 1, "extract", attempt=attempt, after_load=landed.after_load, up_to=up_to)
-    return Extract(landed.after_load, up_to)
+    if up_to is not None:
+        extract = replace(extract, up_to=up_to)
+        # The source is live: what it gains from here on belongs to the next extract.
+        bronze.land(batch.where(F.col("transaction_id") <= up_to), last_load + 1, _ORIGIN, **asdict(extract))
+    return extract
 
 
 def land_above_mark(source: DataFrame, bronze: Bronze, mark: str) -> str:
     """Land the sales above the stored mark, and return the mark to store once they have been dealt with."""
-    return land_sales(source, bronze, mark, attempt=f"above {mark}").up_to or mark
+    return land_sales(source, bronze, mark, purpose="above the mark").up_to or mark
 
 
 def run_extract(source: DataFrame, bronze: Bronze, warehouse: Warehouse) -> str:

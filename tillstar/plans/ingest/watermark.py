@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import literal_rows
 from tillstar.schema import SOURCE, WATERMARK
-from tillstar.sources.inputs import Inputs, literal_rows, read_input
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
 # The start value. It sorts below every id in use; the smallest id itself would not do, since extracts begin above it.

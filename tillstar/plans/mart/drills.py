@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.aggregates import money_total, whole_total
-from tillstar.operators.joins import stack
 from tillstar.operators.star import readable_fact
 from tillstar.plans.gold.dimension_loads import Mode, dimensions_of
 from tillstar.plans.ingest.watermark import current_mark
 from tillstar.plans.mart.load import MartPaths, Step, load_mart, read_mart
 from tillstar.schema import DIMENSIONS, FACT, SOURCE, STAR_TABLES, WATERMARK
+from tillstar.scratch import pin, work_folder
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Release, open_warehouse
 
 

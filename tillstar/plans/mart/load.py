@@ -10,9 +10,10 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.dates import sale_order
 from tillstar.operators.dimensions import latest_value
-from tillstar.operators.joins import broadcast_if_small, lookup, stack
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.star import readable_fact
 from tillstar.operators.versions import to_silver, with_silver_columns
 from tillstar.parallel import side_by_side
@@ -29,10 +30,10 @@ from tillstar.plans.ingest.watermark import SEED_MARK, current_mark, stage_mark
 from tillstar.plans.silver.loads import compare_with_silver, real_changes
 from tillstar.plans.versioned import stage_versions
 from tillstar.schema import BRONZE, DIMENSION_TABLES, FACT, SILVER, SOURCE, STAR_TABLES, STORE, WATERMARK
+from tillstar.scratch import pin, work_folder
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.files import ConcurrentLoadError
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -138,7 +139,7 @@ def mart_inputs(spark: SparkSession, paths: MartPaths) -> dict[str, DataFrame]:
 
 def _load_initial(source: DataFrame, bronze: Bronze, draft: Draft, on_step: OnStep, mark_if_empty: str) -> None:
     """Everything goes into one release, since renumbered dimensions do not fit the fact table that they replace."""
-    extract = land_sales(source, bronze, above=None, attempt=f"initial load after release {draft.number}")
+    extract = land_sales(source, bronze, above=None, purpose=f"initial load after release {draft.number}")
     on_step(Step.LANDED)
 
     last_load = bronze.last_load_id()
@@ -159,11 +160,12 @@ def _load_initial(source: DataFrame, bronze: Bronze, draft: Draft, on_step: OnSt
 
 def _load_incremental(source: DataFrame, bronze: Bronze, draft: Draft, on_step: OnStep) -> None:
     """Silver and the dimensions are published first, so that a restart keeps the keys that were given out."""
-    new_mark = land_above_mark(source, bronze, current_mark(draft.read(WATERMARK)))
+    mark = current_mark(draft.read(WATERMARK))
+    new_mark = land_above_mark(source, bronze, mark)
     on_step(Step.LANDED)
 
     last_load = bronze.last_load_id()
-    if last_load == draft.notes.get(LOADED_THROUGH):
+    if new_mark == mark and last_load == draft.notes.get(LOADED_THROUGH):
         return
     landed = bronze.read(draft.notes.get(LOADED_THROUGH), last_load)
     # One shuffle by transaction picks the latest versions, compares them with silver and finds their keys.

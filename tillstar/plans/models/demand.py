@@ -7,13 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.aggregates import whole_total
 from tillstar.functions.dates import month_number, sale_month_number
-from tillstar.operators.joins import lookup, stack
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import first_per_group, running_count, with_running
 from tillstar.schema import SOURCE
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 
 FORECAST_FROM = (2024, 10)
 FORECAST_MONTHS = 3
@@ -105,10 +106,11 @@ def recommend_products(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFr
         .agg(F.max_by("category", F.struct("weight", "category")).alias("category"), F.sum("weight").alias("demand"))
         .where(F.col("demand") > 0)
     )
-    ranked = pin(with_running(products, [F.desc("demand"), "product_sku"], ["category"], rank=running_count()))
+    by_demand = [F.desc("demand"), "product_sku"]
+    ranked = broadcast_if_small(pin(with_running(products, by_demand, ["category"], rank=running_count())))
 
     shelf = ["store_id", "category"]
-    shelves = offered.groupBy(*shelf).agg(F.sum("weight").alias("own")).where(F.col("own") > 0)
+    shelves = pin(offered.groupBy(*shelf).agg(F.sum("weight").alias("own")).where(F.col("own") > 0))
     shares = lookup(shelves, shelves.groupBy("category").agg(F.sum("own").alias("chain")), "category")
     sold = pin(lookup(offered.drop("category"), ranked, "product_sku", "inner").select(*shelf, "rank"))
     candidates = _first_free_ranks(shelves.select(*shelf), sold, count)

@@ -13,8 +13,8 @@ from tillstar.operators.components import lowest_connected
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import SOURCE
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 
 STORE_CLUSTERS = 5
 

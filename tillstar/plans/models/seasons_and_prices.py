@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import lookup
 from tillstar.operators.period_effects import ConvergenceError, MonthLinks, per_month
 from tillstar.schema import SOURCE
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 
 MONTH = ["sale_year", "sale_month"]
 BASE_MONTH = (2023, 1)

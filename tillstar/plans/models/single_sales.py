@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, TEXT
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 
 FIRST_TEST_YEAR = 2024
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import broadcast_if_small, lookup, stack
+from tillstar.frames import stack
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import first_per_group, running_count, with_running
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, SOURCE, Table
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import open_warehouse
 
 ASSORTMENT_SKETCHES = Table("assortment_sketches")

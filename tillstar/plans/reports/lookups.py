@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.rules import ONLINE
 from tillstar.schema import SALE_COLUMNS, SOURCE
+from tillstar.scratch import work_folder
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import work_folder
 
 Day = tuple[int, int, int]
 

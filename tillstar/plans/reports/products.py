@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import money_total, whole_total
@@ -10,13 +10,15 @@ from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import first_per_group, running_count, running_sum, with_running
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, MONEY, MONEY_TOTAL, SOURCE
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 
 TOP_PRODUCTS = 5
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 OUTLIER_FACTOR, OUTLIER_MIN_SALES = 3, 5
 
+_PRICE_BAND = 1000
+
 
 def top_products(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """Each store's best products of each year by revenue."""
@@ -48,14 +50,32 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 
 
 def median_prices(priced: DataFrame) -> DataFrame:
-    """Each SKU's exact median `unit_price`, the lower of two middle ones, from a histogram of its prices."""
-    histogram = pin(priced.groupBy("product_sku", "unit_price").count())
-    sizes = histogram.groupBy("product_sku").agg(F.sum("count").alias("sku_sales"))
-    cumulated = with_running(histogram, ["unit_price"], ["product_sku"], so_far=running_sum("count"))
-    half = F.col("sku_sales") / 2
-    holds_middle = (F.col("so_far") >= half) & (F.col("so_far") - F.col("count") < half)
-    middle = lookup(cumulated, sizes, "product_sku").where(holds_middle)
-    return middle.select("product_sku", F.col("unit_price").alias("median_price"), "sku_sales")
+    """Each SKU's exact median `unit_price`, the lower of two middle ones, from a histogram of its prices.
+
+    First the band of prices that holds the median is found, then the price within it. A price has ten digits and each
+    step settles five, so neither puts more than 100,000 rows in order, however many sales a SKU has.
+    """
+    band = F.floor(F.col("unit_price") / _PRICE_BAND)
+    prices = priced.groupBy("product_sku", "unit_price").agg(F.count("*").alias("sales")).withColumn("band", band)
+    sku, in_band = Window.partitionBy("product_sku"), Window.partitionBy("product_sku", "band")
+    holds_middle = "2 * sales_before < sku_sales AND sku_sales <= 2 * (sales_before + sales)"
+
+    def sales_before(order: WindowSpec) -> Column:
+        return F.sum("sales").over(order) - F.col("sales")
+
+    middle_bands = (
+        prices.groupBy("product_sku", "band")
+        .agg(F.sum("sales").alias("sales"))
+        .withColumns({"sku_sales": F.sum("sales").over(sku), "sales_before": sales_before(sku.orderBy("band"))})
+        .where(holds_middle)
+        .drop("sales")
+    )
+    return (
+        prices.join(middle_bands, ["product_sku", "band"])
+        .withColumn("sales_before", F.col("sales_before") + sales_before(in_band.orderBy("unit_price")))
+        .where(holds_middle)
+        .select("product_sku", F.col("unit_price").alias("median_price"), "sku_sales")
+    )
 
 
 def price_outliers(sales: DataFrame) -> DataFrame:

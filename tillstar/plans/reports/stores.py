@@ -12,8 +12,8 @@ from tillstar.operators.ordering import first_per_group, number_rows, with_rank
 from tillstar.operators.overlap import column_overlaps
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BIGINT, BRONZE, MONEY_TOTAL, SOURCE
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 
 SILENT_DAYS = 7
 PEERS = 5

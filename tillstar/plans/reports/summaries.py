@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.functions.rules import IN_STORE, ONLINE
-from tillstar.operators.joins import stack
 from tillstar.operators.versions import latest_versions
 from tillstar.schema import BRONZE, SOURCE
 from tillstar.sources.inputs import Inputs, read_input

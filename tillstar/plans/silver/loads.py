@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import literal_rows, stack
 from tillstar.functions.aggregates import money_total
-from tillstar.operators.joins import broadcast_if_small, lookup, stack
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.versions import newer_versions, to_silver, with_stored_version
 from tillstar.plans.versioned import stage_versions, stored_for
 from tillstar.schema import BRONZE, BY_MONTH, INT, SALE_COLUMNS, SILVER, SILVER_SALE, Table, columns
+from tillstar.scratch import pin, work_folder
 from tillstar.sources.files import Folder
-from tillstar.sources.inputs import Inputs, literal_rows, read_input
-from tillstar.sources.scratch import pin, work_folder
+from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.warehouse import Release, Warehouse, open_warehouse
 
 # Silver for readers who filter by date. The mart's own is divided by id, which suits loads better.

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.aggregates import whole_total
-from tillstar.operators.joins import stack
 from tillstar.operators.versions import latest_versions, newer_versions, replaced_versions, with_stored_version
 from tillstar.parallel import side_by_side
 from tillstar.plans.versioned import stage_versions, stored_for
 from tillstar.schema import BIGINT, BRONZE, BY_ID_BLOCK, INT, TEXT, Table, columns
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
 PUBLISHED_AT = "2024-01-01 00:00:00"

@@ -44,8 +44,10 @@ class Bronze:
     def last_receipt(self, origin: str) -> dict | None:
         """The receipt of the newest load from `origin`, which tells a restarted job how far it had come."""
         for load in reversed(self._loads()):
-            receipt = self.folder.read_json(f"{_LOAD_PREFIX}{load}/{_RECEIPT_FILE}")
-            if receipt["origin"] == origin:
+            # A load that some other program has put here has no receipt.
+            name = f"{_LOAD_PREFIX}{load}/{_RECEIPT_FILE}"
+            receipt = self.folder.read_json(name) if self.folder.has(name) else {}
+            if receipt.pop("origin", None) == origin:
                 return receipt
         return None
 

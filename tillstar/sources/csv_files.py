@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tillstar.functions.csv_format import FIELD_ORDER
 from tillstar.operators.joins import broadcast_if_small
 from tillstar.schema import BIGINT, SALE, SALE_COLUMNS, TEXT_COLUMNS, columns
+from tillstar.scratch import pin
 from tillstar.sources.layout import NULL_PARTITION
-from tillstar.sources.scratch import pin
 
 LINES_PER_PIECE = 250_000
 
@@ -67,7 +67,9 @@ def write_deliveries(
     first line of each later piece, where a reader would drop a byte order mark.
     """
     piece = F.expr(f"(line_no - 1 - pmod(line_no - 1, {lines_per_piece}))")
-    pieces = lines.withColumn("line_offset", F.when(piece == 0, 0).otherwise(piece - 1))
+    # Not every file system keeps a name outside ASCII as it was given.
+    folders = {"file_name": F.url_encode("file_name"), "line_offset": F.when(piece == 0, 0).otherwise(piece - 1)}
+    pieces = lines.withColumns(folders)
     levels = [*under, "file_name", "line_offset"]
     previous_line = F.coalesce(F.lag("line_no").over(Window.partitionBy(*levels).orderBy("line_no")), "line_offset")
     padding = F.repeat(F.lit("\n"), (F.col("line_no") - previous_line - 1).cast("int"))
@@ -103,12 +105,12 @@ def _piece_offset() -> Column:
 
 
 def _delivery_name() -> Column:
-    """Paths are reported as URIs, and a name in a partition folder has been escaped once more."""
+    """Paths are reported as URIs. A name that `write_deliveries` encoded was escaped once more as a partition value."""
     folder_name = _unescaped(F.regexp_extract("file_path", _PIECE_PATH, 1))
     return (
         F.when(~F.col("file_path").rlike(_PIECE_PATH), _unescaped(F.substring_index("file_path", "/", -1)))
         .when(folder_name == NULL_PARTITION, "")
-        .otherwise(_unescaped(folder_name))
+        .otherwise(F.url_decode(_unescaped(folder_name)))
     )
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.frames import literal_rows
 from tillstar.schema import DIMENSIONS, Dimension, Table
 from tillstar.sources.files import Folder
 
@@ -47,9 +46,3 @@ def read_dimensions(spark: SparkSession, inputs: Inputs, *dimensions: Dimension)
 def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     """The rows of any number of Parquet folders, even of none."""
     return spark.read.schema(schema).parquet(*paths) if paths else literal_rows(spark, [], schema)
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few given rows, or none, as a relation whose exact size the optimizer knows."""
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -19,12 +19,13 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.frames import literal_rows
 from tillstar.schema import Table
+from tillstar.scratch import work_folder
 from tillstar.sources.catalog import Database
 from tillstar.sources.files import Folder
-from tillstar.sources.inputs import Inputs, input_path, literal_rows, read_folders, read_input
+from tillstar.sources.inputs import Inputs, input_path, read_folders, read_input
 from tillstar.sources.layout import Partition, TableFiles, partition_named, partitions_of, write_laid_out
-from tillstar.sources.scratch import work_folder
 
 _RELEASE_FILE = "release.json"
 

@@ -11,10 +11,10 @@ from tillstar.operators.csv_records import accepted, parse_records, rejected
 from tillstar.parallel import side_by_side
 from tillstar.plans.ingest.csv_batches import CSV_QUARANTINE
 from tillstar.schema import APPENDED, BIGINT, MONEY_TOTAL, TEXT, Table, columns
+from tillstar.scratch import pin, work_folder
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.csv_files import number_lines, scan_lines
 from tillstar.sources.inputs import Inputs
-from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 from tillstar.streaming.arrivals import Feed, catch_up
 from tillstar.streaming.replay import delivery_feed

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.frames import stack
 from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.functions.rules import NOT_NULL
 from tillstar.functions.sales import member_of
-from tillstar.operators.joins import stack
 from tillstar.parallel import side_by_side
 from tillstar.schema import APPENDED, BIGINT, DATE, MONEY_TOTAL, SHARED_DIMENSIONS, TEXT, Table, columns
+from tillstar.scratch import pin, work_folder
 from tillstar.sources.inputs import Inputs
-from tillstar.sources.scratch import pin, work_folder
 from tillstar.sources.warehouse import Release, Warehouse, open_warehouse
 from tillstar.streaming.arrivals import Feed
 from tillstar.streaming.replay import replay_bronze

@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.schema import BRONZE, CSV_LINES
+from tillstar.scratch import work_folder
 from tillstar.sources.csv_files import write_deliveries
 from tillstar.sources.files import Folder
 from tillstar.sources.inputs import Inputs, input_path, read_input
-from tillstar.sources.scratch import work_folder
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 from tillstar.streaming.arrivals import Feed, catch_up
 

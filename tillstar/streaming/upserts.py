@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.frames import stack
 from tillstar.functions.dates import sale_order
 from tillstar.functions.sales import category_code
-from tillstar.operators.joins import stack
 from tillstar.operators.ordering import first_per_group
 from tillstar.operators.star import readable_fact
 from tillstar.operators.versions import latest_versions, newer_versions, with_stored_version
@@ -24,8 +24,8 @@ from tillstar.plans.silver.loads import refresh_silver
 from tillstar.plans.silver.units_report import UNITS_LEDGER, read_units_report, update_units_report
 from tillstar.plans.versioned import stage_versions, stored_for
 from tillstar.schema import BIGINT, BRONZE, FACT, MEASURES, SILVER, TRANSACTION, Table, columns
+from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs
-from tillstar.sources.scratch import pin
 from tillstar.sources.warehouse import Draft, Warehouse
 from tillstar.streaming.arrivals import Feed
 from tillstar.streaming.replay import replay_bronze
