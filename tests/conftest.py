@@ -52,6 +52,12 @@ def like_a_cluster(configure) -> None:
     configure(CLUSTER_PLANNING)
 
 
+@pytest.fixture
+def planned_once(configure) -> None:
+    """For tests that run many loads on a few rows, whose time would go into planning each query anew at every stage."""
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

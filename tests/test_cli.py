@@ -1,8 +1,9 @@
 """The command line, on one mart that is loaded from the odd tables."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 from tillstar.cli import main
 from tillstar.jobs import JOBS
 from tillstar.sources.inputs import MissingInputError
@@ -49,6 +50,17 @@ def test_a_job_changes_a_mart_that_is_its_work_folder(spark, source, tmp_path, c
     assert "/warehouse/fact_sales/00000001-" in folder
 
 
+def test_a_source_with_other_column_names_is_refused_until_they_are_given(spark, source, mart, tmp_path):
+    renamed = spark.read.parquet(source).withColumnsRenamed({"sale_day": "Day", "store_id": "Store_ID"})
+    renamed.write.parquet(str(tmp_path / "renamed"))
+    command = ["run", "store_sales_lookup", "--mart", mart, "--source", str(tmp_path / "renamed")]
+    with pytest.raises(AnalysisException, match="sale_day"):
+        main(command)
+    main([*command, "--column", "sale_day=Day", "--output", str(tmp_path / "found")])
+    expected = spark.read.parquet(source).where("store_id IN ('ST10001', 'ST10042')")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "found")), expected)
+
+
 def test_a_job_names_the_table_that_it_lacks(mart):
     with pytest.raises(MissingInputError, match="source_sales"):
         main(["run", "store_daily_trend", "--mart", mart])
@@ -60,6 +72,7 @@ def test_a_job_names_the_table_that_it_lacks(mart):
         "run store_daily_trend --data-dir in --work-dir out",
         "run store_daily_trend --data-dir in --source sales",
         "load --source sales --mart out --mode initial --ranges 4",
+        "load --source sales --mart out --column Day=sale_day",
         "unused --mart out --keep 0",
     ],
 )

@@ -16,8 +16,8 @@ from tillstar.plans.ingest.watermark import create_control_table, current_mark
 from tillstar.schema import BRONZE, CSV_LINES, SOURCE, WATERMARK
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.csv_files import read_deliveries, read_monthly_batches, write_deliveries
-from tillstar.sources.inputs import read_input
-from tillstar.sources.jdbc import as_sales, range_predicates
+from tillstar.sources.inputs import as_sales, read_input
+from tillstar.sources.jdbc import range_predicates
 from tillstar.sources.warehouse import open_warehouse
 
 

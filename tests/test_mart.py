@@ -15,6 +15,8 @@ from tillstar.plans.mart.load import MartPaths, Step, load_in_ranges, load_mart,
 from tillstar.schema import FACT, SILVER, SOURCE, STORE, TRANSACTION
 from tillstar.sources.bronze import Bronze
 
+pytestmark = pytest.mark.usefixtures("planned_once")
+
 FIRST_NIGHT = [sale(1, vendor_id="V5"), sale(2, vendor_id="V4")]
 SECOND_NIGHT = [*FIRST_NIGHT, sale(3, vendor_id="V3")]
 THIRD_NIGHT = [*SECOND_NIGHT, sale(4, vendor_id="V2")]
@@ -97,6 +99,14 @@ def test_a_late_sale_does_not_bring_an_old_store_name_back(spark, paths):
     assert names == ["New", "New", "Newer"]
 
 
+def test_a_store_name_passes_to_another_sale_when_the_date_behind_it_is_corrected(spark, paths):
+    source = frame(spark, SOURCE, [sale(1, store_name="Old", sale_year=2042), sale(2, store_name="New")])
+    warehouse = load_mart(source, paths)
+    assert tuples(warehouse.table(STORE.table)) == [(1, "S1", "Old")]
+    Bronze(spark, paths.bronze).land(frame(spark, SOURCE, [sale(1, store_name="Old", sale_year=2022)]), 2, "correction")
+    assert tuples(load_mart(source, paths).table(STORE.table)) == [(1, "S1", "New")]
+
+
 def test_two_loads_at_the_same_time_give_the_result_of_one(spark, paths):
     load_mart(frame(spark, SOURCE, FIRST_NIGHT), paths)
     source = frame(spark, SOURCE, SECOND_NIGHT)

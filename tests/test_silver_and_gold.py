@@ -18,6 +18,8 @@ from tillstar.schema import BRONZE, DIMENSIONS, FACT, PRODUCT, SHARED_DIMENSIONS
 from tillstar.sources.inputs import read_input
 from tillstar.sources.warehouse import open_warehouse
 
+pytestmark = pytest.mark.usefixtures("planned_once")
+
 
 @pytest.fixture
 def sales(spark):

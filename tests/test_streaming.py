@@ -18,6 +18,8 @@ from tillstar.streaming.arrivals import Feed, catch_up
 from tillstar.streaming.monitors import MEMBER_ALERTS
 from tillstar.streaming.upserts import units_report_writer, upsert_star
 
+pytestmark = pytest.mark.usefixtures("planned_once")
+
 
 @pytest.fixture
 def run_with_crashes(spark, odd_dir, tmp_path, monkeypatch):

@@ -7,15 +7,15 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs import JOBS, SUBJECTS
 from tillstar.plans.gold.dimension_loads import Mode
 from tillstar.plans.ingest.watermark import current_mark
 from tillstar.plans.mart.load import MartPaths, load_in_ranges, load_mart, mart_inputs
-from tillstar.schema import SOURCE, WATERMARK
+from tillstar.schema import SALE_COLUMNS, SOURCE, WATERMARK
 from tillstar.session import build_session
-from tillstar.sources.inputs import Inputs
+from tillstar.sources.inputs import Inputs, as_sales
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -58,6 +58,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result, as Parquet; without it, the first rows are shown")
     run.set_defaults(command=_run)
 
+    for command in (load, run):
+        command.add_argument(
+            "--column",
+            type=_column_name,
+            action="append",
+            default=[],
+            metavar="OURS=THEIRS",
+            help="a sales column that the operational table calls otherwise, as in sale_day=Day",
+        )
+
     unused = commands.add_parser("unused", help="list the folders that a mart no longer reads; nothing is removed")
     unused.add_argument("--mart", required=True)
     unused.add_argument("--keep", type=_positive, default=14, help="how many releases must stay readable")
@@ -73,10 +83,17 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _column_name(text: str) -> tuple[str, str]:
+    ours, _, theirs = text.partition("=")
+    if ours not in SALE_COLUMNS or not theirs:
+        raise argparse.ArgumentTypeError(f"{text!r} does not give one of {', '.join(SALE_COLUMNS)} another name")
+    return ours, theirs
+
+
 def _load(options: argparse.Namespace) -> None:
     if options.ranges and options.mode == Mode.INITIAL:
         raise UsageError("--ranges adds to a mart or starts a new one; it cannot replace one")
-    source = build_session().read.schema(SOURCE.schema).parquet(options.source)
+    source = _source(build_session(), options)
     paths = MartPaths.under(options.mart, options.database)
     if options.ranges:
         warehouse = load_in_ranges(source, paths, options.ranges)
@@ -101,12 +118,16 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return as_sales(spark.read.parquet(options.source), dict(options.column))
+
+
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     if options.data_dir:
         return options.data_dir
     tables = mart_inputs(spark, MartPaths.under(options.mart))
     if options.source:
-        tables[SOURCE.name] = spark.read.schema(SOURCE.schema).parquet(options.source)
+        tables[SOURCE.name] = _source(spark, options)
     return tables
 
 

@@ -24,12 +24,13 @@ def cluster_profiles(points: DataFrame, id_column: str, clusters: int) -> DataFr
     There are fewer than `clusters` clusters only if there are fewer distinct profiles. Each point ends up nearest to
     its own centre, and each centre is the mean of its points.
     """
-    starts: list[Centres] = [[] for _ in range(STARTS)]
-    seen = []
-    while (starts := _seeded(points, id_column, starts, clusters)) not in seen:
-        clusters = len(starts[0])
+    starts = _seeded(points, id_column, [[] for _ in range(STARTS)], clusters)
+    clusters = len(starts[0])
+    seen, costs = [], []
+    while starts not in seen:
         seen.append(starts)
-        starts, costs = _means(points, starts)
+        moved, costs = _means(points, starts)
+        starts = _seeded(points, id_column, moved, clusters)
     best = starts[costs.index(min(costs))]
     return _nearest(points, [best]).select(*points.columns, "cluster", F.sqrt("gap").alias("distance"))
 

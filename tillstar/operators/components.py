@@ -56,6 +56,7 @@ def _local_stars(edges: DataFrame) -> DataFrame:
             own = np.arange(len(nodes))
             root = own.copy()
             while (root[ends[0]] != root[ends[1]]).any():
+                # Hang the higher root of each edge under the lower one, then shorten all paths to one step.
                 np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
                 while (root[root] != root).any():
                     root = root[root]

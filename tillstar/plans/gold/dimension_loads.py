@@ -15,25 +15,10 @@ from pyspark.sql import functions as F
 from tillstar.frames import stack
 from tillstar.functions.sales import member_of
 from tillstar.operators.dimensions import greatest_key, key_index, members_in, new_members, overwrite_attributes
-from tillstar.operators.ordering import number_rows
-from tillstar.operators.star import Dimensions, with_keys
+from tillstar.operators.star import Dimensions
 from tillstar.operators.versions import to_silver
 from tillstar.parallel import side_by_side
-from tillstar.plans.versioned import stored_for
-from tillstar.schema import (
-    BRONZE,
-    BUSINESS_KEYS,
-    DIMENSIONS,
-    FACT,
-    MEASURES,
-    PRODUCT,
-    SHARED_DIMENSIONS,
-    STORE,
-    TEXT,
-    TRANSACTION,
-    VENDOR,
-    Dimension,
-)
+from tillstar.schema import BRONZE, DIMENSIONS, FACT, PRODUCT, STORE, TEXT, TRANSACTION, VENDOR, Dimension
 from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, has_input, read_dimensions, read_input
 from tillstar.sources.warehouse import Draft, Release, Warehouse, adopt_tables, open_warehouse
@@ -52,12 +37,20 @@ def dimensions_of(release: Release, dimensions: Iterable[Dimension] = DIMENSIONS
     return {dimension: release.read(dimension.table) for dimension in dimensions}
 
 
+def greatest_stored_key(release: Release, dimension: Dimension) -> int:
+    """The greatest key given out. Keys only rise, so it is among the rows written last, unless that write was empty."""
+    table = dimension.table
+    if not release.has(table):
+        return 0
+    return greatest_key(release.read_last_write(table), dimension) or greatest_key(release.read(table), dimension)
+
+
 def stage_dimension(draft: Draft, dimension: Dimension, sales: DataFrame) -> None:
     """Merge the members of `sales` into the draft's dimension, which counts as empty if it does not exist."""
     stored, members = draft.read(dimension.table), members_in(sales, dimension)
     if dimension.attributes:
         members = pin(members)
-    added = new_members(members, stored, dimension, after_key=_greatest_key(draft, dimension))
+    added = new_members(members, stored, dimension, after_key=greatest_stored_key(draft, dimension))
     if dimension.large:
         draft.append(dimension.table, added)
     else:
@@ -80,33 +73,6 @@ def load_dimensions(
     draft.publish()
 
 
-def with_known_transactions(sales: DataFrame, release: Release, landed: DataFrame) -> DataFrame:
-    """Give the sales that were drawn from `landed` rows their transaction's key, or null if it has none yet."""
-    return with_keys(sales, {TRANSACTION: stored_for(release, TRANSACTION.table, landed)})
-
-
-def stage_members(draft: Draft, sales: DataFrame, naming_stores: DataFrame) -> DataFrame:
-    """Bring all four dimensions up to date, and return the sales with their four keys.
-
-    `sales` come from `with_known_transactions` and are read several times, so they should be pinned or stored.
-    The stores and their names are taken from the sales in `naming_stores`.
-    """
-    keyed, *_ = side_by_side(
-        draft.spark,
-        lambda: _stage_transactions(draft, sales),
-        lambda: stage_dimension(draft, PRODUCT, sales),
-        lambda: stage_dimension(draft, STORE, naming_stores),
-        lambda: stage_dimension(draft, VENDOR, sales),
-    )
-    return with_keys(keyed, dimensions_of(draft, SHARED_DIMENSIONS))
-
-
-def member_columns(sales: DataFrame, *others: str) -> DataFrame:
-    """Just the columns of silver sales that the dimensions are made from, and any `others`."""
-    named = (name for dimension in DIMENSIONS for name in (dimension.business_key, *dimension.attributes))
-    return sales.select(*named, "sale_year", "sale_month", "sale_day", *others)
-
-
 def preview_changes(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """For each member in `sales`: what is stored about it, what would be, and whether that is new or a change."""
 
@@ -127,27 +93,16 @@ def preview_changes(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def _stage_transactions(draft: Draft, sales: DataFrame) -> DataFrame:
-    """Number new transactions on the sales themselves, which saves a join with a dimension as large as they are."""
-    sales = sales.select(*BUSINESS_KEYS, *MEASURES, "load_id", TRANSACTION.key)
-    is_new, after_key = F.isnull(TRANSACTION.key), _greatest_key(draft, TRANSACTION)
-    added = number_rows(sales.where(is_new).drop(TRANSACTION.key), ["transaction_id"], TRANSACTION.key, after_key)
-    draft.append(TRANSACTION.table, added.select(*TRANSACTION.table.schema.names))
-    return stack([sales.where(~is_new), added])
-
-
-def _greatest_key(release: Release, dimension: Dimension) -> int:
-    """Keys only rise, so the greatest is among the rows written last, unless that write was empty."""
-    table = dimension.table
-    if not release.has(table):
-        return 0
-    return greatest_key(release.read_last_write(table), dimension) or greatest_key(release.read(table), dimension)
-
-
 def _attribute(dimension: Dimension) -> Column:
     return F.col(dimension.attributes[0]) if dimension.attributes else F.lit(None).cast(TEXT)
 
 
+def _pinned_sales(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Just the columns of the current sales that the four dimensions are made from."""
+    named = (name for dimension in DIMENSIONS for name in (dimension.business_key, *dimension.attributes))
+    return pin(to_silver(read_input(spark, inputs, BRONZE)).select(*named, "sale_year", "sale_month", "sale_day"))
+
+
 def _load_stored(sales: DataFrame, dimension: Dimension, inputs: Inputs, work_dir: str | None, mode: str) -> DataFrame:
     warehouse = open_warehouse(sales.sparkSession, work_dir)
     if has_input(sales.sparkSession, inputs, dimension.table):
@@ -197,7 +152,7 @@ def dimensions_first_load(spark: SparkSession, inputs: Inputs, work_dir: str | N
     Returns the members of the four written tables in one list, with a product's code or a store's name.
     """
     warehouse = open_warehouse(spark, work_dir)
-    load_dimensions(warehouse, DIMENSIONS, pin(member_columns(to_silver(read_input(spark, inputs, BRONZE)))))
+    load_dimensions(warehouse, DIMENSIONS, _pinned_sales(spark, inputs))
     return stack(
         warehouse.table(dimension.table).select(
             *member_of(dimension),
@@ -214,5 +169,4 @@ def dimension_change_preview(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Returns one row per member that the sales name, with its stored and its incoming attribute, and `change_kind`:
     'new', 'changed' or 'unchanged'. A null never overwrites anything.
     """
-    sales = pin(member_columns(to_silver(read_input(spark, inputs, BRONZE))))
-    return preview_changes(sales, read_dimensions(spark, inputs))
+    return preview_changes(_pinned_sales(spark, inputs), read_dimensions(spark, inputs))

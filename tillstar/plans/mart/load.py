@@ -10,31 +10,22 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.frames import stack
-from tillstar.functions.dates import sale_order
-from tillstar.operators.dimensions import latest_value
-from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.star import readable_fact
-from tillstar.operators.versions import to_silver, with_silver_columns
+from tillstar.operators.versions import apply_versions, to_silver, with_silver_columns
 from tillstar.parallel import side_by_side
-from tillstar.plans.gold.dimension_loads import (
-    Mode,
-    dimensions_of,
-    member_columns,
-    stage_members,
-    with_known_transactions,
-)
+from tillstar.plans.gold.dimension_loads import Mode, dimensions_of
 from tillstar.plans.gold.fact_loads import HELD_BACK, stage_fact_merge
+from tillstar.plans.gold.star_loads import NAMING_SALES, corrects_a_naming_sale, stage_members, with_known_transactions
 from tillstar.plans.ingest.extract import id_ranges, land_above_mark, land_sales
 from tillstar.plans.ingest.watermark import SEED_MARK, current_mark, stage_mark
 from tillstar.plans.silver.loads import compare_with_silver, real_changes
 from tillstar.plans.versioned import stage_versions
-from tillstar.schema import BRONZE, DIMENSION_TABLES, FACT, SILVER, SOURCE, STAR_TABLES, STORE, WATERMARK
+from tillstar.schema import BRONZE, DIMENSION_TABLES, FACT, SILVER, SOURCE, STAR_TABLES, WATERMARK
 from tillstar.scratch import pin, work_folder
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.files import ConcurrentLoadError
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
+from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -147,11 +138,9 @@ def _load_initial(source: DataFrame, bronze: Bronze, draft: Draft, on_step: OnSt
     # A single load from the operational table holds each sale once, so there are no versions to choose from.
     is_single_load = extract.up_to is not None and last_load == extract.after_load + 1
     silver = with_silver_columns(landed) if is_single_load else pin(to_silver(landed))
-    draft.forget(*DIMENSION_TABLES, HELD_BACK)
+    draft.forget(*DIMENSION_TABLES, NAMING_SALES, HELD_BACK)
     sales = with_known_transactions(silver, draft, landed)
-    keyed, _ = side_by_side(
-        draft.spark, lambda: stage_members(draft, sales, naming_stores=sales), lambda: draft.write(SILVER, silver)
-    )
+    keyed, _ = side_by_side(draft.spark, lambda: stage_members(draft, sales), lambda: draft.write(SILVER, silver))
     on_step(Step.MEMBERS_WRITTEN)
 
     draft.write(FACT, keyed.select(*FACT.schema.names))
@@ -170,11 +159,12 @@ def _load_incremental(source: DataFrame, bronze: Bronze, draft: Draft, on_step:
     landed = bronze.read(draft.notes.get(LOADED_THROUGH), last_load)
     # One shuffle by transaction picks the latest versions, compares them with silver and finds their keys.
     sales = pin(with_known_transactions(compare_with_silver(draft, landed), draft, landed))
-    naming_stores = _sales_that_name_stores(draft, sales)
+    changes = real_changes(sales)
+    all_sales = apply_versions(draft.read(SILVER), changes) if corrects_a_naming_sale(draft, changes) else None
     keyed, _ = side_by_side(
         draft.spark,
-        lambda: stage_members(draft, sales, naming_stores),
-        lambda: stage_versions(draft, SILVER, real_changes(sales)),
+        lambda: stage_members(draft, sales, all_sales),
+        lambda: stage_versions(draft, SILVER, changes),
     )
     draft.publish()
     on_step(Step.MEMBERS_WRITTEN)
@@ -191,31 +181,6 @@ def _finish(draft: Draft, mark: str, last_load: int, on_step: OnStep) -> None:
     on_step(Step.PUBLISHED)
 
 
-def _sales_that_name_stores(release: Release, sales: DataFrame) -> DataFrame:
-    """The sales to take store names from.
-
-    A late sale may carry a name that its store has since dropped. So where the batch would rename a store, that
-    store's later sales in silver have a say as well. On other nights silver is not read for this.
-    """
-    if not release.has(SILVER):
-        return sales
-    renames = pin(
-        sales.dropna(subset=["store_id", "store_name"])
-        .groupBy("store_id")
-        .agg(latest_value("store_name").alias("store_name"), F.max(sale_order()).alias("renamed_at"))
-        .join(release.read(STORE.table), ["store_id", "store_name"], "left_anti")
-        .drop("store_name")
-    )
-    if renames.isEmpty():
-        return sales
-    later = (
-        lookup(release.read(SILVER), broadcast_if_small(renames), "store_id", "inner")
-        .where(sale_order() > F.col("renamed_at"))
-        .join(sales.select("transaction_id"), "transaction_id", "left_anti")
-    )
-    return stack([member_columns(sales), member_columns(later)])
-
-
 def mart_initial_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Build the whole mart from the operational table: bronze, silver, four dimensions, the fact and the mark.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 from functools import cached_property
 
@@ -12,6 +13,8 @@ from tillstar.schema import BIGINT, BRONZE, SALE_COLUMNS
 from tillstar.sources.files import Folder
 from tillstar.sources.inputs import read_folders
 
+log = logging.getLogger(__name__)
+
 _LOAD_PREFIX = "load_id="
 _RECEIPT_FILE = "_receipt.json"
 
@@ -63,6 +66,7 @@ class Bronze:
         stamped.write.parquet(self.folder.child(staged))
         self.folder.write_json(f"{staged}/{_RECEIPT_FILE}", {"origin": origin, **receipt})
         self.folder.reveal(staged, f"{_LOAD_PREFIX}{load_id}")
+        log.info("landed load %d (%s) in %s", load_id, origin, self.folder.path)
 
     def _loads(self) -> list[int]:
         return sorted(int(name.removeprefix(_LOAD_PREFIX)) for name in self.folder.matching(f"{_LOAD_PREFIX}*"))

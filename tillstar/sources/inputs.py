@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.frames import literal_rows
-from tillstar.schema import DIMENSIONS, Dimension, Table
+from tillstar.schema import DIMENSIONS, SALE, Dimension, Table
 from tillstar.sources.files import Folder
 
 # A folder that holds each table as `<name>.parquet`, or the tables themselves by name, such as those of a live mart.
@@ -43,6 +44,16 @@ def read_dimensions(spark: SparkSession, inputs: Inputs, *dimensions: Dimension)
     return {dimension: read_input(spark, inputs, dimension.table) for dimension in dimensions or DIMENSIONS}
 
 
+def as_sales(rows: DataFrame, column_names: Mapping[str, str]) -> DataFrame:
+    """The 17 sales columns under their declared names and types. Raises if one is missing.
+
+    `column_names` maps those of them that `rows` calls otherwise, apart from upper and lower case.
+    """
+    return rows.select(
+        *(F.col(column_names.get(field.name, field.name)).cast(field.dataType).alias(field.name) for field in SALE)
+    )
+
+
 def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     """The rows of any number of Parquet folders, even of none."""
     return spark.read.schema(schema).parquet(*paths) if paths else literal_rows(spark, [], schema)

@@ -6,9 +6,8 @@ from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.schema import SALE
+from tillstar.sources.inputs import as_sales
 
 
 def read_sales_table(
@@ -24,8 +23,8 @@ def read_sales_table(
     Spark splits a JDBC table by itself only on numbers and dates, so the ranges are given as `cuts`, for example the
     `up_to_id` values of `id_ranges`. `column_names` maps those sales columns that the database calls otherwise.
     """
-    names = {**{name: name for name in SALE.names}, **(column_names or {})}
-    predicates = range_predicates(names["transaction_id"], cuts)
+    names = column_names or {}
+    predicates = range_predicates(names.get("transaction_id", "transaction_id"), cuts)
     rows = spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties or {}))
     return as_sales(rows, names)
 
@@ -37,8 +36,3 @@ def range_predicates(column: str, cuts: Sequence[str]) -> list[str]:
         return ["1 = 1"]
     inner = [f"{column} > {lower} AND {column} <= {upper}" for lower, upper in pairwise(bounds)]
     return [f"{column} <= {bounds[0]}", *inner, f"{column} > {bounds[-1]}"]
-
-
-def as_sales(rows: DataFrame, column_names: Mapping[str, str]) -> DataFrame:
-    """The 17 sales columns under their declared names and types, from a table that may call some of them otherwise."""
-    return rows.select(*(F.col(column_names.get(c.name, c.name)).cast(c.dataType).alias(c.name) for c in SALE))

@@ -13,9 +13,11 @@ fails with `ConcurrentLoadError` instead of undoing the first.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,8 @@ from tillstar.sources.files import Folder
 from tillstar.sources.inputs import Inputs, input_path, read_folders, read_input
 from tillstar.sources.layout import Partition, TableFiles, partition_named, partitions_of, write_laid_out
 
+log = logging.getLogger(__name__)
+
 _RELEASE_FILE = "release.json"
 
 
@@ -198,16 +202,17 @@ class Warehouse:
         newest = self.release().number
         kept = (self.release(number) for number in range(max(newest - keep_releases, 0) + 1, newest + 1))
         read = {path for release in kept for files in release.files.values() for path in (files.location, *files.paths)}
-        needed = {path[:end] for path in read for end, char in enumerate(f"{path}/") if char == "/"}
+        needed = {folder for path in read for folder in _with_parents(path)}
 
-        def unused(name: str) -> list[str]:
+        def unused_within(name: str) -> list[str]:
+            """The folder itself if nothing in it is read, or else those of its partitions that were replaced since."""
             if self.root.child(name) not in needed:
                 return [self.root.child(name)]
-            return [path for inner in self.root.matching(f"{name}/*=*") for path in unused(inner)]
+            return [path for partition in self.root.matching(f"{name}/*=*") for path in unused_within(partition)]
 
-        versions = self.root.matching("[a-z]*/[0-9]*-*")
-        past = (name for name in versions if name.partition("/")[2] < _release_name(newest + 1))
-        return [path for name in past for path in unused(name)]
+        writes = self.root.matching("[a-z]*/[0-9]*-*")
+        past_writes = (name for name in writes if name.partition("/")[2] < _release_name(newest + 1))
+        return [path for name in past_writes for path in unused_within(name)]
 
     def add_release(self, release: Release, changed: Collection[str]) -> None:
         """Store the release, which is the moment it takes effect, and then bring the catalog in line with it."""
@@ -219,6 +224,7 @@ class Warehouse:
         content = {"database": self.database.name, "tables": tables, "notes": release.notes}
         self._releases.write_json(f"{staged}/{_RELEASE_FILE}", content)
         self._releases.reveal(staged, _release_name(release.number))
+        log.info("published release %d of %s, changing %s", release.number, self.root.path, ", ".join(changed))
         for name in changed:
             self.database.point(name, release.files.get(name))
 
@@ -250,3 +256,7 @@ def adopt_tables(warehouse: Warehouse, inputs: Inputs | None, tables: Iterable[T
 
 def _release_name(number: int) -> str:
     return f"{number:08d}"
+
+
+def _with_parents(path: str) -> Iterable[str]:
+    return accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}")

@@ -10,31 +10,26 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.frames import stack
-from tillstar.functions.dates import sale_order
 from tillstar.functions.sales import category_code
-from tillstar.operators.ordering import first_per_group
 from tillstar.operators.star import readable_fact
 from tillstar.operators.versions import latest_versions, newer_versions, with_stored_version
-from tillstar.plans.gold.dimension_loads import dimensions_of, stage_members, with_known_transactions
+from tillstar.plans.gold.dimension_loads import dimensions_of
+from tillstar.plans.gold.star_loads import NAMING_COLUMNS, stage_members, with_known_transactions
 from tillstar.plans.silver.loads import refresh_silver
 from tillstar.plans.silver.units_report import UNITS_LEDGER, read_units_report, update_units_report
 from tillstar.plans.versioned import stage_versions, stored_for
-from tillstar.schema import BIGINT, BRONZE, FACT, MEASURES, SILVER, TRANSACTION, Table, columns
+from tillstar.schema import BIGINT, FACT, MEASURES, SILVER, TRANSACTION, columns
 from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs
-from tillstar.sources.warehouse import Draft, Warehouse
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.arrivals import Feed
 from tillstar.streaming.replay import replay_bronze
 
 VERSIONED_FACT = replace(FACT, schema=columns(*FACT.schema, load_id=BIGINT))
 
-_NAMING_COLUMNS = ("store_id", "store_name", "sale_year", "sale_month", "sale_day", "transaction_id", "load_id")
-_STAR_COLUMNS = (*_NAMING_COLUMNS, "product_sku", "vendor_id", *MEASURES)
-NAMING_SALES = Table("store_naming_sales", columns(*(BRONZE.schema[name] for name in _NAMING_COLUMNS)))
+_STAR_COLUMNS = (*NAMING_COLUMNS, "product_sku", "vendor_id", *MEASURES)
 
 
 def silver_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
@@ -64,7 +59,7 @@ def upsert_star(warehouse: Warehouse, landed: DataFrame) -> None:
     draft = warehouse.draft()
     latest = latest_versions(landed.select(*_STAR_COLUMNS)).withColumn("product_category_code", category_code())
     sales = pin(with_known_transactions(latest, draft, landed))
-    keyed = stage_members(draft, sales, naming_stores=_stage_naming_sales(draft, sales))
+    keyed = stage_members(draft, sales)
 
     stored = stored_for(draft, VERSIONED_FACT, sales, TRANSACTION.key)
     changes = newer_versions(with_stored_version(keyed.select(*VERSIONED_FACT.schema.names), stored, TRANSACTION.key))
@@ -72,18 +67,6 @@ def upsert_star(warehouse: Warehouse, landed: DataFrame) -> None:
     draft.publish()
 
 
-def _stage_naming_sales(draft: Draft, sales: DataFrame) -> DataFrame:
-    """Keep each store's latest named sale, so that a late batch cannot bring an old name back.
-
-    A store that has never been named keeps a nameless sale, since it needs a member all the same.
-    """
-    candidates = stack([draft.read(NAMING_SALES), sales.select(*_NAMING_COLUMNS).dropna(subset=["store_id"])])
-    newest_named_first = [F.isnull("store_name"), sale_order().desc(), F.desc("load_id")]
-    latest = first_per_group(candidates, ["store_id"], newest_named_first, 1, "position")
-    draft.write(NAMING_SALES, latest.drop("position"))
-    return draft.read(NAMING_SALES)
-
-
 def stream_silver_upsert(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Replay bronze as a stream into an empty silver table.
 
