@@ -70,9 +70,9 @@ def test_price_index_equals_least_squares(spark, request, folder):
     np.testing.assert_allclose(found.price_index, expected, rtol=1e-8)
 
 
-@pytest.mark.parametrize("max_dense_months", [0, 1024])
-def test_price_index_follows_chains_and_leaves_other_months_null(spark, monkeypatch, max_dense_months):
-    monkeypatch.setattr(period_effects, "MAX_DENSE_MONTHS", max_dense_months)
+@pytest.mark.parametrize("max_links", [0, 20, 1000])
+def test_price_index_follows_chains_and_leaves_other_months_null(spark, monkeypatch, max_links):
+    monkeypatch.setattr(period_effects, "MAX_FETCHED_LINKS", max_links)
     prices = [("A", 1, 10), ("A", 2, 20), ("B", 2, 8), ("B", 3, 2), ("C", 4, 5), ("C", 5, 7), ("D", 6, 1)]
     rows = [
         sale(number, product_sku=sku, sale_year=2023, sale_month=month, revenue=price)

@@ -153,8 +153,14 @@ def test_overlaps_equal_the_matrix_product(spark, configure, tile_width):
 
 
 def test_fewer_distinct_profiles_than_clusters(spark):
-    profiles = [{"a": 1.0}, {"a": 1 / 3, "b": 2 / 3}, {"b": 1.0}] * 3
-    points = spark.createDataFrame(list(enumerate(profiles)), "id int, profile map<string,double>")
+    profiles = [[1.0, 0.0], [1 / 3, 2 / 3], [0.0, 1.0]] * 3
+    points = spark.createDataFrame(list(enumerate(profiles)), "id int, profile array<double>")
     found = cluster_profiles(points, "id", 5).collect()
     assert len({row.cluster for row in found}) == len({(row.id % 3, row.cluster) for row in found}) == 3
     assert max(row.distance for row in found) < 1e-12
+
+
+def test_no_cluster_is_empty_when_nearly_all_profiles_are_equal(spark):
+    profiles = [[0.5, 0.5]] * 200 + [[share, 1 - share] for share in (0.0, 0.4, 0.49, 0.499, 0.4999)]
+    points = spark.createDataFrame(list(enumerate(profiles)), "id int, profile array<double>")
+    assert cluster_profiles(points, "id", 5).select("cluster").distinct().count() == 5

@@ -1,89 +1,53 @@
-"""k-means over profiles of shares, with a result that depends on the profiles alone.
-
-MLlib's k-means draws its start per partition and may leave a cluster empty. Here the starts come from hashes of the ids
-and the means from exact sums, several starts are improved in the same passes, and an emptied cluster is seeded again.
-Only the centres leave the cluster.
-"""
+"""MLlib's k-means, run so that no cluster is empty and the result does not depend on how the input is split."""
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
+import math
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STARTS = 4
+from tillstar.scratch import pin
+
+STARTS = 3
 
-Centres = list[dict[str, float]]
+_MAX_SEEDS = 30
+_MAX_ITERATIONS = 1000
+_POINTS_PER_TASK = 10_000
 
 
 def cluster_profiles(points: DataFrame, id_column: str, clusters: int) -> DataFrame:
-    """Add `cluster` and `distance` to pinned points whose `profile` maps names to shares between 0 and 1.
+    """Add a `cluster` label and the `distance` from its centre to pinned points whose `profile` is an array of doubles.
 
     There are fewer than `clusters` clusters only if there are fewer distinct profiles. Each point ends up nearest to
     its own centre, and each centre is the mean of its points.
     """
-    starts = _seeded(points, id_column, [[] for _ in range(STARTS)], clusters)
-    clusters = len(starts[0])
-    seen, costs = [], []
-    while starts not in seen:
-        seen.append(starts)
-        moved, costs = _means(points, starts)
-        starts = _seeded(points, id_column, moved, clusters)
-    best = starts[costs.index(min(costs))]
-    return _nearest(points, [best]).select(*points.columns, "cluster", F.sqrt("gap").alias("distance"))
-
-
-def _nearest(points: DataFrame, starts: list[Centres]) -> DataFrame:
-    """One row per point and start, with the nearest `cluster` and the squared distance to it, `gap`."""
-
-    def gap(centre: Column) -> Column:
-        differences = F.map_zip_with("profile", centre, lambda _, own, mean: F.zeroifnull(own) - F.zeroifnull(mean))
-        return F.aggregate(F.map_values(differences), F.lit(0.0), lambda total, step: total + step * step)
-
-    all_centres = F.from_json(F.lit(json.dumps(starts, sort_keys=True)), "array<array<map<string,double>>>")
-    return (
-        points.select("*", F.posexplode(all_centres).alias("start", "centres"))
-        .withColumn("gaps", F.transform("centres", gap))
-        .withColumns({"gap": F.array_min("gaps"), "cluster": F.expr("array_position(gaps, array_min(gaps))")})
+    size, distinct = points.agg(F.count("*"), F.count_distinct("profile")).first()
+    if distinct <= clusters:
+        return points.withColumns({"cluster": F.to_json("profile"), "distance": F.lit(0.0)})
+
+    # MLlib draws its start per partition, so the points are first dealt out in a way that their ids alone decide.
+    dealt = points.repartition(math.ceil(size / _POINTS_PER_TASK), id_column).sortWithinPartitions(id_column)
+    vectors = pin(dealt.withColumn("features", array_to_vector(F.col("profile"))))
+    model = _best_fit(vectors, clusters)
+
+    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
+    squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return model.transform(vectors).select(
+        *points.columns, F.col("prediction").cast("string").alias("cluster"), distance.alias("distance")
     )
 
 
-def _seeded(points: DataFrame, id_column: str, starts: list[Centres], clusters: int) -> list[Centres]:
-    """Fill each start up with centres: the first with the farthest points, the others as in k-means++."""
-    while min(map(len, starts)) < clusters:
-        uniform = (F.pmod(F.xxhash64(id_column, "start", F.size("centres")), F.lit(2**32)) + 0.5) / 2**32
-        priority = F.coalesce("gap", F.lit(1.0)) / F.when(F.col("start") == 0, 1.0).otherwise(-F.log(uniform))
-        chosen = dict(
-            _nearest(points, starts)
-            .where((F.size("centres") < clusters) & ~F.equal_null("gap", F.lit(0.0)))
-            .groupBy("start")
-            .agg(F.max_by("profile", F.struct(priority, id_column)))
-            .collect()
-        )
-        if not chosen:
-            break
-        starts = [[*centres, chosen[start]] if start in chosen else centres for start, centres in enumerate(starts)]
-    return starts
-
-
-def _means(points: DataFrame, starts: list[Centres]) -> tuple[list[Centres], list[float]]:
-    """Move each centre to the mean of its points. A start's cost is its sum of squares, less a constant."""
-    exact_share = F.col("share").cast("decimal(18,17)")
-    sums = (
-        _nearest(points, starts)
-        .select("start", "cluster", F.posexplode("profile").alias("entry", "name", "share"))
-        .groupBy("start", "cluster", "name")
-        .agg(F.sum(exact_share).alias("total"), F.count_if(F.col("entry") == 0).alias("points"))
-    )
-    by_cluster = defaultdict(list)
-    for row in sorted(sums.collect()):
-        by_cluster[row.start, row.cluster].append(row)
-
-    moved, costs = [[] for _ in starts], [0.0 for _ in starts]
-    for (start, _), rows in by_cluster.items():
-        size = sum(row.points for row in rows)
-        moved[start].append({row.name: float(row.total / size) for row in rows})
-        costs[start] -= sum(float(row.total) ** 2 for row in rows) / size
-    return moved, costs
+def _best_fit(vectors: DataFrame, clusters: int) -> KMeansModel:
+    """The tightest of several fits. One that leaves a cluster empty does not count."""
+    k_means = KMeans(k=clusters, tol=1e-12, maxIter=_MAX_ITERATIONS)
+    fits = (k_means.setSeed(seed).fit(vectors) for seed in range(_MAX_SEEDS))
+    complete = (fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == clusters)
+    candidates = list(islice(complete, STARTS))
+    if not candidates:
+        raise RuntimeError(f"none of {_MAX_SEEDS} starts gave {clusters} clusters")
+    return min(candidates, key=lambda fit: fit.summary.trainingCost)

@@ -32,7 +32,7 @@ def broadcast_if_small(entries: DataFrame) -> DataFrame:
     sides of the join. Entries beyond the threshold are returned as they are, and joined by a shuffle.
     """
     size = entries.agg(_total_bytes(entries)).first()[0]
-    return F.broadcast(entries) if size <= _broadcast_threshold(entries.sparkSession) else entries
+    return F.broadcast(entries) if _fits_broadcast(entries.sparkSession, size) else entries
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -44,7 +44,7 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     keys = batch.select(key).dropna()
     lowest, highest, size = keys.agg(F.min(key), F.max(key), _total_bytes(keys)).first()
     in_span = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if size > _broadcast_threshold(stored.sparkSession):
+    if not _fits_broadcast(stored.sparkSession, size):
         return in_span
     return in_span.join(F.broadcast(keys), key, "left_semi").select(*stored.columns)
 
@@ -58,7 +58,8 @@ def _total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
+def _fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many bytes are within the session's threshold. Nothing at all fits even where broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+    return size <= max(int(number), 0) * 1024 ** _SIZE_UNITS.index(unit)

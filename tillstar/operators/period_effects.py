@@ -16,8 +16,8 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.overlap import column_overlaps
 from tillstar.scratch import pin
 
-# The links among up to this many months are fetched as a dense matrix. Beyond that they stay in Spark.
-MAX_DENSE_MONTHS = 1024
+# Up to this many links between months are fetched, enough for every pair in 85 years. Beyond that they stay in Spark.
+MAX_FETCHED_LINKS = 2**20
 _TOLERANCE = 1e-12
 _RIDGE = 1e-14
 
@@ -37,13 +37,9 @@ class MonthLinks:
     def __init__(self, cells: DataFrame, months: int):
         member_weight = F.sum("weight").over(Window.partitionBy("row"))
         links = column_overlaps(cells.withColumn("value", F.col("weight") / F.sqrt(member_weight)), months)
-        self._dense = None
-        if months <= MAX_DENSE_MONTHS:
-            found = links.toArrow()
-            self._dense = np.zeros((months, months))
-            self._dense[found["column"].to_numpy(), found["other"].to_numpy()] = found["overlap"].to_numpy()
-        else:
-            self._links = pin(links)
+        self._links = pin(links)
+        is_small = months**2 <= MAX_FETCHED_LINKS or self._links.count() <= MAX_FETCHED_LINKS
+        self._fetched = [column.to_numpy() for column in self._links.toArrow().columns] if is_small else None
         self.month_weights = self._times(np.ones(months))
 
     def linked_to(self, month: int) -> np.ndarray:
@@ -71,8 +67,10 @@ class MonthLinks:
         raise ConvergenceError("the month effects did not settle")
 
     def _times(self, vector: np.ndarray) -> np.ndarray:
-        if self._dense is not None:
-            return self._dense @ vector
+        """The matrix of links times a vector with one value per month."""
+        if self._fetched is not None:
+            months, others, overlaps = self._fetched
+            return np.bincount(others, overlaps * vector[months], minlength=len(vector))
         factors = per_month(self._links.sparkSession, "factor", vector)
         sums = lookup(self._links, factors, "column").groupBy("other").agg(F.sum(F.col("overlap") * F.col("factor")))
         months, totals = (column.to_numpy() for column in sums.toArrow().columns)

@@ -43,13 +43,17 @@ def vendor_groups(sales: DataFrame) -> DataFrame:
 
 def store_clusters(sales: DataFrame, clusters: int = STORE_CLUSTERS) -> DataFrame:
     """Cluster stores by the share of their sales in each category. Clusters are numbered by their lowest store."""
-    counts = F.map_from_entries(F.array_sort(F.collect_list(F.struct("category", "count"))))
-    shares = F.transform_values("counts", lambda _, count: count / F.col("sale_count"))
+    counts = pin(sales.groupBy("store_id", "category").count())
+    # The categories are the model's features: one entry each in every profile and every centre.
+    categories = sorted(row.category for row in counts.select("category").distinct().collect())
+    shares = F.transform(
+        F.lit(categories).cast("array<string>"),
+        lambda category: F.zeroifnull(F.try_element_at("counts", category)) / F.col("sale_count"),
+    )
+    by_category = F.map_from_entries(F.collect_list(F.struct("category", "count")))
     profiles = (
-        sales.groupBy("store_id", "category")
-        .count()
-        .groupBy("store_id")
-        .agg(F.sum("count").alias("sale_count"), counts.alias("counts"))
+        counts.groupBy("store_id")
+        .agg(F.sum("count").alias("sale_count"), by_category.alias("counts"))
         .select("store_id", "sale_count", shares.alias("profile"))
     )
     stores = cluster_profiles(pin(profiles), "store_id", clusters)

@@ -41,13 +41,13 @@ class Database:
             raise ValueError(f"{name} exists, but does not belong to the warehouse at {self.path}")
         return entry["location"]
 
-    def point(self, table: str, files: TableFiles | None) -> None:
-        """Make the name stand for `files`, or free it. A query sees the old folders or the new, never a mixture.
+    def point(self, table: str, files: TableFiles | None, location: str | None) -> None:
+        """Move the name from its present `location` to `files`, or free it.
 
-        The catalog cannot change several partitions at once, so a table that has any is set up under another name and
-        then renamed. For that instant the name is missing.
+        A query sees the old folders or the new, never a mixture. The catalog cannot change several partitions at once,
+        so a table that has any is set up under another name and then renamed. For that instant the name is missing.
         """
-        name, location = self.qualified(table), self.location(table)
+        name = self.qualified(table)
         if files is None:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         elif location == files.location:

@@ -182,7 +182,7 @@ class Warehouse:
         files = self.release().files.get(table.name)
         if files is None:
             raise LookupError(f"the warehouse at {self.root.path} has no table {table.name}")
-        self.database.point(table.name, files)
+        self.database.point(table.name, files, self.database.location(table.name))
         return self.database.read(table.name).drop(*files.levels)
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -216,17 +216,16 @@ class Warehouse:
 
     def add_release(self, release: Release, changed: Collection[str]) -> None:
         """Store the release, which is the moment it takes effect, and then bring the catalog in line with it."""
-        for name in changed:
-            # This raises if the name is someone else's, while nothing has happened yet.
-            self.database.location(name)
+        # This raises if a name is someone else's, while nothing has happened yet.
+        locations = {name: self.database.location(name) for name in changed}
         staged = Folder.staging_name()
         tables = {name: asdict(files) for name, files in release.files.items()}
         content = {"database": self.database.name, "tables": tables, "notes": release.notes}
         self._releases.write_json(f"{staged}/{_RELEASE_FILE}", content)
         self._releases.reveal(staged, _release_name(release.number))
         log.info("published release %d of %s, changing %s", release.number, self.root.path, ", ".join(changed))
-        for name in changed:
-            self.database.point(name, release.files.get(name))
+        for name, location in locations.items():
+            self.database.point(name, release.files.get(name), location)
 
     def _stored(self, number: int) -> dict:
         return self._releases.read_json(f"{_release_name(number)}/{_RELEASE_FILE}")
