@@ -27,6 +27,21 @@ def test_a_load_names_its_tables_and_reports_its_mark(spark, source, mart, capsy
     assert spark.table("cli_gold.fact_sales").count() == spark.table("cli_gold.silver_sales").count() == 410
 
 
+def test_csv_deliveries_reach_the_star(spark, tmp_path, capsys):
+    # The store, vendor and product are made up, as is the broken second record.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "july.csv").write_text(
+        "header\n"
+        "S1,V1,AB-1,25,2,TXN000000001,15,3,2024,1,North,Acme,Imaging,Brandy,0.1,Student,Online\n"
+        "S1,V1,AB-1,ten,1,TXN000000002,15,3,2024,1,North,Acme,Imaging,Brandy,0.1,Student,Online"
+    )
+    mart = str(tmp_path / "mart")
+    main(["ingest", "--deliveries", str(tmp_path / "in"), "--mart", mart, "--database", "cli_csv"])
+    assert "holds 1 sales, and the quarantine 1 lines" in capsys.readouterr().out
+    main(["load", "--mart", mart])
+    assert tuples(spark.sql("SELECT dim_product_key, revenue, units_sold FROM cli_csv.fact_sales")) == [(1, 25, 2)]
+
+
 def test_a_job_runs_on_a_data_folder(spark, odd_dir, tmp_path):
     main(["run", "star_integrity_audit", "--data-dir", odd_dir, "--output", str(tmp_path / "audit")])
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 4

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.csv_records import parse_records
 from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.merge import upsert
+from tillstar.operators.ordering import running_count, with_running
 from tillstar.operators.star import fact_rows
 from tillstar.operators.versions import latest_versions
 from tillstar.plans import reports
@@ -49,6 +50,12 @@ def test_an_upsert_splits_a_hot_stored_key(spark, hot_rows):
     assert "skew=true" in final_plan(upsert(hot_rows, spark.range(100).selectExpr("id AS key", "id AS value"), ["key"]))
 
 
+def test_a_running_total_gives_each_slice_of_a_hot_group_its_own_task(hot_rows):
+    running = with_running(hot_rows, ["value"], ["key"], rows=running_count())
+    sizes = running.where("rows > 0").groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in sizes.collect()) < 2 * 60_000 / 32
+
+
 def test_the_star_join_shuffles_sales_by_transaction_only_once(spark, like_a_cluster, data_dir):
     fact = fact_rows(latest_versions(read_input(spark, data_dir, BRONZE)), read_dimensions(spark, data_dir))
     assert final_plan(fact).count("Exchange hashpartitioning(transaction_id") == 2

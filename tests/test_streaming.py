@@ -15,7 +15,7 @@ from tillstar.schema import BRONZE, DIMENSIONS, FACT, FACT_KEYS, STORE
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.warehouse import Draft, open_warehouse
 from tillstar.streaming.arrivals import Feed, catch_up
-from tillstar.streaming.monitors import MEMBER_ALERTS
+from tillstar.streaming.monitors import MEMBER_ALERTS, member_alerts_writer
 from tillstar.streaming.upserts import units_report_writer, upsert_star
 
 pytestmark = pytest.mark.usefixtures("planned_once")
@@ -133,3 +133,15 @@ def test_a_bronze_folder_of_many_files_is_replayed_where_it_lies(spark, tmp_path
     assert tuples(report) == [(2024, "North", 1, 6)]
     assert open_warehouse(spark, str(tmp_path / "work")).release().number == 3
     assert not list(tmp_path.glob("work/streams/*/landing"))
+
+
+def test_a_stream_that_starts_over_does_not_take_its_first_batch_for_done(warehouse, tmp_path):
+    landing_folder, checkpoint = tmp_path / "landing", tmp_path / "checkpoint"
+    for attempt in (1, 2):
+        landing_folder.mkdir()
+        pq.write_table(arrow_table(BRONZE, [landing(attempt, vendor_id=f"V{attempt}")]), landing_folder / "a.parquet")
+        catch_up(member_alerts_writer(Feed(str(landing_folder), str(checkpoint)), warehouse))
+        for folder in (landing_folder, checkpoint):
+            folder.rename(f"{folder} of attempt {attempt}")
+    alerts = warehouse.table(MEMBER_ALERTS).where("dimension_name = 'vendor'").select("business_key", "batch_id")
+    assert tuples(alerts) == [("V1", 0), ("V2", 0)]

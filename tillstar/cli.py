@@ -1,4 +1,4 @@
-"""The command line: `python -m tillstar load | run | unused | list`."""
+"""The command line: `python -m tillstar ingest | load | run | unused | list`."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs import JOBS, SUBJECTS
 from tillstar.plans.gold.dimension_loads import Mode
+from tillstar.plans.ingest.csv_batches import CSV_QUARANTINE, SALES_TABLE, load_csv_batches
 from tillstar.plans.ingest.watermark import current_mark
 from tillstar.plans.mart.load import MartPaths, load_in_ranges, load_mart, mart_inputs
 from tillstar.schema import SALE_COLUMNS, SOURCE, WATERMARK
 from tillstar.session import build_session
-from tillstar.sources.inputs import Inputs, as_sales
+from tillstar.sources.inputs import Inputs, as_sales, read_input
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -38,11 +39,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description="An incremental retail-sales mart on Spark.")
     commands = parser.add_subparsers(required=True)
 
+    ingest = commands.add_parser("ingest", help="add CSV deliveries to the operational table that a mart keeps itself")
+    ingest.add_argument("--deliveries", required=True, help="a folder of new CSV files")
+    ingest.add_argument("--mart", required=True, help="the folder that holds bronze and the warehouse")
+    ingest.set_defaults(command=_ingest)
+
     load = commands.add_parser("load", help="bring a mart up to date with the operational sales table")
-    load.add_argument("--source", required=True, help="the operational table, as Parquet")
     load.add_argument("--mart", required=True, help="the folder that holds bronze and the warehouse")
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.AUTO.value)
-    load.add_argument("--database", help="the catalog database in which the tables are named; later loads remember it")
     portion = load.add_mutually_exclusive_group()
     portion.add_argument("--up-to", help="leave the sales above this transaction id to a later load")
     portion.add_argument("--ranges", type=_positive, help="take the source in this many resumable loads of equal size")
@@ -53,12 +57,14 @@ def _parser() -> argparse.ArgumentParser:
     tables = run.add_mutually_exclusive_group(required=True)
     tables.add_argument("--data-dir", help="a folder with the input tables, each as <name>.parquet")
     tables.add_argument("--mart", help="a mart whose bronze and newest release are the input tables")
-    run.add_argument("--source", help="with --mart: the operational table, for the jobs that read it")
     run.add_argument("--work-dir", help="where the job keeps its tables; give the mart's folder to change the mart")
     run.add_argument("--output", help="a new folder for the result, as Parquet; without it, the first rows are shown")
     run.set_defaults(command=_run)
 
+    for command in (ingest, load):
+        command.add_argument("--database", help="the catalog database for the mart's tables; it is remembered")
     for command in (load, run):
+        command.add_argument("--source", help="the operational table as Parquet, unless the mart keeps it itself")
         command.add_argument(
             "--column",
             type=_column_name,
@@ -90,11 +96,19 @@ def _column_name(text: str) -> tuple[str, str]:
     return ours, theirs
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), MartPaths.under(options.mart).warehouse, options.database)
+    load_csv_batches(warehouse, options.deliveries)
+    release = warehouse.release()
+    sales, refused = (release.read(table).count() for table in (SALES_TABLE, CSV_QUARANTINE))
+    print(f"the operational table now holds {sales} sales, and the quarantine {refused} lines")
+
+
 def _load(options: argparse.Namespace) -> None:
     if options.ranges and options.mode == Mode.INITIAL:
         raise UsageError("--ranges adds to a mart or starts a new one; it cannot replace one")
-    source = _source(build_session(), options)
-    paths = MartPaths.under(options.mart, options.database)
+    spark, paths = build_session(), MartPaths.under(options.mart, options.database)
+    source = _source(spark, options) if options.source else read_input(spark, mart_inputs(spark, paths), SOURCE)
     if options.ranges:
         warehouse = load_in_ranges(source, paths, options.ranges)
     else:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillstar.frames import literal_rows
 from tillstar.operators.joins import lookup
-from tillstar.schema import BIGINT, columns
 from tillstar.scratch import pin
 
 Order = Sequence[Column | str]
@@ -55,16 +54,20 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     sliced = _sorted_slices(rows, order)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    start = F.lit(list(starts))[F.col(_SLICE)]
-    return sliced.withColumn(name, (start + F.col(_ROW)).cast(BIGINT)).drop(_SLICE, _ROW)
+    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{_SLICE}] + {_ROW}")
+    return sliced.withColumn(name, number).drop(_SLICE, _ROW)
 
 
 def with_running(rows: DataFrame, order: Order, /, within: Sequence[str] = (), **measures: Running) -> DataFrame:
     """Add a column per measure: its aggregate over the same `within` group, up to and including this row."""
     sliced = _sorted_slices(rows, [*within, *order])
     so_far = Window.partitionBy(_SLICE, *within).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns({name: measure.aggregate.over(so_far) for name, measure in measures.items()})
-    joined = lookup(local, F.broadcast(_carried_into_slices(sliced, within, measures)), [_SLICE, *within])
+    carries, slices = _carried_into_slices(sliced, within, measures)
+    # Left to itself, the window would hash the slices, and some tasks would get several of them.
+    local = sliced.repartitionById(slices, _SLICE).withColumns(
+        {name: measure.aggregate.over(so_far) for name, measure in measures.items()}
+    )
+    joined = lookup(local, F.broadcast(carries), [_SLICE, *within])
     totals = [
         F.coalesce(measure.combine_columns(F.col(name), F.col(f"_carried_{name}")), name).alias(name)
         for name, measure in measures.items()
@@ -97,19 +100,26 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def _carried_into_slices(sliced: DataFrame, within: Sequence[str], measures: dict[str, Running]) -> DataFrame:
-    """At most one row per slice: the group that was open when the slice began, and that group's results until then."""
+def _carried_into_slices(
+    sliced: DataFrame, within: Sequence[str], measures: dict[str, Running]
+) -> tuple[DataFrame, int]:
+    """The group that was open when each slice began, with its results until then; and the number of slices.
+
+    That is at most one row per slice, which bounds both what is collected here and what is then broadcast.
+    """
     carried = [f"_carried_{name}" for name in measures]
     per_group = sliced.groupBy(_SLICE, *within).agg(
         F.max(_ROW).alias(_ROW), *(measure.aggregate.alias(name) for name, measure in zip(carried, measures.values()))
     )
     last_groups = per_group.groupBy(_SLICE).agg(*(F.max_by(name, _ROW).alias(name) for name in [*within, *carried]))
+    endings = sorted(last_groups.collect(), key=lambda row: row[_SLICE])
 
     carries, open_group, totals = [], None, []
-    for ending, following in pairwise(sorted(last_groups.collect(), key=lambda row: row[_SLICE])):
+    for ending, following in pairwise(endings):
         group, own = [ending[name] for name in within], [ending[name] for name in carried]
         if group == open_group:
             own = [measure.combine_values(*pair) for measure, pair in zip(measures.values(), zip(totals, own))]
         open_group, totals = group, own
         carries.append((following[_SLICE], *group, *totals))
-    return literal_rows(sliced.sparkSession, carries, columns(*last_groups.schema))
+    slices = endings[-1][_SLICE] + 1 if endings else 1
+    return literal_rows(sliced.sparkSession, carries, last_groups.schema), slices

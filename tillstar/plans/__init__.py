@@ -2,6 +2,7 @@
 
 Each module has functions on DataFrames or on a warehouse, for use in your own code, and ready-made jobs of the form
 `job(spark, inputs)`. `inputs` is a folder of Parquet tables, or a mapping of table names to DataFrames. Jobs that write
-also take `work_dir`; given the same one again, they carry on from what they stored there.
+also take `work_dir`. Given the same one again, they carry on from the tables that they stored there; those that write
+a plain folder, such as an export, refuse to overwrite it.
 The `.sql` file named after a job states its result in plain SQL; the tests hold the job against it.
 """

@@ -20,7 +20,7 @@ from tillstar.plans.ingest.extract import id_ranges, land_above_mark, land_sales
 from tillstar.plans.ingest.watermark import SEED_MARK, current_mark, stage_mark
 from tillstar.plans.silver.loads import compare_with_silver, real_changes
 from tillstar.plans.versioned import stage_versions
-from tillstar.schema import BRONZE, DIMENSION_TABLES, FACT, SILVER, SOURCE, STAR_TABLES, WATERMARK
+from tillstar.schema import BRONZE, DIMENSION_TABLES, FACT, SILVER, SOURCE, STAR_TABLES, WATERMARK, Table
 from tillstar.scratch import pin, work_folder
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.files import ConcurrentLoadError
@@ -120,11 +120,11 @@ def read_mart(warehouse: Warehouse, *attributes: str) -> DataFrame:
 
 
 def mart_inputs(spark: SparkSession, paths: MartPaths) -> dict[str, DataFrame]:
-    """Bronze, and the star and the mark of the newest release, as the inputs of any audit, report or model."""
+    """Bronze and the tables of the newest release, as the inputs of any audit, report or model."""
     release = Warehouse(spark, paths.warehouse, paths.database).release()
     if release.number == 0:
         raise FileNotFoundError(f"nothing has been published at {paths.warehouse}")
-    tables = {table.name: release.read(table) for table in (*STAR_TABLES, WATERMARK)}
+    tables = {name: release.read(Table(name)) for name in release.files}
     return {**tables, BRONZE.name: Bronze(spark, paths.bronze).read()}
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillstar.schema import BRONZE
+from tillstar.sources.files import Folder
 from tillstar.sources.warehouse import Draft
 
 # Spark would silently pass over a file that is a week older than the newest. Here no delivery is ever too late.
@@ -43,9 +44,13 @@ class Feed:
         """
         return stream.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(handle)
 
+    def stream_id(self, spark: SparkSession) -> str:
+        """The id of the started stream. One whose checkpoint was lost gets another, as its batches start from 0."""
+        return Folder(spark, self.checkpoint).read_json("metadata")["id"]
+
     def claim_batch(self, draft: Draft, batch_id: int) -> bool:
         """Note the batch in the draft; false if a published release already includes it."""
-        note = f"last batch of {self.checkpoint}"
+        note = f"last batch of stream {self.stream_id(draft.spark)}"
         if batch_id <= draft.notes.get(note, -1):
             return False
         draft.notes[note] = batch_id

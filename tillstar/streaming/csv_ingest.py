@@ -37,10 +37,9 @@ def csv_ingest_writer(feed: Feed, bronze: Bronze, warehouse: Warehouse) -> DataS
 
     Bronze and the warehouse each remember the last batch that they took, so a stop between the two repeats nothing.
     """
-    origin = f"csv stream {feed.checkpoint}"
 
     def land(records: DataFrame, batch_id: int) -> None:
-        load_id = bronze.last_load_id() + 1
+        load_id, origin = bronze.last_load_id() + 1, f"csv stream {feed.stream_id(warehouse.spark)}"
         receipt = bronze.last_receipt(origin)
         if receipt is None or receipt["batch_id"] < batch_id:
             bronze.land(accepted(records), load_id, origin, batch_id=batch_id)
