@@ -6,7 +6,6 @@ from pyspark.errors import AnalysisException
 from tests.support import assert_same_rows, tuples
 from tillstar.cli import main
 from tillstar.jobs import JOBS
-from tillstar.sources.inputs import MissingInputError
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +46,13 @@ def test_a_job_runs_on_a_data_folder(spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 4
 
 
+@pytest.mark.parametrize(("given", "stores"), [("ST10042", ["ST10042"]), ("'#7','ST10042'", ["#7", "ST10042"])])
+def test_a_job_takes_parameters(spark, odd_dir, tmp_path, given, stores):
+    output = str(tmp_path / "found")
+    main(["run", "store_sales_lookup", "--data-dir", odd_dir, "--set", f"store_ids={given}", "--output", output])
+    assert tuples(spark.read.parquet(output).select("store_id").distinct()) == [(store,) for store in stores]
+
+
 def test_an_audit_runs_on_a_mart(spark, source, mart, tmp_path):
     main(["run", "layer_coverage_audit", "--mart", mart, "--source", source, "--output", str(tmp_path / "audit")])
     totals = spark.read.parquet(str(tmp_path / "audit")).groupBy().sum("source_sales", "landed_sales", "loaded_sales")
@@ -76,9 +82,10 @@ def test_a_source_with_other_column_names_is_refused_until_they_are_given(spark,
     assert_same_rows(spark.read.parquet(str(tmp_path / "found")), expected)
 
 
-def test_a_job_names_the_table_that_it_lacks(mart):
-    with pytest.raises(MissingInputError, match="source_sales"):
+def test_a_job_names_the_table_that_it_lacks(mart, capsys):
+    with pytest.raises(SystemExit, match="2"):
         main(["run", "store_daily_trend", "--mart", mart])
+    assert "needs the table source_sales" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(
@@ -88,6 +95,7 @@ def test_a_job_names_the_table_that_it_lacks(mart):
         "run store_daily_trend --data-dir in --source sales",
         "load --source sales --mart out --mode initial --ranges 4",
         "load --source sales --mart out --column Day=sale_day",
+        "run store_sales_lookup --data-dir in --set stores=ST10042",
         "unused --mart out --keep 0",
     ],
 )

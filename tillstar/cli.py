@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import logging
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from tillstar.plans.ingest.watermark import current_mark
 from tillstar.plans.mart.load import MartPaths, load_in_ranges, load_mart, mart_inputs
 from tillstar.schema import SALE_COLUMNS, SOURCE, WATERMARK
 from tillstar.session import build_session
-from tillstar.sources.inputs import Inputs, as_sales, read_input
+from tillstar.sources.inputs import Inputs, MissingInputError, as_sales, read_input
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except UsageError as error:
+    except (UsageError, MissingInputError, FileNotFoundError) as error:
         parser.error(str(error))
 
 
@@ -59,6 +60,14 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--mart", help="a mart whose bronze and newest release are the input tables")
     run.add_argument("--work-dir", help="where the job keeps its tables; give the mart's folder to change the mart")
     run.add_argument("--output", help="a new folder for the result, as Parquet; without it, the first rows are shown")
+    run.add_argument(
+        "--set",
+        type=_job_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, as plain text or a Python literal: category=Audio, first=2024,1,31",
+    )
     run.set_defaults(command=_run)
 
     for command in (ingest, load):
@@ -96,6 +105,14 @@ def _column_name(text: str) -> tuple[str, str]:
     return ours, theirs
 
 
+def _job_parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
+
+
 def _ingest(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), MartPaths.under(options.mart).warehouse, options.database)
     load_csv_batches(warehouse, options.deliveries)
@@ -119,13 +136,19 @@ def _load(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    if options.work_dir and "work_dir" not in inspect.signature(job).parameters:
-        raise UsageError(f"{options.job} writes no tables, so it takes no --work-dir")
+    _spark, _tables, *offered = inspect.signature(job).parameters
+    parameters = dict(options.set)
+    if unknown := sorted(parameters.keys() - offered):
+        raise UsageError(f"{options.job} has no parameter {unknown[0]}; it has {', '.join(offered) or 'none'}")
+    if options.work_dir:
+        if "work_dir" not in offered:
+            raise UsageError(f"{options.job} writes no tables, so it takes no --work-dir")
+        parameters["work_dir"] = options.work_dir
     if options.source and not options.mart:
         raise UsageError("--source goes with --mart; a data folder has its own operational table")
+
     spark = build_session()
-    storage = {"work_dir": options.work_dir} if options.work_dir else {}
-    result = job(spark, _inputs(spark, options), **storage)
+    result = job(spark, _inputs(spark, options), **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -38,9 +38,9 @@ def between_days(sales: DataFrame, first: Day, last: Day) -> DataFrame:
     return sales.where(within("sale_year", "sale_month") & within("sale_year", "sale_month", "sale_day"))
 
 
-def of_stores(sales: DataFrame, store_ids: Collection[str]) -> DataFrame:
+def of_stores(sales: DataFrame, store_ids: Collection[str] | str) -> DataFrame:
     """The sales of some stores. On what `write_clustered` wrote, Parquet statistics skip the other stores' rows."""
-    return sales.where(F.col("store_id").isin(list(store_ids)))
+    return sales.where(F.col("store_id").isin([store_ids] if isinstance(store_ids, str) else list(store_ids)))
 
 
 def by_category_and_channel(sales: DataFrame, category: str, channel: str) -> DataFrame:
@@ -71,7 +71,7 @@ def date_layout_lookup(
 
 
 def store_sales_lookup(
-    spark: SparkSession, inputs: Inputs, store_ids: Collection[str] = ("ST10001", "ST10042")
+    spark: SparkSession, inputs: Inputs, store_ids: Collection[str] | str = ("ST10001", "ST10042")
 ) -> DataFrame:
     """Fetch every sale of the given stores."""
     return of_stores(read_input(spark, inputs, SOURCE), store_ids)

@@ -57,8 +57,12 @@ def refresh_silver(warehouse: Warehouse, landed: DataFrame, table: Table = SILVE
     must be stored, to shut out versions in between that are still on their way.
     """
     draft = warehouse.draft()
-    compared = compare_with_silver(draft, landed, table)
-    changes = real_changes(compared) if loads_in_order else newer_versions(compared)
+    if loads_in_order:
+        changes = real_changes(compare_with_silver(draft, landed, table))
+    else:
+        # Of a stored sale, only its load and what decides its partition matter here.
+        stored = stored_for(draft, table, landed).select("transaction_id", "load_id", "sale_year", "sale_month")
+        changes = newer_versions(with_stored_version(to_silver(landed), stored))
     stage_versions(draft, table, pin(changes) if draft.has(table) else changes)
     draft.publish()
 

@@ -185,6 +185,11 @@ class Warehouse:
         self.database.point(table.name, files, self.database.location(table.name))
         return self.database.read(table.name).drop(*files.levels)
 
+    def restore_names(self) -> None:
+        """Name every published table in the catalog, as is needed in each new session that has no metastore."""
+        for name, files in self.release().files.items():
+            self.database.point(name, files, self.database.location(name))
+
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create or replace one table, and return it read by its name."""
         draft = self.draft()
