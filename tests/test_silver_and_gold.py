@@ -12,7 +12,14 @@ from tillstar.plans import gold
 from tillstar.plans.gold.dimension_loads import Mode, load_dimensions
 from tillstar.plans.gold.extensions import widen_dimensions
 from tillstar.plans.gold.fact_loads import HELD_BACK, load_fact
-from tillstar.plans.gold.repairs import MERGED_STORE_KEYS, REMOVED_FACT_ROWS, STILL_BROKEN, key_map_table
+from tillstar.plans.gold.repairs import (
+    MERGED_STORE_KEYS,
+    REMOVED_FACT_ROWS,
+    RETIRED_MEMBERS,
+    STILL_BROKEN,
+    key_map_table,
+    retire_unused_members,
+)
 from tillstar.plans.silver.loads import MONTHLY_SILVER, append_new_sales, refresh_silver
 from tillstar.schema import BRONZE, DIMENSIONS, FACT, PRODUCT, SHARED_DIMENSIONS, SILVER, STORE, VENDOR
 from tillstar.sources.inputs import read_input
@@ -37,6 +44,7 @@ def sales(spark):
         gold.fact_source_sync,
         gold.dim_store_duplicate_repair,
         gold.surrogate_key_compaction,
+        gold.unused_member_cleanup,
         gold.fact_column_backfill,
         gold.dimension_attribute_backfill,
     ],
@@ -161,6 +169,16 @@ def test_doubled_stores_are_merged_and_mapped(spark, odd_dir, tmp_path):
     assert_same_rows(warehouse.table(MERGED_STORE_KEYS), run_sql(odd_dir, moves))
 
 
+def test_the_key_of_a_retired_member_is_not_given_out_again(warehouse, sales):
+    first = sales(landing(1))
+    load_dimensions(warehouse, DIMENSIONS, sales(*(landing(number, vendor_id=f"V{number}") for number in (1, 2, 3))))
+    load_fact(warehouse, first)
+    retire_unused_members(warehouse, first)
+    load_dimensions(warehouse, [VENDOR], sales(landing(4, vendor_id="V4")))
+    assert tuples(warehouse.table(VENDOR.table)) == [(1, "V1"), (3, "V3"), (4, "V4")]
+    assert tuples(warehouse.table(RETIRED_MEMBERS)) == [("transaction", txn(2), 2), ("vendor", "V2", 2)]
+
+
 def test_key_maps_lead_from_the_old_dimensions_to_the_new(spark, odd_dir, tmp_path):
     gold.surrogate_key_compaction(spark, odd_dir, str(tmp_path))
     warehouse = open_warehouse(spark, str(tmp_path))

@@ -20,6 +20,7 @@ from tillstar.plans.gold.repairs import (
     fact_missing_key_repair,
     fact_source_sync,
     surrogate_key_compaction,
+    unused_member_cleanup,
 )
 
 __all__ = [
@@ -39,4 +40,5 @@ __all__ = [
     "fact_source_sync",
     "store_name_history",
     "surrogate_key_compaction",
+    "unused_member_cleanup",
 ]

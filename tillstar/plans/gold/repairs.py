@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.frames import stack
+from tillstar.functions.sales import member_of
 from tillstar.operators.dimensions import key_index
 from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.star import Dimensions, with_keys, with_members
 from tillstar.parallel import side_by_side
-from tillstar.plans.gold.dimension_loads import dimensions_of
+from tillstar.plans.gold.dimension_loads import dimensions_of, greatest_stored_key
 from tillstar.schema import (
     APPENDED,
+    BRONZE,
     BUSINESS_KEYS,
     DIMENSIONS,
     FACT,
@@ -35,6 +37,7 @@ from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 STILL_BROKEN = Table("fact_broken_keys")
 REMOVED_FACT_ROWS = Table("fact_removed_rows", layout=APPENDED)
 MERGED_STORE_KEYS = Table("dim_store_merged_keys", layout=APPENDED)
+RETIRED_MEMBERS = Table("retired_members", layout=APPENDED)
 
 
 def key_map_table(dimension: Dimension) -> Table:
@@ -135,6 +138,29 @@ def merge_doubled_stores(warehouse: Warehouse) -> None:
     draft.publish()
 
 
+def retire_unused_members(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Take the members out of the dimensions that no fact row points to and no landed row names, and log them.
+
+    The member with a dimension's greatest key always stays, or the next load would give that key out a second time.
+    """
+    draft = warehouse.draft()
+    fact = draft.read(FACT)
+
+    def retire(dimension: Dimension) -> DataFrame:
+        members, key = draft.read(dimension.table), dimension.key
+        unused = pin(
+            members.where(F.col(key) < greatest_stored_key(draft, dimension))
+            .join(fact.select(key).distinct(), key, "left_anti")
+            .join(landed.select(dimension.business_key).distinct(), dimension.business_key, "left_anti")
+        )
+        draft.write(dimension.table, members.join(broadcast_if_small(unused.select(key)), key, "left_anti"))
+        return unused.select(*member_of(dimension), F.col(key).alias("member_key"))
+
+    retired = side_by_side(warehouse.spark, *(partial(retire, dimension) for dimension in DIMENSIONS))
+    draft.append(RETIRED_MEMBERS, stack(retired))
+    draft.publish()
+
+
 def compact_keys(warehouse: Warehouse) -> None:
     """Renumber every dimension from 1 in the order of its old keys, and carry the new keys into the fact.
 
@@ -188,6 +214,16 @@ def dim_store_duplicate_repair(spark: SparkSession, inputs: Inputs, work_dir: st
     return with_members(warehouse.table(FACT), {STORE: warehouse.table(STORE.table)})
 
 
+def unused_member_cleanup(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
+    """Retire the dimension members that have neither a fact row nor a landed sale, so that they stop filling reports.
+
+    Returns the log of retired members, each with the key that it had. No other key changes, and none is reused.
+    """
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
+    retire_unused_members(warehouse, read_input(spark, inputs, BRONZE))
+    return warehouse.table(RETIRED_MEMBERS)
+
+
 def surrogate_key_compaction(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Make the sparse keys of all four dimensions dense, keeping their order.
 

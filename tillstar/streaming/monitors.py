@@ -1,4 +1,9 @@
-"""Watching landings as they arrive: their volume and completeness, and members that the dimensions do not know."""
+"""Watching landings as they arrive: their volume and completeness, and members that the dimensions do not know.
+
+Both monitors add each batch to a small table, and note the batch in the same release so that it is added only once.
+No window ever closes, so no row is too late. Spark's state store would commit a file for every shuffle partition in
+every batch to hold the same few rows.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,7 @@ from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.functions.rules import NOT_NULL
 from tillstar.functions.sales import member_of
 from tillstar.parallel import side_by_side
-from tillstar.schema import APPENDED, BIGINT, DATE, MONEY_TOTAL, SHARED_DIMENSIONS, TEXT, Table, columns
+from tillstar.schema import APPENDED, BIGINT, DATE, INT, MONEY_TOTAL, SHARED_DIMENSIONS, TEXT, Table, columns
 from tillstar.scratch import pin, work_folder
 from tillstar.sources.inputs import Inputs
 from tillstar.sources.warehouse import Release, Warehouse, open_warehouse
@@ -34,34 +39,39 @@ _CHECKED_COLUMNS = [*(dimension.business_key for dimension in SHARED_DIMENSIONS)
 
 
 def landing_monitor_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
-    """Publish rows, incomplete rows and revenue for every seven-day window after each batch.
+    """Add each batch to the published figures of its seven-day windows."""
+
+    def add(landed: DataFrame, batch_id: int) -> None:
+        draft = warehouse.draft()
+        if feed.claim_batch(draft, batch_id):
+            windows = stack([draft.read(LANDING_WINDOWS), window_figures(landed)])
+            draft.write(LANDING_WINDOWS, _figures_by(windows, "window_start"))
+            draft.publish()
+
+    return feed.each_batch(feed.landed_rows(warehouse.spark), add)
+
 
-    The stream's state is one row per day of landing, so it needs no watermark and no row is ever too late. Days are
-    spread over their windows only for publishing; a sliding window in the stream would copy every row seven times.
+def window_figures(landed: DataFrame) -> DataFrame:
+    """What each day of landing adds to each of its windows.
+
+    Days are totalled first and spread over the windows afterwards; a sliding window would copy every row seven times.
     """
-    days = (
-        feed.landed_rows(warehouse.spark)
-        .groupBy(F.col("loaded_at").cast(DATE).alias("day"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.expr(NOT_NULL.broken)).alias("incomplete"),
-            F.sum("revenue").alias("revenue"),
-        )
+    rows = landed.select(
+        F.col("loaded_at").cast(DATE).alias("day"),
+        F.lit(1).alias("row_count"),
+        F.expr(NOT_NULL.broken).cast(INT).alias("incomplete_rows"),
+        F.col("revenue").alias("landed_revenue"),
     )
+    starts = F.array(*(F.date_sub("day", days) for days in range(WINDOW_DAYS)))
+    return _figures_by(rows, "day").withColumn("window_start", F.explode(starts)).drop("day")
 
-    def publish(all_days: DataFrame, _: int) -> None:
-        windows = (
-            all_days.withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))
-            .groupBy(F.date_sub("day", F.col("days_in")).alias("window_start"))
-            .agg(
-                whole_total("rows").alias("row_count"),
-                whole_total("incomplete").alias("incomplete_rows"),
-                money_total().alias("landed_revenue"),
-            )
-        )
-        warehouse.save(LANDING_WINDOWS, windows)
 
-    return feed.each_batch(days, publish).outputMode("complete")
+def _figures_by(figures: DataFrame, key: str) -> DataFrame:
+    return figures.groupBy(key).agg(
+        whole_total("row_count").alias("row_count"),
+        whole_total("incomplete_rows").alias("incomplete_rows"),
+        money_total("landed_revenue").alias("landed_revenue"),
+    )
 
 
 def member_alerts_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
