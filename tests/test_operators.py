@@ -82,8 +82,14 @@ def test_lookup_keeps_every_row_and_matches_null_with_null(spark):
 def test_narrowing_keeps_every_row_that_a_batch_can_match(spark, configure, threshold, kept):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     stored, batch = spark.range(10), spark.sql("VALUES (6), (3), (3), (NULL) AS t(id)")
-    assert tuples(narrow_to(stored, batch, "id")) == [(key,) for key in kept]
-    assert narrow_to(stored, batch.where("id IS NULL"), "id").isEmpty()
+    assert tuples(narrow_to(stored, batch, "id", F.expr("id div 10"))) == [(key,) for key in kept]
+    assert narrow_to(stored, batch.where("id IS NULL"), "id", F.expr("id div 10")).isEmpty()
+
+
+def test_the_few_old_keys_of_a_large_batch_sift_a_long_history(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    stored, batch = spark.range(10_005), spark.range(10_004, 11_000).union(spark.sql("VALUES (7), (7), (-3)"))
+    assert tuples(narrow_to(stored, batch, "id", F.expr("id div 10"))) == [(7,), (10_004,)]
 
 
 def test_only_new_and_different_rows_count_as_changes(spark):

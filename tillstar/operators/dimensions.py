@@ -9,6 +9,7 @@ from tillstar.functions.dates import sale_order
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import Dimension
+from tillstar.scratch import pin
 
 
 def latest_value(name: str) -> Column:
@@ -34,6 +35,9 @@ def new_members(members: DataFrame, stored: DataFrame, dimension: Dimension, aft
     """The members that `stored` lacks, keyed without gaps from `after_key` + 1 in the order of their business keys."""
     known = key_index(stored, dimension).select(dimension.business_key)
     unknown = members.join(known, dimension.business_key, "left_anti")
+    if dimension.large:
+        # Sorting reads its input twice, and this join is too large to be run again.
+        unknown = pin(unknown)
     keyed = number_rows(unknown, [dimension.business_key], dimension.key, after=after_key)
     return keyed.select(dimension.key, *members.columns)
 

@@ -8,6 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.scratch import pin
+
+# Up to this many stored rows per row of a batch, shuffling them costs little more than shuffling the batch.
+_LONG_HISTORY = 4
+
 _BYTES_PER_FIELD = 8
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -35,16 +40,25 @@ def broadcast_if_small(entries: DataFrame) -> DataFrame:
     return F.broadcast(entries) if _fits_broadcast(entries.sparkSession, size) else entries
 
 
-def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The `stored` rows that share their `key` with a row of `batch`, and perhaps some more, found without a shuffle.
+def narrow_to(stored: DataFrame, batch: DataFrame, key: str, stretch: Column) -> DataFrame:
+    """The `stored` rows that share their `key` with a row of `batch`, and perhaps some more, without shuffling them.
 
     Transaction ids and keys rise with time, so the batch's span of them lets Parquet statistics skip older files.
     If the batch's keys measure within the broadcast threshold, they also sift what is left during the scan.
+
+    One old correction can make a large batch span all of history. Most of its keys are new, though, and lie where no
+    stored key does. So the keys are then first reduced to those in a `stretch` (a coarser key) that holds stored rows.
     """
-    keys = batch.select(key).dropna()
-    lowest, highest, size = keys.agg(F.min(key), F.max(key), _total_bytes(keys)).first()
+    spark, keys = stored.sparkSession, batch.select(key).dropna()
+    lowest, highest, count, size = keys.agg(F.min(key), F.max(key), F.count("*"), _total_bytes(keys)).first()
     in_span = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if not _fits_broadcast(stored.sparkSession, size):
+
+    if not _fits_broadcast(spark, size) and in_span.count() > _LONG_HISTORY * count:
+        occupied = in_span.select(stretch.alias("_stretch")).distinct()
+        keys = pin(lookup(keys.withColumn("_stretch", stretch), occupied, "_stretch", "left_semi").select(key))
+        size = keys.agg(_total_bytes(keys)).first()[0]
+
+    if not _fits_broadcast(spark, size):
         return in_span
     return in_span.join(F.broadcast(keys), key, "left_semi").select(*stored.columns)
 

@@ -11,7 +11,7 @@ from tillstar.functions.aggregates import money_total
 from tillstar.operators.ordering import number_rows
 from tillstar.plans.ingest.watermark import current_mark, stage_mark
 from tillstar.schema import SOURCE, WATERMARK
-from tillstar.scratch import work_folder
+from tillstar.scratch import pin, work_folder
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.warehouse import Warehouse, open_warehouse
@@ -83,11 +83,13 @@ def id_ranges(source: DataFrame, count: int = EXTRACT_RANGES) -> DataFrame:
     """Cut the ids into `count` ranges (after_id, up_to_id] whose sizes differ by at most one, with control totals."""
     numbered = number_rows(source.select("transaction_id", "revenue"), ["transaction_id"], "position")
     range_no = F.expr(f"1 + {count} * (position - 1) div {max(numbered.count(), 1)}").cast("int")
-    ranges = numbered.groupBy(range_no.alias("range_no")).agg(
-        F.max("transaction_id").alias("up_to_id"),
-        F.count("*").alias("sale_count"),
-        money_total().alias("total_revenue"),
-        F.max("position").alias("last_position"),
+    ranges = pin(
+        numbered.groupBy(range_no.alias("range_no")).agg(
+            F.max("transaction_id").alias("up_to_id"),
+            F.count("*").alias("sale_count"),
+            money_total().alias("total_revenue"),
+            F.max("position").alias("last_position"),
+        )
     )
     ends = ranges.select(F.struct(*ranges.columns).alias("lower"))
     follows = F.col("last_position") - F.col("sale_count") == F.col("lower.last_position")

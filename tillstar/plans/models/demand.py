@@ -125,7 +125,7 @@ def recommend_products(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFr
 
 
 def _weighted_sales(sales: DataFrame) -> DataFrame:
-    """Sales per store, product and category, the recent ones counting most. Returns count for nothing."""
+    """Sales per store, product and category, the recent ones counting most. Returned goods count for nothing."""
     # A high percentile stands in for the present, because a few mistyped years lie far in the future.
     present = sales.agg(F.ceil(F.percentile(sale_month_number(), 0.99))).first()[0]
     weight = F.ceil(_FULL_WEIGHT * F.pow(MONTHLY_DECAY, F.abs(sale_month_number() - F.lit(present))))
@@ -147,7 +147,7 @@ def discount_response_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fit, per category and channel, how the units in a sale rise with the discount given.
 
     Returns the line as `base_units` and `discount_slope`, and in `r_squared` how much of the variance it explains.
-    Returns and charges without goods are left out.
+    Sales without a positive number of units are left out.
     """
     return discount_response(read_input(spark, inputs, SOURCE))
 

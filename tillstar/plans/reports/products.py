@@ -121,7 +121,8 @@ def revenue_bridge(sales: DataFrame, year_before: int, year_after: int) -> DataF
 def top_products_per_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each store's five best products of each year by revenue.
 
-    Returns are netted off. Equal revenues are ordered by SKU, so a tie never adds a sixth row.
+    Returns them best first, with revenue and units net of returned goods. Equal revenues are ordered by SKU, so a tie
+    never adds a sixth row.
     """
     return top_products(latest_versions(read_input(spark, inputs, BRONZE)))
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.operators.joins import narrow_to
 from tillstar.operators.versions import apply_versions, replaced_versions
-from tillstar.schema import Table
+from tillstar.schema import ID_NUMBER, TRANSACTION, Table
 from tillstar.sources.warehouse import Draft, Release
 
+# For each key that a batch is matched on, SQL that divides its values into stretches of neighbours.
+_STRETCHES = {"transaction_id": f"{ID_NUMBER} div {2**16}", TRANSACTION.key: f"{TRANSACTION.key} div {2**16}"}
+
 
 def stored_for(release: Release, table: Table, batch: DataFrame, key: str = "transaction_id") -> DataFrame:
     """The part of a table that a batch can match on `key`. A table that does not exist yet is empty."""
     stored = release.read(table)
-    return narrow_to(stored, batch, key) if release.has(table) else stored
+    return narrow_to(stored, batch, key, F.expr(_STRETCHES[key])) if release.has(table) else stored
 
 
 def stage_versions(draft: Draft, table: Table, changes: DataFrame, key: str = "transaction_id") -> None:

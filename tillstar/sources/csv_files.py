@@ -83,10 +83,10 @@ def write_deliveries(
 
 
 def write_monthly_batches(sales: DataFrame, folder: str) -> None:
-    """Write sales in the delivery format, in folders by year and month. A large month becomes several files."""
+    """Write sales in the delivery format, in folders by year and month. A large month is cut into ranges of ids."""
     (
         sales.select(*FIELD_ORDER, F.col("sale_year").alias("year"), F.col("sale_month").alias("month"))
-        .hint("rebalance", "year", "month")
+        .repartitionByRange("year", "month", "transaction_id")
         .write.partitionBy("year", "month")
         .options(**_FORMAT_OPTIONS, **_WRITE_OPTIONS)
         .csv(folder)
