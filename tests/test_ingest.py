@@ -4,8 +4,10 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.support import assert_same_rows, frame, sale, tuples, txn
+from tillstar.frames import stack
 from tillstar.functions.csv_format import FIELD_ORDER
 from tillstar.plans import ingest
 from tillstar.plans.audits.extracts import misordered_ids
@@ -17,7 +19,7 @@ from tillstar.schema import BRONZE, CSV_LINES, SOURCE, WATERMARK
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.csv_files import read_deliveries, read_monthly_batches, write_deliveries
 from tillstar.sources.inputs import as_sales, read_input
-from tillstar.sources.jdbc import range_predicates
+from tillstar.sources.jdbc import range_predicates, read_sales_table
 from tillstar.sources.warehouse import open_warehouse
 
 
@@ -154,6 +156,14 @@ def test_database_ranges_cover_each_sale_once(spark, odd_dir, cuts):
     assert source.where(f"{matches} <> 1").isEmpty()
 
 
+def test_a_database_is_asked_for_each_range_under_its_own_column_name(spark, monkeypatch):
+    sales = frame(spark, SOURCE, [sale(number) for number in range(1, 6)])
+    stand_in = sales.withColumnRenamed("transaction_id", "Receipt")
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, predicates, **__: stack(map(stand_in.where, predicates)))
+    found = read_sales_table(spark, "jdbc:made-up", "sales", [txn(2), txn(4)], {"transaction_id": "Receipt"})
+    assert_same_rows(found, sales)
+
+
 def test_database_columns_are_renamed_and_typed(spark):
     sales = frame(spark, SOURCE, [sale(1)])
     foreign = sales.withColumn("DayOfSale", sales.sale_day.cast("smallint")).drop("sale_day")

@@ -4,15 +4,15 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import frame, run_sql, sale, tuples, txn
+from tests.support import frame, landing, run_sql, sale, tuples, txn
 from tillstar.jobs import sql_of
 from tillstar.parallel import side_by_side
-from tillstar.plans import mart
+from tillstar.plans import ingest, mart
 from tillstar.plans.gold.dimension_loads import Mode
 from tillstar.plans.ingest.extract import land_above_mark
 from tillstar.plans.mart.drills import DrillStop, load_with_a_stop
-from tillstar.plans.mart.load import MartPaths, Step, load_in_ranges, load_mart, read_mart
-from tillstar.schema import FACT, SILVER, SOURCE, STORE, TRANSACTION
+from tillstar.plans.mart.load import MartPaths, Step, load_in_ranges, load_mart, mart_inputs, read_mart
+from tillstar.schema import BRONZE, FACT, SILVER, SOURCE, STORE, TRANSACTION
 from tillstar.sources.bronze import Bronze
 
 pytestmark = pytest.mark.usefixtures("planned_once")
@@ -86,6 +86,29 @@ def test_a_correction_landed_by_another_job_reaches_the_fact(spark, paths):
         assert tuples(layer.select("transaction_id", "revenue")) == [(txn(1), Decimal(99)), (txn(2), Decimal(10))]
 
 
+def test_a_mart_that_took_over_a_history_without_landing_anything_loads_later_sales(spark, paths):
+    history = frame(spark, BRONZE, [landing(1, 9, vendor_id="V5")])
+    load_mart(frame(spark, SOURCE, []), paths, Mode.INCREMENTAL, history=history)
+    warehouse = load_mart(frame(spark, SOURCE, FIRST_NIGHT[1:]), paths)
+    assert keys(warehouse) == [(1, "V5", 1, txn(2)), (2, "V4", 2, txn(2))]
+
+
+def test_sales_that_an_empty_initial_load_wiped_out_are_extracted_again(spark, paths):
+    source = frame(spark, SOURCE, FIRST_NIGHT)
+    before = keys(load_mart(source, paths, Mode.INCREMENTAL))
+    assert keys(load_mart(source, paths, Mode.INITIAL, up_to=txn(0))) == []
+    assert keys(load_mart(source, paths)) == before
+
+
+def test_backfills_and_a_load_bring_a_mart_back_in_line_with_its_source(spark, paths, tmp_path):
+    load_mart(frame(spark, SOURCE, [sale(1), sale(3)]), paths)
+    source = frame(spark, SOURCE, [sale(1, revenue=99), sale(2), sale(3)])
+    for backfill in (ingest.watermark_gap_backfill, ingest.source_correction_backfill):
+        backfill(spark, {**mart_inputs(spark, paths), SOURCE.name: source}, str(tmp_path))
+    loaded = read_mart(load_mart(source, paths)).select("transaction_id", "revenue")
+    assert tuples(loaded) == [(txn(1), Decimal(99)), (txn(2), Decimal(10)), (txn(3), Decimal(10))]
+
+
 def test_a_late_sale_does_not_bring_an_old_store_name_back(spark, paths):
     nights = [
         sale(1, store_name="New", sale_month=6),

@@ -13,8 +13,9 @@ from tillstar.operators.ordering import running_count, with_running
 from tillstar.operators.star import fact_rows
 from tillstar.operators.versions import latest_versions
 from tillstar.plans import reports
-from tillstar.schema import BRONZE, CSV_LINES
+from tillstar.schema import BRONZE, CSV_LINES, Layout
 from tillstar.sources.inputs import read_dimensions, read_input
+from tillstar.sources.layout import write_laid_out
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -56,6 +57,11 @@ def test_a_running_total_gives_each_slice_of_a_hot_group_its_own_task(hot_rows):
     assert max(row["count"] for row in sizes.collect()) < 2 * 60_000 / 32
 
 
+def test_a_hot_partition_is_written_by_several_tasks(hot_rows, tmp_path):
+    write_laid_out(hot_rows, Layout({"is_hot": "int(key = 1)"}), str(tmp_path / "table"))
+    assert len(list(tmp_path.glob("table/is_hot=1/*.parquet"))) > 4
+
+
 def test_the_star_join_shuffles_sales_by_transaction_only_once(spark, like_a_cluster, data_dir):
     fact = fact_rows(latest_versions(read_input(spark, data_dir, BRONZE)), read_dimensions(spark, data_dir))
     assert final_plan(fact).count("Exchange hashpartitioning(transaction_id") == 2

@@ -56,10 +56,12 @@ def land_sales(source: DataFrame, bronze: Bronze, above: str | None, purpose: st
 
     batch = source if above is None else source.where(F.col("transaction_id") > above)
     up_to = batch.agg(F.max("transaction_id")).first()[0]
-    if up_to is not None:
+    # A full extract lands even if it is empty, so that its receipt puts an end to those of earlier extracts.
+    if up_to is not None or above is None:
         extract = replace(extract, up_to=up_to)
         # The source is live: what it gains from here on belongs to the next extract.
-        bronze.land(batch.where(F.col("transaction_id") <= up_to), last_load + 1, _ORIGIN, **asdict(extract))
+        batch = batch.where(F.col("transaction_id") <= F.lit(up_to))
+        bronze.land(batch, last_load + 1, _ORIGIN, **asdict(extract))
     return extract
 
 

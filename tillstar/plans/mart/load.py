@@ -151,6 +151,7 @@ def _load_incremental(source: DataFrame, bronze: Bronze, draft: Draft, on_step:
     """Silver and the dimensions are published first, so that a restart keeps the keys that were given out."""
     mark = current_mark(draft.read(WATERMARK))
     new_mark = land_above_mark(source, bronze, mark)
+    bronze.record_history()
     on_step(Step.LANDED)
 
     last_load = bronze.last_load_id()

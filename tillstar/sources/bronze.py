@@ -68,6 +68,11 @@ class Bronze:
         self.folder.reveal(staged, f"{_LOAD_PREFIX}{load_id}")
         log.info("landed load %d (%s) in %s", load_id, origin, self.folder.path)
 
+    def record_history(self) -> None:
+        """Make sure that later loads number on from the history, also if whoever lands them is not given it."""
+        if self.history is not None and not self._loads():
+            self.land(self.history.where(F.lit(False)), self.last_load_id(), "history")
+
     def _loads(self) -> list[int]:
         return sorted(int(name.removeprefix(_LOAD_PREFIX)) for name in self.folder.matching(f"{_LOAD_PREFIX}*"))
 
