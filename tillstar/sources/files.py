@@ -59,9 +59,12 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._file_system.create(self._hadoop_path(name), False)
         try:
-            stream.write(json.dumps(value, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 
