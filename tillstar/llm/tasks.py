@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.scratch import work_folder
@@ -66,6 +66,17 @@ def map_chunks(
     return rows.mapInArrow(lambda batches: (pa.record_batch(work(part)) for part in chunks(batches, sized_by)), schema)
 
 
+def text_function(model: Callable[[pa.StringArray], pa.Array], return_type: str) -> Callable[[Column | str], Column]:
+    """A column function that applies a model of bounded size to chunks of texts, in which bad UTF-8 is replaced."""
+    shared = share(SparkSession.active(), model)
+
+    @F.arrow_udf(return_type)
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([shared.value(part["text"]) for part in chunks([pa.record_batch({"text": texts})])])
+
+    return lambda text: apply(F.make_valid_utf8(text))
+
+
 def chunks(batches: Iterable[pa.RecordBatch], sized_by: str = "text") -> Iterator[pa.RecordBatch]:
     """Regroup rows into chunks of about `CHUNK_BYTES` in the column `sized_by`, however they were batched before.
 
@@ -84,9 +95,14 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 def _numbered_parts(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[tuple[int, pa.RecordBatch]]:
     bytes_before = 0
     for batch in batches:
-        length = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
-        sizes = length(batch[sized_by]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+        sizes = _bytes_per_row(batch[sized_by]) + _ROW_BYTES
         numbers = (bytes_before + np.cumsum(sizes) - sizes) // CHUNK_BYTES
         bytes_before += sizes.sum()
         for start, end in runs(numbers):
             yield numbers[start], batch.slice(start, end - start)
+
+
+def _bytes_per_row(column: pa.Array) -> np.ndarray:
+    is_list = pa.types.is_list(column.type)
+    lengths = (pc.list_value_length if is_list else pc.binary_length)(column).fill_null(0).to_numpy()
+    return lengths.astype(np.int64) * (column.type.value_type.byte_width if is_list else 1)
