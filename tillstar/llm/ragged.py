@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -24,6 +26,17 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def distinct(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sequence sorted and without repeats."""
+    ordered = values.copy()
+    for start, end in pairwise(offsets.tolist()):
+        ordered[start:end].sort()
+    is_first = np.ones(len(ordered) + 1, bool)
+    is_first[1:-1] = ordered[1:] != ordered[:-1]
+    is_first[offsets] = True
+    return ordered[is_first[:-1]], offsets_of(is_first[:-1])[offsets]
+
+
 def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of lists of numbers."""
     offsets = lists.offsets.to_numpy().astype(np.int64)
