@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import warc
 from tillstar.llm.archive import archive_pages, read_archive
 from tillstar.llm.byte_bpe import ByteBpe, encode_texts
 from tillstar.llm.exact_duplicates import mark_exact_duplicates
+from tillstar.llm.language import LanguageIdentifier
+from tillstar.llm.language_model import score_documents
+from tillstar.llm.near_duplicates import Similarity, mark_near_duplicates
+from tillstar.llm.neighbours import nearest_neighbours
 from tillstar.llm.packing import pack_documents
+from tillstar.llm.toxicity import TOXIC_FROM, ToxicityScorer
 from tillstar.scratch import work_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
+_FOLDS = 5
+_QUERY_EVERY = 100
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
@@ -27,6 +35,17 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_fold(fold: int) -> Column:
+    """Whether a document is in one fifth of the corpus, chosen by its id, which is held out to measure a model on."""
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % _FOLDS, F.lit(fold))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest of each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % _QUERY_EVERY == 0))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens: one row per piece, with a checksum in place of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
@@ -34,6 +53,27 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from four fifths of the documents, and identify that of every document."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0)
+    verdict = LanguageIdentifier.fit(documents.where(~held_out)).verdict("text")
+    judged = documents.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
+    return judged.select("doc_id", "held_out", "verdict.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labels of four fifths of the documents, and score every document for toxicity."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0)
+    scorer = ToxicityScorer.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), scorer.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share four fifths of their four-word shingles, directly or through others."""
+    return mark_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC records, and describe each record as it is read back."""
     path = work_folder(spark, work_dir)
@@ -58,6 +98,12 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Train a language model on four fifths of the documents, and score every one by it and by word frequencies."""
+    vocabulary = ByteBpe.from_file(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+    return score_documents(read_table(spark, data_dir, "documents"), in_fold(1), vocabulary)
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every document as a copy or as the one that stays, which is that with the largest id."""
     return mark_exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
