@@ -22,58 +22,61 @@ class Training:
     factors: int = 8
     steps: int = 1500
     rate: float = 0.05
-    dropout: float = 0.2
+    dropout: float = 0.25
     weight_penalty: float = 0.01
-    factor_penalty: float = 2.0
+    factor_penalty: float = 0.3
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A present feature has its entry in `values`. The smaller that is, the more the penalties hold it back."""
+    """Each linear weight is multiplied by its entry in `scales`; the smaller that is, the more the penalty bites."""
 
-    values: np.ndarray
+    scales: np.ndarray
     weights: dict[str, np.ndarray]
 
     @classmethod
     def fit(
-        cls, packed_rows: np.ndarray, labels: np.ndarray, values: np.ndarray, training: Training = Training()
+        cls, packed_rows: np.ndarray, labels: np.ndarray, scales: np.ndarray, training: Training = Training()
     ) -> FactorizationMachine:
         """Learn from rows of presence bits, as `np.packbits` gives them. Without rows, every probability is 1/3."""
         random, positives = np.random.default_rng(training.seed), labels.sum()
         weights = {
             "bias": np.log([(positives + 1) / (len(labels) - positives + 2)]),
-            "linear": np.zeros(len(values)),
-            "factors": random.normal(0, 0.05, (len(values), training.factors)),
+            "linear": np.zeros(len(scales)),
+            "factors": random.normal(0, 0.05, (len(scales), training.factors)),
         }
-        machine = cls(values.astype(np.float32), {name: array.astype(np.float32) for name, array in weights.items()})
+        machine = cls(scales.astype(np.float32), {name: array.astype(np.float32) for name, array in weights.items()})
         optimiser = Adam(machine.weights)
         for step in range(training.steps if len(labels) else 0):
             rows = random.integers(len(labels), size=_BATCH_ROWS)
-            present = np.unpackbits(packed_rows[rows], axis=1, count=len(values))
+            present = np.unpackbits(packed_rows[rows], axis=1, count=len(scales))
             present &= random.random(present.shape, np.float32) >= training.dropout
-            gradients = machine.gradients(present, labels[rows])
+            gradients = machine.gradients(present.astype(np.float32), labels[rows])
             gradients["linear"] += training.weight_penalty / len(labels) * machine.weights["linear"]
-            gradients["factors"] += training.factor_penalty / len(labels) * machine.weights["factors"]
+            gradients["factors"] += training.factor_penalty / len(labels) ** 0.5 * machine.weights["factors"]
             optimiser.step(gradients, training.rate * (1 - step / training.steps))
         return machine
 
     def probabilities(self, present: np.ndarray) -> np.ndarray:
-        return self._forward(present * self.values)[0]
+        """For rows of ones and zeros, in the precision that those have."""
+        return self._forward(present)[0]
 
     def gradients(self, present: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean logistic loss."""
-        inputs = present * self.values
-        probabilities, sums = self._forward(inputs)
-        errors = ((probabilities - labels) / len(labels)).astype(inputs.dtype)
-        linear = errors @ inputs
-        factors = inputs.T @ (errors[:, None] * sums) - (linear * self.values)[:, None] * self.weights["factors"]
-        return {"bias": errors.sum(keepdims=True), "linear": linear, "factors": factors}
-
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sum over all pairs is half of the squared sum less the sum of squares, which takes linear time."""
+        probabilities, sums, damping = self._forward(present)
+        errors = ((probabilities - labels) / len(labels)).astype(present.dtype)
+        damped = errors * damping
+        factors = present.T @ (damped[:, None] * sums) - (damped @ present)[:, None] * self.weights["factors"]
+        return {"bias": errors.sum(keepdims=True), "linear": errors @ present * self.scales, "factors": factors}
+
+    def _forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sum over all pairs is half of the squared sum less the sum of squares, which takes linear time.
+
+        It is damped by the root of the number of features, or the many pairs of a long row would outweigh all else.
+        """
         factors = self.weights["factors"]
-        sums = inputs @ factors
-        own_effects = self.weights["linear"] - 0.5 * self.values * (factors**2).sum(axis=1)
-        logits = self.weights["bias"] + inputs @ own_effects + 0.5 * (sums**2).sum(axis=1)
-        return np.exp(-np.logaddexp(0, -logits.astype(np.float64))), sums
+        sums, damping = present @ factors, 1 / np.sqrt(np.maximum(present.sum(axis=1), 1))
+        pairs = 0.5 * ((sums**2).sum(axis=1) - present @ (factors**2).sum(axis=1))
+        logits = self.weights["bias"] + present @ (self.scales * self.weights["linear"]) + damping * pairs
+        return np.exp(-np.logaddexp(0, -logits.astype(np.float64))), sums, damping

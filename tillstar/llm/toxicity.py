@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A term is a run of letters in lower case. What counts is whether a text has it, so that an insult is not diluted by a
-long text around it. Spark hashes and counts the terms of a bounded sample of labelled documents; the machine is fitted
-on the most telling and the most frequent of them. Scoring needs no shuffle.
+A term is a run of letters in lower case, or the first few of them, which inflected forms share. What counts is whether
+a text has a term, so that an insult is not diluted by a long text around it. Spark hashes and counts the terms of a
+bounded sample of labelled documents; the machine is fitted on the most telling and the most frequent of them. Scoring
+needs no shuffle.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from tillstar.scratch import pin_as_table
 
 TOXIC_FROM = 0.5
 
-# The value of a term that says nothing on its own. It may still matter in a pair.
-_LEAST_VALUE = 0.05
+# The scale of the weight of a term that says nothing on its own. It may still matter in a pair.
+_LEAST_SCALE = 0.05
+_STEM_LETTERS = 5
 _ROWS_AT_ONCE = 2**11
 
 
@@ -53,7 +55,7 @@ class ToxicityScorer:
         counts as toxic. Without any example, nothing is predicted to be toxic.
         """
         examples = pin_as_table(_examples(documents, labels, max_examples))
-        terms, values = _choose_terms(examples, max_terms)
+        terms, scales = _choose_terms(examples, max_terms)
 
         def pack(chunk: pa.RecordBatch) -> dict:
             bits = np.packbits(_presence(*_features(chunk["terms"], terms), len(terms)), axis=1)
@@ -64,7 +66,7 @@ class ToxicityScorer:
         sample = packed.orderBy(F.xxhash64("bits"), "toxic").limit(max_examples).toArrow()
         rows = np.frombuffer(b"".join(sample["bits"].to_pylist()), np.uint8)
         rows = rows.reshape(len(sample), math.ceil(len(terms) / 8))
-        return cls(terms, FactorizationMachine.fit(rows, sample["toxic"].to_numpy(), values, training))
+        return cls(terms, FactorizationMachine.fit(rows, sample["toxic"].to_numpy(), scales, training))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text of any length is toxic. A null text scores like an empty one."""
@@ -81,11 +83,12 @@ class ToxicityScorer:
 
 
 def hash_terms(words: pa.StringArray) -> pa.ListArray:
-    """The 32-bit hashes of the terms in each word."""
+    """The 32-bit hashes of the terms in each word: every run of letters, and its stem."""
     parts = pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM]+")
     filled = pc.binary_length(parts.flatten()).to_numpy() > 0
-    hashes = hash_strings(parts.flatten().filter(filled)).astype(np.int32)
-    return ragged.to_lists(hashes, ragged.offsets_of(filled)[parts.offsets.to_numpy()])
+    letters = parts.flatten().filter(filled)
+    hashes = np.c_[hash_strings(letters), hash_strings(pc.utf8_slice_codeunits(letters, 0, _STEM_LETTERS))]
+    return ragged.to_lists(hashes.astype(np.int32).ravel(), 2 * ragged.offsets_of(filled)[parts.offsets.to_numpy()])
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -104,7 +107,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes, and each one's value: 1 where its tie to the label is beyond what chance gives any term."""
+    """The sorted hashes, and each one's scale: 1 where its tie to the label is beyond what chance gives any term."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("having"), F.sum("toxic").alias("toxic_having"))
@@ -114,8 +117,8 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.n
     telling = counts.orderBy(F.desc("evidence"), "term").limit(max_terms - max_terms // 4)
     evidence = dict(sorted(frequent.union(telling).select("term", "evidence").collect()))
     by_chance = 2 * math.log(counts.count() + 2)
-    values = np.clip((np.array(list(evidence.values())) / by_chance) ** 3, _LEAST_VALUE, 1)
-    return np.array(list(evidence), np.int32), values
+    scales = np.clip((np.array(list(evidence.values())) / by_chance) ** 3, _LEAST_SCALE, 1)
+    return np.array(list(evidence), np.int32), scales
 
 
 def _g_statistic(total: int, toxic: int) -> Column:
