@@ -20,8 +20,8 @@ from tillstar.llm import ragged
 
 Weights = dict[str, np.ndarray]
 
-# Attention scores and output biases are cut off at the first bound, and output weights so that they add no more than the
-# second. Exponentials then stay finite in single precision without a maximum being subtracted first.
+# Attention scores and output biases are cut off at the first bound, and output weights so that they add no more than
+# the second. Exponentials then stay finite in single precision without a maximum being subtracted first.
 _LARGEST_SCORE, _LARGEST_EFFECT = 30.0, 45.0
 # So many fit into a processor's cache.
 _LOGITS_AT_ONCE = 2**16

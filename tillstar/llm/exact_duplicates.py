@@ -29,8 +29,8 @@ def mark_exact_duplicates(
     """One row per input row: doc_id, keep_id, group_size, kept and text_sha256 (of the normalised text).
 
     Texts of any length are equal if they are identical after lower-casing A-Z; a null text is an empty one. Exactly one
-    row of each group is kept, that with the smallest or largest id, even if that row is repeated. A null id is kept only
-    where a group has no other. No rows give no rows. `slices` defaults to the session's shuffle partitions.
+    row of each group is kept, that with the smallest or largest id, even if that row is repeated. A null id is kept
+    only where a group has no other. No rows give no rows. `slices` defaults to the session's shuffle partitions.
     """
     best_id, best_first = _KEEP[keep]
     in_order = Window.partitionBy("slice").orderBy("content", best_first("doc_id"))

@@ -66,7 +66,8 @@ class LanguageIdentifier:
         in_language = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))[F.col("lang")]
         sample = labelled.where(draw("doc_id") * in_language < sample_per_language)
         words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[\p{Punct}0-9]+", ""), r"\s+"))
-        spread = sample.select("lang", F.explode(F.array_remove(words, "")).alias("word")).groupBy("lang", "word").count()
+        spread = sample.select("lang", F.explode(F.array_remove(words, "")).alias("word"))
+        spread = spread.groupBy("lang", "word").count()
         share_of_sample = F.col("count") / F.least(in_language, F.lit(sample_per_language))
         ranked = spread.orderBy(share_of_sample.desc(), F.xxhash64("word"), "lang")
         best = ranked.limit(len(counts) * _WORDS_PER_DICTIONARY).toArrow()

@@ -184,7 +184,7 @@ def _best_entries(queries: pa.RecordBatch, entries: pa.RecordBatch, dimension: i
     """Each query's nearest among the entries of the cells that it visits."""
     vectors, ids = _matrix(entries["embedding"], dimension), entries["vec_id"].to_numpy()
     targets, query_ids = _matrix(queries["embedding"], dimension), queries["vec_id"].to_numpy()
-    estimates = _visited_distances(targets, queries["cells"], vectors, entries["cell"].to_numpy())
+    estimates = _cell_distances(targets, queries["cells"], vectors, entries["cell"].to_numpy())
     estimates[query_ids[:, None] == ids] = np.inf
     last = min(count + len(ids) - len(np.unique(ids)), len(ids)) - 1
     cutoffs = np.partition(estimates, last, axis=1)[:, last]
@@ -200,7 +200,7 @@ def _best_entries(queries: pa.RecordBatch, entries: pa.RecordBatch, dimension: i
     return pa.record_batch([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
 
 
-def _visited_distances(targets: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def _cell_distances(targets: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """Squared distances, by one matrix product per cell; infinite where a query does not visit an entry's cell."""
     wanted, offsets = ragged.from_lists(visited)
     order = np.argsort(wanted, kind="stable")

@@ -62,8 +62,8 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     defused = F.replace(content, F.lit("<|im_"), F.lit("< |im_"))
     rendered = F.concat(F.lit(_TURN_START), defused, F.lit(f"{_TURN_END}\n")).alias("rendered")
     parts = turns.groupBy("conversation_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-    parts = parts.agg(F.sort_array(F.collect_list(F.struct("turn", "message_id", "parent_id", rendered))).alias("turns"))
-    return parts.select(
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "message_id", "parent_id", rendered)))
+    return parts.agg(in_order.alias("turns")).select(
         "conversation_id",
         "part",
         F.size("turns").alias("n_turns"),

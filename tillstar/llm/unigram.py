@@ -1,7 +1,7 @@
 """Scoring texts by word frequencies alone: the baseline that a language model is held against.
 
-The vocabulary is counted over all training documents and stays a Spark table. Its most frequent words, a bounded number,
-are broadcast and looked up where the texts lie. Only the rare rest goes through a join, which so has no hot keys.
+The vocabulary is counted over all training documents and stays a Spark table. Its most frequent words, a bounded
+number, are broadcast and looked up where the texts lie. Only the rare rest is joined, so that join has no hot keys.
 """
 
 from __future__ import annotations
