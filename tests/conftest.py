@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import odd_tables
-from tests.support import CLUSTER_PLANNING, write_data_folder
+from tests.support import CLUSTER_PLANNING, INPUT_TABLES, frame, tuples, write_data_folder
 from tillstar.session import build_session
 from tillstar.sources.warehouse import Warehouse
 
@@ -59,13 +59,20 @@ def planned_once(configure) -> None:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def data_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -83,6 +90,16 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def result_of(spark):
+    """Run a job on a few rows per table, given by the tables' names. All other tables are empty."""
+
+    def run(job, **rows) -> list[tuple]:
+        return tuples(job(spark, {table.name: frame(spark, table, rows.get(table.name, [])) for table in INPUT_TABLES}))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillstar.functions.csv_format import FIELD_ORDER
 from tillstar.schema import BRONZE, CSV_LINES, SOURCE, STAR_TABLES, WATERMARK, Table
 
 INPUT_TABLES = (SOURCE, BRONZE, CSV_LINES, WATERMARK, *STAR_TABLES)
@@ -62,6 +63,12 @@ def landing(number: int | str, load_id: int = 1, **changes) -> dict:
     return sale(number, load_id=load_id, **{"loaded_at": datetime(2024, 4, 1) + timedelta(days=load_id), **changes})
 
 
+def csv_line(number: int | str, **changes) -> str:
+    """A sale as a line of a delivery."""
+    values = sale(number, **changes)
+    return ",".join(str(values[name]) for name in FIELD_ORDER)
+
+
 def arrow_table(table: Table, rows: Iterable[dict | tuple]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(table.schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(table.schema))

@@ -52,10 +52,17 @@ def test_best_sellers_are_within_the_sketch_error(spark, any_dir):
         assert all(counts[sku] <= min(map(counts.get, skus)) + 2 * error for sku in counts.keys() - set(skus))
 
 
-def test_best_sellers_are_listed_when_no_product_stands_out(spark):
-    sales = spark.range(5000).selectExpr("2024 AS sale_year", "format_string('P%04d', id) AS product_sku")
-    listed = best_sellers(sales, count=2, tracked=50)
-    assert tuples(listed) == [(2024, 1, "P0000", 1, 5000), (2024, 2, "P0001", 1, 5000)]
+def test_best_sellers_come_from_one_scan_also_for_a_flat_year_and_one_of_two_products(spark):
+    sales = spark.range(0, 120_003, 1, 4).selectExpr(
+        "if(id < 3, 1900, 2024) AS sale_year", "if(id % 1000 = 0, 'top', string(if(id < 3, 1, id))) AS product_sku"
+    )
+    listed = best_sellers(sales)
+    assert listed._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    few, (best, *flat) = tuples(listed.where("sale_year = 1900")), tuples(listed.where("sale_year = 2024"))
+    assert few == [(1900, 1, "1", 2, 3), (1900, 2, "top", 1, 3)]
+    assert best[1:3] == (1, "top") and abs(best[3] - 120) <= 60
+    assert [row[1] for row in flat] == list(range(2, 21)) and len({row[2] for row in flat}) == 19
+    assert all(1 <= row[3] <= 61 for row in flat)
 
 
 def test_sample_has_exact_sizes_and_no_bias(spark, any_dir):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameReader
 
-from tests.support import assert_same_rows, frame, sale, tuples, txn
+from tests.support import assert_same_rows, csv_line, frame, sale, tuples, txn
 from tillstar.frames import stack
 from tillstar.functions.csv_format import FIELD_ORDER
 from tillstar.plans import ingest
@@ -15,7 +15,8 @@ from tillstar.plans.ingest import csv_batches, extract
 from tillstar.plans.ingest.csv_batches import CSV_QUARANTINE, SALES_TABLE, ExportMismatchError, load_csv_batches
 from tillstar.plans.ingest.extract import run_extract
 from tillstar.plans.ingest.watermark import create_control_table, current_mark
-from tillstar.schema import BRONZE, CSV_LINES, SOURCE, WATERMARK
+from tillstar.plans.mart.load import MartPaths, load_mart
+from tillstar.schema import BRONZE, CSV_LINES, FACT, SOURCE, WATERMARK
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.csv_files import read_deliveries, read_monthly_batches, write_deliveries
 from tillstar.sources.inputs import as_sales, read_input
@@ -55,6 +56,29 @@ def test_a_plain_delivery_loads_into_a_new_sales_table(warehouse, tmp_path):
     assert tuples(warehouse.table(CSV_QUARANTINE).drop("line_text")) == [("july.csv", 3, "out_of_range", "sale_month")]
 
 
+def test_files_of_one_name_in_two_subfolders_cannot_both_claim_an_id(spark, tmp_path):
+    for day in ("2025-01-08", "2025-01-09"):
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / "sales.csv").write_text(f"header\n{csv_line(1)}\n")
+    warehouse = open_warehouse(spark, str(tmp_path))
+    load_csv_batches(warehouse, str(tmp_path / "in"))
+    assert tuples(warehouse.table(SALES_TABLE).select("file_name", "line_no")) == [("2025-01-08/sales.csv", 2)]
+    refused = warehouse.table(CSV_QUARANTINE).select("file_name", "reject_reason")
+    assert tuples(refused) == [("2025-01-09/sales.csv", "duplicate_key")]
+    assert load_mart(warehouse.table(SALES_TABLE), MartPaths.under(str(tmp_path))).table(FACT).count() == 1
+
+    both = ["2025-01-08/sales.csv", "2025-01-09/sales.csv"]
+    for given, names in (("*", both), (both[0], ["sales.csv"])):
+        found = read_deliveries(spark, f"{tmp_path}/in/{given}").where("line_no = 1")
+        assert [row[0] for row in tuples(found)] == names
+
+
+def test_listing_refused_lines_leaves_the_quarantine_of_loads_alone(spark, odd_dir, empty_dir, tmp_path):
+    ingest.csv_batch_load(spark, odd_dir, str(tmp_path))
+    assert ingest.csv_quarantine_lines(spark, empty_dir, str(tmp_path)).isEmpty()
+    assert not open_warehouse(spark, str(tmp_path)).table(CSV_QUARANTINE).isEmpty()
+
+
 def test_loading_the_same_files_again_inserts_nothing(spark, odd_dir, tmp_path):
     first = ingest.csv_batch_load(spark, odd_dir, str(tmp_path)).toArrow()
     quarantine = open_warehouse(spark, str(tmp_path)).table(CSV_QUARANTINE)
@@ -65,7 +89,7 @@ def test_loading_the_same_files_again_inserts_nothing(spark, odd_dir, tmp_path):
 def test_exported_files_hold_exactly_the_reported_lines(spark, odd_dir, tmp_path):
     lines = ingest.sales_csv_export(spark, odd_dir, str(tmp_path)).collect()
     texts = {}
-    for path in (tmp_path / "csv_export").glob("*/*/*.csv"):
+    for path in (tmp_path / "csv_export" / "run-000001").glob("*/*/*.csv"):
         header, _, body = path.read_bytes().decode().partition("\n")
         assert header == ",".join(FIELD_ORDER)
         texts[path.parts[-3:-1]] = texts.get(path.parts[-3:-1], "\n") + body
@@ -138,15 +162,16 @@ def test_the_id_audit_agrees_with_comparing_all_pairs(spark, like_a_cluster):
 
 def test_every_landed_row_reaches_one_side_of_the_quarantine(spark, odd_dir, tmp_path):
     ingest.bronze_validate_quarantine(spark, odd_dir, str(tmp_path))
-    valid, quarantined = (spark.read.parquet(str(tmp_path / name)) for name in ("bronze_valid", "bronze_quarantine"))
+    run = tmp_path / "bronze_validated" / "run-000001"
+    valid, quarantined = (spark.read.parquet(str(run / name)) for name in ("valid", "quarantine"))
     assert_same_rows(valid.union(quarantined.drop("violations")), read_input(spark, odd_dir, BRONZE))
 
 
 def test_compaction_loses_nothing_but_repeats(spark, odd_dir, tmp_path):
     ingest.bronze_compaction(spark, odd_dir, str(tmp_path))
-    compacted = spark.read.parquet(str(tmp_path / "bronze_compacted"))
+    compacted = spark.read.parquet(str(tmp_path / "bronze_compacted" / "run-000001"))
     assert_same_rows(compacted.drop("landing_month"), read_input(spark, odd_dir, BRONZE).distinct())
-    assert Path(tmp_path, "bronze_compacted", "landing_month=2024-01-01").is_dir()
+    assert Path(tmp_path, "bronze_compacted", "run-000001", "landing_month=2024-01-01").is_dir()
 
 
 @pytest.mark.parametrize("cuts", [[], [txn(7000)], [txn(300_000), txn(7000), "", txn(7000)]])

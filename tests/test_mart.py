@@ -1,19 +1,27 @@
 """The whole load over several nights, including the bad ones."""
 
+from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import frame, landing, run_sql, sale, tuples, txn
+from tests.support import assert_same_rows, frame, landing, run_sql, sale, tuples, txn
 from tillstar.jobs import sql_of
 from tillstar.parallel import side_by_side
-from tillstar.plans import ingest, mart
+from tillstar.plans import gold, ingest, mart, reports
+from tillstar.plans.gold.calendar import DIM_DATE
 from tillstar.plans.gold.dimension_loads import Mode
+from tillstar.plans.gold.repairs import compact_keys
 from tillstar.plans.ingest.extract import land_above_mark
+from tillstar.plans.mart import withdrawal
 from tillstar.plans.mart.drills import DrillStop, load_with_a_stop
 from tillstar.plans.mart.load import MartPaths, Step, load_in_ranges, load_mart, mart_inputs, read_mart
-from tillstar.schema import BRONZE, FACT, SILVER, SOURCE, STORE, TRANSACTION
+from tillstar.schema import BRONZE, FACT, SILVER, SOURCE, STAR_TABLES, STORE, TRANSACTION
 from tillstar.sources.bronze import Bronze
+from tillstar.sources.catalog import STAR_VIEW
+from tillstar.sources.inputs import read_input
+from tillstar.sources.warehouse import open_warehouse
 
 pytestmark = pytest.mark.usefixtures("planned_once")
 
@@ -152,14 +160,118 @@ def test_sales_that_a_rival_landed_beyond_the_mark_do_not_land_again(spark, path
     assert bronze.read().count() == 4
 
 
+def test_a_load_that_is_overtaken_starts_again_and_finds_nothing_to_do(spark, paths):
+    load_mart(frame(spark, SOURCE, FIRST_NIGHT), paths)
+    source, steps = frame(spark, SOURCE, SECOND_NIGHT), []
+
+    def overtake_once(step: Step) -> None:
+        steps.append(step)
+        if steps == [Step.LANDED]:
+            load_mart(source, paths)
+
+    assert len(keys(load_mart(source, paths, on_step=overtake_once))) == 3
+    assert steps == [Step.LANDED, Step.OVERTAKEN, Step.LANDED]
+
+
+def test_a_reader_by_name_never_finds_a_table_missing_or_keys_mixed(spark, tmp_path, monkeypatch):
+    paths, run_statement, seen = MartPaths.under(str(tmp_path), "watched"), spark.sql, []
+    sparse = {table.name: frame(spark, table, []) for table in STAR_TABLES}
+    sparse[TRANSACTION.table.name] = frame(spark, TRANSACTION.table, [(70, txn(1)), (2, txn(2))])
+    open_warehouse(spark, str(tmp_path), sparse, adopting=STAR_TABLES)
+    warehouse = load_mart(frame(spark, SOURCE, FIRST_NIGHT), paths)
+
+    def read_after(statement: str):
+        result = run_statement(statement)
+        if not statement.startswith("DESCRIBE"):
+            assert all(spark.catalog.tableExists(f"watched.{table.name}") for table in STAR_TABLES)
+            star = run_statement("SELECT transaction_id, vendor_id, last_load FROM watched.star_sales")
+            seen.append(tuple(tuples(star)))
+        return result
+
+    monkeypatch.setattr(spark, "sql", read_after)
+    load_mart(frame(spark, SOURCE, SECOND_NIGHT), paths)
+    compact_keys(warehouse)
+    assert len(seen) > 30
+    assert set(seen) == {tuple((txn(n), f"V{6 - n}", txn(last)) for n in range(1, last + 1)) for last in (2, 3)}
+
+
+def test_a_correction_rewrites_one_block_and_blocks_do_not_grow_with_the_tables(spark, paths):
+    def largest_block(table) -> int:
+        folders = (path.removeprefix("file:") for path in before.files[table.name].paths)
+        return max(pq.read_table(folder).num_rows for folder in folders)
+
+    sales = [sale(1000 * number) for number in range(1, 401)]
+    load_mart(frame(spark, SOURCE, sales[:100]), paths, block_rows=25)
+    before = load_mart(frame(spark, SOURCE, sales), paths).release()
+    Bronze(spark, paths.bronze).land(frame(spark, SOURCE, [sale(200_000, revenue=99)]), 3, "correction")
+    after = load_mart(frame(spark, SOURCE, sales), paths).release()
+    for table in (SILVER, FACT):
+        assert largest_block(table) <= 25 and len(after.partitions_changed_since(before, table)) == 1
+        assert after.read_last_write(table).count() <= 25
+        assert tuples(after.read(table).groupBy("revenue").count()) == [(10, 399), (99, 1)]
+
+
+def test_a_mart_that_was_taken_over_keeps_its_history_and_reports_from_silver(spark, data_dir, paths, tmp_path):
+    mart.mart_incremental_load(spark, data_dir, str(tmp_path))
+    inputs = mart_inputs(spark, paths)
+    from_silver, from_bronze = ({table.name: inputs[table.name]} for table in (SILVER, BRONZE))
+    assert_same_rows(reports.units_by_store_year(spark, from_bronze), reports.units_by_store_year(spark, from_silver))
+    scanned = reports.category_channel_segment_cube(spark, inputs).inputFiles()
+    assert scanned and all("/silver_sales/" in path for path in scanned)
+
+    gaps = ingest.watermark_gap_backfill(spark, {**inputs, SOURCE.name: read_input(spark, data_dir, SOURCE)})
+    assert_same_rows(gaps, run_sql(data_dir, sql_of(ingest.watermark_gap_backfill)))
+
+
+def test_nightly_loads_keep_a_widened_star_complete(spark, paths, tmp_path):
+    warehouse = load_mart(frame(spark, SOURCE, [sale(1), sale(2, category="Typo", sale_year=2042)]), paths)
+    for backfill in (gold.fact_column_backfill, gold.dimension_attribute_backfill):
+        backfill(spark, mart_inputs(spark, paths), str(tmp_path))
+    late = sale(3, category="Stale", sale_year=2021, vendor_id="V2", vendor_name="Bolt")
+    load_mart(frame(spark, SOURCE, [late, sale(4, product_sku="CD-2", category="Audio", sale_day=32)]), paths)
+    correction = sale(2, category="Typo", sale_year=2022, sales_channel="In-Store")
+    Bronze(spark, paths.bronze).land(frame(spark, SOURCE, [correction]), 3, "correction")
+    load_mart(frame(spark, SOURCE, []), paths)
+
+    star = warehouse.database.read(STAR_VIEW).join(warehouse.table(DIM_DATE), "dim_date_key", "left")
+    assert tuples(star.select("transaction_id", "calendar_date", "sales_channel", "category", "vendor_name")) == [
+        (txn(1), date(2024, 3, 15), "Online", "Imaging", "Acme"),
+        (txn(2), date(2022, 3, 15), "In-Store", "Imaging", "Acme"),
+        (txn(3), date(2021, 3, 15), "Online", "Imaging", "Bolt"),
+        (txn(4), None, "Online", "Audio", "Acme"),
+    ]
+
+
+def test_a_withdrawn_load_is_undone_and_stays_out(spark, paths, monkeypatch):
+    source, bronze = frame(spark, SOURCE, FIRST_NIGHT), Bronze(spark, paths.bronze)
+    warehouse = load_mart(source, paths)
+    bad = [sale(number, vendor_id="V9", revenue=66, store_name="Wrong", sale_month=9) for number in (0, 1, 2)]
+    bronze.land(frame(spark, SOURCE, bad), 2, "test")
+    bronze.land(frame(spark, SOURCE, [sale(2, vendor_id="V4", revenue=20)]), 3, "test")
+    before = load_mart(source, paths).release().number
+    bronze.land(frame(spark, SOURCE, bad), 4, "test")
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(withdrawal, "stage_dates", None)
+        withdrawal.withdraw_loads(warehouse, bronze, [2, 4])
+    for _ in range(2):
+        withdrawal.withdraw_loads(warehouse, bronze, [2, 4])
+        assert warehouse.release().number == before + 1
+
+    load_mart(frame(spark, SOURCE, SECOND_NIGHT), paths)
+    star = read_mart(warehouse, "store_name").select(TRANSACTION.key, "dim_vendor_key", "revenue", "store_name")
+    assert tuples(star) == [(1, 2, 10, "North"), (2, 1, 20, "North"), (4, 4, 10, "North")]
+    versions = warehouse.table(SILVER).select("transaction_id", "load_id")
+    assert tuples(versions) == [(txn(1), 1), (txn(2), 3), (txn(3), 5)]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_every_release_of_the_overlap_drill_is_consistent(spark, request, folder):
+def test_reports_during_overlapping_loads_see_the_old_state_or_the_new(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    releases = sorted(mart.overlapping_load_guard(spark, data_dir).collect())
-    assert [(row.is_consistent, row.refused_attempts) for row in releases] == [(True, 1)] * 3
-    stored, halfway, loaded = ((row.last_load, row.fact_rows) for row in releases)
-    assert stored == halfway and loaded[0] > stored[0] and loaded[1] > stored[1]
+    stored, loaded = sorted(mart.overlapping_load_guard(spark, data_dir).collect())
+    assert stored.is_consistent and loaded.is_consistent
+    assert loaded.last_load > stored.last_load and loaded.fact_rows > stored.fact_rows
 
     one_load = f"""WITH bronze_sales AS (SELECT *, 0 AS load_id, 0 AS loaded_at FROM source_sales WHERE false)
                    SELECT count(*), sum(revenue) FROM ({sql_of(mart.mart_incremental_load)})"""
-    assert [(releases[-1].fact_rows, releases[-1].total_revenue)] == tuples(run_sql(data_dir, one_load))
+    assert [(loaded.fact_rows, loaded.total_revenue)] == tuples(run_sql(data_dir, one_load))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.csv_records import parse_records
+from tillstar.operators.csv_records import parse_lines
 from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.merge import upsert
 from tillstar.operators.ordering import running_count, with_running
@@ -76,7 +76,7 @@ def test_entries_are_broadcast_only_if_they_measure_small(spark, configure, leng
 
 
 def test_the_csv_parser_stays_small_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
-    parse_records(read_input(spark, data_dir, CSV_LINES)).explain("codegen")
+    parse_lines(read_input(spark, data_dir, CSV_LINES)).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 

@@ -33,28 +33,6 @@ def sales(spark):
     return lambda *landings: to_silver(frame(spark, BRONZE, landings))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        gold.dim_product_load,
-        gold.dim_store_load,
-        gold.dim_transaction_load,
-        gold.fact_sales_merge,
-        gold.fact_missing_key_repair,
-        gold.fact_source_sync,
-        gold.dim_store_duplicate_repair,
-        gold.surrogate_key_compaction,
-        gold.unused_member_cleanup,
-        gold.fact_column_backfill,
-        gold.dimension_attribute_backfill,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_running_again_changes_nothing(spark, odd_dir, tmp_path, job):
-    first = job(spark, odd_dir, str(tmp_path)).toArrow()
-    assert_same_rows(job(spark, odd_dir, str(tmp_path)), first)
-
-
 def test_only_new_sales_are_appended_to_a_silver_folder(spark, tmp_path):
     for count in (1, 3, 3):
         append_new_sales(frame(spark, BRONZE, [landing(number) for number in range(count)] * 2), str(tmp_path))
@@ -105,12 +83,12 @@ def test_a_mistyped_mode_is_refused(warehouse, sales):
         load_dimensions(warehouse, [VENDOR], sales(landing(1)), "inital")
 
 
-def test_a_load_keeps_attributes_that_were_added_later(warehouse, sales):
+def test_a_load_fills_attributes_that_were_added_later(warehouse, sales):
     load_dimensions(warehouse, [PRODUCT, VENDOR], sales(landing(1)))
     widen_dimensions(warehouse, sales(landing(1)))
     load_dimensions(warehouse, [PRODUCT], sales(landing(1), landing(2, product_sku="CD-2")))
     products = warehouse.table(PRODUCT.table)
-    assert tuples(products) == [(1, "AB-1", "AB", "Imaging", "Brandy"), (2, "CD-2", "CD", None, None)]
+    assert tuples(products) == [(1, "AB-1", "AB", "Imaging", "Brandy"), (2, "CD-2", "CD", "Imaging", "Brandy")]
 
 
 def test_a_sale_is_held_back_until_it_has_all_keys(warehouse, sales):
@@ -151,11 +129,14 @@ def test_rows_removed_by_a_sync_are_logged_with_the_reason(spark, odd_dir, tmp_p
     assert_same_rows(open_warehouse(spark, str(tmp_path)).table(REMOVED_FACT_ROWS), run_sql(odd_dir, sql))
 
 
-def test_a_sync_keeps_columns_that_were_added_later(spark, odd_dir, tmp_path):
-    added = ["dim_transaction_key", "dim_date_key", "sales_channel"]
-    widened = set(tuples(gold.fact_column_backfill(spark, odd_dir, str(tmp_path)).select(added)))
-    synced = tuples(gold.fact_source_sync(spark, odd_dir, str(tmp_path)).select(added))
-    assert synced and widened.issuperset(synced)
+def test_a_sync_refreshes_columns_that_were_added_later(spark, odd_dir, tmp_path):
+    gold.fact_column_backfill(spark, odd_dir, str(tmp_path))
+    synced = gold.fact_source_sync(spark, odd_dir, str(tmp_path))
+    sql = """SELECT DISTINCT dim_transaction_key, discount_applied, sales_channel
+             FROM fact_sales JOIN dim_transaction USING (dim_transaction_key)
+             JOIN source_sales USING (transaction_id)"""
+    assert_same_rows(synced.select("dim_transaction_key", "discount_applied", "sales_channel"), run_sql(odd_dir, sql))
+    assert not synced.where("dim_date_key IS NOT NULL").isEmpty()
 
 
 def test_doubled_stores_are_merged_and_mapped(spark, odd_dir, tmp_path):

@@ -6,16 +6,28 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, frame, landing, run_sql, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    csv_line,
+    frame,
+    landing,
+    run_sql,
+    sale,
+    tuples,
+    write_data_folder,
+)
 from tillstar import streaming
 from tillstar.jobs import sql_of
 from tillstar.plans.ingest.csv_batches import CSV_QUARANTINE
+from tillstar.plans.mart.load import MartPaths, load_mart, mart_inputs
 from tillstar.plans.silver.units_report import read_units_report
-from tillstar.schema import BRONZE, DIMENSIONS, FACT, FACT_KEYS, STORE
+from tillstar.schema import BRONZE, CSV_LINES, DIMENSION_TABLES, DIMENSIONS, FACT, FACT_KEYS, SOURCE, STORE
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.warehouse import Draft, open_warehouse
 from tillstar.streaming.arrivals import Feed, catch_up
 from tillstar.streaming.monitors import MEMBER_ALERTS, member_alerts_writer
+from tillstar.streaming.replay import SourceChangedError, replay_bronze
 from tillstar.streaming.upserts import units_report_writer, upsert_star
 
 pytestmark = pytest.mark.usefixtures("planned_once")
@@ -107,6 +119,15 @@ def test_a_correction_moves_a_fact_row_and_a_late_batch_renames_nothing(spark, w
     assert tuples(warehouse.table(FACT).select(STORE.key, "load_id")) == [(2, 3)]
 
 
+@pytest.mark.parametrize("batches", [[[0, 1, 2]], [[0, 1], [2]], [[2], [0, 1]]], ids=str)
+def test_a_store_name_does_not_depend_on_the_batches(spark, warehouse, batches):
+    mistyped, corrected = (landing(1, load, store_name="Old", sale_year=year) for load, year in ((1, 2042), (2, 2022)))
+    landings = [mistyped, landing(2, store_name="New"), corrected]
+    for batch in batches:
+        upsert_star(warehouse, frame(spark, BRONZE, [landings[number] for number in batch]))
+    assert tuples(warehouse.table(STORE.table)) == [(1, "S1", "New")]
+
+
 def test_a_store_that_no_sale_names_still_gets_a_member(spark, warehouse):
     upsert_star(warehouse, frame(spark, BRONZE, [landing(1, store_name=None)]))
     assert tuples(warehouse.table(STORE.table)) == [(1, "S1", None)]
@@ -124,17 +145,55 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_not_passed_over(warehouse,
     assert tuples(read_units_report(warehouse)) == [(2024, "North", 2, 2)]
 
 
-def test_a_bronze_folder_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    bronze = tmp_path / "bronze_sales.parquet"
-    bronze.mkdir()
-    for load in range(6, 0, -1):
-        pq.write_table(arrow_table(BRONZE, [landing(1, load, units_sold=load)]), bronze / f"{load}.parquet")
-    report = streaming.stream_store_year_units(spark, str(tmp_path), str(tmp_path / "work"))
-    assert tuples(report) == [(2024, "North", 1, 6)]
-    assert open_warehouse(spark, str(tmp_path / "work")).release().number == 3
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_stream_that_is_run_again_as_its_input_grows_equals_a_fresh_one(spark, tmp_path, name):
+    job, data_dir, whole = getattr(streaming, name), tmp_path / "data", {BRONZE.name: [], CSV_LINES.name: []}
+    for table in (BRONZE, CSV_LINES, *DIMENSION_TABLES):
+        (data_dir / f"{table.name}.parquet").mkdir(parents=True)
+    for number in (1, 2, 3, 4):
+        lines = [(f"{number}.csv", 1, "header"), ("growing.csv", number + 1, csv_line(number))]
+        landed = [landing(number, number), landing(0, number, units_sold=number)]
+        for table, rows in ((BRONZE, landed), (CSV_LINES, lines)):
+            pq.write_table(arrow_table(table, rows), data_dir / f"{table.name}.parquet" / f"{number}.parquet")
+            whole[table.name] += rows
+        if number > 1:
+            found = job(spark, str(data_dir), str(tmp_path / "work"))
+            at_once = write_data_folder(tmp_path / f"at once {number}", whole)
+            if sql_of(job):
+                assert_same_rows(found, run_sql(at_once, sql_of(job)))
+            else:
+                assert_star_reflects_latest_versions(found, at_once)
+    assert name == "stream_csv_ingest" or not list(tmp_path.glob("work/streams/*/landing"))
+
+
+def test_of_a_growing_dataframe_only_the_new_rows_are_taken_and_no_other_source(spark, tmp_path):
+    rows = [landing(1), landing(2), landing(1), landing(3)]
+    for count in (2, 4, 4):
+        inputs = {BRONZE.name: frame(spark, BRONZE, rows[:count])}
+        windows = streaming.stream_landing_monitor(spark, inputs, str(tmp_path))
+        assert tuples(windows.select("row_count").distinct()) == [(count,)]
+    frame(spark, BRONZE, rows).write.parquet(str(tmp_path / "bronze_sales.parquet"))
+    with pytest.raises(SourceChangedError):
+        streaming.stream_landing_monitor(spark, str(tmp_path), str(tmp_path))
+
+
+def test_the_bronze_of_a_mart_is_followed_where_it_lies(spark, tmp_path):
+    paths = MartPaths.under(str(tmp_path / "mart"))
+    for count in (1, 2):
+        load_mart(frame(spark, SOURCE, [sale(number + 1) for number in range(count)]), paths)
+        report = streaming.stream_store_year_units(spark, mart_inputs(spark, paths), str(tmp_path / "work"))
+        assert tuples(report) == [(2024, "North", count, count)]
     assert not list(tmp_path.glob("work/streams/*/landing"))
 
 
+def test_a_partitioned_folder_is_streamed_in_batches_of_a_fixed_size(spark, tmp_path):
+    loads = frame(spark, BRONZE, [landing(1, load, units_sold=load, store_name="A+B 100%/") for load in range(1, 5)])
+    loads.write.partitionBy("load_id", "store_name").parquet(str(tmp_path / "bronze_sales.parquet"))
+    warehouse = replay_bronze(spark, str(tmp_path), str(tmp_path / "work"), units_report_writer, bytes_per_batch=1)
+    assert tuples(read_units_report(warehouse)) == [(2024, "A+B 100%/", 1, 4)]
+    assert warehouse.release().number == 4
+
+
 def test_a_stream_that_starts_over_does_not_take_its_first_batch_for_done(warehouse, tmp_path):
     landing_folder, checkpoint = tmp_path / "landing", tmp_path / "checkpoint"
     for attempt in (1, 2):

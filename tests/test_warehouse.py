@@ -131,9 +131,9 @@ def test_adopted_data_is_never_changed(warehouse, numbers, tmp_path):
 
 def test_names_are_restored_from_storage(spark, tmp_path, numbers):
     Warehouse(spark, str(tmp_path), "restored").save(BY_TENS, numbers(1, 11))
-    spark.sql("DROP TABLE restored.by_tens")
+    spark.sql("DROP VIEW restored.by_tens")
     assert values(Warehouse(spark, str(tmp_path), "restored").table(BY_TENS)) == [1, 11]
-    spark.sql("DROP TABLE restored.by_tens")
+    spark.sql("DROP VIEW restored.by_tens")
     Warehouse(spark, str(tmp_path)).restore_names()
     assert values(spark.sql("SELECT n FROM restored.by_tens")) == [1, 11]
 

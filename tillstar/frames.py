@@ -16,6 +16,14 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def few_values(rows: DataFrame, name: str, at_most: int) -> list:
+    """The sorted distinct values of a column that a model needs one entry each for. More than `at_most` raise."""
+    values = [row[0] for row in rows.select(name).distinct().orderBy(name).limit(at_most + 1).collect()]
+    if len(values) > at_most:
+        raise ValueError(f"{name} has more than {at_most} different values; clean it up before fitting a model on it")
+    return values
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few given rows, or none, as a relation whose exact size the optimizer knows."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -18,6 +18,11 @@ def date_key(day: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
+def date_of_key(key: Column) -> Column:
+    """The date that a `date_key` stands for."""
+    return F.make_date(*(part.cast("int") for part in (key / 10000, key / 100 % 100, key % 100)))
+
+
 def month_number(year: Column | int, month: Column | int) -> Column | int:
     """Months since the start of year 0, so that neighbouring months differ by one."""
     return year * 12 + month - 1

@@ -15,8 +15,8 @@ LINE_COLUMNS = tuple(CSV_LINES.schema.names)
 REJECT_COLUMNS = (*LINE_COLUMNS, "reject_reason", "bad_column")
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """One row per line that is neither a file's header nor empty: the line, its 17 typed values and its first fault.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add to each `line_text` its 17 typed values and its first fault.
 
     `reject_reason` is null for a valid record. Pin the result before filtering on it, or the optimizer will copy the
     parsing into the filter once for every rule.
@@ -24,15 +24,19 @@ def parse_records(lines: DataFrame) -> DataFrame:
     texts = (f"nullif(get(fields, {index}), '') AS {name}_text" for index, name in enumerate(FIELD_ORDER))
     values = (f"{typed_value(f'{name}_text', name)} AS {name}" for name in SALE_COLUMNS)
     return (
-        lines.where("line_no <> 1 AND line_text <> ''")
-        .selectExpr(*LINE_COLUMNS, f"{split_fields('line_text')} AS fields")
-        .selectExpr(*LINE_COLUMNS, "array_size(fields) AS field_count", *texts)
+        lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
+        .selectExpr(*lines.columns, "array_size(fields) AS field_count", *texts)
         .selectExpr("*", *values)
         .selectExpr("*", f"{_first_fault()} AS fault")
-        .select(*LINE_COLUMNS, *SALE_COLUMNS, "fault.*")
+        .select(*lines.columns, *SALE_COLUMNS, "fault.*")
     )
 
 
+def records_among(lines: DataFrame) -> DataFrame:
+    """The numbered lines that are neither a file's header nor empty."""
+    return lines.where("line_no <> 1 AND line_text <> ''")
+
+
 def reject_duplicates(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Enforce the primary key on pinned records: of the valid ones with a new id, only the first passes.
 

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.frames import stack
 from tillstar.functions.sales import category_code, revenue_per_unit
-from tillstar.operators.joins import broadcast_if_small
 from tillstar.operators.ordering import first_per_group
 from tillstar.schema import SILVER
 
@@ -41,17 +39,16 @@ def with_stored_version(incoming: DataFrame, stored: DataFrame, key: str = "tran
     return incoming.join(stored.select(key, F.struct(*stored.columns).alias("replaced")), key, "left")
 
 
+def is_newer() -> Column:
+    """Whether a row from `with_stored_version` is new, or of a higher load than the stored one."""
+    return F.expr("replaced IS NULL OR load_id > replaced.load_id")
+
+
 def newer_versions(compared: DataFrame) -> DataFrame:
-    """Those rows from `with_stored_version` that are new, or of a higher load than the stored one."""
-    return compared.where("replaced IS NULL OR load_id > replaced.load_id")
+    """Those rows from `with_stored_version` that are to be stored."""
+    return compared.where(is_newer())
 
 
 def replaced_versions(changes: DataFrame) -> DataFrame:
     """The stored rows that the output of `newer_versions` puts an end to."""
     return changes.where(F.isnotnull("replaced")).select("replaced.*")
-
-
-def apply_versions(stored: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """The stored rows with the pinned output of `newer_versions` put in place."""
-    outdated = broadcast_if_small(replaced_versions(changes).select(key))
-    return stack([stored.join(outdated, key, "left_anti").select(*stored.columns), changes.drop("replaced")])

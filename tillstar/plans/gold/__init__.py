@@ -15,6 +15,7 @@ from tillstar.plans.gold.extensions import (
     store_name_history,
 )
 from tillstar.plans.gold.fact_loads import fact_sales_first_load, fact_sales_merge
+from tillstar.plans.gold.rebuild import gold_rebuild_from_silver
 from tillstar.plans.gold.repairs import (
     dim_store_duplicate_repair,
     fact_missing_key_repair,
@@ -38,6 +39,7 @@ __all__ = [
     "fact_sales_first_load",
     "fact_sales_merge",
     "fact_source_sync",
+    "gold_rebuild_from_silver",
     "store_name_history",
     "surrogate_key_compaction",
     "unused_member_cleanup",

@@ -6,6 +6,7 @@ New keys follow the order of the business keys, so they do not depend on how the
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from enum import Enum
 from functools import partial
 
@@ -16,8 +17,8 @@ from tillstar.frames import stack
 from tillstar.functions.sales import member_of
 from tillstar.operators.dimensions import greatest_key, key_index, members_in, new_members, overwrite_attributes
 from tillstar.operators.star import Dimensions
-from tillstar.operators.versions import to_silver
 from tillstar.parallel import side_by_side
+from tillstar.plans.versioned import current_sales
 from tillstar.schema import BRONZE, DIMENSIONS, FACT, PRODUCT, STORE, TEXT, TRANSACTION, VENDOR, Dimension
 from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, has_input, read_dimensions, read_input
@@ -37,6 +38,17 @@ def dimensions_of(release: Release, dimensions: Iterable[Dimension] = DIMENSIONS
     return {dimension: release.read(dimension.table) for dimension in dimensions}
 
 
+def named_dimensions(warehouse: Warehouse) -> Dimensions:
+    """The four published dimensions, read by their catalog names."""
+    return {dimension: warehouse.table(dimension.table) for dimension in DIMENSIONS}
+
+
+def as_stored(release: Release, dimension: Dimension) -> Dimension:
+    """The dimension with those optional attributes as described ones that its table has been given."""
+    added = tuple(name for name in dimension.optional if name in release.columns(dimension.table))
+    return replace(dimension, described=dimension.described + added)
+
+
 def greatest_stored_key(release: Release, dimension: Dimension) -> int:
     """The greatest key given out. Keys only rise, so it is among the rows written last, unless that write was empty."""
     table = dimension.table
@@ -47,6 +59,7 @@ def greatest_stored_key(release: Release, dimension: Dimension) -> int:
 
 def stage_dimension(draft: Draft, dimension: Dimension, sales: DataFrame) -> None:
     """Merge the members of `sales` into the draft's dimension, which counts as empty if it does not exist."""
+    dimension = as_stored(draft, dimension)
     stored, members = draft.read(dimension.table), members_in(sales, dimension)
     if dimension.attributes:
         members = pin(members)
@@ -99,8 +112,8 @@ def _attribute(dimension: Dimension) -> Column:
 
 def _pinned_sales(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Just the columns of the current sales that the four dimensions are made from."""
-    named = (name for dimension in DIMENSIONS for name in (dimension.business_key, *dimension.attributes))
-    return pin(to_silver(read_input(spark, inputs, BRONZE)).select(*named, "sale_year", "sale_month", "sale_day"))
+    named = (name for each in DIMENSIONS for name in (each.business_key, *each.attributes, *each.optional))
+    return pin(current_sales(spark, inputs).select(*named, "sale_year", "sale_month", "sale_day"))
 
 
 def _load_stored(sales: DataFrame, dimension: Dimension, inputs: Inputs, work_dir: str | None, mode: str) -> DataFrame:
@@ -116,7 +129,7 @@ def dim_product_load(spark: SparkSession, inputs: Inputs, work_dir: str | None =
 
     Returns the product dimension. Members that no current sale names stay as they are.
     """
-    return _load_stored(to_silver(read_input(spark, inputs, BRONZE)), PRODUCT, inputs, work_dir, mode)
+    return _load_stored(current_sales(spark, inputs), PRODUCT, inputs, work_dir, mode)
 
 
 def dim_store_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
@@ -124,7 +137,7 @@ def dim_store_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = N
 
     Returns the store dimension. A store that is in it under several keys keeps them all, and each row takes the name.
     """
-    return _load_stored(to_silver(read_input(spark, inputs, BRONZE)), STORE, inputs, work_dir, mode)
+    return _load_stored(current_sales(spark, inputs), STORE, inputs, work_dir, mode)
 
 
 def dim_vendor_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = None, mode: str = "auto") -> DataFrame:
@@ -132,7 +145,7 @@ def dim_vendor_load(spark: SparkSession, inputs: Inputs, work_dir: str | None =
 
     Returns the vendor dimension. An id that only superseded versions of a sale carried does not become a member.
     """
-    return _load_stored(to_silver(read_input(spark, inputs, BRONZE)), VENDOR, inputs, work_dir, mode)
+    return _load_stored(current_sales(spark, inputs), VENDOR, inputs, work_dir, mode)
 
 
 def dim_transaction_load(

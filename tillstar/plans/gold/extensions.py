@@ -12,41 +12,17 @@ from tillstar.frames import stack
 from tillstar.functions.dates import date_key, sale_date
 from tillstar.operators.dimensions import members_in
 from tillstar.operators.joins import lookup
-from tillstar.operators.versions import latest_versions
 from tillstar.parallel import side_by_side
-from tillstar.schema import BRONZE, FACT, PRODUCT, SOURCE, TRANSACTION, VENDOR, Dimension, Table
+from tillstar.plans.gold.calendar import DIM_DATE, date_dimension, stage_dates
+from tillstar.plans.versioned import current_sales
+from tillstar.schema import DATE_KEY, FACT, FACT_DETAILS, PRODUCT, SOURCE, TRANSACTION, VENDOR, Dimension, Table
 from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
-DIM_DATE = Table("dim_date")
 STORE_HISTORY = Table("dim_store_history")
 
-ADDED_TO_FACT = ("discount_applied", "customer_segment", "sales_channel")
-ADDED_TO_DIMENSIONS = {PRODUCT: ("category", "product_brand"), VENDOR: ("vendor_name",)}
-
-
-def date_dimension(sales: DataFrame) -> DataFrame:
-    """Every day of every year in which a sale has a real date."""
-    sale_days = sales.select(sale_date().alias("day")).distinct().dropna()
-    # A year has at most 366 distinct days, so its list of them is small whatever the number of sales.
-    years = sale_days.groupBy(F.trunc("day", "year").alias("new_year")).agg(F.collect_list("day").alias("sale_days"))
-    day = F.col("calendar_date")
-    return (
-        years.withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(365))))
-        .withColumn("calendar_date", F.date_add("new_year", F.col("days_in")))
-        .where(F.year(day) == F.year("new_year"))
-        .select(
-            date_key(day).alias("dim_date_key"),
-            day,
-            F.year(day).alias("calendar_year"),
-            F.quarter(day).alias("calendar_quarter"),
-            F.month(day).alias("calendar_month"),
-            F.dayofmonth(day).alias("day_of_month"),
-            (F.weekday(day) + 1).alias("day_of_week"),
-            F.array_contains("sale_days", day).alias("has_sales"),
-        )
-    )
+ADDED_TO_DIMENSIONS = {dimension: dimension.optional for dimension in (PRODUCT, VENDOR)}
 
 
 def name_versions(sales: DataFrame) -> DataFrame:
@@ -73,15 +49,15 @@ def name_versions(sales: DataFrame) -> DataFrame:
 
 
 def widen_fact(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Give every fact row the date key, discount, segment and channel of its sale. Running it again refreshes them."""
+    """Give every fact row the date key, discount, segment and channel of its sale. Later loads keep them filled."""
     draft = warehouse.draft()
-    added = ["dim_date_key", *ADDED_TO_FACT]
     details = (
-        sales.withColumn("dim_date_key", date_key(sale_date()))
+        sales.withColumn(DATE_KEY, date_key(sale_date()))
         .join(draft.read(TRANSACTION.table), "transaction_id")
-        .select(TRANSACTION.key, *added)
+        .select(TRANSACTION.key, *FACT_DETAILS)
     )
-    draft.write(FACT, lookup(draft.read(FACT).drop(*added), details, TRANSACTION.key))
+    draft.write(FACT, lookup(draft.read(FACT).drop(*FACT_DETAILS), details, TRANSACTION.key))
+    stage_dates(draft)
     draft.publish()
 
 
@@ -107,7 +83,8 @@ def dim_date_build(spark: SparkSession, inputs: Inputs, work_dir: str | None = N
     Returns the written table: every day of every year that has a sale with a real date, keyed as yyyymmdd, with its
     calendar parts (Monday is day 1) and whether anything was sold on it.
     """
-    return open_warehouse(spark, work_dir).save(DIM_DATE, date_dimension(read_input(spark, inputs, SOURCE)))
+    days = date_dimension(read_input(spark, inputs, SOURCE), sale_date())
+    return open_warehouse(spark, work_dir).save(DIM_DATE, days)
 
 
 def store_name_history(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
@@ -126,7 +103,7 @@ def fact_column_backfill(spark: SparkSession, inputs: Inputs, work_dir: str | No
     row whose sale bronze does not have.
     """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[TRANSACTION.table, FACT])
-    widen_fact(warehouse, latest_versions(read_input(spark, inputs, BRONZE)))
+    widen_fact(warehouse, current_sales(spark, inputs))
     return warehouse.table(FACT)
 
 
@@ -136,7 +113,7 @@ def dimension_attribute_backfill(spark: SparkSession, inputs: Inputs, work_dir:
     Returns one row per member and added attribute, null where no sale states it.
     """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[PRODUCT.table, VENDOR.table])
-    widen_dimensions(warehouse, latest_versions(read_input(spark, inputs, BRONZE)))
+    widen_dimensions(warehouse, current_sales(spark, inputs))
     return stack(
         warehouse.table(dimension.table)
         .withColumnsRenamed({dimension.key: "member_key", dimension.business_key: "business_key"})

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.frames import stack
+from tillstar.functions.dates import date_key, sale_date
 from tillstar.operators.merge import apply_changes, find_changes, updates
 from tillstar.operators.star import fact_rows, with_keys
-from tillstar.operators.versions import to_silver
 from tillstar.parallel import side_by_side
-from tillstar.plans.versioned import stored_for
+from tillstar.plans.gold.calendar import stage_dates
+from tillstar.plans.gold.dimension_loads import named_dimensions
+from tillstar.plans.versioned import current_sales, stored_for
 from tillstar.schema import (
-    BRONZE,
     BUSINESS_KEYS,
+    DATE_KEY,
     DIMENSION_TABLES,
-    DIMENSIONS,
     FACT,
+    FACT_DETAILS,
     FACT_KEYS,
     MEASURES,
     SALE,
@@ -25,26 +27,34 @@ from tillstar.schema import (
     Table,
     columns,
 )
-from tillstar.scratch import pin
-from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
+from tillstar.scratch import pin_as_table
+from tillstar.sources.inputs import Inputs
+from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
 
 HELD_BACK = Table("held_back_sales", columns(*(SALE[name] for name in BUSINESS_KEYS), *FACT.schema))
 
 
+def fact_values(release: Release, sales: DataFrame) -> list[Column | str]:
+    """What a fact row takes from its sale besides keys: the measures, and the details if the table was widened."""
+    details = (name for name in FACT_DETAILS if name in release.columns(FACT))
+    derived = {} if DATE_KEY in sales.columns else {DATE_KEY: date_key(sale_date()).alias(DATE_KEY)}
+    return [*MEASURES, *(derived.get(name, name) for name in details)]
+
+
 def stage_fact_merge(draft: Draft, keyed: DataFrame) -> None:
     """Upsert sales that carry their business and surrogate keys into the draft's fact table, on all four keys.
 
     Only the partitions in which an amount changes are rewritten. A sale that lacks a key could never match again and
     would be inserted anew by every run. It waits in the held-back table instead, until it comes in with all its keys.
     """
-    keyed = pin(keyed.select(*HELD_BACK.schema.names))
+    keyed = pin_as_table(keyed.select(*BUSINESS_KEYS, *FACT_KEYS, *fact_values(draft, keyed)))
     lacks_key = F.greatest(*(F.isnull(key) for key in FACT_KEYS))
 
     def merge() -> None:
-        incoming = keyed.where(~lacks_key).select(*FACT.schema.names)
+        incoming = keyed.where(~lacks_key).drop(*BUSINESS_KEYS)
         changes = find_changes(stored_for(draft, FACT, incoming, TRANSACTION.key), incoming, FACT_KEYS)
         draft.rewrite(FACT, updates(changes), lambda stored: apply_changes(stored, changes, FACT_KEYS))
+        stage_dates(draft)
 
     def hold_back() -> None:
         still_waiting = draft.read(HELD_BACK).join(keyed, "transaction_id", "left_anti")
@@ -56,8 +66,8 @@ def stage_fact_merge(draft: Draft, keyed: DataFrame) -> None:
 def load_fact(warehouse: Warehouse, sales: DataFrame) -> None:
     """Key sales by the named dimension tables, and create the fact table from them or merge them into it."""
     draft = warehouse.draft()
-    sales = sales.select(*BUSINESS_KEYS, *MEASURES)
-    dimensions = {dimension: warehouse.table(dimension.table) for dimension in DIMENSIONS}
+    sales = sales.select(*BUSINESS_KEYS, *fact_values(draft, sales))
+    dimensions = named_dimensions(warehouse)
     if draft.has(FACT):
         stage_fact_merge(draft, with_keys(sales, dimensions))
     else:
@@ -72,7 +82,7 @@ def fact_sales_first_load(spark: SparkSession, inputs: Inputs, work_dir: str | N
     that is stored several times gives its lowest.
     """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=DIMENSION_TABLES)
-    load_fact(warehouse, to_silver(read_input(spark, inputs, BRONZE)))
+    load_fact(warehouse, current_sales(spark, inputs))
     return warehouse.table(FACT)
 
 
@@ -83,5 +93,5 @@ def fact_sales_merge(spark: SparkSession, inputs: Inputs, work_dir: str | None =
     changed. Sales without all four members go to `held_back_sales`.
     """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=STAR_TABLES)
-    load_fact(warehouse, to_silver(read_input(spark, inputs, BRONZE)))
+    load_fact(warehouse, current_sales(spark, inputs))
     return warehouse.table(FACT)

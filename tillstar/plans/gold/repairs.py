@@ -14,14 +14,16 @@ from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.star import Dimensions, with_keys, with_members
 from tillstar.parallel import side_by_side
+from tillstar.plans.gold.calendar import stage_dates
 from tillstar.plans.gold.dimension_loads import dimensions_of, greatest_stored_key
+from tillstar.plans.gold.fact_loads import fact_values
 from tillstar.schema import (
     APPENDED,
     BRONZE,
     BUSINESS_KEYS,
     DIMENSIONS,
     FACT,
-    MEASURES,
+    FACT_DETAILS,
     SHARED_DIMENSIONS,
     SOURCE,
     STAR_TABLES,
@@ -98,19 +100,21 @@ def sync_with_source(warehouse: Warehouse, source: DataFrame) -> None:
     """Reduce each transaction in the fact to one row as the source has it now, or to none if the source dropped it.
 
     The upsert on four keys can do neither. Removed rows are logged as 'deleted', or as 'set_aside' if they name no
-    known transaction. Columns added to the fact since it was created keep a value that the transaction had.
+    known transaction. Columns that no load fills keep a value that the transaction had.
     """
     draft = warehouse.draft()
     fact = draft.read(FACT)
-    added_columns = (F.max(name).alias(name) for name in fact.columns if name not in FACT.schema.names)
+    loaded = {*FACT.schema.names, *FACT_DETAILS}
+    added_columns = (F.max(name).alias(name) for name in fact.columns if name not in loaded)
     held = fact.groupBy(TRANSACTION.key).agg(F.count("*").alias("fact_rows"), *added_columns)
     named = held.join(draft.read(TRANSACTION.table), TRANSACTION.key, "left")
-    sales = source.select(*BUSINESS_KEYS, *MEASURES, F.lit(True).alias("in_source"))
+    sales = source.select(*BUSINESS_KEYS, *fact_values(draft, source), F.lit(True).alias("in_source"))
     verdicts = pin(lookup(named.drop("fact_rows"), sales, "transaction_id"))
 
     def keep() -> None:
         synced = with_keys(verdicts.where("in_source"), dimensions_of(draft, SHARED_DIMENSIONS))
         draft.write(FACT, synced.select(*fact.columns))
+        stage_dates(draft)
 
     def log_removed() -> None:
         reason = F.when(F.isnull("transaction_id"), "set_aside").otherwise("deleted")

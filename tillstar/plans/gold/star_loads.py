@@ -1,33 +1,43 @@
-"""Bringing all four dimensions up to date with one batch of sales, as the nightly load and the stream both do."""
+"""Bringing all four dimensions up to date with one batch of sales, as the nightly load and the stream both do.
+
+Products, stores and vendors are found in one aggregation and numbered in one sort. An attribute such as a store's name
+comes from the member's latest sale that states it. Those *describing* sales are kept in a table, and a batch is held
+against them, so a late sale cannot bring an old value back and no load has to read the history. Only when a describing
+sale is corrected are the other sales of its member looked up.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.frames import stack
+from tillstar.functions.sales import category_code, member_of
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.star import with_keys
 from tillstar.parallel import side_by_side
-from tillstar.plans.gold.dimension_loads import dimensions_of, greatest_stored_key, stage_dimension
+from tillstar.plans.gold.dimension_loads import as_stored, dimensions_of, greatest_stored_key
+from tillstar.plans.gold.fact_loads import fact_values
 from tillstar.plans.versioned import stored_for
-from tillstar.schema import (
-    BRONZE,
-    BUSINESS_KEYS,
-    MEASURES,
-    PRODUCT,
-    SHARED_DIMENSIONS,
-    STORE,
-    TRANSACTION,
-    VENDOR,
-    Table,
-    columns,
-)
+from tillstar.schema import BUSINESS_KEYS, SALE, SHARED_DIMENSIONS, TEXT, TRANSACTION, Dimension, Table, columns
+from tillstar.scratch import pin
 from tillstar.sources.warehouse import Draft, Release
 
-# Each store's latest sale with a name. A batch is held against it, so a late sale cannot bring an old name back.
-NAMING_COLUMNS = ("sale_year", "sale_month", "sale_day", "transaction_id", "load_id", "store_id", "store_name")
-NAMING_SALES = Table("store_naming_sales", columns(*(BRONZE.schema[name] for name in NAMING_COLUMNS)))
+SALE_ORDER = ("sale_year", "sale_month", "sale_day", "transaction_id")
+
+_MEMBER = ["dimension_name", "business_key"]
+_TOPIC = [*_MEMBER, "attribute_name"]
+# The release note that lists the attributes for which the describing sales are complete.
+_DESCRIBED = "described_attributes"
+
+DESCRIBING_SALES = Table(
+    "describing_sales",
+    columns(*(SALE[name] for name in SALE_ORDER), **dict.fromkeys([*_TOPIC, "attribute_value"], TEXT)),
+)
 
 
 def with_known_transactions(sales: DataFrame, release: Release, landed: DataFrame) -> DataFrame:
@@ -35,41 +45,105 @@ def with_known_transactions(sales: DataFrame, release: Release, landed: DataFram
     return with_keys(sales, {TRANSACTION: stored_for(release, TRANSACTION.table, landed)})
 
 
-def stage_members(draft: Draft, sales: DataFrame, all_sales: DataFrame | None = None) -> DataFrame:
-    """Bring all four dimensions up to date, and return the sales with their four keys.
+def stage_members(
+    draft: Draft, sales: DataFrame, earlier: DataFrame | None = None, outdated: DataFrame | None = None
+) -> DataFrame:
+    """Bring all four dimensions up to date, and return the sales with their four keys and the fact table's values.
 
-    `sales` come from `with_known_transactions` and are read several times, so they should be pinned or stored.
-    Given `all_sales`, the stores are named afresh from those instead of from the batch and the kept naming sales.
+    `sales` come from `with_known_transactions` and are read several times, so they should be pinned or stored. Unless
+    they are all sales, `earlier` holds those stored so far, and `outdated` the ids of the ones that no longer count.
     """
-    candidates = stack([draft.read(NAMING_SALES), sales]) if all_sales is None else all_sales
-    keyed, *_ = side_by_side(
-        draft.spark,
-        lambda: _stage_transactions(draft, sales),
-        lambda: _stage_stores(draft, candidates),
-        lambda: stage_dimension(draft, PRODUCT, sales),
-        lambda: stage_dimension(draft, VENDOR, sales),
-    )
-    return with_keys(keyed, dimensions_of(draft, SHARED_DIMENSIONS))
+    dimensions = [as_stored(draft, dimension) for dimension in SHARED_DIMENSIONS]
 
+    def stage_shared() -> None:
+        mentions = [_mentions(sales, dimensions)]
+        if earlier is not None:
+            mentions.append(_earlier_mentions(draft, earlier, outdated.select("transaction_id"), dimensions))
+        latest = F.max(F.struct(F.isnotnull("attribute_value").alias("is_stated"), *SALE_ORDER, "attribute_value"))
+        describing = stack(mentions).groupBy(*_TOPIC).agg(latest.alias("latest")).select(*_TOPIC, "latest.*")
+        draft.write(DESCRIBING_SALES, describing.drop("is_stated"))
+        draft.notes[_DESCRIBED] = _described(dimensions)
+        _stage_shared_dimensions(draft, dimensions)
 
-def corrects_a_naming_sale(release: Release, changes: DataFrame) -> bool:
-    """Whether a store has its name from one of the changed sales. The name may then pass to any of its other sales."""
-    naming_sales = release.read(NAMING_SALES)
-    return release.has(NAMING_SALES) and not changes.join(naming_sales, "transaction_id", "left_semi").isEmpty()
+    keyed, _ = side_by_side(draft.spark, lambda: _stage_transactions(draft, sales), stage_shared)
+    return with_keys(keyed, dimensions_of(draft, SHARED_DIMENSIONS))
 
 
 def _stage_transactions(draft: Draft, sales: DataFrame) -> DataFrame:
     """Number new transactions on the sales themselves, which saves a join with a dimension as large as they are."""
-    sales = sales.select(*BUSINESS_KEYS, *MEASURES, "load_id", TRANSACTION.key)
+    sales = sales.select(*BUSINESS_KEYS, *fact_values(draft, sales), "load_id", TRANSACTION.key)
     is_new, after_key = F.isnull(TRANSACTION.key), greatest_stored_key(draft, TRANSACTION)
     added = number_rows(sales.where(is_new).drop(TRANSACTION.key), ["transaction_id"], TRANSACTION.key, after_key)
     draft.append(TRANSACTION.table, added.select(*TRANSACTION.table.schema.names))
     return stack([sales.where(~is_new), added])
 
 
-def _stage_stores(draft: Draft, candidates: DataFrame) -> None:
-    """A store that no sale has named keeps a nameless one, since it needs a member all the same."""
-    latest = F.max(F.struct(F.isnotnull("store_name").alias("is_named"), *NAMING_COLUMNS))
-    stores = candidates.where(F.isnotnull("store_id")).groupBy("store_id").agg(latest.alias("latest"))
-    draft.write(NAMING_SALES, stores.select("latest.*").drop("is_named"))
-    stage_dimension(draft, STORE, draft.read(NAMING_SALES))
+def _described(dimensions: Sequence[Dimension]) -> list[str]:
+    return [name for dimension in dimensions for name in dimension.described]
+
+
+def _mentions(sales: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """A row for each sale and attribute; for a dimension without any, one that names just the member."""
+
+    def mention(dimension: Dimension, attribute: str | None) -> str:
+        member = [f"'{dimension.name}'", dimension.business_key]
+        stated = [f"'{attribute}'", attribute, *SALE_ORDER] if attribute else ["NULL"] * (2 + len(SALE_ORDER))
+        fields = zip([*_TOPIC, "attribute_value", *SALE_ORDER], [*member, *stated])
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields)})"
+
+    mentions = (mention(dimension, name) for dimension in dimensions for name in dimension.described or [None])
+    return sales.selectExpr(f"inline(array({', '.join(mentions)}))").where(F.isnotnull("business_key"))
+
+
+def _earlier_mentions(
+    draft: Draft, earlier: DataFrame, outdated: DataFrame, dimensions: Sequence[Dimension]
+) -> DataFrame:
+    """What the stored sales that still count say about the members: as far as possible, just the describing ones."""
+
+    def of_all_sales() -> DataFrame:
+        still_valid = earlier.join(broadcast_if_small(outdated), "transaction_id", "left_anti")
+        return _mentions(still_valid, [dimension for dimension in dimensions if dimension.described])
+
+    if draft.notes.get(_DESCRIBED) != _described(dimensions):
+        return of_all_sales()
+    kept = draft.read(DESCRIBING_SALES).where(F.isnotnull("attribute_value"))
+    in_doubt = pin(kept.join(outdated, "transaction_id", "left_semi").select(*_TOPIC))
+    if in_doubt.isEmpty():
+        return kept
+    in_doubt = broadcast_if_small(in_doubt)
+    return stack([lookup(kept, in_doubt, _TOPIC, "left_anti"), lookup(of_all_sales(), in_doubt, _TOPIC, "left_semi")])
+
+
+def _stage_shared_dimensions(draft: Draft, dimensions: Sequence[Dimension]) -> None:
+    """Add the members that the staged describing sales name for the first time, and give all their attributes."""
+    stored = stack(draft.read(each.table).select(*member_of(each), F.col(each.key).alias("key")) for each in dimensions)
+    unknown = stack([stored, draft.read(DESCRIBING_SALES).select(*_MEMBER)]).groupBy(*_MEMBER)
+    unknown = number_rows(unknown.agg(F.count("key").alias("keys")).where("keys = 0"), _MEMBER, "position")
+    shifts = stack([stored, unknown]).groupBy("dimension_name").agg(F.zeroifnull(F.max("key")) + 1 - F.min("position"))
+    shift_of = dict(shifts.collect())
+
+    def stage(dimension: Dimension) -> None:
+        added = unknown.where(F.col("dimension_name") == dimension.name).select(
+            (F.col("position") + (shift_of.get(dimension.name) or 0)).alias(dimension.key),
+            F.col("business_key").alias(dimension.business_key),
+        )
+        members = stack([draft.read(dimension.table), added])
+        draft.write(dimension.table, _with_attributes(members, draft.read(DESCRIBING_SALES), dimension))
+
+    side_by_side(draft.spark, *(partial(stage, dimension) for dimension in dimensions))
+
+
+def _with_attributes(members: DataFrame, describing: DataFrame, dimension: Dimension) -> DataFrame:
+    """Where none of its sales states an attribute, a member keeps a declared one and loses an optional one."""
+    if not dimension.attributes:
+        return members
+    own, names = describing.where(F.col("dimension_name") == dimension.name), members.columns
+    for name in dimension.described or [None]:
+        stated = own.where(F.equal_null("attribute_name", F.lit(name)))
+        stated = stated.selectExpr(f"business_key AS {dimension.business_key}", "attribute_value", "true AS is_named")
+        values = {derived: category_code() for derived in dimension.derived}
+        if name:
+            values[name] = F.coalesce("attribute_value", F.lit(None) if name in dimension.optional else name)
+        changed = {each: F.when(F.col("is_named"), value).otherwise(F.col(each)) for each, value in values.items()}
+        members = lookup(members, stated, dimension.business_key).withColumns(changed).select(*names)
+    return members

@@ -11,7 +11,7 @@ from tillstar.functions.rules import violations
 from tillstar.functions.sales import differing_columns
 from tillstar.parallel import side_by_side
 from tillstar.schema import BRONZE, SALE_COLUMNS
-from tillstar.scratch import work_folder
+from tillstar.scratch import run_folder
 from tillstar.sources.inputs import Inputs, read_input
 
 
@@ -77,10 +77,8 @@ def bronze_validate_quarantine(spark: SparkSession, inputs: Inputs, work_dir: st
     Returns one row per sale and load, with its number of copies and the names of the rules that it breaks. Neither a
     repeat nor a day such as 31 April breaks any.
     """
-    work_dir = work_folder(spark, work_dir)
-    valid, quarantined = split_by_validity(
-        read_input(spark, inputs, BRONZE), f"{work_dir}/bronze_valid", f"{work_dir}/bronze_quarantine"
-    )
+    run = run_folder(spark, work_dir, "bronze_validated")
+    valid, quarantined = split_by_validity(read_input(spark, inputs, BRONZE), f"{run}/valid", f"{run}/quarantine")
     return (
         stack([valid.withColumn("violations", F.lit("")), quarantined])
         .groupBy("transaction_id", "load_id", "violations")
@@ -92,11 +90,11 @@ def bronze_validate_quarantine(spark: SparkSession, inputs: Inputs, work_dir: st
 def bronze_compaction(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Rewrite bronze by landing month, without the exact repeats that retried copies left.
 
-    The input is not touched. Returns each month's rows before, and its rows, loads, transactions and revenue as counted
-    in the new folder.
+    Each run writes a new folder under `bronze_compacted`, as an archive; a mart goes on reading its own bronze. Returns
+    each month's rows before, and its rows, loads, transactions and revenue as counted in the new folder.
     """
     landed = read_input(spark, inputs, BRONZE)
-    compacted = compact(landed, f"{work_folder(spark, work_dir)}/bronze_compacted")
+    compacted = compact(landed, run_folder(spark, work_dir, "bronze_compacted"))
     before = _with_landing_month(landed).groupBy("landing_month").agg(F.count("*").alias("rows_before"))
     loads = (
         compacted.groupBy("landing_month", "load_id")

@@ -6,16 +6,32 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_format import record_line
-from tillstar.operators.csv_records import REJECT_COLUMNS, accepted, parse_records, reject_duplicates, rejected
+from tillstar.operators.csv_records import (
+    REJECT_COLUMNS,
+    accepted,
+    parse_lines,
+    records_among,
+    reject_duplicates,
+    rejected,
+)
 from tillstar.parallel import side_by_side
 from tillstar.schema import APPENDED, BIGINT, CSV_LINES, SALE, SALE_COLUMNS, SOURCE, TEXT, Table, columns
-from tillstar.scratch import pin, work_folder
-from tillstar.sources.csv_files import read_deliveries, read_monthly_batches, write_deliveries, write_monthly_batches
+from tillstar.scratch import pin, pin_as_table, run_folder, work_folder
+from tillstar.sources.csv_files import (
+    number_lines,
+    read_monthly_batches,
+    scan_lines,
+    with_row_ids,
+    write_deliveries,
+    write_monthly_batches,
+)
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 
 SALES_TABLE = Table(SOURCE.name, columns(*SALE, file_name=TEXT, line_no=BIGINT), APPENDED)
 CSV_QUARANTINE = Table("csv_quarantine", layout=APPENDED)
+# What a dry run found. It is replaced by the next one, unlike the quarantine, to which every load adds.
+REFUSED_LINES = Table("csv_refused_lines")
 
 
 class ExportMismatchError(RuntimeError):
@@ -28,8 +44,8 @@ def load_csv_batches(warehouse: Warehouse, folder: str) -> None:
     A bad line never stops the load. Both tables are published together, and loading a file again inserts nothing.
     """
     draft = warehouse.draft()
-    records = pin(parse_records(read_deliveries(warehouse.spark, folder)))
-    judged = reject_duplicates(records, draft.read(SALES_TABLE))
+    parsed = pin_as_table(parse_lines(with_row_ids(scan_lines(warehouse.spark.read, folder))))
+    judged = reject_duplicates(records_among(number_lines(parsed, folder)), draft.read(SALES_TABLE))
     side_by_side(
         warehouse.spark,
         lambda: draft.append(SALES_TABLE, accepted(judged)),
@@ -68,18 +84,20 @@ def csv_batch_load(spark: SparkSession, inputs: Inputs, work_dir: str | None = N
 def csv_quarantine_lines(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """List the delivered lines that the sales table would refuse, with reason and column, for the sender to fix.
 
-    Returns the written quarantine. `reject_reason` is the gravest that applies: malformed, bad_number, null_value,
-    too_long, out_of_range, bad_channel, duplicate_key. `bad_column` is the leftmost field with that fault.
+    Returns the written table `csv_refused_lines`; the quarantine of real loads is not touched. `reject_reason` is the
+    gravest that applies: malformed, bad_number, null_value, too_long, out_of_range, bad_channel, duplicate_key.
+    `bad_column` is the leftmost field with that fault.
     """
-    records = parse_records(read_input(spark, inputs, CSV_LINES)).select(*REJECT_COLUMNS, "transaction_id")
+    records = parse_lines(records_among(read_input(spark, inputs, CSV_LINES))).select(*REJECT_COLUMNS, "transaction_id")
     refused = rejected(reject_duplicates(pin(records), read_input(spark, inputs, SOURCE)))
-    return open_warehouse(spark, work_dir).save(CSV_QUARANTINE, refused)
+    return open_warehouse(spark, work_dir).save(REFUSED_LINES, refused)
 
 
 def sales_csv_export(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Export the sales table as monthly batches in the delivery format, for replay into another environment.
 
-    The files are read back and checked against the table. Returns each sale's month and its line as written.
+    Each run writes a new folder under `csv_export`, reads it back and checks it against the table. Returns each sale's
+    month and its line as written.
     """
-    exported = export_sales(read_input(spark, inputs, SOURCE), f"{work_folder(spark, work_dir)}/csv_export")
+    exported = export_sales(read_input(spark, inputs, SOURCE), run_folder(spark, work_dir, "csv_export"))
     return exported.select("transaction_id", "sale_year", "sale_month", F.expr(record_line()).alias("line_text"))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import threading
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.frames import stack
+from tillstar.frames import literal_rows, stack
 from tillstar.functions.aggregates import money_total, whole_total
-from tillstar.operators.star import readable_fact
-from tillstar.plans.gold.dimension_loads import Mode, dimensions_of
+from tillstar.parallel import side_by_side
+from tillstar.plans.gold.dimension_loads import Mode
 from tillstar.plans.ingest.watermark import current_mark
 from tillstar.plans.mart.load import MartPaths, Step, load_mart, read_mart
 from tillstar.schema import DIMENSIONS, FACT, SOURCE, STAR_TABLES, WATERMARK
-from tillstar.scratch import pin, work_folder
+from tillstar.scratch import work_folder
+from tillstar.sources.catalog import STAR_VIEW
 from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.warehouse import Release, open_warehouse
+from tillstar.sources.warehouse import open_warehouse
+
+_SECONDS_BETWEEN_REPORTS = 0.2
 
 
 class DrillStop(RuntimeError):
@@ -35,31 +41,47 @@ def load_with_a_stop(source: DataFrame, paths: MartPaths, stop_at: Step) -> None
     load_mart(source, paths, Mode.INCREMENTAL, on_step=stop)
 
 
-def release_figures(release: Release, source: DataFrame, after_id: str) -> DataFrame:
-    """One row on how a release's fact table agrees with its dimensions and, above `after_id`, with its mark."""
-    mark = current_mark(release.read(WATERMARK))
-    transaction = F.col("transaction_id")
-    is_due = (transaction > after_id) & (transaction <= mark)
+def star_figures(star: DataFrame, source: DataFrame, after_id: str) -> DataFrame:
+    """One row on how the fact rows in the star view agree with its dimensions and, above `after_id`, with its mark."""
+    transaction, is_missing = F.col("transaction_id"), F.col("rows") == 0
     dangling = F.greatest(*(F.isnotnull(dimension.key) & F.isnull(dimension.business_key) for dimension in DIMENSIONS))
-    # Only the sales that are due keep their id. All other fact rows are summed up before the shuffle.
-    loaded = readable_fact(release.read(FACT), dimensions_of(release)).select(
-        F.when(is_due, transaction).alias("transaction_id"), "revenue", dangling.alias("dangling")
+    # Only the new sales keep their id. All other fact rows are summed up before the shuffle.
+    loaded = star.withColumns({"dangling": dangling, "transaction_id": F.when(transaction > after_id, transaction)})
+    sales = stack([loaded, source.where(transaction > after_id).select("transaction_id")]).groupBy("transaction_id")
+    sales = sales.agg(
+        F.count("dangling").alias("rows"),
+        F.count_if("dangling").alias("lost"),
+        F.sum("revenue").alias("revenue"),
+        F.max("last_load").alias("last_load"),
     )
-    return (
-        stack([loaded, source.where(is_due).select("transaction_id")])
-        .groupBy("transaction_id")
-        .agg(F.count("dangling").alias("rows"), F.count_if("dangling").alias("lost"), F.sum("revenue").alias("revenue"))
-        .agg(
-            F.lit(release.number).alias("release_no"),
-            F.lit(mark).alias("last_load"),
-            whole_total("rows").alias("fact_rows"),
-            money_total().alias("total_revenue"),
-            whole_total("lost").alias("dangling_rows"),
-            F.count_if(F.col("rows") == 0).alias("sales_missing_below_mark"),
-        )
+    mark = F.coalesce(F.max("last_load"), F.lit(after_id))
+    return sales.agg(
+        mark.alias("last_load"),
+        whole_total("rows").alias("fact_rows"),
+        money_total().alias("total_revenue"),
+        whole_total("lost").alias("dangling_rows"),
+        F.coalesce(F.min(F.when(is_missing, transaction)) > mark, F.lit(True)).alias("is_complete"),
     )
 
 
+def report_during(spark: SparkSession, report: Callable[[], DataFrame], *loads: Callable[[], object]) -> set[Row]:
+    """Run the loads at the same time, and a one-row report again and again until after they have ended."""
+    ended, seen = threading.Event(), set()
+
+    def load() -> None:
+        try:
+            side_by_side(spark, *loads)
+        finally:
+            ended.set()
+
+    def keep_reporting() -> None:
+        while not ended.wait(_SECONDS_BETWEEN_REPORTS):
+            seen.add(report().first())
+
+    side_by_side(spark, load, keep_reporting)
+    return seen | {report().first()}
+
+
 def mart_restart_after_stop(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Load the source up to the stored mark, stop the next load before the fact table, and start it again.
 
@@ -80,27 +102,26 @@ def mart_restart_after_stop(spark: SparkSession, inputs: Inputs, work_dir: str |
 
 
 def overlapping_load_guard(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Let a second nightly load overtake the first, then audit every state that a report could have read meanwhile.
+    """Run two nightly loads at the same time while a report keeps reading the star by name, and list what it saw.
 
-    The overtaken load is refused when it comes to publish; it starts again and finds nothing left to do. Returns one
-    row per release. A release is consistent if its fact table holds every new sale up to its mark and has no more
-    dangling rows than before the loads. `refused_attempts` counts how often a load had to start again.
+    Whichever load is second to publish is refused and carries on from the other's result. Returns one row per state
+    seen, which should be two: before and after. A state is consistent if the fact table holds every new sale up to the
+    mark that was read with it, and has no more dangling rows than before the loads.
     """
     work_dir = work_folder(spark, work_dir)
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[*STAR_TABLES, WATERMARK])
-    source, paths, first = read_input(spark, inputs, SOURCE), MartPaths.under(work_dir), warehouse.release()
-    steps: list[Step] = []
-
-    def overtake_once(step: Step) -> None:
-        steps.append(step)
-        if steps == [Step.LANDED]:
-            load_mart(source, paths, Mode.INCREMENTAL)
-
-    load_mart(source, paths, Mode.INCREMENTAL, on_step=overtake_once)
-
-    first_mark = current_mark(first.read(WATERMARK))
-    numbers = range(first.number, warehouse.release().number + 1)
-    figures = pin(stack(release_figures(warehouse.release(number), source, first_mark) for number in numbers))
-    dangling_before = figures.where(F.col("release_no") == first.number).first().dangling_rows
-    is_consistent = (F.col("sales_missing_below_mark") == 0) & (F.col("dangling_rows") <= dangling_before)
-    return figures.withColumns({"is_consistent": is_consistent, "refused_attempts": F.lit(steps.count(Step.OVERTAKEN))})
+    warehouse.restore_names()
+    source, first_mark = read_input(spark, inputs, SOURCE), current_mark(warehouse.table(WATERMARK))
+
+    def report() -> DataFrame:
+        return star_figures(warehouse.database.read(STAR_VIEW), source, first_mark)
+
+    def load() -> None:
+        load_mart(source, MartPaths.under(work_dir), Mode.INCREMENTAL)
+
+    before = report().first()
+    seen = literal_rows(spark, {before} | report_during(spark, report, load, load), report().schema)
+    return seen.groupBy("last_load", "fact_rows", "total_revenue").agg(
+        F.max("dangling_rows").alias("dangling_rows"),
+        F.every(F.col("is_complete") & (F.col("dangling_rows") <= before.dangling_rows)).alias("is_consistent"),
+    )

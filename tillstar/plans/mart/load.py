@@ -3,36 +3,56 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.star import readable_fact
-from tillstar.operators.versions import apply_versions, to_silver, with_silver_columns
+from tillstar.operators.joins import lookup
+from tillstar.operators.star import readable_fact, with_keys, with_members
+from tillstar.operators.versions import replaced_versions, to_silver, with_silver_columns
 from tillstar.parallel import side_by_side
-from tillstar.plans.gold.dimension_loads import Mode, dimensions_of
+from tillstar.plans.gold.calendar import DIM_DATE
+from tillstar.plans.gold.dimension_loads import Mode, dimensions_of, named_dimensions
+from tillstar.plans.gold.extensions import widen_dimensions, widen_fact
 from tillstar.plans.gold.fact_loads import HELD_BACK, stage_fact_merge
-from tillstar.plans.gold.star_loads import NAMING_SALES, corrects_a_naming_sale, stage_members, with_known_transactions
+from tillstar.plans.gold.star_loads import stage_members, with_known_transactions
 from tillstar.plans.ingest.extract import id_ranges, land_above_mark, land_sales
 from tillstar.plans.ingest.watermark import SEED_MARK, current_mark, stage_mark
-from tillstar.plans.silver.loads import compare_with_silver, real_changes
-from tillstar.plans.versioned import stage_versions
-from tillstar.schema import BRONZE, DIMENSION_TABLES, FACT, SILVER, SOURCE, STAR_TABLES, WATERMARK, Table
-from tillstar.scratch import pin, work_folder
+from tillstar.plans.silver.loads import compare_with_silver, is_real_change
+from tillstar.plans.versioned import current_sales, stage_versions
+from tillstar.schema import (
+    BRONZE,
+    BUSINESS_KEYS,
+    DATE_KEY,
+    FACT,
+    FACT_DETAILS,
+    FACT_KEYS,
+    MEASURES,
+    PRODUCT,
+    SILVER,
+    SOURCE,
+    STAR_TABLES,
+    VENDOR,
+    WATERMARK,
+    Table,
+)
+from tillstar.scratch import pin_as_table, work_folder
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.files import ConcurrentLoadError
-from tillstar.sources.inputs import Inputs, read_input
-from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
+from tillstar.sources.inputs import Inputs, LiveTables, input_path, read_input
+from tillstar.sources.warehouse import BLOCK_ROWS_NOTE, Draft, Release, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
 # The release note that holds the last bronze load which the fact table reflects.
 LOADED_THROUGH = "bronze_load_id"
-# A rival can overtake a load three times: at the landing, at the dimensions and at the fact.
-RETRIES = 3
+# The release note that lists the bronze loads which no longer count.
+WITHDRAWN_LOADS = "withdrawn_loads"
+# A rival can overtake a load four times: at the history, at the landing, at the dimensions and at the fact.
+RETRIES = 4
 
 
 class Step(str, Enum):
@@ -71,7 +91,8 @@ def load_mart(
     mode: Mode | str = Mode.AUTO,
     *,
     up_to: str | None = None,
-    history: DataFrame | None = None,
+    history: DataFrame | str | None = None,
+    block_rows: int | None = None,
     on_step: OnStep = _log_step,
     retries: int = RETRIES,
 ) -> Warehouse:
@@ -83,15 +104,21 @@ def load_mart(
     A load that is overtaken by another starts again by itself, at most `retries` times.
 
     `up_to` leaves the sales above an id to later loads. `history` holds bronze rows that landed elsewhere before this
-    mart was started; its first incremental load takes them in.
+    mart was started; its first incremental load takes them in, and they stay part of its bronze. Given as a Parquet
+    path they are read where they lie, and given as a DataFrame they are copied. `block_rows` sets, for this load and
+    later ones, how large the blocks of silver and the fact become when those tables are next written whole.
     """
-    warehouse = Warehouse(source.sparkSession, paths.warehouse, paths.database)
-    bronze = Bronze(source.sparkSession, paths.bronze, history)
+    spark, history_path = source.sparkSession, history if isinstance(history, str) else None
+    warehouse = Warehouse(spark, paths.warehouse, paths.database)
+    bronze = Bronze(spark, paths.bronze, spark.read.schema(BRONZE.schema).parquet(history) if history_path else history)
     due = source if up_to is None else source.where(F.col("transaction_id") <= up_to)
     while True:
         draft = warehouse.draft()
         is_empty = not any(draft.has(table) for table in STAR_TABLES)
+        if block_rows:
+            draft.notes[BLOCK_ROWS_NOTE] = block_rows
         try:
+            bronze.record_history(history_path)
             if Mode(mode) is Mode.INITIAL or (Mode(mode) is Mode.AUTO and is_empty):
                 _load_initial(due, bronze, draft, on_step, SEED_MARK if up_to is None else min(SEED_MARK, up_to))
             else:
@@ -119,13 +146,22 @@ def read_mart(warehouse: Warehouse, *attributes: str) -> DataFrame:
     return fact.withColumn("last_load", F.lit(current_mark(release.read(WATERMARK))))
 
 
-def mart_inputs(spark: SparkSession, paths: MartPaths) -> dict[str, DataFrame]:
-    """Bronze and the tables of the newest release, as the inputs of any audit, report or model."""
+def mart_inputs(spark: SparkSession, paths: MartPaths) -> LiveTables:
+    """The tables of the newest release and bronze without its withdrawn loads, as the inputs of any job."""
     release = Warehouse(spark, paths.warehouse, paths.database).release()
     if release.number == 0:
         raise FileNotFoundError(f"nothing has been published at {paths.warehouse}")
     tables = {name: release.read(Table(name)) for name in release.files}
-    return {**tables, BRONZE.name: Bronze(spark, paths.bronze).read()}
+    bronze = Bronze(spark, paths.bronze)
+    is_just_the_folder = not bronze.recorded_history() and not release.notes.get(WITHDRAWN_LOADS)
+    folders = {BRONZE.name: bronze.folder} if is_just_the_folder and bronze.folder.exists() else {}
+    return LiveTables({**tables, BRONZE.name: without_withdrawn(bronze.read(), release)}, folders)
+
+
+def without_withdrawn(landed: DataFrame, release: Release) -> DataFrame:
+    """The landed rows of the loads that still count."""
+    withdrawn = release.notes.get(WITHDRAWN_LOADS)
+    return landed.where(~F.col("load_id").isin(withdrawn)) if withdrawn else landed
 
 
 def _load_initial(source: DataFrame, bronze: Bronze, draft: Draft, on_step: OnStep, mark_if_empty: str) -> None:
@@ -137,8 +173,8 @@ def _load_initial(source: DataFrame, bronze: Bronze, draft: Draft, on_step: OnSt
     landed = bronze.read(extract.after_load, last_load)
     # A single load from the operational table holds each sale once, so there are no versions to choose from.
     is_single_load = extract.up_to is not None and last_load == extract.after_load + 1
-    silver = with_silver_columns(landed) if is_single_load else pin(to_silver(landed))
-    draft.forget(*DIMENSION_TABLES, NAMING_SALES, HELD_BACK)
+    silver = with_silver_columns(landed) if is_single_load else pin_as_table(to_silver(landed))
+    draft.forget(*STAR_TABLES, HELD_BACK)
     sales = with_known_transactions(silver, draft, landed)
     keyed, _ = side_by_side(draft.spark, lambda: stage_members(draft, sales), lambda: draft.write(SILVER, silver))
     on_step(Step.MEMBERS_WRITTEN)
@@ -151,20 +187,21 @@ def _load_incremental(source: DataFrame, bronze: Bronze, draft: Draft, on_step:
     """Silver and the dimensions are published first, so that a restart keeps the keys that were given out."""
     mark = current_mark(draft.read(WATERMARK))
     new_mark = land_above_mark(source, bronze, mark)
-    bronze.record_history()
     on_step(Step.LANDED)
 
     last_load = bronze.last_load_id()
     if new_mark == mark and last_load == draft.notes.get(LOADED_THROUGH):
         return
-    landed = bronze.read(draft.notes.get(LOADED_THROUGH), last_load)
-    # One shuffle by transaction picks the latest versions, compares them with silver and finds their keys.
-    sales = pin(with_known_transactions(compare_with_silver(draft, landed), draft, landed))
-    changes = real_changes(sales)
-    all_sales = apply_versions(draft.read(SILVER), changes) if corrects_a_naming_sale(draft, changes) else None
+    landed = without_withdrawn(bronze.read(draft.notes.get(LOADED_THROUGH), last_load), draft)
+    # One shuffle by transaction picks the latest versions, compares them with silver and finds their keys. After that,
+    # only the id of a replaced version matters.
+    compared = with_known_transactions(compare_with_silver(draft, landed), draft, landed)
+    replaced = F.when(F.isnotnull("replaced"), F.struct("transaction_id"))
+    sales = pin_as_table(compared.withColumns({"is_change": is_real_change(), "replaced": replaced}))
+    changes, earlier = sales.where("is_change"), draft.read(SILVER) if draft.has(SILVER) else None
     keyed, _ = side_by_side(
         draft.spark,
-        lambda: stage_members(draft, sales, all_sales),
+        lambda: stage_members(draft, sales, earlier, replaced_versions(changes)),
         lambda: stage_versions(draft, SILVER, changes),
     )
     draft.publish()
@@ -199,6 +236,34 @@ def mart_incremental_load(spark: SparkSession, inputs: Inputs, work_dir: str | N
     """
     work_dir = work_folder(spark, work_dir)
     open_warehouse(spark, work_dir, inputs, adopting=[*STAR_TABLES, WATERMARK])
-    source, history = read_input(spark, inputs, SOURCE), read_input(spark, inputs, BRONZE)
-    release = load_mart(source, MartPaths.under(work_dir), Mode.INCREMENTAL, history=history).release()
+    release = _load_night(spark, inputs, work_dir).release()
     return readable_fact(release.read(FACT), dimensions_of(release))
+
+
+def wide_star_upkeep(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
+    """Widen the stored star once, then run the ordinary nightly load, which keeps the added columns filled.
+
+    Returns one row per current sale that has all four keys: its fact row with the details and the calendar date, and
+    the category, brand and vendor name of its members.
+    """
+    work_dir = work_folder(spark, work_dir)
+    warehouse = open_warehouse(spark, work_dir, inputs, adopting=[*STAR_TABLES, WATERMARK])
+    stored = {name for table in STAR_TABLES for name in warehouse.release().columns(table)}
+    attributes = (*PRODUCT.optional, *VENDOR.optional)
+    for added, widen in ((attributes, widen_dimensions), (FACT_DETAILS, widen_fact)):
+        if not stored.issuperset(added):
+            widen(warehouse, current_sales(spark, inputs))
+    _load_night(spark, inputs, work_dir)
+
+    # The fact table also holds repeats, and rows from before a correction of their keys.
+    dimensions = named_dimensions(warehouse)
+    current_keys = with_keys(warehouse.table(SILVER).select(*BUSINESS_KEYS), dimensions)
+    fact = warehouse.table(FACT).distinct().join(current_keys, list(FACT_KEYS), "left_semi")
+    star = lookup(with_members(fact, dimensions), warehouse.table(DIM_DATE), DATE_KEY)
+    details = (name for name in FACT_DETAILS if name != DATE_KEY)
+    return star.select(*BUSINESS_KEYS, *MEASURES, *details, DATE_KEY, "calendar_date", *attributes)
+
+
+def _load_night(spark: SparkSession, inputs: Inputs, work_dir: str) -> Warehouse:
+    history = read_input(spark, inputs, BRONZE) if isinstance(inputs, Mapping) else input_path(inputs, BRONZE)
+    return load_mart(read_input(spark, inputs, SOURCE), MartPaths.under(work_dir), Mode.INCREMENTAL, history=history)

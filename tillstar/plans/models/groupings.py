@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import few_values
 from tillstar.functions.aggregates import money_total
 from tillstar.operators.clustering import cluster_profiles
 from tillstar.operators.components import lowest_connected
@@ -17,6 +18,7 @@ from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
 
 STORE_CLUSTERS = 5
+MAX_CATEGORIES = 10_000
 
 
 def vendor_groups(sales: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def store_clusters(sales: DataFrame, clusters: int = STORE_CLUSTERS) -> DataFram
     """Cluster stores by the share of their sales in each category. Clusters are numbered by their lowest store."""
     counts = pin(sales.groupBy("store_id", "category").count())
     # The categories are the model's features: one entry each in every profile and every centre.
-    categories = sorted(row.category for row in counts.select("category").distinct().collect())
+    categories = few_values(counts, "category", MAX_CATEGORIES)
     shares = F.transform(
         F.lit(categories).cast("array<string>"),
         lambda category: F.zeroifnull(F.try_element_at("counts", category)) / F.col("sale_count"),

@@ -9,13 +9,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.frames import few_values
 from tillstar.operators.joins import broadcast_if_small, lookup
-from tillstar.operators.versions import latest_versions
-from tillstar.schema import BRONZE, TEXT
+from tillstar.plans.versioned import current_sales
+from tillstar.schema import TEXT
 from tillstar.scratch import pin
-from tillstar.sources.inputs import Inputs, read_input
+from tillstar.sources.inputs import Inputs
 
 FIRST_TEST_YEAR = 2024
+# The model takes 128 kB per segment.
+MAX_SEGMENTS = 1000
 
 # Each aspect of a sale is judged among the sales that share this column with it.
 JUDGED_AMONG = {"price": "product_sku", "units": "product_sku", "discount": "store_id", "category": "store_id"}
@@ -56,7 +59,7 @@ def suggest_segments(sales: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
     others = described.where(~F.col("is_example"))
 
     segment, confidence = F.lit(None).cast(TEXT), F.lit(None).cast("double")
-    if not examples.isEmpty():
+    if few_values(examples, "customer_segment", MAX_SEGMENTS):
         stages = [
             StringIndexer(inputCol="customer_segment", outputCol="label", stringOrderType="alphabetAsc"),
             FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=2**14),
@@ -124,7 +127,7 @@ def customer_segment_classifier(spark: SparkSession, inputs: Inputs) -> DataFram
     Returns every sale that was not trained on, with its own segment, the predicted one and that one's probability. Both
     are null if there is nothing to learn from.
     """
-    return suggest_segments(latest_versions(read_input(spark, inputs, BRONZE)))
+    return suggest_segments(current_sales(spark, inputs))
 
 
 def sale_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -133,4 +136,4 @@ def sale_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Returns every sale with its `anomaly_score` in bits and the aspect that contributes most: price, units, discount or
     category.
     """
-    return anomaly_scores(latest_versions(read_input(spark, inputs, BRONZE)))
+    return anomaly_scores(current_sales(spark, inputs))

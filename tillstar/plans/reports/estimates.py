@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.frames import stack
 from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import first_per_group, running_count, with_running
-from tillstar.operators.versions import latest_versions
-from tillstar.schema import BRONZE, SOURCE, Table
+from tillstar.plans.versioned import current_sales
+from tillstar.schema import SOURCE, Table
 from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.warehouse import open_warehouse
@@ -24,7 +23,7 @@ PERCENT_POINTS = [5, 25, 50, 75, 95, 99]
 QUANTILE_ACCURACY = 2000
 
 BEST_SELLERS = 20
-# A count is off by at most 3.5 sales in this many.
+# A count is off by at most 7 sales in this many.
 TRACKED_PRODUCTS = 20_000
 
 SAMPLE_ONE_IN = 50
@@ -62,19 +61,26 @@ def price_quantiles(sales: DataFrame) -> DataFrame:
 
 
 def best_sellers(sales: DataFrame, count: int = BEST_SELLERS, tracked: int = TRACKED_PRODUCTS) -> DataFrame:
-    """Each year's most often sold products, from a frequent-items sketch of `tracked` products.
+    """Each year's most often sold products, in one pass, from a frequent-items sketch of `tracked` products.
 
-    The sketch names only products that stand out from its error. A year in which too few do is counted exactly.
+    A year with more products than that may have too few that stand out from the sketch's error. All its others are then
+    within that error of one sale, and the list is filled with any of them: the lowest SKU of each of some hash buckets.
     """
     frequent = F.call_function("approx_top_k", F.col("product_sku"), F.lit(count), F.lit(tracked))
-    years = pin(sales.groupBy("sale_year").agg(F.count("*").alias("year_sales"), frequent.alias("frequent")))
-    is_full = F.size("frequent") == count
-    counts = years.where(is_full).select("sale_year", "year_sales", F.inline("frequent").alias("product_sku", "count"))
-    if not years.where(~is_full).isEmpty():
-        flat = lookup(sales, broadcast_if_small(years.where(~is_full).drop("frequent")), "sale_year", "inner")
-        counts = stack([counts, flat.groupBy("sale_year", "year_sales", "product_sku").count()])
-    listed = first_per_group(counts, ["sale_year"], [F.desc("count"), "product_sku"], count, "list_position")
-    return listed.selectExpr("sale_year", "list_position", "product_sku", "count AS approx_sales", "year_sales")
+    buckets = range(2 * count)
+    spares = F.array_compact(F.array(*(F.min(F.when(F.col("bucket") == n, F.col("product_sku"))) for n in buckets)))
+    years = (
+        sales.withColumn("bucket", F.pmod(F.hash("product_sku"), F.lit(len(buckets))))
+        .groupBy("sale_year")
+        .agg(F.count("*").alias("year_sales"), frequent.alias("frequent"), spares.alias("spares"))
+    )
+    fillers = F.transform(
+        F.array_except("spares", "frequent.item"), lambda sku: F.struct(sku.alias("item"), F.lit(1).alias("count"))
+    )
+    filled = F.inline(F.slice(F.concat("frequent", fillers), 1, count)).alias("product_sku", "approx_sales")
+    counts = years.select("sale_year", "year_sales", filled)
+    listed = first_per_group(counts, ["sale_year"], [F.desc("approx_sales"), "product_sku"], count, "list_position")
+    return listed.select("sale_year", "list_position", "product_sku", "approx_sales", "year_sales")
 
 
 def stratified_sample(sales: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -121,13 +127,13 @@ def approx_unit_price_quantiles(spark: SparkSession, inputs: Inputs) -> DataFram
 
     Returns six percent points per group, from 5 to 99, over the sales that have revenue and positive units.
     """
-    return price_quantiles(latest_versions(read_input(spark, inputs, BRONZE)))
+    return price_quantiles(current_sales(spark, inputs))
 
 
 def approx_best_sellers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find each year's twenty most often sold products from summaries that do not grow with the catalogue.
 
-    Returns them with their estimated number of sales, which is off by less than one in 5,000 of the year's.
+    Returns them with their estimated number of sales, which is off by less than one in 2,500 of the year's.
     """
     return best_sellers(read_input(spark, inputs, SOURCE))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.rules import ONLINE
 from tillstar.schema import SALE_COLUMNS, SOURCE
-from tillstar.scratch import work_folder
+from tillstar.scratch import run_folder
 from tillstar.sources.inputs import Inputs, read_input
 
 Day = tuple[int, int, int]
@@ -66,7 +66,7 @@ def date_layout_lookup(
     Returns the sales from `first` to `last`, both included. Days compare as plain numbers, so a stored 31 November is
     found like any other.
     """
-    path = f"{work_folder(spark, work_dir)}/sales_by_month"
+    path = run_folder(spark, work_dir, "sales_by_month")
     return between_days(write_clustered(read_input(spark, inputs, SOURCE), path), first, last)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import first_per_group, running_count, running_sum, with_running
-from tillstar.operators.versions import latest_versions
-from tillstar.schema import BRONZE, MONEY, MONEY_TOTAL, SOURCE
+from tillstar.plans.versioned import current_sales
+from tillstar.schema import MONEY, MONEY_TOTAL, SOURCE
 from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
 
@@ -124,7 +124,7 @@ def top_products_per_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Returns them best first, with revenue and units net of returned goods. Equal revenues are ordered by SKU, so a tie
     never adds a sixth row.
     """
-    return top_products(latest_versions(read_input(spark, inputs, BRONZE)))
+    return top_products(current_sales(spark, inputs))
 
 
 def product_abc_classes(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -142,7 +142,7 @@ def unit_price_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Returns the sales at more than three times the median or less than a third of it, among products with at least five
     paid sales.
     """
-    return price_outliers(latest_versions(read_input(spark, inputs, BRONZE)))
+    return price_outliers(current_sales(spark, inputs))
 
 
 def price_volume_bridge(

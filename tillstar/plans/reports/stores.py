@@ -10,8 +10,8 @@ from tillstar.functions.dates import sale_date
 from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import first_per_group, number_rows, with_rank
 from tillstar.operators.overlap import column_overlaps
-from tillstar.operators.versions import latest_versions
-from tillstar.schema import BIGINT, BRONZE, MONEY_TOTAL, SOURCE
+from tillstar.plans.versioned import current_sales
+from tillstar.schema import BIGINT, MONEY_TOTAL, SOURCE
 from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs, read_input
 
@@ -102,7 +102,7 @@ def units_by_store_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Returns one row per year and store name, numbered in `report_position`. Stores that share a name are added together,
     and a renamed store appears under each of its names.
     """
-    return units_report(latest_versions(read_input(spark, inputs, BRONZE)))
+    return units_report(current_sales(spark, inputs))
 
 
 def store_year_ranking(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -111,7 +111,7 @@ def store_year_ranking(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Returns one row per year and store id, with the units and rank of the year before and the growth since. Equal units
     share a rank.
     """
-    return yearly_ranks(latest_versions(read_input(spark, inputs, BRONZE)))
+    return yearly_ranks(current_sales(spark, inputs))
 
 
 def store_daily_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstar.frames import stack
 from tillstar.functions.aggregates import money_total, whole_total
 from tillstar.functions.rules import IN_STORE, ONLINE
-from tillstar.operators.versions import latest_versions
-from tillstar.schema import BRONZE, SOURCE
+from tillstar.plans.versioned import current_sales
+from tillstar.schema import SOURCE
 from tillstar.sources.inputs import Inputs, read_input
 
 CALENDAR = ("sale_year", "sale_quarter", "sale_month", "sale_day")
@@ -96,7 +96,7 @@ def category_channel_segment_cube(spark: SparkSession, inputs: Inputs) -> DataFr
     `subtotal_code` tells a subtotal from a real null: it adds 4 for all categories, 2 for all channels and 1 for all
     segments.
     """
-    return sales_cube(latest_versions(read_input(spark, inputs, BRONZE)))
+    return sales_cube(current_sales(spark, inputs))
 
 
 def discount_band_channel_table(spark: SparkSession, inputs: Inputs) -> DataFrame:

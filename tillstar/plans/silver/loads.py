@@ -6,13 +6,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.frames import literal_rows, stack
 from tillstar.functions.aggregates import money_total
 from tillstar.operators.joins import broadcast_if_small, lookup
-from tillstar.operators.versions import newer_versions, to_silver, with_stored_version
+from tillstar.operators.versions import is_newer, newer_versions, to_silver, with_stored_version
 from tillstar.plans.versioned import stage_versions, stored_for
 from tillstar.schema import BRONZE, BY_MONTH, INT, SALE_COLUMNS, SILVER, SILVER_SALE, Table, columns
 from tillstar.scratch import pin, work_folder
@@ -44,10 +44,10 @@ def compare_with_silver(release: Release, landed: DataFrame, table: Table = SILV
     return with_stored_version(to_silver(landed), stored_for(release, table, landed))
 
 
-def real_changes(compared: DataFrame) -> DataFrame:
-    """Those sales from `compare_with_silver` that are new, or newer than the stored version and different from it."""
+def is_real_change() -> Column:
+    """Whether a sale from `compare_with_silver` is new, or newer than the stored version and different from it."""
     before = F.struct(*(f"replaced.{name}" for name in SALE_COLUMNS))
-    return newer_versions(compared).where(~F.equal_null(F.struct(*SALE_COLUMNS), before))
+    return is_newer() & ~F.equal_null(F.struct(*SALE_COLUMNS), before)
 
 
 def refresh_silver(warehouse: Warehouse, landed: DataFrame, table: Table = SILVER, loads_in_order: bool = True) -> None:
@@ -58,12 +58,12 @@ def refresh_silver(warehouse: Warehouse, landed: DataFrame, table: Table = SILVE
     """
     draft = warehouse.draft()
     if loads_in_order:
-        changes = real_changes(compare_with_silver(draft, landed, table))
+        changes = compare_with_silver(draft, landed, table).where(is_real_change())
     else:
         # Of a stored sale, only its load and what decides its partition matter here.
         stored = stored_for(draft, table, landed).select("transaction_id", "load_id", "sale_year", "sale_month")
         changes = newer_versions(with_stored_version(to_silver(landed), stored))
-    stage_versions(draft, table, pin(changes) if draft.has(table) else changes)
+    stage_versions(draft, table, pin(changes))
     draft.publish()
 
 

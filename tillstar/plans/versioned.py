@@ -1,32 +1,48 @@
-"""Steps shared by the tables that take a batch of sales at a cost that follows the batch, not the history."""
+"""Reading the current version of each sale, and storing new ones at a cost that follows the batch, not the history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import narrow_to
-from tillstar.operators.versions import apply_versions, replaced_versions
-from tillstar.schema import ID_NUMBER, TRANSACTION, Table
+from tillstar.frames import stack
+from tillstar.operators.joins import broadcast_if_small, lookup, narrow_to
+from tillstar.operators.versions import replaced_versions, to_silver
+from tillstar.schema import BRONZE, ID_NUMBER, SILVER, TRANSACTION, Table
+from tillstar.sources.inputs import Inputs, has_input, read_input
 from tillstar.sources.warehouse import Draft, Release
 
 # For each key that a batch is matched on, SQL that divides its values into stretches of neighbours.
 _STRETCHES = {"transaction_id": f"{ID_NUMBER} div {2**16}", TRANSACTION.key: f"{TRANSACTION.key} div {2**16}"}
 
 
+def current_sales(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each sale at its latest: stored silver if the inputs have it, as a mart's do, or else derived from bronze."""
+    if has_input(spark, inputs, SILVER):
+        return read_input(spark, inputs, SILVER)
+    return to_silver(read_input(spark, inputs, BRONZE))
+
+
 def stored_for(release: Release, table: Table, batch: DataFrame, key: str = "transaction_id") -> DataFrame:
     """The part of a table that a batch can match on `key`. A table that does not exist yet is empty."""
     stored = release.read(table)
     return narrow_to(stored, batch, key, F.expr(_STRETCHES[key])) if release.has(table) else stored
 
 
-def stage_versions(draft: Draft, table: Table, changes: DataFrame, key: str = "transaction_id") -> None:
-    """Put the output of `newer_versions` into a table. It must be pinned, unless it is the table's first content.
+def stage_versions(draft: Draft, table: Table, changes: DataFrame) -> None:
+    """Put the pinned output of `newer_versions` into a table."""
+    stage_replacement(draft, table, replaced_versions(changes), changes.select(*table.schema.names))
+
+
+def stage_replacement(
+    draft: Draft, table: Table, outdated: DataFrame, rows: DataFrame, key: str = "transaction_id"
+) -> None:
+    """Take out of a table what shares its `key` with one of the pinned `outdated` rows, and add `rows`.
 
     Only the partitions that lose a row are rewritten. Those that merely gain rows get one more folder.
     """
-    changes = changes.select(*table.schema.names, "replaced")
     if draft.has(table):
-        draft.rewrite(table, replaced_versions(changes), lambda stored: apply_versions(stored, changes, key))
+        keys = broadcast_if_small(outdated.select(key))
+        draft.rewrite(table, outdated, lambda stored: stack([lookup(stored, keys, key, "left_anti"), rows]))
     else:
-        draft.write(table, changes.drop("replaced"))
+        draft.write(table, rows)

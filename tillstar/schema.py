@@ -64,13 +64,15 @@ class Layout:
     """How a growing table is divided among folders, so that a load adds or replaces some of them and leaves the rest.
 
     `partition_by` maps each folder level to the integer SQL expression that decides a row's partition.
-    `spread_by` is SQL with a few values per partition; it shares the writing of one partition among as many tasks.
+    If it is `in_blocks`, its one expression is divided by a width that is stored with the table: see `block_width`.
+    That is measured on the table named by `measured_on`, if it exists, and else on the rows written.
     `sort_by` orders the rows in a file, so that Parquet statistics can skip most of it.
     """
 
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    spread_by: str = "0"
     sort_by: tuple[str, ...] = ()
+    in_blocks: bool = False
+    measured_on: str | None = None
 
 
 # No partitions: each load adds one folder.
@@ -79,19 +81,11 @@ APPENDED = Layout()
 BY_MONTH = Layout({"year": "sale_year", "month": "sale_month"}, sort_by=("transaction_id",))
 
 # Ids rise with time, so blocks of them are much like months. But no correction moves a sale to another block, and no
-# mistyped date makes a new one. Twelve digits give 233 blocks; ids without a number share the null block.
-BY_ID_BLOCK = Layout(
-    {"id_block": f"pmod({ID_NUMBER} div {2**32}, 251)"},
-    spread_by=f"pmod({ID_NUMBER} div {2**28}, 16)",
-    sort_by=("transaction_id",),
-)
+# mistyped date makes a new one. Ids without a number share the null block.
+BY_ID_BLOCK = Layout({"id_block": ID_NUMBER}, sort_by=("transaction_id",), in_blocks=True)
 
-# Transactions keyed in the same load share a block, so a load rewrites few of them. Block numbers wrap around at a
-# prime, which bounds the number of folders however sparse the keys are.
-BY_KEY_BLOCK = Layout(
-    {"key_block": f"pmod(dim_transaction_key div {2**28}, 1021)"},
-    spread_by=f"pmod(dim_transaction_key div {2**15}, 32)",
-)
+# Transactions keyed in the same load share a block, so a load rewrites few of them.
+BY_KEY_BLOCK = Layout({"key_block": "dim_transaction_key"}, in_blocks=True, measured_on="dim_transaction")
 
 
 @dataclass(frozen=True)
@@ -118,6 +112,7 @@ class Dimension:
 
     `derived` attributes follow from the business key. `described` ones are taken from the member's latest sale.
     A `large` dimension grows with the fact table. It has no attributes, so loads only ever append to it.
+    `optional` attributes are described ones that the table has only once it has been widened.
     One that `may_repeat` can hold a business key under several surrogate keys, left there by earlier loads.
     """
 
@@ -125,6 +120,7 @@ class Dimension:
     business_key: str
     derived: tuple[str, ...] = ()
     described: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     large: bool = False
     may_repeat: bool = False
 
@@ -143,9 +139,11 @@ class Dimension:
 
 
 TRANSACTION = Dimension("transaction", "transaction_id", large=True)
-PRODUCT = Dimension("product", "product_sku", derived=("product_category_code",))
+PRODUCT = Dimension(
+    "product", "product_sku", derived=("product_category_code",), optional=("category", "product_brand")
+)
 STORE = Dimension("store", "store_id", described=("store_name",), may_repeat=True)
-VENDOR = Dimension("vendor", "vendor_id")
+VENDOR = Dimension("vendor", "vendor_id", optional=("vendor_name",))
 
 # Many sales share a member of these three, so any of their keys can be hot.
 SHARED_DIMENSIONS = (PRODUCT, STORE, VENDOR)
@@ -160,6 +158,9 @@ WATERMARK = Table("load_watermark", columns(last_load=TEXT))
 SILVER_SALE = columns(*SALE, product_category_code=TEXT, revenue_per_unit=DecimalType(21, 13))
 SILVER = Table("silver_sales", columns(*SILVER_SALE, load_id=BIGINT), BY_ID_BLOCK)
 FACT = Table("fact_sales", columns(**dict.fromkeys(FACT_KEYS, BIGINT), revenue=MONEY, units_sold=INT), BY_KEY_BLOCK)
+# What a widened fact table has besides.
+DATE_KEY = "dim_date_key"
+FACT_DETAILS = (DATE_KEY, "discount_applied", "customer_segment", "sales_channel")
 
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
 STAR_TABLES = (*DIMENSION_TABLES, FACT)

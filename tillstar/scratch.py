@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tillstar-")
         if context.getCheckpointDir() is None:
@@ -31,6 +33,12 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
     return work_dir.rstrip("/") if work_dir else f"{shared_folder(spark)}/tillstar-{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, work_dir: str | None, name: str) -> str:
+    """A new folder `<name>/run-<number>` in the work folder, so that a job can run again without replacing anything."""
+    runs = Folder(spark, f"{work_folder(spark, work_dir)}/{name}")
+    return runs.child(runs.next_numbered("run-"))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later steps see the same rows even if executors are lost."""
     shared_folder(rows.sparkSession)
@@ -38,10 +46,10 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_as_table(rows: DataFrame) -> DataFrame:
-    """Like `pin`, but as Parquet, for loops that join a result with itself.
+    """Like `pin`, but as Parquet: compressed, readable column by column, and known to Spark by its real size.
 
-    A checkpoint keeps the size that was estimated for its plan. Each self-join squares that number, until working it
-    out takes longer than the job. A written table has its real size.
+    A checkpoint keeps the size that was estimated for its plan, which each self-join in a loop squares. But Spark
+    cleans checkpoints up, whereas these files stay until the application has ended, so streams should use `pin`.
     """
     path = work_folder(rows.sparkSession)
     rows.write.parquet(path)

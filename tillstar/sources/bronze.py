@@ -17,12 +17,14 @@ log = logging.getLogger(__name__)
 
 _LOAD_PREFIX = "load_id="
 _RECEIPT_FILE = "_receipt.json"
+_HISTORY, _HISTORY_FILE = "_history", "history.json"
 
 
 class Bronze:
     """An append-only folder of loads. Each appears whole or not at all, with a receipt that says where it came from.
 
-    `history` holds the rows that landed elsewhere before this folder was started. They are read where they lie.
+    `history` holds the rows that landed elsewhere before this folder was started. Once `record_history` has noted
+    them, they belong to the folder for every reader.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
@@ -35,14 +37,19 @@ class Bronze:
         loads = [load for load in self._loads() if through_load is None or load <= through_load]
         wanted = [load for load in loads if after_load is None or load > after_load]
         landed = read_folders(self.spark, BRONZE.schema, [self.folder.child(f"{_LOAD_PREFIX}{n}") for n in wanted])
-        if self.history is not None and wanted == loads:
-            landed = landed.unionByName(self.history)
+        if (record := self.recorded_history()) is None:
+            if self.history is not None and wanted == loads:
+                landed = landed.unionByName(self._given_history)
+        elif after_load is None or after_load < record["last_load_id"]:
+            history = read_folders(self.spark, BRONZE.schema, [record["path"]])
+            landed = landed.unionByName(history.where(F.col("load_id") <= record["last_load_id"]))
         return landed if after_load is None else landed.where(F.col("load_id") > after_load)
 
     def last_load_id(self) -> int:
         """The id of the newest load; 0 if nothing has landed."""
-        loads = self._loads()
-        return loads[-1] if loads else self._last_load_in_history
+        if loads := self._loads():
+            return loads[-1]
+        return record["last_load_id"] if (record := self.recorded_history()) else self._last_load_in_history
 
     def last_receipt(self, origin: str) -> dict | None:
         """The receipt of the newest load from `origin`, which tells a restarted job how far it had come."""
@@ -68,16 +75,33 @@ class Bronze:
         self.folder.reveal(staged, f"{_LOAD_PREFIX}{load_id}")
         log.info("landed load %d (%s) in %s", load_id, origin, self.folder.path)
 
-    def record_history(self) -> None:
-        """Make sure that later loads number on from the history, also if whoever lands them is not given it."""
-        if self.history is not None and not self._loads():
-            self.land(self.history.where(F.lit(False)), self.last_load_id(), "history")
+    def record_history(self, path: str | None = None) -> None:
+        """Note for good where the given history lies: at `path`, or else in a copy that is made here, once."""
+        if self.history is None or self.recorded_history():
+            return
+        staged = Folder.staging_name()
+        if path is None:
+            self._given_history.write.parquet(self.folder.child(f"{staged}/rows"))
+        location = Folder(self.spark, path).path if path else self.folder.child(f"{_HISTORY}/rows")
+        record = {"path": location, "last_load_id": self._last_load_in_history}
+        self.folder.write_json(f"{staged}/{_HISTORY_FILE}", record)
+        self.folder.reveal(staged, _HISTORY)
+
+    def recorded_history(self) -> dict | None:
+        """The `path` and `last_load_id` of the history, if one has been recorded."""
+        return self.folder.read_json(f"{_HISTORY}/{_HISTORY_FILE}") if self.folder.has(_HISTORY) else None
 
     def _loads(self) -> list[int]:
         return sorted(int(name.removeprefix(_LOAD_PREFIX)) for name in self.folder.matching(f"{_LOAD_PREFIX}*"))
 
+    @cached_property
+    def _given_history(self) -> DataFrame:
+        """Whoever hands a mart its own bronze as history must not get its loads twice."""
+        loads = self._loads()
+        return self.history.where(F.col("load_id") < loads[0]) if loads else self.history
+
     @cached_property
     def _last_load_in_history(self) -> int:
         if self.history is None:
             return 0
-        return self.history.agg(F.max("load_id")).first()[0] or 0
+        return self._given_history.agg(F.max("load_id")).first()[0] or 0

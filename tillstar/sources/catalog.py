@@ -1,16 +1,27 @@
-"""Names in Spark's catalog for the folders that hold a table, so that plain SQL can query it."""
+"""Names in Spark's catalog for the folders that hold a table, so that plain SQL can query it.
+
+Every version of a table is an external table that never changes. The table's own name is a view of the current one, so
+it moves in a single statement and is never missing. Names still move one after another. A query that needs the fact
+table and its dimensions from one release therefore reads the view `star_sales`, which moves all of them at once.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import json
-import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.schema import DIMENSIONS, FACT, STAR_TABLES, WATERMARK
 from tillstar.sources.layout import NULL_PARTITION, TableFiles
 
+STAR_VIEW = "star_sales"
+
+Files = Mapping[str, TableFiles]
+
 _OWNER_PROPERTY = "tillstar.warehouse"
+_IN_STAR_VIEW = {table.name for table in (*STAR_TABLES, WATERMARK)}
 
 
 class Database:
@@ -20,8 +31,10 @@ class Database:
         self.spark = spark
         self.path = path
         self._owner = hashlib.sha256(path.encode()).hexdigest()[:16]
+        self._properties = f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{self._owner}')"
         self.name = name or f"tillstar_{self._owner}"
         self._quoted_name = ".".join(f"`{part}`" for part in self.name.split("."))
+        self._created: set[str] = set()
 
     def qualified(self, table: str) -> str:
         """The table's name as SQL needs it."""
@@ -31,52 +44,89 @@ class Database:
         """The table as SQL sees it, with its folder levels as further columns."""
         return self.spark.table(self.qualified(table))
 
-    def location(self, table: str) -> str | None:
-        """Where the name points, or None if it is free. Raises if something other than this warehouse has taken it."""
-        name = self.qualified(table)
-        if not self.spark.catalog.tableExists(name):
-            return None
-        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        if entry.get("table_properties", {}).get(_OWNER_PROPERTY) != self._owner:
-            raise ValueError(f"{name} exists, but does not belong to the warehouse at {self.path}")
-        return entry["location"]
-
-    def point(self, table: str, files: TableFiles | None, location: str | None) -> None:
-        """Move the name from its present `location` to `files`, or free it.
-
-        A query sees the old folders or the new, never a mixture. The catalog cannot change several partitions at once,
-        so a table that has any is set up under another name and then renamed. For that instant the name is missing.
-        """
-        name = self.qualified(table)
-        if files is None:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        elif location == files.location:
+    def check_names(self, tables: Iterable[str]) -> None:
+        """Raise if something other than this warehouse has taken one of the names that `show` would move."""
+        for name in _with_star_view(tables):
+            self._definition(name)
+
+    def show(self, tables: Iterable[str], files: Files) -> None:
+        """Move the names of some tables to their `files`, or free those that have none, and the star view with them."""
+        for name in _with_star_view(tables):
+            self.point(name, files)
+
+    def point(self, name: str, files: Files) -> None:
+        """Move or free one name, unless it is where it belongs."""
+        view, present = self.qualified(name), self._definition(name)
+        if name == STAR_VIEW and all(table.name in files for table in STAR_TABLES):
+            parts, query = _IN_STAR_VIEW & files.keys(), self._star_query(files)
+        elif name in files:
+            parts, query = [name], f"SELECT * FROM {self._version(name, files)}"
+        else:
+            parts, query = [], None
+        if query == present:
             return
-        elif not files.levels and location is None:
-            self._create(name, files)
-        elif not files.levels and self.read(table).schema == files.schema:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(files.location)}")
+        for part in parts:
+            self._create_version(part, files)
+        if query is None:
+            self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+        elif present:
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
         else:
-            successor = self.qualified(f"{table}_{uuid.uuid4().hex}")
-            self._create(successor, files)
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
-
-    def _create(self, name: str, files: TableFiles) -> None:
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} {self._properties} AS {query}")
+
+    def retire(self, old: Files, newer: Files) -> None:
+        """Free the names of the versions in one release that the release after it had replaced."""
+        for table in old:
+            if old[table] != newer.get(table):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._version(table, old)}")
+
+    def _definition(self, name: str) -> str | None:
+        """The query behind a name, or None if the name is free."""
+        view = self.qualified(name)
+        if not self.spark.catalog.tableExists(view):
+            return None
+        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {view} AS JSON").collect()[0][0])
+        if entry.get("table_properties", {}).get(_OWNER_PROPERTY) != self._owner or "view_text" not in entry:
+            raise ValueError(f"{view} exists, but does not belong to the views of the warehouse at {self.path}")
+        return entry["view_text"]
+
+    def _version(self, table: str, files: Files) -> str:
+        digest = hashlib.sha256(f"{self.path} {files[table].location}".encode()).hexdigest()
+        return self.qualified(f"{table}__{digest[:12]}")
+
+    def _star_query(self, files: Files) -> str:
+        """Each fact row with its members' columns, and with the mark if there is one."""
+        joins = (f"LEFT JOIN {self._version(each.table.name, files)} USING ({each.key})" for each in DIMENSIONS)
+        columns = list(dict.fromkeys(f"`{name}`" for table in STAR_TABLES for name in files[table.name].schema.names))
+        if WATERMARK.name in files:
+            columns.append(f"(SELECT max(last_load) FROM {self._version(WATERMARK.name, files)}) AS last_load")
+        return f"SELECT {', '.join(columns)} FROM {self._version(FACT.name, files)} {' '.join(joins)}"
+
+    def _create_version(self, table: str, all_files: Files) -> None:
+        """Both statements may be repeated, so a version that a stopped job left half made is simply completed."""
+        name, files = self._version(table, all_files), all_files[table]
+        if name in self._created:
+            return
         if not self.spark.catalog.databaseExists(self._quoted_name):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._quoted_name} LOCATION {_quoted(self.path)}")
         levels = ", ".join(f"`{level}` BIGINT" for level in files.levels)
         self.spark.sql(
-            f"CREATE TABLE {name} ({files.schema.toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({files.schema.toDDL()}) USING parquet "
             + (f"PARTITIONED BY ({levels}) " if levels else "")
-            + f"LOCATION {_quoted(files.location)} TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{self._owner}')"
+            + f"LOCATION {_quoted(files.location)} {self._properties}"
         )
         if files.folders:
             additions = (
                 f"PARTITION ({folder.replace('/', ', ').replace(NULL_PARTITION, 'NULL')}) LOCATION {_quoted(path)}"
                 for folder, path in files.folders.items()
             )
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(additions)}")
+        self._created.add(name)
+
+
+def _with_star_view(tables: Iterable[str]) -> list[str]:
+    names = list(tables)
+    return [*names, STAR_VIEW] if _IN_STAR_VIEW.intersection(names) else names
 
 
 def _quoted(text: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -10,9 +12,14 @@ from tillstar.functions.csv_format import FIELD_ORDER
 from tillstar.operators.joins import broadcast_if_small
 from tillstar.schema import BIGINT, SALE, SALE_COLUMNS, TEXT_COLUMNS, columns
 from tillstar.scratch import pin
+from tillstar.sources.files import Folder
 from tillstar.sources.layout import NULL_PARTITION
 
 LINES_PER_PIECE = 250_000
+# Archived lines that are restored in several goes lie in numbered subfolders, which are no part of their files' names.
+RESTORED_PREFIX = "restored-"
+
+_URI_START = r"^[^/]*:(?://[^/]*)?/"
 
 # A delivery is one file, or a folder of pieces: `file_name=<name>/line_offset=<lines before the piece>/<any file>`.
 _PIECE_PATH = r"/file_name=([^/]*)/line_offset=(-?[0-9]+)/[^/]+\z"
@@ -35,33 +42,37 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the output of `scan_lines` its file_name and line_no, without reading any file in a single task.
+def number_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Give the pinned output of `with_row_ids` its file_name and line_no, without reading a file in one task.
 
-    A split's lines get consecutive ids, so a line's number is its place in the split plus the lines of earlier splits.
+    A file is named by its path below `folder`. A split's lines have consecutive ids, so a line's number is its place in
+    the split plus the lines of earlier splits. Columns that were added before pinning are kept.
     """
-    split = ["file_path", "split_start"]
-    lines = pin(scanned.withColumn("row_id", F.monotonically_increasing_id()))
+    split, file_name = ["file_path", "split_start"], _delivery_name(Folder(lines.sparkSession, folder))
     up_to_here = Window.partitionBy("file_path").orderBy("split_start")
     lines_before = F.sum("lines").over(up_to_here) - F.col("lines") + _piece_offset()
     splits = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-        .select(*split, _delivery_name().alias("file_name"), (lines_before + 1 - F.col("first_id")).alias("shift"))
+        .select(*split, file_name.alias("file_name"), (lines_before + 1 - F.col("first_id")).alias("shift"))
     )
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return lines.join(broadcast_if_small(pin(splits)), split).select("file_name", line_no, "line_text")
+    others = (name for name in lines.columns if name not in (*split, "row_id"))
+    return lines.join(broadcast_if_small(pin(splits)), split).select("file_name", line_no, *others)
+
+
+def with_row_ids(scanned: DataFrame) -> DataFrame:
+    """Record the order in which the lines were read. This comes right after the scan, and before pinning."""
+    return scanned.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under `folder` as rows of file_name, line_no and line_text."""
-    return number_lines(scan_lines(spark.read, folder))
+    return number_lines(pin(with_row_ids(scan_lines(spark.read, folder))), folder)
 
 
-def write_deliveries(
-    lines: DataFrame, folder: str, under: tuple[str, ...] = (), lines_per_piece: int = LINES_PER_PIECE
-) -> None:
-    """Restore archived lines to files that `read_deliveries` numbers as before, in subfolders by the columns `under`.
+def write_deliveries(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+    """Restore archived lines to files that `read_deliveries` names and numbers as before.
 
     A long file is written in pieces, so that no task holds all of it. Missing lines become empty ones, and so does the
     first line of each later piece, where a reader would drop a byte order mark.
@@ -70,7 +81,7 @@ def write_deliveries(
     # Not every file system keeps a name outside ASCII as it was given.
     folders = {"file_name": F.url_encode("file_name"), "line_offset": F.when(piece == 0, 0).otherwise(piece - 1)}
     pieces = lines.withColumns(folders)
-    levels = [*under, "file_name", "line_offset"]
+    levels = ["file_name", "line_offset"]
     previous_line = F.coalesce(F.lag("line_no").over(Window.partitionBy(*levels).orderBy("line_no")), "line_offset")
     padding = F.repeat(F.lit("\n"), (F.col("line_no") - previous_line - 1).cast("int"))
     (
@@ -104,14 +115,19 @@ def _piece_offset() -> Column:
     return F.coalesce(F.regexp_extract("file_path", _PIECE_PATH, 2).try_cast(BIGINT), F.lit(0))
 
 
-def _delivery_name() -> Column:
-    """Paths are reported as URIs. A name that `write_deliveries` encoded was escaped once more as a partition value."""
-    folder_name = _unescaped(F.regexp_extract("file_path", _PIECE_PATH, 1))
-    return (
-        F.when(~F.col("file_path").rlike(_PIECE_PATH), _unescaped(F.substring_index("file_path", "/", -1)))
-        .when(folder_name == NULL_PARTITION, "")
-        .otherwise(F.url_decode(_unescaped(folder_name)))
-    )
+def _delivery_name(folder: Folder) -> Column:
+    """The path below the folder, or below the part of it that has no wildcards. A folder of pieces counts as a file.
+
+    Paths are reported as URIs. A name that `write_deliveries` encoded was escaped once more as a partition value.
+    """
+    depth = re.sub(_URI_START, "", re.split(r"[*?\[{]", f"{folder.path}/")[0]).count("/")
+    steps = F.split(F.regexp_replace("file_path", _URI_START, ""), "/")
+    below = F.array_join(F.slice(steps, F.least(F.lit(depth + 1), F.size(steps)), F.size(steps)), "/")
+    subfolders = F.regexp_replace(below, rf"^{RESTORED_PREFIX}[0-9]+/|file_name=[^/]*/[^/]+/[^/]+\z", "")
+    piece_name = _unescaped(F.regexp_extract("file_path", _PIECE_PATH, 1))
+    own_name = F.when(piece_name == NULL_PARTITION, "").otherwise(F.url_decode(_unescaped(piece_name)))
+    is_piece = F.col("file_path").rlike(_PIECE_PATH)
+    return F.when(is_piece, F.concat(_unescaped(subfolders), own_name)).otherwise(_unescaped(below))
 
 
 def _unescaped(text: Column) -> Column:

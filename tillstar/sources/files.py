@@ -38,11 +38,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(name))
 
-    def file_count(self) -> int:
-        """The number of files in this folder and its subfolders, without the marker that a Spark write leaves."""
-        summary = self._file_system.getContentSummary(self._new_path(self.path))
-        has_marker = summary.getDirectoryCount() > 0 and self.has("_SUCCESS")
-        return summary.getFileCount() - int(has_marker)
+    def is_file(self) -> bool:
+        """Whether there is a single file at this path instead of a folder."""
+        return self.exists() and self._file_system.getFileStatus(self._new_path(self.path)).isFile()
+
+    def total_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._new_path(self.path)).getLength()
+
+    def next_numbered(self, prefix: str) -> str:
+        """A name that continues the entries `<prefix>000001`, `<prefix>000002` and so on."""
+        taken = (name.removeprefix(prefix) for name in self.matching(f"{prefix}*"))
+        return f"{prefix}{max(map(int, filter(str.isdecimal, taken)), default=0) + 1:06d}"
 
     def matching(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, relative to this folder and sorted."""

@@ -16,6 +16,14 @@ from tillstar.sources.files import Folder
 Inputs = str | Mapping[str, DataFrame]
 
 
+class LiveTables(dict[str, DataFrame]):
+    """Tables by name. `folders` tells for some of them where all their files lie, so that streams can follow those."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], folders: Mapping[str, Folder]):
+        super().__init__(tables)
+        self.folders = folders
+
+
 class MissingInputError(LookupError):
     """A job needs a table that it was not given."""
 
@@ -25,6 +33,14 @@ def input_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
+def folder_of(spark: SparkSession, inputs: Inputs, table: Table) -> Folder | None:
+    """The folder that holds an input table; None for a single file or a mere DataFrame."""
+    if isinstance(inputs, Mapping):
+        return inputs.folders.get(table.name) if isinstance(inputs, LiveTables) else None
+    folder = Folder(spark, input_path(inputs, table))
+    return None if folder.is_file() else folder
+
+
 def has_input(spark: SparkSession, inputs: Inputs, table: Table) -> bool:
     """Whether the inputs include a table."""
     return table.name in inputs if isinstance(inputs, Mapping) else Folder(spark, input_path(inputs, table)).exists()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,14 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partition that loads have added this many folders to is merged into one by the next load.
 MAX_APPENDED_FOLDERS = 512
 
+# About so many rows make a block, and so are rewritten for one correction.
+BLOCK_ROWS = 2**20
+
+_QUANTILES = 64
+# A gap between quantiles is a jump if it is so many times as wide as three quarters of them.
+_JUMP = 4
+_SPARE_BLOCKS = 4096
+
 # The values of a table's `partition_by` levels; the empty tuple for a table without any.
 Partition = tuple[int | None, ...]
 
@@ -33,6 +42,7 @@ class TableFiles:
     location: str
     levels: list[str] = field(default_factory=list)
     folders: dict[str, str] = field(default_factory=dict)
+    block_width: int | None = None
 
     @property
     def schema(self) -> StructType:
@@ -54,6 +64,31 @@ def partition_named(folder_name: str) -> Partition:
     return tuple(None if text == NULL_PARTITION else int(text) for text in texts)
 
 
+def block_width(rows: DataFrame, layout: Layout, block_rows: int) -> int | None:
+    """The span of numbers that holds about `block_rows` rows where they lie at their usual distance; None without rows.
+
+    Ids have gaps and inherited keys come in clusters, so the distance is taken between quantiles, leaving out the
+    jumps. It does not depend on how many rows there are: a table that grows gets more blocks, not larger ones.
+    """
+    (number,) = layout.partition_by.values()
+    points = [(step + 0.5) / _QUANTILES for step in range(_QUANTILES)]
+    count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({number}, array{tuple(points)}, 1000)").first()
+    gaps = sorted(upper - lower for lower, upper in pairwise(sorted(set(quantiles or []))))
+    if not gaps:
+        return block_rows if count else None
+    ordinary = [gap for gap in gaps if gap <= _JUMP * gaps[(len(gaps) - 1) * 3 // 4]]
+    usual = sum(ordinary) * len(gaps) * block_rows // (len(ordinary) * count)
+    # However few rows lie far apart, they must not get a folder each.
+    least = sum(gaps) // (_SPARE_BLOCKS * (1 + count // block_rows))
+    return min(max(usual, least, block_rows), 2**62)
+
+
+def with_width(layout: Layout, width: int | None) -> Layout:
+    """The layout with its blocks spelled out."""
+    blocks = {level: f"({number}) div {width or 1}" for level, number in layout.partition_by.items()}
+    return replace(layout, partition_by=blocks, in_blocks=False) if layout.in_blocks else layout
+
+
 def partitions_of(rows: DataFrame, layout: Layout) -> set[Partition]:
     """The partitions that `rows` fall into. One row is collected per partition, however many rows there are."""
     return set(map(tuple, rows.selectExpr(*layout.partition_by.values()).distinct().collect()))
@@ -63,8 +98,7 @@ def write_laid_out(rows: DataFrame, layout: Layout, path: str) -> None:
     """Write each partition as few files. Unlike a repartition, the rebalance hint also splits a hot partition."""
     levels = {level: F.expr(expression) for level, expression in layout.partition_by.items()}
     if levels:
-        placed = rows.withColumns({**levels, "_writer": F.expr(layout.spread_by)})
-        rows = placed.hint("rebalance", *levels, "_writer").drop("_writer")
+        rows = rows.withColumns(levels).hint("rebalance", *levels)
     if layout.sort_by:
         rows = rows.sortWithinPartitions(*levels, *layout.sort_by)
     rows.write.partitionBy(*levels).parquet(path)

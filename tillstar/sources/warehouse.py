@@ -27,11 +27,25 @@ from tillstar.scratch import work_folder
 from tillstar.sources.catalog import Database
 from tillstar.sources.files import Folder
 from tillstar.sources.inputs import Inputs, input_path, read_folders, read_input
-from tillstar.sources.layout import Partition, TableFiles, partition_named, partitions_of, write_laid_out
+from tillstar.sources.layout import (
+    BLOCK_ROWS,
+    Partition,
+    TableFiles,
+    block_width,
+    partition_named,
+    partitions_of,
+    with_width,
+    write_laid_out,
+)
 
 log = logging.getLogger(__name__)
 
+# The release note that holds the rows per block for the tables that are written whole from then on.
+BLOCK_ROWS_NOTE = "block_rows"
+
 _RELEASE_FILE = "release.json"
+# A query may have looked up a name just before it moved, so the versions of so many releases keep theirs.
+_NAMED_RELEASES = 3
 
 
 class Release:
@@ -52,6 +66,10 @@ class Release:
             return literal_rows(self.spark, [], table.schema)
         return self._read_paths(table, self.files[table.name].paths)
 
+    def columns(self, table: Table) -> list[str]:
+        """The columns that the table has, which are more than the declared ones once it has been widened."""
+        return (self.files[table.name] if self.has(table) else table).schema.names
+
     def read_last_write(self, table: Table) -> DataFrame:
         """Only the rows that the table's most recent write put there."""
         files = self.files[table.name]
@@ -63,7 +81,9 @@ class Release:
         return {partition_named(name) for name, _ in now ^ before}
 
     def _is_laid_out(self, table: Table) -> bool:
-        return self.has(table) and bool(table.levels) and self.files[table.name].levels == table.levels
+        if not self.has(table) or not table.levels or self.files[table.name].levels != table.levels:
+            return False
+        return not table.layout.in_blocks or self.files[table.name].block_width is not None
 
     def _read_partitions(self, table: Table, partitions: Collection[Partition]) -> DataFrame:
         folders = self.files[table.name].folders
@@ -96,7 +116,12 @@ class Draft(Release):
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Write `rows` to a new folder as the whole table."""
-        self._write(table, rows, kept={})
+        layout, width = table.layout, None
+        if layout and layout.in_blocks:
+            numbered = self.read(Table(layout.measured_on)) if layout.measured_on in self.files else rows
+            block_rows = self.notes.get(BLOCK_ROWS_NOTE, BLOCK_ROWS)
+            width = block_width(numbered, layout, block_rows) or block_width(rows, layout, block_rows)
+        self._write(table, rows, {}, width)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, at most once per release."""
@@ -114,9 +139,9 @@ class Draft(Release):
         files = self.files[table.name]
         touched = files.crowded_partitions()
         if touched_by is not None:
-            touched |= partitions_of(touched_by, table.layout)
+            touched |= partitions_of(touched_by, with_width(table.layout, files.block_width))
         kept = {name: path for name, path in files.folders.items() if partition_named(name) not in touched}
-        self._write(table, change(self._read_partitions(table, touched)), kept)
+        self._write(table, change(self._read_partitions(table, touched)), kept, files.block_width)
 
     def publish(self) -> None:
         """Make everything written so far visible at once. The draft can then be used for the release after that."""
@@ -125,11 +150,11 @@ class Draft(Release):
         self.number += 1
         self._changed = []
 
-    def _write(self, table: Table, rows: DataFrame, kept: dict[str, str]) -> None:
+    def _write(self, table: Table, rows: DataFrame, kept: dict[str, str], width: int | None) -> None:
         version = f"{_release_name(self.number + 1)}-{uuid.uuid4().hex[:12]}"
         folder = self._warehouse.root.subfolder(f"{table.name}/{version}")
         if table.layout:
-            write_laid_out(rows, table.layout, folder.child(f"release={self.number + 1}"))
+            write_laid_out(rows, with_width(table.layout, width), folder.child(f"release={self.number + 1}"))
             written = folder.matching("/".join(f"{level}=*" for level in table.levels))
         else:
             rows.write.parquet(folder.path)
@@ -138,7 +163,7 @@ class Draft(Release):
         if twice := sorted(kept.keys() & written):
             raise ValueError(f"one release cannot add to {table.name} twice: {twice}")
         folders = {**kept, **{name: folder.child(name) for name in written}}
-        self._stage(table, TableFiles(rows.schema.toNullable().jsonValue(), folder.path, table.levels, folders))
+        self._stage(table, TableFiles(rows.schema.toNullable().jsonValue(), folder.path, table.levels, folders, width))
 
     def _stage(self, table: Table, files: TableFiles) -> None:
         self.files[table.name] = files
@@ -179,16 +204,16 @@ class Warehouse:
 
     def table(self, table: Table) -> DataFrame:
         """The published table, read by its catalog name. The name is restored if the catalog has lost track of it."""
-        files = self.release().files.get(table.name)
-        if files is None:
+        files = self.release().files
+        if table.name not in files:
             raise LookupError(f"the warehouse at {self.root.path} has no table {table.name}")
-        self.database.point(table.name, files, self.database.location(table.name))
-        return self.database.read(table.name).drop(*files.levels)
+        self.database.point(table.name, files)
+        return self.database.read(table.name).drop(*files[table.name].levels)
 
     def restore_names(self) -> None:
         """Name every published table in the catalog, as is needed in each new session that has no metastore."""
-        for name, files in self.release().files.items():
-            self.database.point(name, files, self.database.location(name))
+        files = self.release().files
+        self.database.show(files, files)
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create or replace one table, and return it read by its name."""
@@ -222,15 +247,21 @@ class Warehouse:
     def add_release(self, release: Release, changed: Collection[str]) -> None:
         """Store the release, which is the moment it takes effect, and then bring the catalog in line with it."""
         # This raises if a name is someone else's, while nothing has happened yet.
-        locations = {name: self.database.location(name) for name in changed}
+        self.database.check_names(changed)
         staged = Folder.staging_name()
         tables = {name: asdict(files) for name, files in release.files.items()}
         content = {"database": self.database.name, "tables": tables, "notes": release.notes}
         self._releases.write_json(f"{staged}/{_RELEASE_FILE}", content)
         self._releases.reveal(staged, _release_name(release.number))
         log.info("published release %d of %s, changing %s", release.number, self.root.path, ", ".join(changed))
-        for name, location in locations.items():
-            self.database.point(name, release.files.get(name), location)
+        self.database.show(changed, release.files)
+        # Another load may have published meanwhile, and had its names moved back just now.
+        shown = release
+        while self._releases.has(_release_name(shown.number + 1)):
+            shown = self.release()
+            self.database.show(changed, shown.files)
+        if (old := release.number - _NAMED_RELEASES) > 0:
+            self.database.retire(self.release(old).files, self.release(old + 1).files)
 
     def _stored(self, number: int) -> dict:
         return self._releases.read_json(f"{_release_name(number)}/{_RELEASE_FILE}")

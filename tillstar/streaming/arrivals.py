@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillstar.schema import BRONZE
 from tillstar.sources.files import Folder
+from tillstar.sources.layout import NULL_PARTITION
 from tillstar.sources.warehouse import Draft
 
+BYTES_PER_BATCH = 16 * 2**30
+
 # Spark would silently pass over a file that is a week older than the newest. Here no delivery is ever too late.
 _MAX_FILE_AGE = "36500d"
 
@@ -20,22 +24,24 @@ _MAX_FILE_AGE = "36500d"
 class Feed:
     """The folder in which files arrive, and the one in which a stream remembers which of them it has handled.
 
-    Files beyond `files_per_batch` wait for the next batch, so a backlog is worked off in steps.
+    Files beyond `bytes_per_batch` wait for the next batch, so a backlog is worked off in steps of bounded size.
     """
 
     landing: str
     checkpoint: str
-    files_per_batch: int = 10_000
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader for the files in the landing folder and its subfolders."""
         return spark.readStream.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE
+            recursiveFileLookup=True, maxBytesPerTrigger=self.bytes_per_batch, maxFileAge=_MAX_FILE_AGE
         )
 
     def landed_rows(self, spark: SparkSession) -> DataFrame:
-        """The arriving Parquet files as a stream of bronze rows."""
-        return self.reader(spark).schema(BRONZE.schema).parquet(self.landing)
+        """The arriving Parquet files as a stream of bronze rows, also if `column=value` subfolders hold some values."""
+        rows = self.reader(spark).schema(BRONZE.schema).parquet(self.landing)
+        in_paths = {"load_id", *_levels(Folder(spark, self.landing))}.intersection(BRONZE.schema.names)
+        return rows.withColumns({name: F.coalesce(name, _value_in_path(name)) for name in in_paths})
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
         """A writer that hands each batch to `handle`. After a stop, the batch under way is handed over again.
@@ -60,3 +66,16 @@ class Feed:
 def catch_up(writer: DataStreamWriter) -> None:
     """Handle everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _levels(folder: Folder) -> list[str]:
+    subfolders = folder.matching("*=*")
+    return [subfolders[0].partition("=")[0], *_levels(folder.subfolder(subfolders[0]))] if subfolders else []
+
+
+def _value_in_path(name: str) -> Column:
+    """It is escaped twice, as a partition value and as part of a URI."""
+    value = F.regexp_extract("_metadata.file_path", f"^.*/{name}=([^/]+)/", 1)
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.when(~value.isin("", NULL_PARTITION), value).cast(BRONZE.schema[name].dataType)

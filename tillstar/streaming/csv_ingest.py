@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.aggregates import money_total, whole_total
-from tillstar.operators.csv_records import accepted, parse_records, rejected
+from tillstar.operators.csv_records import accepted, parse_lines, records_among, rejected
 from tillstar.parallel import side_by_side
 from tillstar.plans.ingest.csv_batches import CSV_QUARANTINE
 from tillstar.schema import APPENDED, BIGINT, MONEY_TOTAL, TEXT, Table, columns
 from tillstar.scratch import pin, work_folder
 from tillstar.sources.bronze import Bronze
-from tillstar.sources.csv_files import number_lines, scan_lines
+from tillstar.sources.csv_files import number_lines, scan_lines, with_row_ids
 from tillstar.sources.inputs import Inputs
 from tillstar.sources.warehouse import Warehouse, open_warehouse
 from tillstar.streaming.arrivals import Feed, catch_up
@@ -48,8 +48,8 @@ def csv_ingest_writer(feed: Feed, bronze: Bronze, warehouse: Warehouse) -> DataS
         draft = warehouse.draft()
         if not feed.claim_batch(draft, batch_id):
             return
-        lines = number_lines(scanned)
-        records = pin(parse_records(lines))
+        lines = number_lines(pin(parse_lines(with_row_ids(scanned))), feed.landing)
+        records = records_among(lines)
         side_by_side(
             warehouse.spark,
             lambda: land(records, batch_id),

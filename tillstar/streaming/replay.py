@@ -1,23 +1,35 @@
-"""Feeds of stored data, for giving a new stream the history that arrived before it was started."""
+"""Feeds of stored data. Each run of a stream takes what has been added to its input since the last one.
+
+A folder is streamed where it lies. A single file or a DataFrame cannot be, so its new rows are copied to a landing
+folder of the stream's own.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.schema import BRONZE, CSV_LINES
-from tillstar.scratch import work_folder
-from tillstar.sources.csv_files import write_deliveries
+from tillstar.scratch import pin, work_folder
+from tillstar.sources.csv_files import RESTORED_PREFIX, write_deliveries
 from tillstar.sources.files import Folder
-from tillstar.sources.inputs import Inputs, input_path, read_input
+from tillstar.sources.inputs import Inputs, folder_of, read_folders, read_input
 from tillstar.sources.warehouse import Warehouse, open_warehouse
-from tillstar.streaming.arrivals import Feed, catch_up
+from tillstar.streaming.arrivals import BYTES_PER_BATCH, Feed, catch_up
+
+# A copy is cut into at least so many files, and no batch takes more than this share of the stream's own folder.
+_FILES_PER_COPY, _LARGEST_SHARE = 24, 0.4
+_ROWS_PER_FILE = 4_000_000
+
+_BINDING = "source.json"
+_COPIED_KEYS = "_copied/keys"
 
-REPLAY_BATCHES = 3
+
+class SourceChangedError(ValueError):
+    """A stream was pointed at another source than the one that its checkpoint remembers."""
 
 
 def replay_bronze(
@@ -26,43 +38,66 @@ def replay_bronze(
     work_dir: str | None,
     writer: Callable[[Feed, Warehouse], DataStreamWriter],
     needed: Sequence[str] = tuple(BRONZE.schema.names),
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> Warehouse:
     """Send stored bronze through a stream into the work folder's warehouse, carrying on where it last stopped.
 
-    A batch is made of whole files. A plain folder with enough of them is read where it lies. Of any other input, the
-    columns `needed` by the stream are first copied to such a folder.
+    Of an input that has to be copied, only the columns `needed` by the stream are, and those that identify a row.
     """
     work_dir = work_folder(spark, work_dir)
-    own_folder = Folder(spark, f"{work_dir}/streams/{writer.__name__}")
-    landed = read_input(spark, inputs, BRONZE)
-
-    def copy(path: str) -> None:
-        files = REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-        landed.select(*needed).write.option("maxRecordsPerFile", math.ceil(landed.count() / files)).parquet(path)
-
-    landing = None if isinstance(inputs, Mapping) else Folder(spark, input_path(inputs, BRONZE))
-    if landing is None or landing.file_count() <= REPLAY_BATCHES or landing.matching("*=*"):
-        landing = _written_once(own_folder, copy)
+    own_folder, landing = Folder(spark, f"{work_dir}/streams/{writer.__name__}"), folder_of(spark, inputs, BRONZE)
+    if landing is None:
+        rows = read_input(spark, inputs, BRONZE).select(*dict.fromkeys(["transaction_id", "load_id", *needed]))
+        feed = _feed_of_copies(rows, own_folder, ["transaction_id", "load_id"], _write_files, bytes_per_batch)
+    else:
+        _bind(own_folder, landing.path)
+        feed = Feed(landing.path, own_folder.child("checkpoint"), bytes_per_batch)
     warehouse = open_warehouse(spark, work_dir)
-    catch_up(writer(_feed(landing, own_folder), warehouse))
+    catch_up(writer(feed, warehouse))
     return warehouse
 
 
 def delivery_feed(spark: SparkSession, inputs: Inputs, work_dir: str) -> Feed:
     """The archived CSV deliveries, restored to files."""
-    own_folder = Folder(spark, f"{work_dir}/streams/csv_ingest")
-    return _feed(_written_once(own_folder, partial(write_deliveries, read_input(spark, inputs, CSV_LINES))), own_folder)
+    lines, own_folder = read_input(spark, inputs, CSV_LINES), Folder(spark, f"{work_dir}/streams/csv_ingest")
+    return _feed_of_copies(lines, own_folder, ["file_name", "line_no"], write_deliveries, BYTES_PER_BATCH)
+
+
+def _feed_of_copies(
+    rows: DataFrame, own_folder: Folder, keys: list[str], write: Callable[[DataFrame, str], None], bytes_per_batch: int
+) -> Feed:
+    """Copy the rows that earlier runs have not. A copy appears whole or not at all, with the `keys` of its rows."""
+    _bind(own_folder, "copies")
+    landing = own_folder.subfolder("landing")
+    name, earlier = landing.next_numbered(RESTORED_PREFIX), landing.matching(f"{RESTORED_PREFIX}*")
+    if earlier:
+        paths = [landing.child(f"{copy}/{_COPIED_KEYS}") for copy in earlier]
+        rows = pin(_beyond(rows, read_folders(rows.sparkSession, rows.select(keys).schema, paths)))
+    if not earlier or not rows.isEmpty():
+        staged = Folder.staging_name()
+        write(rows, landing.child(staged))
+        rows.select(keys).write.parquet(landing.child(f"{staged}/{_COPIED_KEYS}"))
+        landing.reveal(staged, name)
 
+    hidden = sum(landing.subfolder(path).total_bytes() for path in landing.matching(f"*/{_COPIED_KEYS}"))
+    share = max(math.ceil((landing.total_bytes() - hidden) * _LARGEST_SHARE), 1)
+    return Feed(landing.path, own_folder.child("checkpoint"), min(share, bytes_per_batch))
 
-def _written_once(own_folder: Folder, write: Callable[[str], None]) -> Folder:
-    """The stream's own landing folder, which a restart finds complete or not at all."""
-    if not own_folder.has("landing"):
-        staged = Folder.staging_name()
-        write(own_folder.child(staged))
-        own_folder.reveal(staged, "landing")
-    return own_folder.subfolder("landing")
+
+def _beyond(rows: DataFrame, copied_keys: DataFrame) -> DataFrame:
+    """The rows whose key has not been copied as often as it now occurs. Rows with equal keys are repeats."""
+    before = copied_keys.groupBy(copied_keys.columns).count().withColumnRenamed("count", "copied")
+    counted = rows.groupBy(rows.columns).count().join(before, copied_keys.columns, "left")
+    return counted.selectExpr("*", "explode(array_repeat(0, int(count - zeroifnull(copied))))").select(rows.columns)
+
+
+def _write_files(rows: DataFrame, path: str) -> None:
+    rows.write.option("maxRecordsPerFile", min(math.ceil(rows.count() / _FILES_PER_COPY), _ROWS_PER_FILE)).parquet(path)
 
 
-def _feed(landing: Folder, own_folder: Folder) -> Feed:
-    files_per_batch = max(math.ceil(landing.file_count() / REPLAY_BATCHES), 1)
-    return Feed(landing.path, own_folder.child("checkpoint"), files_per_batch)
+def _bind(own_folder: Folder, source: str) -> None:
+    """A checkpoint knows files by their paths, so it would take the same rows from another source for new ones."""
+    if not own_folder.has(_BINDING):
+        own_folder.write_json(_BINDING, source)
+    if (bound := own_folder.read_json(_BINDING)) != source:
+        raise SourceChangedError(f"the stream at {own_folder.path} reads {bound}, not {source}; use a new work folder")

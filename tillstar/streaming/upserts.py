@@ -12,15 +12,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.functions.sales import category_code
 from tillstar.operators.star import readable_fact
-from tillstar.operators.versions import latest_versions, newer_versions, with_stored_version
+from tillstar.operators.versions import latest_versions, newer_versions, replaced_versions, with_stored_version
+from tillstar.parallel import side_by_side
 from tillstar.plans.gold.dimension_loads import dimensions_of
-from tillstar.plans.gold.star_loads import NAMING_COLUMNS, stage_members, with_known_transactions
+from tillstar.plans.gold.star_loads import SALE_ORDER, stage_members, with_known_transactions
 from tillstar.plans.silver.loads import refresh_silver
 from tillstar.plans.silver.units_report import UNITS_LEDGER, read_units_report, update_units_report
-from tillstar.plans.versioned import stage_versions, stored_for
-from tillstar.schema import BIGINT, FACT, MEASURES, SILVER, TRANSACTION, columns
+from tillstar.plans.versioned import stage_replacement, stage_versions, stored_for
+from tillstar.schema import BIGINT, BRONZE, BY_ID_BLOCK, FACT, MEASURES, SILVER, TRANSACTION, Table, columns
 from tillstar.scratch import pin
 from tillstar.sources.inputs import Inputs
 from tillstar.sources.warehouse import Warehouse
@@ -29,7 +29,11 @@ from tillstar.streaming.replay import replay_bronze
 
 VERSIONED_FACT = replace(FACT, schema=columns(*FACT.schema, load_id=BIGINT))
 
-_STAR_COLUMNS = (*NAMING_COLUMNS, "product_sku", "vendor_id", *MEASURES)
+# The version of each sale that the star reflects, with what it takes to name a store afresh.
+_LEDGER_COLUMNS = (*SALE_ORDER, "load_id", "store_id", "store_name")
+STAR_LEDGER = Table("star_ledger", columns(*(BRONZE.schema[name] for name in _LEDGER_COLUMNS)), BY_ID_BLOCK)
+
+_STAR_COLUMNS = (*_LEDGER_COLUMNS, "product_sku", "vendor_id", *MEASURES)
 
 
 def silver_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
@@ -54,16 +58,19 @@ def upsert_star(warehouse: Warehouse, landed: DataFrame) -> None:
     """Add the members of landed rows, then put their facts in place by transaction, all in one release.
 
     Unlike the nightly merge on four keys, this replaces a sale's row even if a correction has changed its keys. For
-    that its fact table carries each row's load_id, so it cannot take over one that nightly loads have built.
+    that it keeps a ledger of the versions that it has taken, so it cannot take over a star built by nightly loads.
     """
     draft = warehouse.draft()
-    latest = latest_versions(landed.select(*_STAR_COLUMNS)).withColumn("product_category_code", category_code())
-    sales = pin(with_known_transactions(latest, draft, landed))
-    keyed = stage_members(draft, sales)
+    stored = stored_for(draft, STAR_LEDGER, landed).select("transaction_id", "load_id")
+    changes = newer_versions(with_stored_version(latest_versions(landed.select(*_STAR_COLUMNS)), stored))
+    changes = pin(with_known_transactions(changes, draft, landed))
+    earlier = draft.read(STAR_LEDGER) if draft.has(STAR_LEDGER) else None
+
+    def stage_star() -> None:
+        keyed = stage_members(draft, changes, earlier, replaced_versions(changes)).select(*VERSIONED_FACT.schema.names)
+        stage_replacement(draft, VERSIONED_FACT, changes.where("replaced IS NOT NULL"), keyed, TRANSACTION.key)
 
-    stored = stored_for(draft, VERSIONED_FACT, sales, TRANSACTION.key)
-    changes = newer_versions(with_stored_version(keyed.select(*VERSIONED_FACT.schema.names), stored, TRANSACTION.key))
-    stage_versions(draft, VERSIONED_FACT, pin(changes) if draft.has(VERSIONED_FACT) else changes, TRANSACTION.key)
+    side_by_side(warehouse.spark, stage_star, lambda: stage_versions(draft, STAR_LEDGER, changes))
     draft.publish()
 
 
