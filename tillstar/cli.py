@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="bring a mart up to date with the operational sales table")
     load.add_argument("--mart", required=True, help="the folder that holds bronze and the warehouse")
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.AUTO.value)
+    load.add_argument("--block-rows", type=_positive, help="about how many sales a correction rewrites; remembered")
     portion = load.add_mutually_exclusive_group()
     portion.add_argument("--up-to", help="leave the sales above this transaction id to a later load")
     portion.add_argument("--ranges", type=_positive, help="take the source in this many resumable loads of equal size")
@@ -127,9 +128,9 @@ def _load(options: argparse.Namespace) -> None:
     spark, paths = build_session(), MartPaths.under(options.mart, options.database)
     source = _source(spark, options) if options.source else read_input(spark, mart_inputs(spark, paths), SOURCE)
     if options.ranges:
-        warehouse = load_in_ranges(source, paths, options.ranges)
+        warehouse = load_in_ranges(source, paths, options.ranges, options.block_rows)
     else:
-        warehouse = load_mart(source, paths, options.mode, up_to=options.up_to)
+        warehouse = load_mart(source, paths, options.mode, up_to=options.up_to, block_rows=options.block_rows)
     release = warehouse.release()
     print(f"release {release.number} is loaded up to {current_mark(release.read(WATERMARK))}")
 

@@ -131,12 +131,12 @@ def load_mart(
             on_step(Step.OVERTAKEN)
 
 
-def load_in_ranges(source: DataFrame, paths: MartPaths, ranges: int) -> Warehouse:
+def load_in_ranges(source: DataFrame, paths: MartPaths, ranges: int, block_rows: int | None = None) -> Warehouse:
     """Take a long history in several loads of equal size. Called again after a stop, it carries on from the mark."""
     cuts = sorted(row.up_to_id for row in id_ranges(source, ranges).collect())
     for up_to in cuts[:-1]:
-        load_mart(source, paths, up_to=up_to)
-    return load_mart(source, paths)
+        load_mart(source, paths, up_to=up_to, block_rows=block_rows)
+    return load_mart(source, paths, block_rows=block_rows)
 
 
 def read_mart(warehouse: Warehouse, *attributes: str) -> DataFrame:
