@@ -18,10 +18,9 @@ from tillstar.llm.words import CachedEncoder, split_words
 
 
 @pytest.mark.parametrize("batch_rows", [1, 3, 100])
-def test_chunks_do_not_depend_on_the_batches(monkeypatch, batch_rows):
-    monkeypatch.setattr(tasks, "CHUNK_BYTES", 1000)
+def test_chunks_do_not_depend_on_the_batches(batch_rows):
     texts = pa.table({"text": ["a" * 400, None, "b" * 400, "c" * 5000, "", "d"]})
-    assert [len(chunk) for chunk in tasks.chunks(texts.to_batches(batch_rows))] == [3, 1, 2]
+    assert [len(chunk) for chunk in tasks.chunks(texts.to_batches(batch_rows), size=1000)] == [3, 1, 2]
 
 
 @settings(deadline=None, database=None)

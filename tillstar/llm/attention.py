@@ -9,6 +9,7 @@ of frequency, so the common symbols are in small ones and a prediction costs far
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -23,13 +24,13 @@ Weights = dict[str, np.ndarray]
 # Attention scores and output biases are cut off at the first bound, and output weights so that they add no more than
 # the second. Exponentials then stay finite in single precision without a maximum being subtracted first.
 _LARGEST_SCORE, _LARGEST_EFFECT = 30.0, 45.0
-# So many fit into a processor's cache.
-_LOGITS_AT_ONCE = 2**16
+# So many fit into a processor's cache, together with what they are made of.
+_SCORES_AT_ONCE = 60_000
 
 
 @dataclass(frozen=True)
 class Shape:
-    """A window has `overlap` tokens of context followed by `stride` tokens, each of which predicts its successor."""
+    """A window has `overlap` tokens of context and then `stride` that predict their successors. `width` is even."""
 
     width: int = 16
     overlap: int = 8
@@ -111,47 +112,44 @@ class AttentionModel:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """For each window, the natural logarithm of the probability of all that it predicts."""
-        hidden = _Attention(self, windows).hidden
+        decisions = _Decisions(self, windows)
+        hidden = decisions.by_class(np.concatenate([part.hidden for part in self._attend(windows)]))
         logs = np.zeros(len(hidden), hidden.dtype)
-        for layer, choices, rows, chosen in self._decisions(windows):
-            odds, totals, picks = _odds(self.weights[layer][choices], _rows_of(hidden, rows), chosen)
+        for layer, choices, rows, chosen in decisions:
+            odds, totals, picks = _odds(self.weights[layer][choices], hidden[rows], chosen)
             logs[rows] += np.log(odds.take(picks)) - np.log(totals)
-        return (logs.reshape(-1, self.shape.stride) * self._within_text(windows)).sum(axis=1, dtype=np.float64)
+        logs = decisions.in_text_order(logs).reshape(-1, self.shape.stride)
+        return (logs * self._within_text(windows)).sum(axis=1, dtype=np.float64)
 
     def gradients(self, windows: Windows) -> Weights:
         """Of the mean negative log probability per token."""
-        attention, counted = _Attention(self, windows), self._within_text(windows).ravel()
-        hidden = attention.hidden
-        shares = (counted / counted.sum()).astype(hidden.dtype)
-        gradients = {layer: np.zeros_like(self.weights[layer]) for layer in ("classes", "symbols")}
-        to_hidden = {layer: np.zeros_like(hidden) for layer in gradients}
-        for layer, choices, rows, chosen in self._decisions(windows):
-            weights, inputs = self.weights[layer][choices], _rows_of(hidden, rows)
-            errors, totals, picks = _odds(weights, inputs, chosen)
+        parts, decisions, counted = list(self._attend(windows)), _Decisions(self, windows), self._within_text(windows)
+        hidden = decisions.by_class(np.concatenate([part.hidden for part in parts]))
+        shares = decisions.by_class(counted.ravel()) / hidden.dtype.type(counted.sum())
+        gradients = {name: np.zeros_like(values) for name, values in self.weights.items()}
+        to_hidden = np.zeros_like(hidden)
+        for layer, choices, rows, chosen in decisions:
+            weights = self.weights[layer][choices]
+            errors, totals, picks = _odds(weights, hidden[rows], chosen)
             errors.reshape(-1)[picks] -= totals
             errors *= shares[rows] / totals
-            gradients[layer][choices] += errors @ inputs
-            to_hidden[layer][rows] = errors.T @ weights
-        return gradients | attention.gradients(to_hidden["classes"] + to_hidden["symbols"])
-
-    def _decisions(self, windows: Windows) -> Iterator[tuple[str, slice, slice | np.ndarray, np.ndarray]]:
-        """Blocks of softmax decisions: the output layer, its rows to choose from, the tokens, and their choices."""
-        targets = windows.symbols[:, -self.shape.stride :].ravel().astype(np.intp)
-        classes, starts = self._class_of_symbol.take(targets), self.class_starts.tolist()
-        for rows in _blocks(0, len(targets), len(starts) - 1):
-            yield "classes", slice(None), rows, classes[rows].astype(np.intp)
-
-        order = np.argsort(classes, kind="stable")
-        bounds = ragged.offsets_of(np.bincount(classes, minlength=len(starts) - 1)).tolist()
-        for (first, last), (low, high) in zip(pairwise(starts), pairwise(bounds)):
-            for block in _blocks(low, high, last - first) if last - first > 1 else ():
-                yield "symbols", slice(first, last), order[block], targets[order[block]] - first
+            gradients[layer][choices] += errors @ hidden[rows]
+            to_hidden[rows] += errors.T @ weights
+
+        ends = np.cumsum([len(part.hidden) for part in parts])
+        for part, own in zip(parts, np.split(decisions.in_text_order(to_hidden), ends)):
+            part.add_gradients(own, gradients)
+        return gradients
+
+    def _attend(self, windows: Windows) -> Iterator[_Attention]:
+        scores_per_window = self.shape.stride * (self.shape.overlap + self.shape.stride)
+        return (_Attention(self, windows.symbols[rows]) for rows in _blocks(0, len(windows.symbols), scores_per_window))
 
     def _within_text(self, windows: Windows) -> np.ndarray:
         return np.arange(self.shape.stride) < windows.lengths[:, None]
 
     @cached_property
-    def _class_of_symbol(self) -> np.ndarray:
+    def class_of_symbol(self) -> np.ndarray:
         return ragged.owners_of(self.class_starts).astype(np.uint16)
 
     @cached_property
@@ -160,12 +158,39 @@ class AttentionModel:
         return np.append(np.full(width - 1, _LARGEST_EFFECT / (width - 1)), _LARGEST_SCORE).astype(np.float32)
 
 
+class _Decisions:
+    """The two softmax decisions of each token, with the tokens sorted by class so that each class is one slice."""
+
+    def __init__(self, model: AttentionModel, windows: Windows):
+        targets = windows.symbols[:, -model.shape.stride :].ravel().astype(np.intp)
+        classes = model.class_of_symbol.take(targets)
+        self._starts, self._order = model.class_starts.tolist(), np.argsort(classes, kind="stable")
+        self._targets, self._classes = self.by_class(targets), self.by_class(classes).astype(np.intp)
+
+    def by_class(self, values: np.ndarray) -> np.ndarray:
+        return values.take(self._order, axis=0)
+
+    def in_text_order(self, values: np.ndarray) -> np.ndarray:
+        back = np.empty_like(self._order)
+        back[self._order] = np.arange(len(back))
+        return values.take(back, axis=0)
+
+    def __iter__(self) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
+        """Blocks of decisions: the output layer, its rows to choose from, the tokens, and their choices."""
+        for rows in _blocks(0, len(self._order), len(self._starts) - 1):
+            yield "classes", slice(None), rows, self._classes[rows]
+        bounds = np.searchsorted(self._classes, np.arange(len(self._starts))).tolist()
+        for (first, last), (low, high) in zip(pairwise(self._starts), pairwise(bounds)):
+            for rows in _blocks(low, high, last - first):
+                yield "symbols", slice(first, last), rows, self._targets[rows] - first
+
+
 class _Attention:
     """The forward pass up to the `hidden` state of each predicting token, with what the backward pass needs of it."""
 
-    def __init__(self, model: AttentionModel, windows: Windows):
+    def __init__(self, model: AttentionModel, symbols: np.ndarray):
         shape, weights = model.shape, model.weights
-        self._shape, self._weights, self._symbols = shape, weights, windows.symbols[:, :-1].astype(np.intp)
+        self._shape, self._weights, self._symbols = shape, weights, symbols[:, :-1].astype(np.intp)
         self._inputs = weights["embedding"].take(self._symbols, axis=0)
         self._own = np.ascontiguousarray(self._inputs[:, shape.overlap :])
         self._queries = _times(self._own, weights["query_key"])
@@ -184,7 +209,7 @@ class _Attention:
         self.hidden = np.tanh(states, out=states).reshape(-1, shape.width)
         self.hidden[:, -1] = 1
 
-    def gradients(self, to_hidden: np.ndarray) -> Weights:
+    def add_gradients(self, to_hidden: np.ndarray, gradients: Weights) -> None:
         shape, weights = self._shape, self._weights
         to_states = (to_hidden * (1 - self.hidden * self.hidden)).reshape(self._own.shape)
         to_mixed = _times(to_states, weights["value"].T)
@@ -197,31 +222,29 @@ class _Attention:
         to_inputs = self._attention @ to_mixed
         to_inputs += to_scores @ self._queries
         to_inputs[:, shape.overlap :] += to_states + _times(to_queries, weights["query_key"].T)
-        symbols, size = self._symbols.ravel(), len(weights["embedding"])
-        embedding = [np.bincount(symbols, column, size) for column in to_inputs.reshape(-1, shape.width).T]
-        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), to_scores.sum(axis=0).ravel())
-        return {
-            "embedding": np.array(embedding, to_hidden.dtype).T,
-            "query_key": self._own.reshape(-1, shape.width).T @ to_queries.reshape(-1, shape.width),
-            "distance": by_distance.astype(to_hidden.dtype),
-            "value": self._mixed.reshape(-1, shape.width).T @ to_states.reshape(-1, shape.width),
-        }
+        _add_rows(gradients["embedding"], self._symbols.ravel(), to_inputs.reshape(-1, shape.width))
+        gradients["query_key"] += self._own.reshape(-1, shape.width).T @ to_queries.reshape(-1, shape.width)
+        gradients["distance"] += np.bincount(np.maximum(self._distances, 0).ravel(), to_scores.sum(axis=0).ravel())
+        gradients["value"] += self._mixed.reshape(-1, shape.width).T @ to_states.reshape(-1, shape.width)
 
 
 def _odds(weights: np.ndarray, inputs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The exponentials of the logits with a column per token, their totals, and the flat places of the chosen ones."""
-    odds = weights @ inputs.T
-    np.exp(odds, out=odds)
+    odds = np.asfortranarray(weights / math.log(2)) @ inputs.T
+    np.exp2(odds, out=odds)
     return odds, np.ones(len(odds), odds.dtype) @ odds, chosen * len(inputs) + np.arange(len(inputs))
 
 
-def _blocks(start: int, end: int, choices: int) -> Iterator[slice]:
-    step = max(_LOGITS_AT_ONCE // choices, 1)
+def _blocks(start: int, end: int, scores_per_row: int) -> Iterator[slice]:
+    step = max(_SCORES_AT_ONCE // scores_per_row, 1)
     return (slice(first, min(first + step, end)) for first in range(start, end, step))
 
 
-def _rows_of(matrix: np.ndarray, rows: slice | np.ndarray) -> np.ndarray:
-    return matrix[rows] if isinstance(rows, slice) else matrix.take(rows, axis=0)
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """`np.add.at` is fast only in one dimension, so this goes by columns, two at a time as complex numbers."""
+    pairs = np.result_type(totals, np.complex64)
+    for total, column in zip(totals.view(pairs).T, rows.view(pairs).T):
+        np.add.at(total, places, column)
 
 
 def _times(batch: np.ndarray, matrix: np.ndarray) -> np.ndarray:

@@ -30,6 +30,7 @@ from tillstar.llm.words import CachedEncoder, split_words
 from tillstar.scratch import pin_as_table
 
 _WINDOWS_AT_ONCE = 1024
+_TOKENS_PER_TASK = 6_000_000
 
 
 @dataclass(frozen=True)
@@ -135,13 +136,15 @@ class _Scorer:
 def _train(training: DataFrame, subwords: _Subwords, shape: Shape, schedule: Schedule) -> _Scorer:
     id_counts, ends = _count_ids(training, subwords.id_type, subwords.size), training.count()
     scorer = _Scorer.initial(id_counts, ends, subwords.id_type, shape)
-    repeats = min(math.ceil(schedule.min_tokens / (id_counts.sum() + ends + 1)), schedule.max_repeats) or 1
-    # One task per core: the longer a task trains, the less is lost by averaging.
-    rows = training.coalesce(training.sparkSession.sparkContext.defaultParallelism)
-    place = 1 + draw("doc_id") * (2**schedule.passes - 1)
-    for number in range(schedule.passes):
-        own_share = rows.where((place >= 2**number) & (place < 2 ** (number + 1))).select("ids")
-        scorer = _train_pass(own_share, scorer, schedule.rate / 2**number, repeats)
+    tokens, cores = int(id_counts.sum()) + ends, training.sparkSession.sparkContext.defaultParallelism
+    repeats = min(schedule.min_tokens // (tokens + 1) + 1, schedule.max_repeats)
+    parts = 2**schedule.passes - 1
+    place = 1 + draw("doc_id") * parts
+    for own_parts in (2**number for number in range(schedule.passes)):
+        # The longer a task trains, the less is lost by averaging, but the more is lost with an executor.
+        tasks = cores * (tokens * own_parts // (parts * cores * _TOKENS_PER_TASK) + 1)
+        rows = training.where((place >= own_parts) & (place < 2 * own_parts)).select("ids").coalesce(tasks)
+        scorer = _train_pass(rows, scorer, schedule.rate / own_parts, repeats)
     return scorer
 
 

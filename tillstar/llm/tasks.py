@@ -53,6 +53,10 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(model)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, with an empty text in place of a null one."""
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -77,12 +81,14 @@ def text_function(model: Callable[[pa.StringArray], pa.Array], return_type: str)
     return lambda text: apply(F.make_valid_utf8(text))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], sized_by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Regroup rows into chunks of about `CHUNK_BYTES` in the column `sized_by`, however they were batched before.
+def chunks(
+    batches: Iterable[pa.RecordBatch], sized_by: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into chunks of about `size` bytes in the column `sized_by`, however they were batched before.
 
     Rows are never divided, so a chunk may exceed that size by the length of its last row.
     """
-    for _, parts in groupby(_numbered_parts(batches, sized_by), key=itemgetter(0)):
+    for _, parts in groupby(_numbered(batches, sized_by, size), key=itemgetter(0)):
         yield pa.concat_batches([part for _, part in parts])
 
 
@@ -92,11 +98,11 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([0, *changes.tolist(), len(values)] if len(values) else [])
 
 
-def _numbered_parts(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _numbered(batches: Iterable[pa.RecordBatch], sized_by: str, size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     bytes_before = 0
     for batch in batches:
         sizes = _bytes_per_row(batch[sized_by]) + _ROW_BYTES
-        numbers = (bytes_before + np.cumsum(sizes) - sizes) // CHUNK_BYTES
+        numbers = (bytes_before + np.cumsum(sizes) - sizes) // size
         bytes_before += sizes.sum()
         for start, end in runs(numbers):
             yield numbers[start], batch.slice(start, end - start)

@@ -7,6 +7,7 @@ number, are broadcast and looked up where the texts lie. Only the rare rest is j
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
-from tillstar.llm.tasks import map_chunks, share
+from tillstar.llm.tasks import chunks, map_chunks, share, ship_package
 from tillstar.llm.words import places_in, split_words
 from tillstar.operators.joins import lookup
 from tillstar.scratch import pin_as_table
 
-BROADCAST_WORDS = 2**20
+BROADCAST_WORDS = 2**19
 
 _LONGEST_BROADCAST_WORD = 32
+_COUNTED_BYTES = 12 * 2**20
 _SMOOTHING = 0.5
 
 
@@ -33,7 +35,8 @@ def unigram_scores(texts: DataFrame, broadcast_words: int = BROADCAST_WORDS) ->
     tokens of the texts that are not held out, with a half added to each count and room for one unknown token.
     """
     training = texts.where(~F.col("held_out"))
-    counts = map_chunks(training.select("text"), _count_words, "word string, count long")
+    ship_package(texts.sparkSession)
+    counts = training.select("text").mapInArrow(_count_words, "word string, count long")
     counts = pin_as_table(counts.groupBy("word").agg(F.sum("count").alias("count")))
     ends = training.count()
     words, occurrences, least_broadcast = _summarise(counts, broadcast_words)
@@ -63,9 +66,11 @@ def unigram_scores(texts: DataFrame, broadcast_words: int = BROADCAST_WORDS) ->
     )
 
 
-def _count_words(chunk: pa.RecordBatch) -> dict:
-    words = split_words(pc.ascii_lower(chunk["text"]))
-    return {"word": words.distinct, "count": np.bincount(words.index, minlength=len(words.distinct))}
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counting needs little memory, so it takes larger chunks, which leave fewer rows to add up."""
+    for chunk in chunks(batches, size=_COUNTED_BYTES):
+        words = split_words(pc.ascii_lower(chunk["text"]))
+        yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
 
 
 def _summarise(counts: DataFrame, most_words: int) -> tuple[int, int, int]:
