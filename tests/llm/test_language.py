@@ -40,7 +40,10 @@ def test_odd_texts(spark):
     ]
 
 
-@pytest.mark.parametrize(("rows", "verdict"), [([], ("und", True, False)), (TRAINING[:1], ("front", False, True))])
+@pytest.mark.parametrize(
+    ("rows", "verdict"),
+    [([], ("und", True, False)), (TRAINING[:1], ("front", False, True)), (TRAINING[-1:], ("back", False, True))],
+)
 def test_no_language_or_a_single_one(spark, rows, verdict):
     identifier = LanguageIdentifier.fit(table(spark, rows, LABELLED))
     assert verdicts(spark, identifier, ["some text"]) == [verdict]

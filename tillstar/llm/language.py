@@ -24,6 +24,8 @@ MAX_LANGUAGES = 256
 
 _DICTIONARY_BYTES = 2**17
 _WORDS_PER_DICTIONARY = _DICTIONARY_BYTES // 8
+# Longer ones, as in scripts without spaces, are taken in parts.
+_LONGEST_WORD = 32
 # A long text would soon refer to itself instead of the dictionary, so it is compressed in blocks.
 _BLOCK_BYTES = 2**13
 # zstandard looks for no matches in the last bytes of its input, which would leave out much of a short text.
@@ -48,13 +50,13 @@ class LanguageIdentifier:
     """A dictionary per language, and how much smaller than the runner-up the best result must be to be accepted."""
 
     dictionaries: dict[str, bytes]
-    min_margin: float = 0.02
+    min_margin: float = 0.01
 
     @classmethod
     def fit(cls, documents: DataFrame, sample_per_language: int = 2000) -> LanguageIdentifier:
         """Learn from the whole `text` of about so many documents of each `lang`, drawn by `doc_id`.
 
-        Rows with a null language or text are left out. More than `MAX_LANGUAGES` raise, which bounds the model.
+        Rows without a language are left out, and a null text adds no words. More than `MAX_LANGUAGES` raise.
         """
         labelled = documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
         counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -65,9 +67,9 @@ class LanguageIdentifier:
 
         in_language = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))[F.col("lang")]
         sample = labelled.where(draw("doc_id") * in_language < sample_per_language)
-        words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[\p{Punct}0-9]+", ""), r"\s+"))
-        spread = sample.select("lang", F.explode(F.array_remove(words, "")).alias("word"))
-        spread = spread.groupBy("lang", "word").count()
+        plain = F.regexp_replace(F.lower("text"), r"[\p{Punct}0-9]+", "")
+        words = F.array_distinct(F.regexp_extract_all(plain, F.lit(rf"\S{{1,{_LONGEST_WORD}}}"), 0))
+        spread = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
         share_of_sample = F.col("count") / F.least(in_language, F.lit(sample_per_language))
         ranked = spread.orderBy(share_of_sample.desc(), F.xxhash64("word"), "lang")
         best = ranked.limit(len(counts) * _WORDS_PER_DICTIONARY).toArrow()
