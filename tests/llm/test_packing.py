@@ -57,7 +57,7 @@ def test_no_other_cuts_are_cheaper(steps):
 
 
 @settings(deadline=None, database=None)
-@given(text=st.text() | st.text("aΣİ's1.<|> \n\xa0́"))
+@given(text=st.text() | st.text("aAΣİ's1.,<|>= \n\xa0\u0301\u0338"))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(by_words, ids_of, text):
     assert by_words.encode(pa.array([text]), end_id=1)[0].tolist() == ids_of(text)
 

@@ -8,6 +8,7 @@ Only the last sequence of each such chunk, one in several hundred, is left short
 from __future__ import annotations
 
 import math
+import os
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from tillstar.llm.words import CachedEncoder, split_words
 
 # A word ends a sentence if it ends in one of these marks, perhaps followed by closing quotes or brackets.
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
+_MARK_AFTER_LETTER = r"([a-z])([!-&(-/:-?])"
 
 _ID_TYPE = np.dtype("<u4")
 _WORDS_PER_CALL = 2**13
@@ -62,6 +64,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, packing: Packing =
     tokenizer = share(documents.sparkSession, WordTokenizer(tokenizer_path))
 
     def pack_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         sequences_before = 0
         for chunk in chunks(batches):
             pieces = _pack_chunk(chunk, tokenizer.value, packing)
@@ -113,13 +117,16 @@ def cheapest_cuts(places: list[int], penalties: list[int], capacity: int) -> lis
 
 
 class WordTokenizer:
-    """A `tokenizers` file that drops white space, so that a text's ids are those of its words and can be cached."""
+    """A `tokenizers` file that ignores case and white space, so that a text's ids are those of its words.
+
+    The library is slow enough to be worth asking only once per word, whatever its case and the marks that follow it.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        *apart, together = self._encode_words(pa.array(["One", "more,", "word", "One more,\n word"])).to_pylist()
+        *apart, together = self._encode_words(pa.array(["one", "more", ",", "word", "One more,\n word"])).to_pylist()
         if sum(apart, []) != together:
-            raise ValueError(f"{path} gives white space a meaning, so its words cannot be encoded one by one")
+            raise ValueError(f"{path} gives case or white space a meaning, so its words cannot be encoded one by one")
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids with `end_id` after each text, the offsets of the texts, and the places where sentences end."""
@@ -139,7 +146,13 @@ class WordTokenizer:
 
     @cached_property
     def _cache(self) -> CachedEncoder:
-        return CachedEncoder(self._encode_words)
+        bare_words = CachedEncoder(self._encode_words)
+
+        def encode(words: pa.StringArray) -> pa.ListArray:
+            parted = pc.replace_substring_regex(pc.ascii_lower(words), _MARK_AFTER_LETTER, r"\1 \2")
+            return ragged.to_lists(*bare_words.per_text(split_words(parted)))
+
+        return CachedEncoder(encode)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         # A text that spells out a special token must not be able to pass for one.
