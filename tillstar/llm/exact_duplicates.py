@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.splitters import Splitters
-from tillstar.llm.tasks import texts_of
+from tillstar.llm.tasks import shuffle_partitions, texts_of
 from tillstar.scratch import pin_as_table
 
 _LEADING_BYTES = 16
@@ -73,7 +73,7 @@ def _dealt_into_slices(documents: DataFrame, slices: int | None) -> DataFrame:
     leading = F.rpad(F.hex(F.substring("content", 1, _LEADING_BYTES)), 2 * _LEADING_BYTES, "0")
     keyed = contents.withColumn("key", F.concat(leading, "text_sha256"))
 
-    slices = slices or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or shuffle_partitions(documents.sparkSession)
     splitters = Splitters.sample(keyed, "key", documents.count(), slices)
     bounded = keyed.withColumns({"first": splitters.first_slice("key"), "last": splitters.last_slice("key")})
     choices = F.col("last") - F.col("first") + 1

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import ragged
 from tillstar.llm.multi_index import Codebooks, squared_distances
 from tillstar.llm.rows import draw
-from tillstar.llm.tasks import map_chunks, runs, share
+from tillstar.llm.tasks import map_chunks, runs, share, shuffle_partitions
 from tillstar.operators.ordering import first_per_group
 from tillstar.scratch import pin_as_table
 
@@ -31,6 +31,7 @@ from tillstar.scratch import pin_as_table
 MAX_CENTROIDS = 512
 
 _ENTRIES_PER_CELL = 16
+_SMALLEST_SHARD = 256
 _QUERIES_AT_ONCE = 256
 # Relative to the squared lengths, this is well above the error of `squared_distances`.
 _ROUNDING = 1e-11
@@ -39,7 +40,10 @@ _FOUND = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class Search:
-    """The codebooks are fitted on at most `fit_sample` vectors, and recall is measured on `recall_sample` queries."""
+    """The codebooks are fitted on at most `fit_sample` vectors, and recall is measured on `recall_sample` queries.
+
+    A task holds about `shard_entries` vectors at a time, or fewer if that gives more tasks a share.
+    """
 
     neighbours: int = 10
     recall: float = 0.97
@@ -66,6 +70,7 @@ class VectorIndex:
     entries: DataFrame
     codebooks: Codebooks
     cell_sizes: np.ndarray
+    shard_entries: int
     settings: Search
 
     @classmethod
@@ -91,22 +96,24 @@ class VectorIndex:
         sizes = np.zeros(codebooks.cell_count, np.int64)
         sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
 
+        shard_entries = min(max(math.ceil(count / shuffle_partitions(spark)), _SMALLEST_SHARD), settings.shard_entries)
         layout = filled.append_column("start", pa.array(ragged.offsets_of(sizes)[filled["cell"].to_numpy()]))
         place = F.col("start") + F.pmod(F.xxhash64("vec_id"), "count")
         entries = in_cells.join(F.broadcast(spark.createDataFrame(layout)), "cell")
-        entries = entries.select(*in_cells.columns, F.floor(place / settings.shard_entries).alias("shard"))
-        return cls(entries, codebooks, sizes, settings)
+        entries = entries.select(*in_cells.columns, F.floor(place / shard_entries).alias("shard"))
+        return cls(entries, codebooks, sizes, shard_entries, settings)
 
     def search(self, queries: DataFrame, budget: float = math.inf) -> DataFrame:
         """Rerank at least `budget` entries for each query. Without a budget, the search is exhaustive."""
-        count = self.settings.neighbours
-        router = share(queries.sparkSession, _Router(self.codebooks, self.cell_sizes, self.settings.shard_entries))
+        spark, count = queries.sparkSession, self.settings.neighbours
+        router = share(spark, _Router(self.codebooks, self.cell_sizes, self.shard_entries))
         visits = self._fitting(queries).mapInArrow(
             lambda batches: router.value.visits(batches, budget),
             "vec_id long, embedding array<double>, shard long, cells array<int>",
         )
         together = self.entries.unionByName(visits, allowMissingColumns=True)
-        by_shard = together.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_last("cell"), "vec_id")
+        by_shard = together.repartitionById(shuffle_partitions(spark), F.col("shard").cast("int"))
+        by_shard = by_shard.sortWithinPartitions("shard", F.asc_nulls_last("cell"), "vec_id")
         found = by_shard.mapInArrow(partial(_rerank, self.codebooks.dimension, count), _FOUND)
 
         found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
