@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.rows import one_row_per_id
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_count, with_running
 from tillstar.scratch import pin_as_table
@@ -21,7 +22,6 @@ _SPACED_MARKER = _LINES + r"(?:^|\G)[ \t]*+>"
 _ATTRIBUTION = _LINES + r"^.*wrote:[ \t]*\n(?=\s*+>)"
 _PASSAGE = _LINES + r"^(>++).*+(?:\n\1(?!>).*+)*+"
 _QUOTED_LINE = _LINES + r"^>.*+\n*+"
-_MARKERS = _LINES + r"^>++"
 
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -37,7 +37,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     A null text is an empty one and a long one is parsed whole. A null `sent` is earliest, and null forums are one
     forum. Rows without an id are left out; of rows that share one, the latest counts. No rows give no rows.
     """
-    parsed = pin_as_table(_parse(messages))
+    parsed = one_row_per_id(pin_as_table(_parse(messages)), "message_id", ["sent", "text", "fingerprints"])
     parents = pin_as_table(_parents(parsed))
     placed = parsed.select("message_id", "sent").join(_roots(parents), "message_id", "left")
     placed = placed.withColumns(
@@ -77,8 +77,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     """Each message with its own `text`, and the `fingerprints` of what it writes (level 0) and what it quotes."""
     plain = F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
     tidy = F.regexp_replace(F.regexp_replace(plain, _SPACED_MARKER, ">"), _ATTRIBUTION, "")
-    described = messages.where(F.col("message_id").isNotNull()).select("message_id", "forum", "sent", "role", "text")
-    divided = described.withColumn("text", tidy).withColumns(
+    divided = messages.select("message_id", "forum", "sent", "role", tidy.alias("text")).withColumns(
         {
             "passages": F.regexp_extract_all("text", F.lit(_PASSAGE), 0),
             "text": F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\n")),
@@ -86,19 +85,22 @@ def _parse(messages: DataFrame) -> DataFrame:
     )
 
     def of_passage(passage: Column) -> Column:
-        return _fingerprints(F.regexp_replace(passage, _MARKERS, ""), F.length(F.regexp_extract(passage, "^>+", 0)))
+        return _fingerprints(passage, F.length(F.regexp_extract(passage, "^>+", 0)))
 
     fingerprints = F.concat(_fingerprints(F.col("text"), F.lit(0)), F.flatten(F.transform("passages", of_passage)))
-    content = F.struct("sent", "forum", "role", "text", fingerprints.alias("fingerprints"))
-    latest = divided.select("message_id", content.alias("content")).groupBy("message_id")
-    return latest.agg(F.max("content").alias("content")).select("message_id", "content.*")
+    return divided.withColumn("fingerprints", fingerprints).drop("passages")
 
 
 def _fingerprints(passage: Column, level: Column) -> Column:
-    """The level, hash and length of each paragraph and each line."""
-    lowered = F.lower(passage)
-    units = F.concat(F.split(lowered, r"\n\s*\n"), F.split(lowered, "\n"))
-    normalised = F.transform(units, lambda unit: F.trim(F.regexp_replace(unit, r"\s\s+|[\t-\r]", " ")))
+    """The level, hash and length of each line and each paragraph, without markers, case and surplus white space."""
+
+    def with_paragraphs(lines: Column) -> Column:
+        """Once the lines are joined by spaces, only an empty one leaves two spaces in a row."""
+        return F.concat(lines, F.transform(F.split(F.array_join(lines, " "), "  "), lambda unit: F.trim(unit)))
+
+    single_spaced = F.regexp_replace(F.lower(passage), r"[ \t\x0b\f\r]{2,}|[\t\x0b\f\r]", " ")
+    lines = F.transform(F.split(single_spaced, "\n"), lambda line: F.trim(F.ltrim(line, F.lit(">"))))
+    normalised = F.transform(F.array(lines), with_paragraphs)[0]
     return F.transform(
         F.array_remove(F.array_distinct(normalised), ""),
         lambda unit: F.struct(level.alias("level"), F.xxhash64(unit).alias("hash"), F.length(unit).alias("length")),
@@ -108,11 +110,11 @@ def _fingerprints(passage: Column, level: Column) -> Column:
 def _parents(parsed: DataFrame) -> DataFrame:
     """message_id, parent_id and quote_level of each reply. A parent is always earlier, so there are no cycles."""
     place = F.struct("sent", "message_id").alias("place")
-    units = parsed.select("message_id", "forum", place, F.inline("fingerprints"))
+    units = parsed.select("forum", place, F.inline("fingerprints"))
     originals = units.where(F.col("level") == 0).groupBy("forum", "hash").agg(F.min("place").alias("original"))
     matches = lookup(units.where(F.col("level") > 0), originals, ["forum", "hash"], "inner")
-    quoted = matches.where(F.col("original") < F.col("place")).groupBy("message_id", "level", "original")
-    quoted = quoted.agg(F.sum("length").alias("characters"))
+    quoted = matches.where(F.col("original") < F.col("place")).withColumn("message_id", F.col("place.message_id"))
+    quoted = quoted.groupBy("message_id", "level", "original").agg(F.sum("length").alias("characters"))
     best = quoted.groupBy("message_id").agg(
         F.max(F.struct((-F.col("level")).alias("shallowness"), "characters", "original", "level")).alias("best")
     )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillstar.operators.joins import lookup
 from tillstar.scratch import pin_as_table
@@ -29,21 +32,22 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.join(_measured(ids), "doc_id", "left_anti")
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Make `doc_id` a key: rows without one go, and of rows that share one, that with the greatest text stays.
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", greatest: Sequence[str] = ("text",)) -> DataFrame:
+    """Make a column a key: rows without it go, and of rows that share it, the one that is `greatest` stays.
 
-    Where no id is repeated, which is usual, this reads nothing but the ids.
+    Where no key is repeated, which is usual, this reads nothing but the keys.
     """
-    named = documents.where(F.col("doc_id").isNotNull())
-    repeated = named.groupBy("doc_id").count().where(F.col("count") > 1)
+    named = rows.where(F.col(key).isNotNull())
+    repeated = named.groupBy(key).count().where(F.col("count") > 1)
     if repeated.count() == 0:
         return named
-    repeated = _measured(repeated)
-    chosen = lookup(named, repeated, "doc_id", "left_semi").groupBy("doc_id")
-    chosen = chosen.agg(F.max_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
-    return lookup(named, repeated, "doc_id", "left_anti").union(chosen)
+    repeated = _measured(repeated, key)
+    chosen = lookup(named, repeated, key, "left_semi").groupBy(key)
+    chosen = chosen.agg(F.max_by(F.struct("*"), F.struct(*greatest)).alias("row")).select("row.*")
+    return lookup(named, repeated, key, "left_anti").union(chosen)
 
 
-def _measured(ids: DataFrame) -> DataFrame:
-    pinned = pin_as_table(ids.select("doc_id"))
-    return F.broadcast(pinned) if pinned.count() <= BROADCAST_IDS else pinned
+def _measured(ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    pinned = pin_as_table(ids.select(key))
+    is_small = isinstance(pinned.schema[key].dataType, NumericType) and pinned.count() <= BROADCAST_IDS
+    return F.broadcast(pinned) if is_small else pinned
