@@ -14,14 +14,15 @@ def read_sales_table(
     spark: SparkSession,
     url: str,
     table: str,
-    cuts: Sequence[str] = (),
+    cuts: Sequence[str],
     column_names: Mapping[str, str] | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The table as sales records, read by one task per range of ids. An extract's filter on the id is pushed down.
 
     Spark splits a JDBC table by itself only on numbers and dates, so the ranges are given as `cuts`, for example the
-    `up_to_id` values of `id_ranges`. `column_names` maps those sales columns that the database calls otherwise.
+    `up_to_id` values of `id_ranges`; without any, one task reads it all. `column_names` maps those sales columns that
+    the database calls otherwise.
     """
     names = column_names or {}
     predicates = range_predicates(names.get("transaction_id", "transaction_id"), cuts)
