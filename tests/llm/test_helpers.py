@@ -14,7 +14,7 @@ from tests.llm.support import corpus
 from tests.support import tuples
 from tillstar.llm import ragged, rows, tasks
 from tillstar.llm.splitters import Splitters
-from tillstar.llm.words import CachedEncoder, split_words
+from tillstar.llm.words import CachedEncoder, WordList, split_words
 
 
 @pytest.mark.parametrize("batch_rows", [1, 3, 100])
@@ -31,6 +31,13 @@ def test_words_are_split_at_ascii_white_space_only(texts):
     assert found == [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
 
 
+def test_words_are_found_even_if_their_hashes_collide(monkeypatch):
+    monkeypatch.setattr("xxhash.xxh3_64_intdigest", len)
+    known = WordList(pa.array(["a", "bb", "c"]))
+    known.extend(pa.array(["dd"]))
+    assert known.places_of(pa.array(["dd", "c", "e", "bb", "a", "fff"])).tolist() == [3, 2, -1, 1, 0, -1]
+
+
 def test_a_cache_encodes_known_words_once_and_stays_right_when_it_overflows():
     asked = []
 

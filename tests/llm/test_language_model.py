@@ -1,6 +1,5 @@
 """The attention model as a probability distribution, and scores against SQL and on held-out text."""
 
-import inspect
 import math
 import random
 from pathlib import Path
@@ -12,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, prose
 from tests.support import assert_same_rows, tuples
-from tillstar.llm import ragged
+from tillstar.llm import ragged, unigram
 from tillstar.llm.attention import AttentionModel, Shape, Windows
 from tillstar.llm.language_model import score_documents
 from tillstar.llm.queries import in_fold, language_model_scores, read_table
-from tillstar.llm.unigram import unigram_scores
 
 SHAPE, SYMBOLS = Shape(width=4, overlap=2, stride=3, classes=3), 9
 
@@ -33,7 +31,7 @@ def windows_of(*texts: list[int]) -> Windows:
 
 
 def base_by_sql(texts):
-    sql = Path(inspect.getfile(unigram_scores)).with_name("unigram_scores.sql").read_text()
+    sql = Path(unigram.__file__).with_name("unigram_scores.sql").read_text()
     with duckdb.connect() as connection:
         return connection.register("texts", texts.toArrow()).sql(sql).to_arrow_table()
 
@@ -65,13 +63,9 @@ def test_gradients_agree_with_finite_differences(model):
             assert slope == pytest.approx(gradient[place], abs=1e-4)
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 500])
-def test_the_base_score_is_the_same_however_many_words_are_broadcast(spark, data_dir, broadcast_words):
-    texts = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(1))
-    assert_same_rows(unigram_scores(texts, broadcast_words), base_by_sql(texts))
-
-
-def test_the_query_has_the_base_of_its_sql_and_a_model_not_far_from_it(spark, data_dir):
+@pytest.mark.parametrize("broadcast_words", [0, 500, unigram.BROADCAST_WORDS])
+def test_the_query_has_the_base_of_its_sql_and_a_model_not_far_from_it(spark, data_dir, monkeypatch, broadcast_words):
+    monkeypatch.setattr(unigram, "BROADCAST_WORDS", broadcast_words)
     scores = language_model_scores(spark, data_dir).toArrow()
     texts = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(1))
     assert_same_rows(scores.drop_columns(["held_out", "score"]), base_by_sql(texts))

@@ -37,6 +37,11 @@ class Shape:
     stride: int = 16
     classes: int = 48
 
+    @cached_property
+    def distances(self) -> np.ndarray:
+        """How far each of a window's tokens (down) lies before each predicting one (across)."""
+        return self.overlap + np.arange(self.stride) - np.arange(self.overlap + self.stride)[:, None]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -62,7 +67,7 @@ class Windows:
         """Equally large batches of at most `size` windows, in order or shuffled."""
         order = random.permutation(len(self.texts)) if random else np.arange(len(self.texts))
         for rows in np.array_split(order, -(-len(order) // size)):
-            yield Windows(self.texts[rows], self.symbols[rows], self.lengths[rows])
+            yield Windows(self.texts[rows], self.symbols.take(rows, axis=0), self.lengths[rows])
 
 
 @dataclass(frozen=True)
@@ -107,8 +112,11 @@ class AttentionModel:
 
     def clip_outputs(self) -> None:
         """To be called after each change of the weights."""
+        bound = _LARGEST_EFFECT / (self.shape.width - 1)
         for layer in (self.weights["classes"], self.weights["symbols"]):
-            np.clip(layer, -self._output_bounds, self._output_bounds, out=layer)
+            biases = layer[:, -1].clip(-_LARGEST_SCORE, _LARGEST_SCORE)
+            layer.clip(-bound, bound, out=layer)
+            layer[:, -1] = biases
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """For each window, the natural logarithm of the probability of all that it predicts."""
@@ -136,26 +144,26 @@ class AttentionModel:
             gradients[layer][choices] += errors @ hidden[rows]
             to_hidden[rows] += errors.T @ weights
 
+        to_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         ends = np.cumsum([len(part.hidden) for part in parts])
         for part, own in zip(parts, np.split(decisions.in_text_order(to_hidden), ends)):
             part.add_gradients(own, gradients)
         return gradients
 
     def _attend(self, windows: Windows) -> Iterator[_Attention]:
-        scores_per_window = self.shape.stride * (self.shape.overlap + self.shape.stride)
-        return (_Attention(self, windows.symbols[rows]) for rows in _blocks(0, len(windows.symbols), scores_per_window))
+        """The mask is 0 where a key lies in its query's future, and else the exponential of their distance's bias."""
+        distances, biases = self.shape.distances, self.weights["distance"]
+        blocks = list(_blocks(0, len(windows.symbols), distances.size))
+        masks = np.tile(np.exp(biases[distances] - biases.max()) * (distances >= 0), blocks[0].stop)
+        symbols = windows.symbols[:, :-1].astype(np.intp)
+        return (_Attention(self, symbols[rows], masks) for rows in blocks)
 
     def _within_text(self, windows: Windows) -> np.ndarray:
         return np.arange(self.shape.stride) < windows.lengths[:, None]
 
     @cached_property
     def class_of_symbol(self) -> np.ndarray:
-        return ragged.owners_of(self.class_starts).astype(np.uint16)
-
-    @cached_property
-    def _output_bounds(self) -> np.ndarray:
-        width = self.shape.width
-        return np.append(np.full(width - 1, _LARGEST_EFFECT / (width - 1)), _LARGEST_SCORE).astype(np.float32)
+        return ragged.owners_of(self.class_starts).astype(np.min_scalar_type(self.shape.classes))
 
 
 class _Decisions:
@@ -186,53 +194,66 @@ class _Decisions:
 
 
 class _Attention:
-    """The forward pass up to the `hidden` state of each predicting token, with what the backward pass needs of it."""
+    """The forward pass up to the `hidden` state of each predicting token, with what the backward pass needs of it.
 
-    def __init__(self, model: AttentionModel, symbols: np.ndarray):
+    Scores have a row per key and a column per predicting token of all windows, so that numpy works on long rows.
+    """
+
+    def __init__(self, model: AttentionModel, symbols: np.ndarray, masks: np.ndarray):
         shape, weights = model.shape, model.weights
-        self._shape, self._weights, self._symbols = shape, weights, symbols[:, :-1].astype(np.intp)
-        self._inputs = weights["embedding"].take(self._symbols, axis=0)
-        self._own = np.ascontiguousarray(self._inputs[:, shape.overlap :])
-        self._queries = _times(self._own, weights["query_key"])
-
-        # Keys run down and queries across. The mask is 0 where a key lies in the future, and else its distance's bias.
-        self._distances = shape.overlap + np.arange(shape.stride) - np.arange(shape.overlap + shape.stride)[:, None]
-        mask = np.exp(weights["distance"][self._distances] - weights["distance"].max()) * (self._distances >= 0)
-        odds = self._inputs @ _transposed(self._queries)
-        np.exp(np.clip(odds, -_LARGEST_SCORE, _LARGEST_SCORE, out=odds), out=odds)
-        odds *= mask
-        odds *= 1 / (np.ones((1, len(mask)), odds.dtype) @ odds)
-        self._attention, self._mixed = odds, odds.mT @ self._inputs
-
-        states = _times(self._mixed, weights["value"])
+        self._shape, self._weights, self._symbols = shape, weights, symbols
+        self._inputs = weights["embedding"].take(symbols, axis=0)
+        self._own = self._inputs[:, shape.overlap :].reshape(-1, shape.width)
+
+        odds = self._against_inputs((weights["query_key"] / math.log(2)).T @ self._own.T)
+        np.exp2(odds.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=odds), out=odds)
+        odds *= masks[:, : len(self._own)]
+        odds *= 1 / _column_sums(odds)
+        self._attention = odds
+        self._mixed = (self._per_window(odds).mT @ self._inputs).reshape(-1, shape.width)
+
+        states = self._mixed @ weights["value"]
         states += self._own
-        self.hidden = np.tanh(states, out=states).reshape(-1, shape.width)
+        self.hidden = np.tanh(states, out=states)
         self.hidden[:, -1] = 1
 
-    def add_gradients(self, to_hidden: np.ndarray, gradients: Weights) -> None:
-        shape, weights = self._shape, self._weights
-        to_states = (to_hidden * (1 - self.hidden * self.hidden)).reshape(self._own.shape)
-        to_mixed = _times(to_states, weights["value"].T)
-
-        to_scores = self._inputs @ _transposed(to_mixed)
-        to_scores -= _times(to_mixed * self._mixed, np.ones((shape.width, 1), to_mixed.dtype)).mT
+    def add_gradients(self, to_states: np.ndarray, gradients: Weights) -> None:
+        """`to_states` is the gradient before the hyperbolic tangent."""
+        shape, query_key, value = self._shape, self._weights["query_key"], self._weights["value"]
+        to_scores = self._against_inputs(np.asfortranarray(value) @ to_states.T)
         to_scores *= self._attention
-        to_queries = to_scores.mT @ self._inputs
+        to_scores -= self._attention * _column_sums(to_scores)
+        to_queries = (self._per_window(to_scores).mT @ self._inputs).reshape(-1, shape.width)
+
+        windows = (-1, shape.stride, shape.width)
+        to_inputs = self._per_window(self._attention) @ (to_states @ value.T.copy()).reshape(windows)
+        to_inputs += self._per_window(to_scores) @ (self._own @ query_key).reshape(windows)
+        to_own = to_queries @ query_key.T.copy()
+        to_own += to_states
+        to_inputs[:, shape.overlap :] += to_own.reshape(windows)
 
-        to_inputs = self._attention @ to_mixed
-        to_inputs += to_scores @ self._queries
-        to_inputs[:, shape.overlap :] += to_states + _times(to_queries, weights["query_key"].T)
         _add_rows(gradients["embedding"], self._symbols.ravel(), to_inputs.reshape(-1, shape.width))
-        gradients["query_key"] += self._own.reshape(-1, shape.width).T @ to_queries.reshape(-1, shape.width)
-        gradients["distance"] += np.bincount(np.maximum(self._distances, 0).ravel(), to_scores.sum(axis=0).ravel())
-        gradients["value"] += self._mixed.reshape(-1, shape.width).T @ to_states.reshape(-1, shape.width)
+        gradients["query_key"] += self._own.T @ to_queries
+        gradients["value"] += self._mixed.T @ to_states
+        by_place = _column_sums(to_scores.reshape(len(to_scores), -1, shape.stride))
+        gradients["distance"] += np.bincount(shape.distances.clip(0).ravel(), by_place.ravel())
+
+    def _against_inputs(self, columns: np.ndarray) -> np.ndarray:
+        """The product of each predicting token's column with each input of its window."""
+        products = np.empty((self._inputs.shape[1], columns.shape[1]), columns.dtype)
+        np.matmul(self._inputs, self._per_window(columns), out=self._per_window(products))
+        return products
+
+    def _per_window(self, columns: np.ndarray) -> np.ndarray:
+        """A view with one matrix for each window."""
+        return columns.reshape(len(columns), -1, self._shape.stride).swapaxes(0, 1)
 
 
 def _odds(weights: np.ndarray, inputs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The exponentials of the logits with a column per token, their totals, and the flat places of the chosen ones."""
     odds = np.asfortranarray(weights / math.log(2)) @ inputs.T
     np.exp2(odds, out=odds)
-    return odds, np.ones(len(odds), odds.dtype) @ odds, chosen * len(inputs) + np.arange(len(inputs))
+    return odds, _column_sums(odds), chosen * len(inputs) + np.arange(len(inputs))
 
 
 def _blocks(start: int, end: int, scores_per_row: int) -> Iterator[slice]:
@@ -240,17 +261,13 @@ def _blocks(start: int, end: int, scores_per_row: int) -> Iterator[slice]:
     return (slice(first, min(first + step, end)) for first in range(start, end, step))
 
 
-def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    """`np.add.at` is fast only in one dimension, so this goes by columns, two at a time as complex numbers."""
-    pairs = np.result_type(totals, np.complex64)
-    for total, column in zip(totals.view(pairs).T, rows.view(pairs).T):
-        np.add.at(total, places, column)
-
+def _column_sums(matrices: np.ndarray) -> np.ndarray:
+    """As a matrix product, which is faster than `sum`."""
+    return np.ones(matrices.shape[-2], matrices.dtype) @ matrices
 
-def _times(batch: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """One large matrix product, which is faster than one per window."""
-    return (batch.reshape(-1, len(matrix)) @ np.ascontiguousarray(matrix)).reshape(*batch.shape[:-1], -1)
 
-
-def _transposed(batch: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(batch.mT)
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """`np.add.at` is fast only in one dimension. It takes the numbers two at a time, as complex ones."""
+    pairs = np.result_type(totals, np.complex64)
+    flat_places = np.arange(totals.size // 2).reshape(len(totals), -1).take(places, axis=0)
+    np.add.at(totals.view(pairs).ravel(), flat_places.ravel(), rows.view(pairs).ravel())

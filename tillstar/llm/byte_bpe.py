@@ -11,6 +11,7 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -68,13 +69,15 @@ class ByteBpe:
         self._tokens = pa.array(map(by_rank.get, range(self.size)), pa.binary())
         self._token_lengths = pc.binary_length(self._tokens).fill_null(0).to_numpy()
         self._id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        merges = sorted(
-            (ranks[token[:cut]] * self.size + ranks[token[cut:]], rank)
+        self._merge_of_pair = {
+            ranks[token[:cut]] * self.size + ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
-        self._pairs, self._merged = np.array([*merges, (self.size**2, _NO_MERGE)]).T.copy()
+        }
+        # The same for whole arrays of pairs. One that is not found has the place -1.
+        self._pairs = pd.Index(list(self._merge_of_pair), np.int64)
+        self._merged = np.array([*self._merge_of_pair.values(), _NO_MERGE], np.int32)
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -120,14 +123,9 @@ class ByteBpe:
     def _cache(self) -> CachedEncoder:
         return CachedEncoder(self.merge)
 
-    @cached_property
-    def _merge_of_pair(self) -> dict[int, int]:
-        return dict(zip(self._pairs.tolist(), self._merged.tolist()))
-
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) * self.size + right
-        places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, self._merged[places], _NO_MERGE).astype(np.int32)
+        return self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
 
     def _merge_short(self, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, pieces: np.ndarray) -> None:
         """Merge pieces as the rows of a matrix. Each step takes a column off, and the pieces of that width join in."""

@@ -25,12 +25,13 @@ from tillstar.llm.byte_bpe import ByteBpe
 from tillstar.llm.pretokenizer import split_pieces
 from tillstar.llm.rows import draw, one_row_per_id
 from tillstar.llm.tasks import chunks, map_chunks, share
-from tillstar.llm.unigram import unigram_scores
-from tillstar.llm.words import CachedEncoder, split_words
+from tillstar.llm.unigram import TALLY_COLUMNS, CommonWords, Unigrams, words_of
+from tillstar.llm.words import CachedEncoder, Words
 from tillstar.scratch import pin_as_table
 
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_PER_STEP, _WINDOWS_AT_ONCE = 1024, 4096
 _TOKENS_PER_TASK = 6_000_000
+_LANES = 16
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class Schedule:
 def score_documents(
     documents: DataFrame, held_out: Column, vocabulary: ByteBpe, shape: Shape = Shape(), schedule: Schedule = Schedule()
 ) -> DataFrame:
-    """One row per document: doc_id, held_out, the columns of `unigram_scores`, and `score`.
+    """One row per document: doc_id, held_out, the columns of `Unigrams.scores`, and `score`.
 
     `score` is the model's log10 probability of the text's words, with A-Z in lower case, and of its end. The model
     learns from every document for which `held_out` is not true; without any, it is left untrained.
@@ -59,22 +60,35 @@ def score_documents(
     """
     texts = documents.select(
         F.col("doc_id").cast("long"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     texts = one_row_per_id(texts)
-    subwords = _Subwords(vocabulary)
-    encoded = pin_as_table(subwords.encode(texts))
+    unigrams, subwords = Unigrams.count(texts.where(~F.col("held_out"))), _Subwords(vocabulary)
+    encoded = pin_as_table(_encode(texts, unigrams.common, subwords))
     scorer = share(texts.sparkSession, _train(encoded.where(~F.col("held_out")), subwords, shape, schedule))
 
     def score(chunk: pa.RecordBatch) -> dict:
         return {"doc_id": chunk["doc_id"], "held_out": chunk["held_out"], "score": scorer.value.score(chunk["ids"])}
 
-    scores = map_chunks(encoded, score, "doc_id long, held_out boolean, score double", sized_by="ids")
-    base = unigram_scores(texts)
+    schema = "doc_id long, held_out boolean, score double"
+    scores = map_chunks(encoded.select("doc_id", "held_out", "ids"), score, schema, sized_by="ids")
+    base = unigrams.scores(encoded)
     return base.join(scores, "doc_id").select("doc_id", "held_out", *base.columns[1:], "score")
 
 
+def _encode(texts: DataFrame, common: CommonWords, subwords: _Subwords) -> DataFrame:
+    """Split each text once, for the baseline's tally and for the model's `ids`."""
+    shared = share(texts.sparkSession, (common, subwords))
+
+    def encode(chunk: pa.RecordBatch) -> dict:
+        (common, subwords), words = shared.value, words_of(chunk["text"])
+        passed_on = {"doc_id": chunk["doc_id"], "held_out": chunk["held_out"]}
+        return passed_on | {"ids": subwords.ids(words)} | common.tally(words)
+
+    return map_chunks(texts, encode, f"doc_id long, held_out boolean, ids binary, {TALLY_COLUMNS}")
+
+
 class _Subwords:
     """Encodes each word after a single space, so that white space itself carries no weight."""
 
@@ -82,14 +96,9 @@ class _Subwords:
         self._vocabulary = vocabulary
         self.size, self.id_type = vocabulary.size, np.min_scalar_type(vocabulary.size)
 
-    def encode(self, texts: DataFrame) -> DataFrame:
-        shared = share(texts.sparkSession, self)
-        return map_chunks(texts, lambda chunk: shared.value._encode(chunk), "doc_id long, held_out boolean, ids binary")
-
-    def _encode(self, chunk: pa.RecordBatch) -> dict:
-        ids, offsets = self._cache.per_text(split_words(pc.ascii_lower(chunk["text"])))
-        packed = ragged.to_bytes(ids.astype(self.id_type), offsets)
-        return {"doc_id": chunk["doc_id"], "held_out": chunk["held_out"], "ids": packed}
+    def ids(self, words: Words) -> pa.BinaryArray:
+        ids, offsets = self._cache.per_text(words)
+        return ragged.to_bytes(ids.astype(self.id_type), offsets)
 
     @cached_property
     def _cache(self) -> CachedEncoder:
@@ -161,7 +170,9 @@ def _count_ids(encoded: DataFrame, id_type: np.dtype, size: int) -> np.ndarray:
 
 
 def _train_pass(rows: DataFrame, scorer: _Scorer, rate: float, repeats: int) -> _Scorer:
+    """The weights travel in several columns, the lanes, which Spark adds up much faster than as many more rows."""
     shared = share(rows.sparkSession, scorer)
+    lanes, lane_length = [f"lane_{number}" for number in range(_LANES)], math.ceil(len(scorer.model.flat()) / _LANES)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value.model.with_flat(shared.value.model.flat())
@@ -170,14 +181,16 @@ def _train_pass(rows: DataFrame, scorer: _Scorer, rate: float, repeats: int) ->
             windows = shared.value.windows(chunk["ids"])
             tokens += windows.lengths.sum()
             for _ in range(repeats):
-                for batch in windows.batches(_WINDOWS_AT_ONCE, random):
+                for batch in windows.batches(_WINDOWS_PER_STEP, random):
                     optimiser.step(model.gradients(batch), rate)
                     model.clip_outputs()
         if tokens:
-            flat = model.flat()
-            yield pa.record_batch({"place": np.arange(len(flat)), "value": flat, "tokens": np.full(len(flat), tokens)})
-
-    trained = rows.mapInArrow(train, "place long, value float, tokens long").groupBy("place")
-    mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
-    averaged = trained.agg(mean.cast("float").alias("value")).toArrow().sort_by("place")
-    return replace(scorer, model=scorer.model.with_flat(averaged["value"].to_numpy())) if len(averaged) else scorer
+            weighted = np.resize(model.flat() * np.float64(tokens), (len(lanes), lane_length))
+            shared_by_lanes = {"place": np.arange(lane_length), "tokens": np.full(lane_length, tokens)}
+            yield pa.record_batch(shared_by_lanes | dict(zip(lanes, weighted)))
+
+    trained = rows.mapInArrow(train, ", ".join(["place long", "tokens long", *(f"{lane} double" for lane in lanes)]))
+    means = (F.expr(f"sum({lane}) / sum(tokens) AS {lane}") for lane in lanes)
+    averaged = trained.groupBy("place").agg(*means).toArrow().sort_by("place")
+    flat = np.concatenate([averaged[lane].to_numpy() for lane in lanes]).astype(np.float32)
+    return replace(scorer, model=scorer.model.with_flat(flat)) if len(averaged) else scorer

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,60 +17,92 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
-from tillstar.llm.tasks import chunks, map_chunks, share, ship_package
-from tillstar.llm.words import places_in, split_words
+from tillstar.llm.tasks import chunks, ship_package
+from tillstar.llm.words import WordList, Words, split_words
 from tillstar.operators.joins import lookup
 from tillstar.scratch import pin_as_table
 
 BROADCAST_WORDS = 2**19
+TALLY_COLUMNS = "n_words long, n_common long, common_logs double, rare_words array<string>"
 
 _LONGEST_BROADCAST_WORD = 32
 _COUNTED_BYTES = 12 * 2**20
 _SMOOTHING = 0.5
 
 
-def unigram_scores(texts: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """For (doc_id, text, held_out) with unique ids: doc_id, n_tokens, n_known, train_tokens and base_score.
-
-    Tokens are the words, with A-Z in lower case, and one end. `base_score` adds up their log10 probabilities among the
-    tokens of the texts that are not held out, with a half added to each count and room for one unknown token.
-    """
-    training = texts.where(~F.col("held_out"))
-    ship_package(texts.sparkSession)
-    counts = training.select("text").mapInArrow(_count_words, "word string, count long")
-    counts = pin_as_table(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    ends = training.count()
-    words, occurrences, least_broadcast = _summarise(counts, broadcast_words)
-    log_total = math.log10(occurrences + ends + _SMOOTHING * (words + (ends > 0) + 1))
-
-    is_common = (F.col("count") >= least_broadcast) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    common = share(texts.sparkSession, counts.where(is_common).toArrow().combine_chunks())
-    partial = pin_as_table(
-        map_chunks(
-            texts.select("doc_id", "text"),
-            lambda chunk: _score_common_words(chunk, common.value),
-            "doc_id long, n_words long, n_common long, common_logs double, rare_words array<string>",
+def words_of(texts: pa.StringArray) -> Words:
+    return split_words(pc.ascii_lower(texts))
+
+
+@dataclass(frozen=True)
+class CommonWords:
+    """The words that are broadcast, and the logarithms of their smoothed counts."""
+
+    words: WordList
+    logs: np.ndarray
+
+    def tally(self, words: Words) -> dict:
+        """The `TALLY_COLUMNS` of some texts: what their common words add up to, and their other words."""
+        places, texts = self.words.places_of(words.distinct), len(words.offsets) - 1
+        logs = np.append(self.logs, 0)[places].take(words.index)
+        rare = np.flatnonzero((places < 0).take(words.index))
+        rare_offsets = np.searchsorted(rare, words.offsets)
+        return {
+            "n_words": np.diff(words.offsets),
+            "n_common": np.diff(words.offsets - rare_offsets),
+            "common_logs": np.bincount(ragged.owners_of(words.offsets), logs, texts).astype(np.float64),
+            "rare_words": ragged.to_lists(words.distinct.take(words.index[rare]), rare_offsets),
+        }
+
+
+@dataclass(frozen=True)
+class Unigrams:
+    """Tokens are the words, with A-Z in lower case, and one end per text."""
+
+    common: CommonWords
+    rare: DataFrame
+    different_words: int
+    all_words: int
+    ends: int
+
+    @classmethod
+    def count(cls, training: DataFrame) -> Unigrams:
+        ship_package(training.sparkSession)
+        counts = training.select("text").mapInArrow(_count_words, "word string, count long")
+        counts = pin_as_table(counts.groupBy("word").agg(F.sum("count").alias("count")))
+        different_words, all_words, least_common = _summarise(counts, BROADCAST_WORDS)
+
+        is_common = (F.col("count") >= least_common) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+        listed = counts.where(is_common).toArrow()
+        logs = np.log10(listed["count"].to_numpy() + _SMOOTHING)
+        common = CommonWords(WordList(listed["word"].combine_chunks()), logs)
+        return cls(common, counts.where(~is_common), different_words, all_words, training.count())
+
+    def scores(self, tallies: DataFrame) -> DataFrame:
+        """From a unique doc_id and the `TALLY_COLUMNS`: doc_id, n_tokens, n_known, train_tokens and base_score.
+
+        The score adds up log10 probabilities, with a half added to each count and room for one unknown token.
+        """
+        rare = lookup(tallies.select("doc_id", F.explode("rare_words").alias("word")), self.rare, "word")
+        rare = rare.groupBy("doc_id").agg(
+            F.count("count").alias("n_rare"), F.sum(F.log10(F.zeroifnull("count") + _SMOOTHING)).alias("rare_logs")
+        )
+        tokens, knows_end = F.col("n_words") + 1, int(self.ends > 0)
+        logs = F.col("common_logs") + F.zeroifnull("rare_logs") + math.log10(self.ends + _SMOOTHING)
+        total = self.all_words + self.ends + _SMOOTHING * (self.different_words + knows_end + 1)
+        return tallies.join(rare, "doc_id", "left").select(
+            "doc_id",
+            tokens.alias("n_tokens"),
+            (F.col("n_common") + F.zeroifnull("n_rare") + knows_end).alias("n_known"),
+            F.lit(self.all_words + self.ends).cast("long").alias("train_tokens"),
+            (logs - tokens * math.log10(total)).alias("base_score"),
         )
-    )
-    rare = lookup(partial.select("doc_id", F.explode("rare_words").alias("word")), counts.where(~is_common), "word")
-    rare = rare.groupBy("doc_id").agg(
-        F.count("count").alias("n_rare"), F.sum(F.log10(F.zeroifnull("count") + _SMOOTHING)).alias("rare_logs")
-    )
-    tokens = F.col("n_words") + 1
-    logs = F.col("common_logs") + F.zeroifnull("rare_logs") + math.log10(ends + _SMOOTHING)
-    return partial.join(rare, "doc_id", "left").select(
-        "doc_id",
-        tokens.alias("n_tokens"),
-        (F.col("n_common") + F.zeroifnull("n_rare") + int(ends > 0)).alias("n_known"),
-        F.lit(occurrences + ends).cast("long").alias("train_tokens"),
-        (logs - tokens * log_total).alias("base_score"),
-    )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counting needs little memory, so it takes larger chunks, which leave fewer rows to add up."""
     for chunk in chunks(batches, size=_COUNTED_BYTES):
-        words = split_words(pc.ascii_lower(chunk["text"]))
+        words = words_of(chunk["text"])
         yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
 
 
@@ -82,20 +115,3 @@ def _summarise(counts: DataFrame, most_words: int) -> tuple[int, int, int]:
         if words > most_words:
             least = max(least, greatest + 1)
     return words, occurrences, least
-
-
-def _score_common_words(chunk: pa.RecordBatch, common: pa.Table) -> dict:
-    words = split_words(pc.ascii_lower(chunk["text"]))
-    places = places_in(words.distinct, common["word"].combine_chunks())
-    logs = np.zeros(len(places))
-    logs[places >= 0] = np.log10(common["count"].to_numpy()[places[places >= 0]] + _SMOOTHING)
-
-    rare = np.flatnonzero((places < 0)[words.index])
-    rare_offsets = np.searchsorted(rare, words.offsets)
-    return {
-        "doc_id": chunk["doc_id"],
-        "n_words": np.diff(words.offsets),
-        "n_common": np.diff(words.offsets - rare_offsets),
-        "common_logs": np.bincount(ragged.owners_of(words.offsets), logs[words.index], len(chunk)).astype(np.float64),
-        "rare_words": ragged.to_lists(words.distinct.take(words.index[rare]), rare_offsets),
-    }

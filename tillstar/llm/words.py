@@ -40,13 +40,37 @@ def hash_strings(strings: pa.StringArray) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
-def places_in(wanted: pa.StringArray, known: pa.StringArray) -> np.ndarray:
-    """Where each of the distinct `wanted` strings stands among the many `known` ones, or -1."""
-    # Arrow hashes its second argument anew on every call, so that should be the smaller one.
-    matches = pc.index_in(known, wanted)
-    places = np.full(len(wanted), -1)
-    places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid().to_numpy(zero_copy_only=False))
-    return places
+class WordList:
+    """Distinct words that can be found again, in a fraction of the memory that a Python dictionary would take."""
+
+    def __init__(self, words: pa.StringArray = pa.array([], pa.string())):
+        self.words, self._hashes, self._places = words[:0], np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.extend(words)
+
+    def extend(self, words: pa.StringArray) -> None:
+        order, hashes = _by_hash(words)
+        before = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, before, hashes)
+        self._places = np.insert(self._places, before, len(self.words) + order)
+        self.words = pa.concat_arrays([self.words, words])
+
+    def places_of(self, wanted: pa.StringArray) -> np.ndarray:
+        """Where each word stands in the list, or -1. Hashes only lead the way; the words themselves are compared."""
+        places, (open_words, hashes) = np.full(len(wanted), -1), _by_hash(wanted)
+        at = np.searchsorted(self._hashes, hashes)
+        while len(open_words) and len(self.words):
+            has_hash = (at < len(self.words)) & (self._hashes.take(at, mode="clip") == hashes)
+            open_words, hashes, at = open_words[has_hash], hashes[has_hash], at[has_hash]
+            same = pc.equal(wanted.take(open_words), self.words.take(self._places[at])).to_numpy(zero_copy_only=False)
+            places[open_words[same]] = self._places[at[same]]
+            open_words, hashes, at = open_words[~same], hashes[~same], at[~same] + 1
+        return places
+
+
+def _by_hash(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    hashes = hash_strings(words)
+    order = np.argsort(hashes)
+    return order, hashes[order]
 
 
 class CachedEncoder:
@@ -57,7 +81,7 @@ class CachedEncoder:
 
     def __init__(self, encode: Callable[[pa.StringArray], pa.ListArray], capacity: int = 2**20):
         self._encode, self._capacity = encode, capacity
-        self._words, self._codes = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._known, self._codes = WordList(), pa.array([], pa.list_(pa.int32()))
 
     def per_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all occurrences in order, and the offsets of each occurrence among them."""
@@ -69,12 +93,13 @@ class CachedEncoder:
         return values, word_offsets[words.offsets]
 
     def _look_up(self, distinct: pa.StringArray) -> pa.ListArray:
-        if len(self._words) > self._capacity:
-            self._words, self._codes = self._words[: self._capacity // 2], self._codes[: self._capacity // 2]
-        places = places_in(distinct, self._words)
+        if len(self._codes) > self._capacity:
+            older = slice(self._capacity // 2)
+            self._known, self._codes = WordList(self._known.words[older]), self._codes[older]
+        places = self._known.places_of(distinct)
         unknown = distinct.filter(places < 0)
         if len(unknown):
-            places[places < 0] = len(self._words) + np.arange(len(unknown))
+            places[places < 0] = len(self._codes) + np.arange(len(unknown))
             self._codes = pa.concat_arrays([self._codes, self._encode(unknown)])
-            self._words = pa.concat_arrays([self._words, unknown])
+            self._known.extend(unknown)
         return self._codes.take(places)
