@@ -42,3 +42,10 @@ def test_a_run_packs_most_documents_but_no_copies_and_hardly_a_toxic_one(spark,
     packed = documents.join(corpus_pipeline.run(spark, data_dir), "doc_id", "left_semi")
     assert 0.7 * documents.count() < packed.count() == packed.select("text").distinct().count()
     assert packed.join(read_table(spark, data_dir, "labels"), "doc_id").agg(F.avg("toxic")).first()[0] < 0.02
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, data_dir):
+    # The text is corrupted on purpose.
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'C328FF') || ' and this is the end of it' AS text")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, data_dir).count() == 1

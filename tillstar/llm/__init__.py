@@ -1,5 +1,6 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library imports them.
 
-Most take a DataFrame with an integer `doc_id` and a `text`, and ignore its other columns, whatever their names.
+Most take a DataFrame with an integer `doc_id` and a `text`, and ignore its other columns, whatever their names. Where
+characters matter, bytes that are not UTF-8 count as the replacement character.
 `queries` applies each of them to a folder of tables.
 """

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import warc
+from tillstar.llm.rows import shuffle_partitions
 from tillstar.operators.joins import lookup
 from tillstar.sources.files import Folder
 
@@ -74,7 +75,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def _write(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     """Both have a row per record. Copies are dropped before the shuffle, once their bytes have been compared."""
     spark = headers.sparkSession
-    folder, buckets = Folder(spark, path), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, buckets = Folder(spark, path), shuffle_partitions(spark)
     if folder.matching("*"):
         raise FileExistsError(f"{folder.path} is not empty")
 

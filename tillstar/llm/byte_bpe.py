@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
 from tillstar.llm.pretokenizer import split_pieces
-from tillstar.llm.tasks import map_chunks, share, texts_of
+from tillstar.llm.rows import texts_of
+from tillstar.llm.tasks import map_chunks, share
 from tillstar.llm.words import CachedEncoder
 
 _NO_MERGE = np.iinfo(np.int32).max

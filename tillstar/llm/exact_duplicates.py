@@ -15,8 +15,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.llm.rows import shuffle_partitions, texts_of
 from tillstar.llm.splitters import Splitters
-from tillstar.llm.tasks import shuffle_partitions, texts_of
 from tillstar.scratch import pin_as_table
 
 _LEADING_BYTES = 16

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
-from tillstar.llm.rows import draw, one_row_per_id, with_ids
+from tillstar.llm.rows import draw, one_row_per_id, texts_of, with_ids
 from tillstar.llm.superminhash import band_keys, shingle_sets, signatures
-from tillstar.llm.tasks import map_chunks, texts_of
+from tillstar.llm.tasks import map_chunks
 from tillstar.operators.components import lowest_connected
 from tillstar.operators.joins import lookup
 from tillstar.scratch import pin_as_table

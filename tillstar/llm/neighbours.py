@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
 from tillstar.llm.multi_index import Codebooks, squared_distances
-from tillstar.llm.rows import draw
-from tillstar.llm.tasks import map_chunks, runs, share, shuffle_partitions
+from tillstar.llm.rows import draw, shuffle_partitions
+from tillstar.llm.tasks import map_chunks, runs, share
 from tillstar.operators.ordering import first_per_group
 from tillstar.scratch import pin_as_table
 

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstar.llm import ragged
+from tillstar.llm.rows import texts_of
 from tillstar.llm.splitters import Splitters
-from tillstar.llm.tasks import chunks, share, texts_of
+from tillstar.llm.tasks import chunks, share
 from tillstar.llm.words import CachedEncoder, split_words
 
 # A word ends a sentence if it ends in one of these marks, perhaps followed by closing quotes or brackets.
@@ -73,7 +74,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, packing: Packing =
             sequences_before += pieces["sequence_id"][-1] + 1
             yield pa.record_batch(pieces | {"sequence_id": first_id + pieces["sequence_id"]})
 
-    texts, count = texts_of(documents), documents.count()
+    texts, count = texts_of(documents).withColumn("text", F.make_valid_utf8("text")), documents.count()
     splitters = Splitters.sample(
         texts.withColumn("key", F.col("doc_id")), "key", count, math.ceil(count / packing.documents_per_task)
     )

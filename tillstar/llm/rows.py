@@ -1,10 +1,10 @@
-"""Choosing rows of a corpus by their ids, as far as possible without moving the texts."""
+"""Choosing columns and rows of a corpus with DataFrame operations, as far as possible without moving the texts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,6 +17,15 @@ BROADCAST_IDS = 1_000_000
 _DRAW_BITS = 53
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def texts_of(documents: DataFrame) -> DataFrame:
+    """Just `doc_id` and `text`, with an empty text in place of a null one."""
+    return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def draw(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but follows from the values, so that a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
@@ -24,12 +33,12 @@ def draw(*columns: Column | str) -> Column:
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is among `ids`. They are shuffled only if that is more than `BROADCAST_IDS`."""
-    return documents.join(_measured(ids), "doc_id", "left_semi")
+    return lookup(documents, _measured(ids), "doc_id", "left_semi")
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among `ids`. They are shuffled only if that is more than `BROADCAST_IDS`."""
-    return documents.join(_measured(ids), "doc_id", "left_anti")
+    return lookup(documents, _measured(ids), "doc_id", "left_anti")
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", greatest: Sequence[str] = ("text",)) -> DataFrame:

@@ -53,15 +53,6 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(model)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def texts_of(documents: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, with an empty text in place of a null one."""
-    return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-
-
 def map_chunks(
     rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, sized_by: str = "text"
 ) -> DataFrame:

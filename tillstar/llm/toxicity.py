@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
 from tillstar.llm.factorization import FactorizationMachine, Training
-from tillstar.llm.rows import draw
-from tillstar.llm.tasks import map_chunks, share, text_function, texts_of
+from tillstar.llm.rows import draw, texts_of
+from tillstar.llm.tasks import map_chunks, share, text_function
 from tillstar.llm.words import CachedEncoder, hash_strings, split_words
 from tillstar.scratch import pin_as_table
 
