@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import corpus, prose
 from tests.support import assert_same_rows, tuples
-from tillstar.llm.packing import Packing, WordTokenizer, cheapest_cuts, join_pieces, pack_documents
+from tillstar.llm.packing import Packing, cheapest_cuts, join_pieces, pack_documents
 from tillstar.llm.queries import WORD_TOKENIZER, packed_pieces, read_table, tokenizer_path
+from tillstar.llm.word_tokenizer import WordTokenizer
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,11 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(by_words, ids_of,
     assert by_words.encode(pa.array([text]), end_id=1)[0].tolist() == ids_of(text)
 
 
+def test_every_letter_of_the_european_scripts_gets_the_ids_of_the_library(by_words, ids_of):
+    text = " ".join(f"{letter} a{letter}{letter}é" for letter in map(chr, range(0x600)))
+    assert by_words.encode(pa.array([text]), end_id=1)[0].tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         WordTokenizer(tokenizer_path("byte_bpe_50k.json"))

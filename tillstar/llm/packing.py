@@ -8,31 +8,22 @@ Only the last sequence of each such chunk, one in several hundred, is left short
 from __future__ import annotations
 
 import math
-import os
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillstar.llm import ragged
 from tillstar.llm.rows import texts_of
 from tillstar.llm.splitters import Splitters
 from tillstar.llm.tasks import chunks, share
-from tillstar.llm.words import CachedEncoder, split_words
-
-# A word ends a sentence if it ends in one of these marks, perhaps followed by closing quotes or brackets.
-_SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
-_MARK_AFTER_LETTER = r"([a-z])([!-&(-/:-?])"
+from tillstar.llm.word_tokenizer import WordTokenizer
 
 _ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 2**13
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SEQUENCE_BITS = 32
 
@@ -65,8 +56,6 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, packing: Packing =
     tokenizer = share(documents.sparkSession, WordTokenizer(tokenizer_path))
 
     def pack_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, on which the library's own threads would only get in each other's way.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         sequences_before = 0
         for chunk in chunks(batches):
             pieces = _pack_chunk(chunk, tokenizer.value, packing)
@@ -117,52 +106,6 @@ def cheapest_cuts(places: list[int], penalties: list[int], capacity: int) -> lis
     return [places[step] for step in reversed(path)]
 
 
-class WordTokenizer:
-    """A `tokenizers` file that ignores case and white space, so that a text's ids are those of its words.
-
-    The library is slow enough to be worth asking only once per word, whatever its case and the marks that follow it.
-    """
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        *apart, together = self._encode_words(pa.array(["one", "more", ",", "word", "One more,\n word"])).to_pylist()
-        if sum(apart, []) != together:
-            raise ValueError(f"{path} gives case or white space a meaning, so its words cannot be encoded one by one")
-
-    def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids with `end_id` after each text, the offsets of the texts, and the places where sentences end."""
-        words = split_words(texts)
-        ids, word_offsets = self._cache.per_word(words)
-        text_offsets = word_offsets[words.offsets]
-        ends_sentence = pc.match_substring_regex(words.distinct, _SENTENCE_END).to_numpy(zero_copy_only=False)
-        last_words = np.flatnonzero(ends_sentence[words.index])
-        texts_before = np.searchsorted(words.offsets, last_words, side="right") - 1
-        # The end of a text's last sentence is no place to cut: it would part the text from its end id.
-        inner = word_offsets[last_words + 1] < text_offsets[texts_before + 1]
-        return (
-            np.insert(ids, text_offsets[1:], end_id).astype(_ID_TYPE),
-            text_offsets + np.arange(len(text_offsets)),
-            (word_offsets[last_words + 1] + texts_before)[inner],
-        )
-
-    @cached_property
-    def _cache(self) -> CachedEncoder:
-        bare_words = CachedEncoder(self._encode_words)
-
-        def encode(words: pa.StringArray) -> pa.ListArray:
-            parted = pc.replace_substring_regex(pc.ascii_lower(words), _MARK_AFTER_LETTER, r"\1 \2")
-            return ragged.to_lists(*bare_words.per_text(split_words(parted)))
-
-        return CachedEncoder(encode)
-
-    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        # A text that spells out a special token must not be able to pass for one.
-        self._tokenizer.encode_special_tokens = True
-        parts = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return pa.concat_arrays([pa.array([word.ids for word in part], pa.list_(pa.int32())) for part in encoded])
-
-
 def _pack_chunk(chunk: pa.RecordBatch, tokenizer: WordTokenizer, packing: Packing) -> dict:
     """The pieces of a chunk's documents, with sequences numbered from 0."""
     ids, text_offsets, sentence_ends = tokenizer.encode(chunk["text"], packing.end_id)
@@ -179,7 +122,7 @@ def _pack_chunk(chunk: pa.RecordBatch, tokenizer: WordTokenizer, packing: Packin
         "doc_tokens": np.diff(text_offsets)[text],
         "sequence_id": sequence,
         "offset": starts - cuts[sequence],
-        "ids": ragged.to_bytes(ids, bounds),
+        "ids": ragged.to_bytes(ids.astype(_ID_TYPE), bounds),
     }
 
 
