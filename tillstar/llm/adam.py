@@ -19,9 +19,17 @@ class Adam:
 
     def step(self, gradients: dict[str, np.ndarray], rate: float) -> None:
         self._steps += 1
-        unbiased_rate = rate * (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
+        # The averages are kept as decaying sums. Their scale, and their bias at the start, are mended in the rate.
+        mean_scale = (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**self._steps)
+        root_scale = ((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**self._steps)) ** 0.5
         for name, gradient in gradients.items():
-            mean, square, gradient = self._means[name], self._squares[name], gradient + _FLOOR
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            self._weights[name] -= unbiased_rate * mean / (np.sqrt(square) + _EPSILON)
+            mean, square, work = self._means[name], self._squares[name], gradient + _FLOOR
+            mean *= _MEAN_DECAY
+            mean += work
+            square *= _SQUARE_DECAY
+            square += np.square(work, out=work)
+            np.sqrt(square, out=work)
+            work += _EPSILON / root_scale
+            np.divide(mean, work, out=work)
+            work *= rate * mean_scale / root_scale
+            self._weights[name] -= work

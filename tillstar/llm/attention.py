@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +25,9 @@ Weights = dict[str, np.ndarray]
 # the second. Exponentials then stay finite in single precision without a maximum being subtracted first.
 _LARGEST_SCORE, _LARGEST_EFFECT = 30.0, 45.0
 # So many fit into a processor's cache, together with what they are made of.
-_SCORES_AT_ONCE = 60_000
+_SCORES_AT_ONCE = 61_440
+
+_ones = lru_cache(np.ones)
 
 
 @dataclass(frozen=True)
@@ -123,9 +125,8 @@ class AttentionModel:
         decisions = _Decisions(self, windows)
         hidden = decisions.by_class(np.concatenate([part.hidden for part in self._attend(windows)]))
         logs = np.zeros(len(hidden), hidden.dtype)
-        for layer, choices, rows, chosen in decisions:
-            odds, totals, picks = _odds(self.weights[layer][choices], hidden[rows], chosen)
-            logs[rows] += np.log(odds.take(picks)) - np.log(totals)
+        for _, _, rows, odds, picks in decisions.odds(hidden):
+            logs[rows] += np.log(odds.take(picks)) - np.log(_column_sums(odds))
         logs = decisions.in_text_order(logs).reshape(-1, self.shape.stride)
         return (logs * self._within_text(windows)).sum(axis=1, dtype=np.float64)
 
@@ -136,13 +137,12 @@ class AttentionModel:
         shares = decisions.by_class(counted.ravel()) / hidden.dtype.type(counted.sum())
         gradients = {name: np.zeros_like(values) for name, values in self.weights.items()}
         to_hidden = np.zeros_like(hidden)
-        for layer, choices, rows, chosen in decisions:
-            weights = self.weights[layer][choices]
-            errors, totals, picks = _odds(weights, hidden[rows], chosen)
+        for layer, choices, rows, errors, picks in decisions.odds(hidden):
+            totals = _column_sums(errors)
             errors.reshape(-1)[picks] -= totals
             errors *= shares[rows] / totals
             gradients[layer][choices] += errors @ hidden[rows]
-            to_hidden[rows] += errors.T @ weights
+            to_hidden[rows] += errors.T @ self.weights[layer][choices]
 
         to_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         ends = np.cumsum([len(part.hidden) for part in parts])
@@ -174,6 +174,8 @@ class _Decisions:
         classes = model.class_of_symbol.take(targets)
         self._starts, self._order = model.class_starts.tolist(), np.argsort(classes, kind="stable")
         self._targets, self._classes = self.by_class(targets), self.by_class(classes).astype(np.intp)
+        # Powers of two are faster to take than those of e.
+        self._layers = {name: np.divide(model.weights[name], math.log(2), order="F") for name in ("classes", "symbols")}
 
     def by_class(self, values: np.ndarray) -> np.ndarray:
         return values.take(self._order, axis=0)
@@ -183,7 +185,14 @@ class _Decisions:
         back[self._order] = np.arange(len(back))
         return values.take(back, axis=0)
 
-    def __iter__(self) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
+    def odds(self, hidden: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray, np.ndarray]]:
+        """Each block with the exponentials of its logits, a column per token, and the flat places of those chosen."""
+        columns = np.arange(len(hidden))
+        for layer, choices, rows, chosen in self._blocks():
+            odds = self._layers[layer][choices] @ hidden[rows].T
+            yield layer, choices, rows, np.exp2(odds, out=odds), chosen * len(chosen) + columns[: len(chosen)]
+
+    def _blocks(self) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
         """Blocks of decisions: the output layer, its rows to choose from, the tokens, and their choices."""
         for rows in _blocks(0, len(self._order), len(self._starts) - 1):
             yield "classes", slice(None), rows, self._classes[rows]
@@ -249,13 +258,6 @@ class _Attention:
         return columns.reshape(len(columns), -1, self._shape.stride).swapaxes(0, 1)
 
 
-def _odds(weights: np.ndarray, inputs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The exponentials of the logits with a column per token, their totals, and the flat places of the chosen ones."""
-    odds = np.asfortranarray(weights / math.log(2)) @ inputs.T
-    np.exp2(odds, out=odds)
-    return odds, _column_sums(odds), chosen * len(inputs) + np.arange(len(inputs))
-
-
 def _blocks(start: int, end: int, scores_per_row: int) -> Iterator[slice]:
     step = max(_SCORES_AT_ONCE // scores_per_row, 1)
     return (slice(first, min(first + step, end)) for first in range(start, end, step))
@@ -263,7 +265,7 @@ def _blocks(start: int, end: int, scores_per_row: int) -> Iterator[slice]:
 
 def _column_sums(matrices: np.ndarray) -> np.ndarray:
     """As a matrix product, which is faster than `sum`."""
-    return np.ones(matrices.shape[-2], matrices.dtype) @ matrices
+    return _ones(matrices.shape[-2], matrices.dtype) @ matrices
 
 
 def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:

@@ -32,6 +32,7 @@ from tillstar.scratch import pin_as_table
 _WINDOWS_PER_STEP, _WINDOWS_AT_ONCE = 1024, 4096
 _TOKENS_PER_TASK = 6_000_000
 _LANES = 16
+_CACHED_WORDS = 700_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ class _Subwords:
 
     @cached_property
     def _cache(self) -> CachedEncoder:
-        return CachedEncoder(self._encode_words)
+        return CachedEncoder(self._encode_words, _CACHED_WORDS)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         pieces = split_pieces(pc.binary_join_element_wise("", words, " "))

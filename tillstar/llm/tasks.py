@@ -81,6 +81,8 @@ def chunks(
     """
     for _, parts in groupby(_numbered(batches, sized_by, size), key=itemgetter(0)):
         yield pa.concat_batches([part for _, part in parts])
+    # The worker lives on, and its next task may need the memory for numpy instead.
+    pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

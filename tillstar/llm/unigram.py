@@ -22,11 +22,11 @@ from tillstar.llm.words import WordList, Words, split_words
 from tillstar.operators.joins import lookup
 from tillstar.scratch import pin_as_table
 
-BROADCAST_WORDS = 2**19
+BROADCAST_WORDS = 2**20
 TALLY_COLUMNS = "n_words long, n_common long, common_logs double, rare_words array<string>"
 
 _LONGEST_BROADCAST_WORD = 32
-_COUNTED_BYTES = 12 * 2**20
+_COUNTED_BYTES = 8 * 2**20
 _SMOOTHING = 0.5
 
 
