@@ -45,12 +45,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin_as_table(rows: DataFrame) -> DataFrame:
+def pin_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `pin`, but as Parquet: compressed, readable column by column, and known to Spark by its real size.
 
     A checkpoint keeps the size that was estimated for its plan, which each self-join in a loop squares. But Spark
     cleans checkpoints up, whereas these files stay until the application has ended, so streams should use `pin`.
     """
     path = work_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
