@@ -17,12 +17,7 @@ from tillstar.scratch import pin_as_table
 
 TURNS_PER_PART = 256
 
-_LINES = "(?md)"
-_SPACED_MARKER = _LINES + r"(?:^|\G)[ \t]*+>"
-_ATTRIBUTION = _LINES + r"^.*wrote:[ \t]*\n(?=\s*+>)"
-_PASSAGE = _LINES + r"^(>++).*+(?:\n\1(?!>).*+)*+"
-_QUOTED_LINE = _LINES + r"^>.*+\n*+"
-
+_ATTRIBUTION_END = "wrote:"
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
 
@@ -30,7 +25,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """One row per message: conversation_id, turn, message_id, parent_id, quote_level, depth, role and `text` unquoted.
 
     A message answers the earlier one that it quotes at the shallowest level; where that was lost, a nested quote links
-    it to the next ancestor. Of several, the one with most quoted characters wins, then the latest. Quotes are matched
+    it to the next ancestor. Of several, the one with most quoted text wins, then the latest. Quotes are matched
     by paragraph and by line, ignoring case and white space, so they may be partial or wrapped anew. A message that
     quotes nothing known starts a conversation, which has its id. Turns count from 0 by depth, `sent` and id.
 
@@ -75,36 +70,56 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 
 def _parse(messages: DataFrame) -> DataFrame:
     """Each message with its own `text`, and the `fingerprints` of what it writes (level 0) and what it quotes."""
-    plain = F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    tidy = F.regexp_replace(F.regexp_replace(plain, _SPACED_MARKER, ">"), _ATTRIBUTION, "")
-    divided = messages.select("message_id", "forum", "sent", "role", tidy.alias("text")).withColumns(
-        {
-            "passages": F.regexp_extract_all("text", F.lit(_PASSAGE), 0),
-            "text": F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\n")),
-        }
-    )
+    lines = F.split(F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
+    parsed = messages.select("message_id", "forum", "sent", "role", F.transform(lines, _read_line).alias("lines"))
+    parsed = parsed.withColumn("lines", F.transform("lines", _single_spaced))
+    parsed = parsed.withColumn("lines", F.filter("lines", lambda line, place: ~_introduces_a_quote(line, place)))
 
-    def of_passage(passage: Column) -> Column:
-        return _fingerprints(passage, F.length(F.regexp_extract(passage, "^>+", 0)))
+    # Units are written as the level, a tab and the words.
+    paragraphs = F.split(F.array_join(F.transform("lines", _in_paragraph), ""), "\n")
+    single_lines = F.transform("lines", lambda line: F.concat_ws("\t", line["level"], line["words"]))
+    units = F.filter(F.array_union(paragraphs, single_lines), lambda unit: (unit != "") & ~unit.endswith("\t"))
+    own_text = F.btrim(F.array_join(F.filter("lines", _is_own)["raw"], "\n"), F.lit(" \t\n"))
+    return parsed.withColumns({"text": own_text, "fingerprints": F.transform(units, _fingerprint)}).drop("lines")
 
-    fingerprints = F.concat(_fingerprints(F.col("text"), F.lit(0)), F.flatten(F.transform("passages", of_passage)))
-    return divided.withColumn("fingerprints", fingerprints).drop("passages")
 
+def _read_line(line: Column) -> Column:
+    """The line as it is, the number of its quote markers, and the words behind those in lower case."""
+    content = F.ltrim(line, F.lit("> \t"))
+    markers = F.left(line, F.octet_length(line) - F.octet_length(content))
+    level = F.length(markers) - F.length(F.replace(markers, F.lit(">")))
+    words = F.trim(F.replace(F.lower(content), F.lit("\t"), F.lit(" ")))
+    return F.struct(line.alias("raw"), level.alias("level"), words.alias("words"))
 
-def _fingerprints(passage: Column, level: Column) -> Column:
-    """The level, hash and length of each line and each paragraph, without markers, case and surplus white space."""
 
-    def with_paragraphs(lines: Column) -> Column:
-        """Once the lines are joined by spaces, only an empty one leaves two spaces in a row."""
-        return F.concat(lines, F.transform(F.split(F.array_join(lines, " "), "  "), lambda unit: F.trim(unit)))
+def _single_spaced(line: Column) -> Column:
+    words = line["words"]
+    return line.withField("words", F.when(words.contains("  "), F.regexp_replace(words, " +", " ")).otherwise(words))
 
-    single_spaced = F.regexp_replace(F.lower(passage), r"[ \t\x0b\f\r]{2,}|[\t\x0b\f\r]", " ")
-    lines = F.transform(F.split(single_spaced, "\n"), lambda line: F.trim(F.ltrim(line, F.lit(">"))))
-    normalised = F.transform(F.array(lines), with_paragraphs)[0]
-    return F.transform(
-        F.array_remove(F.array_distinct(normalised), ""),
-        lambda unit: F.struct(level.alias("level"), F.xxhash64(unit).alias("hash"), F.length(unit).alias("length")),
-    )
+
+def _introduces_a_quote(line: Column, place: Column) -> Column:
+    following = F.get("lines", place + 1)
+    next_level = F.when(following["words"] == "", F.get("lines", place + 2)["level"]).otherwise(following["level"])
+    return line["words"].endswith(_ATTRIBUTION_END) & (F.zeroifnull(next_level) > line["level"])
+
+
+def _is_own(line: Column, place: Column) -> Column:
+    """An empty line that only sets off a quote goes with the quote."""
+    return (line["level"] == 0) & ((line["words"] != "") | (F.get("lines", place - 1)["level"] == 0))
+
+
+def _in_paragraph(line: Column, place: Column) -> Column:
+    """The line's words, after a space if it continues a paragraph and else after the start of a new unit."""
+    before = F.get("lines", place - 1)
+    continues = (before["level"] == line["level"]) & (before["words"] != "") & (line["words"] != "")
+    start = F.concat(F.lit("\n"), line["level"].cast("string"), F.lit("\t"))
+    return F.concat(F.when(continues, " ").otherwise(start), line["words"])
+
+
+def _fingerprint(unit: Column) -> Column:
+    level = F.substring_index(unit, "\t", 1)
+    words = F.substr(unit.cast("binary"), F.length(level) + 2)
+    return F.struct(level.cast("int").alias("level"), F.xxhash64(words).alias("hash"), F.length(words).alias("length"))
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
@@ -114,9 +129,9 @@ def _parents(parsed: DataFrame) -> DataFrame:
     originals = units.where(F.col("level") == 0).groupBy("forum", "hash").agg(F.min("place").alias("original"))
     matches = lookup(units.where(F.col("level") > 0), originals, ["forum", "hash"], "inner")
     quoted = matches.where(F.col("original") < F.col("place")).withColumn("message_id", F.col("place.message_id"))
-    quoted = quoted.groupBy("message_id", "level", "original").agg(F.sum("length").alias("characters"))
+    quoted = quoted.groupBy("message_id", "level", "original").agg(F.sum("length").alias("bytes"))
     best = quoted.groupBy("message_id").agg(
-        F.max(F.struct((-F.col("level")).alias("shallowness"), "characters", "original", "level")).alias("best")
+        F.max(F.struct((-F.col("level")).alias("shallowness"), "bytes", "original", "level")).alias("best")
     )
     return best.selectExpr("message_id", "best.original.message_id AS parent_id", "best.level AS quote_level")
 
