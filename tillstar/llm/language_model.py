@@ -32,7 +32,6 @@ from tillstar.scratch import pin_as_table
 _WINDOWS_PER_STEP, _WINDOWS_AT_ONCE = 1024, 4096
 _TOKENS_PER_TASK = 6_000_000
 _LANES = 16
-_CACHED_WORDS = 700_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +65,8 @@ def score_documents(
     )
     texts = one_row_per_id(texts)
     unigrams, subwords = Unigrams.count(texts.where(~F.col("held_out"))), _Subwords(vocabulary)
-    encoded = pin_as_table(_encode(texts, unigrams.common, subwords))
+    # Packed ids hardly compress, and they are read once for every pass.
+    encoded = pin_as_table(_encode(texts, unigrams.common, subwords), compression="none")
     scorer = share(texts.sparkSession, _train(encoded.where(~F.col("held_out")), subwords, shape, schedule))
 
     def score(chunk: pa.RecordBatch) -> dict:
@@ -103,7 +103,7 @@ class _Subwords:
 
     @cached_property
     def _cache(self) -> CachedEncoder:
-        return CachedEncoder(self._encode_words, _CACHED_WORDS)
+        return CachedEncoder(self._encode_words)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         pieces = split_pieces(pc.binary_join_element_wise("", words, " "))

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillstar.llm import ragged
-from tillstar.llm.words import hash_strings, split_words
+from tillstar.llm.words import split_words
 
 # The increment and the multipliers of the SplitMix64 generator.
 _INCREMENT, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -30,7 +30,7 @@ def shingle_sets(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndar
     words = split_words(pc.ascii_lower(texts))
     counts = np.diff(words.offsets)
     # Zeros after each text complete the shingle of a short one.
-    padded = np.insert(hash_strings(words.distinct)[words.index], np.repeat(words.offsets[1:], width), 0)
+    padded = np.insert(words.hashes[words.index], np.repeat(words.offsets[1:], width), 0)
     hashes = np.zeros(max(len(padded) - width, 0), np.uint64)
     for place in range(width):
         hashes *= np.uint64(_SECOND_MULTIPLIER)

@@ -43,14 +43,16 @@ class CommonWords:
 
     def tally(self, words: Words) -> dict:
         """The `TALLY_COLUMNS` of some texts: what their common words add up to, and their other words."""
-        places, texts = self.words.places_of(words.distinct), len(words.offsets) - 1
-        logs = np.append(self.logs, 0)[places].take(words.index)
+        places = self.words.places_of(words.distinct, words.hashes)
+        logs = np.zeros(len(places))
+        logs[places >= 0] = self.logs[places[places >= 0]]
+        sums = np.add.reduceat(np.append(logs.take(words.index), 0), words.offsets[:-1])
         rare = np.flatnonzero((places < 0).take(words.index))
         rare_offsets = np.searchsorted(rare, words.offsets)
         return {
             "n_words": np.diff(words.offsets),
             "n_common": np.diff(words.offsets - rare_offsets),
-            "common_logs": np.bincount(ragged.owners_of(words.offsets), logs, texts).astype(np.float64),
+            "common_logs": np.where(np.diff(words.offsets) > 0, sums, 0),
             "rare_words": ragged.to_lists(words.distinct.take(words.index[rare]), rare_offsets),
         }
 

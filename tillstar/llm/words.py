@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,11 @@ class Words:
     index: np.ndarray
     offsets: np.ndarray
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """Of the distinct words."""
+        return hash_strings(self.distinct)
+
     @classmethod
     def of(cls, occurrences: pa.StringArray, offsets: np.ndarray) -> Words:
         encoded = occurrences.dictionary_encode()
@@ -47,16 +53,16 @@ class WordList:
         self.words, self._hashes, self._places = words[:0], np.empty(0, np.uint64), np.empty(0, np.int32)
         self.extend(words)
 
-    def extend(self, words: pa.StringArray) -> None:
-        order, hashes = _by_hash(words)
+    def extend(self, words: pa.StringArray, hashes: np.ndarray | None = None) -> None:
+        order, hashes = _by_hash(words, hashes)
         before = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, before, hashes)
         self._places = np.insert(self._places, before, len(self.words) + order)
         self.words = pa.concat_arrays([self.words, words])
 
-    def places_of(self, wanted: pa.StringArray) -> np.ndarray:
+    def places_of(self, wanted: pa.StringArray, hashes: np.ndarray | None = None) -> np.ndarray:
         """Where each word stands in the list, or -1. Hashes only lead the way; the words themselves are compared."""
-        places, (open_words, hashes) = np.full(len(wanted), -1), _by_hash(wanted)
+        places, (open_words, hashes) = np.full(len(wanted), -1), _by_hash(wanted, hashes)
         at = np.searchsorted(self._hashes, hashes)
         while len(open_words) and len(self.words):
             has_hash = (at < len(self.words)) & (self._hashes.take(at, mode="clip") == hashes)
@@ -67,8 +73,8 @@ class WordList:
         return places
 
 
-def _by_hash(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    hashes = hash_strings(words)
+def _by_hash(words: pa.StringArray, hashes: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    hashes = hash_strings(words) if hashes is None else hashes
     order = np.argsort(hashes)
     return order, hashes[order]
 
@@ -85,21 +91,21 @@ class CachedEncoder:
 
     def per_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all occurrences in order, and the offsets of each occurrence among them."""
-        return ragged.from_lists(self._look_up(words.distinct).take(words.index))
+        return ragged.from_lists(self._look_up(words.distinct, words.hashes).take(words.index))
 
     def per_text(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all occurrences in order, and the offsets of each text among them."""
         values, word_offsets = self.per_word(words)
         return values, word_offsets[words.offsets]
 
-    def _look_up(self, distinct: pa.StringArray) -> pa.ListArray:
+    def _look_up(self, distinct: pa.StringArray, hashes: np.ndarray) -> pa.ListArray:
         if len(self._codes) > self._capacity:
             older = slice(self._capacity // 2)
             self._known, self._codes = WordList(self._known.words[older]), self._codes[older]
-        places = self._known.places_of(distinct)
-        unknown = distinct.filter(places < 0)
-        if len(unknown):
-            places[places < 0] = len(self._codes) + np.arange(len(unknown))
+        places = self._known.places_of(distinct, hashes)
+        if (is_new := places < 0).any():
+            unknown = distinct.filter(is_new)
+            places[is_new] = len(self._codes) + np.arange(len(unknown))
             self._codes = pa.concat_arrays([self._codes, self._encode(unknown)])
-            self._known.extend(unknown)
+            self._known.extend(unknown, hashes[is_new])
         return self._codes.take(places)
