@@ -8,12 +8,21 @@ from tillstar.llm.quotations import format_conversations, link_replies
 
 MESSAGES = "message_id long, forum string, sent int, role string, text string"
 LINKS = ["message_id", "parent_id", "quote_level", "conversation_id", "turn"]
+FOOTER = "You get this mail because you joined the tea list.\nAll posts may be copied freely, with this notice."
 
 
 def posts(spark, *texts: str | None):
     return table(spark, [(number, "list", number, "user", text) for number, text in enumerate(texts)], MESSAGES)
 
 
+def quoted(text: str) -> str:
+    return "> " + text.replace("\n", "\n> ")
+
+
+def parents_of(spark, *texts: str) -> list[int | None]:
+    return [parent for _, parent in tuples(link_replies(posts(spark, *texts)).select("message_id", "parent_id"))]
+
+
 def test_nested_partial_and_rewrapped_quotes_are_linked_and_removed_without_python(spark, written_plans):
     turns = link_replies(
         posts(
@@ -37,6 +46,25 @@ def test_nested_partial_and_rewrapped_quotes_are_linked_and_removed_without_pyth
     assert not re.search("Python|Pandas|Arrow", "".join([*written_plans, turns._jdf.queryExecution().toString()]))
 
 
+def test_a_repeated_turn_is_told_apart_by_the_nested_quote_and_else_is_the_nearest(spark):
+    threads = [turn for topic in ("Tea?", "Cake?", "Jam?") for turn in (topic, f"> {topic}\nYes.")]
+    replies = ["> > Cake?\n> Yes.\nLemon.", "> > Tea?\n> Yes.\nGreen.", "> Yes.\nGood.", "Yes."]
+    assert parents_of(spark, *threads, *replies) == [None, 0, None, 2, None, 4, 3, 1, 5, None]
+
+
+def test_a_long_shared_footer_neither_draws_replies_nor_joins_conversations(spark):
+    tea, cake, jam, lost = (f"{topic}\n\n{FOOTER}" for topic in ("Tea?", "Cake?", "Jam?", "Never archived."))
+    sources = [cake, tea, lost, f"{quoted(jam)}\n{lost}"]
+    replies = [f"{quoted(source)}\nReply {number}.\n\n{FOOTER}" for number, source in enumerate(sources)]
+    assert parents_of(spark, tea, cake, jam, *replies) == [None, None, None, 1, 0, None, 2]
+
+
+def test_the_best_writer_is_found_although_it_is_neither_first_nor_nearest_for_any_passage(spark):
+    others = ["Milk.\nNo more.", "Sugar.\nNo less."]
+    texts = [*others, "Milk.\nLemon.\nSugar.", *others, "> Milk.\n> Sugar.\nBoth?"]
+    assert parents_of(spark, *texts) == [None] * 5 + [2]
+
+
 def test_odd_rows(spark):
     long = prose(0, 30_000).replace(" ", "\n")
     rows = [

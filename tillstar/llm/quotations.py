@@ -2,32 +2,39 @@
 
 Messages have `message_id`, `forum` (a mailing list, channel or the like, beyond which nothing is linked), `sent` (any
 sortable type), `role` and `text`. Quoted passages are found by their `>` markers, normalised and hashed, and joined to
-the message that first wrote them. No step gathers a forum, a passage's copies or a whole conversation in one task.
+the messages that wrote them. No step gathers a forum, a passage's copies or a whole conversation in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.rows import one_row_per_id
 from tillstar.operators.joins import lookup
-from tillstar.operators.ordering import running_count, with_running
+from tillstar.operators.ordering import number_rows, running_count, running_max, running_sum, with_running
 from tillstar.scratch import pin_as_table
 
 TURNS_PER_PART = 256
 
 _ATTRIBUTION_END = "wrote:"
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
+# What a message has in common with a quote, most important first.
+_SCORE = ("telling_bytes", "own_bytes", "nested_bytes", "whole_levels")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """One row per message: conversation_id, turn, message_id, parent_id, quote_level, depth, role and `text` unquoted.
 
     A message answers the earlier one that it quotes at the shallowest level; where that was lost, a nested quote links
-    it to the next ancestor. Of several, the one with most quoted text wins, then the latest. Quotes are matched
-    by paragraph and by line, ignoring case and white space, so they may be partial or wrapped anew. A message that
-    quotes nothing known starts a conversation, which has its id. Turns count from 0 by depth, `sent` and id.
+    it to the next ancestor. Quotes are matched by paragraph and by line, ignoring case and white space, so they may be
+    partial or wrapped anew. A message that quotes nothing known starts a conversation, which has its id. Turns count
+    from 0 by depth, `sent` and id.
+
+    Every earlier writer of a quoted passage competes. A passage is *telling* unless different texts share it, as they
+    do a footer. The most telling text wins, then the most text of any kind, then the most agreement of the message's
+    own quotes with the nested ones, then being quoted whole, then the latest `sent`, then the smallest id. A winner
+    without telling text must have written all of the quote; otherwise the quoted message counts as lost.
 
     A null text is an empty one and a long one is parsed whole. A null `sent` is earliest, and null forums are one
     forum. Rows without an id are left out; of rows that share one, the latest counts. No rows give no rows.
@@ -69,7 +76,10 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each message with its own `text`, and the `fingerprints` of what it writes (level 0) and what it quotes."""
+    """Each message with its own `text`, and the `fingerprints` of what it writes (level 0) and what it quotes.
+
+    `wholes` has one hash of all the words at each level, in the order of the levels.
+    """
     lines = F.split(F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
     parsed = messages.select("message_id", "forum", "sent", "role", F.transform(lines, _read_line).alias("lines"))
     parsed = parsed.withColumn("lines", F.transform("lines", _single_spaced))
@@ -78,9 +88,16 @@ def _parse(messages: DataFrame) -> DataFrame:
     # Units are written as the level, a tab and the words.
     paragraphs = F.split(F.array_join(F.transform("lines", _in_paragraph), ""), "\n")
     single_lines = F.transform("lines", lambda line: F.concat_ws("\t", line["level"], line["words"]))
-    units = F.filter(F.array_union(paragraphs, single_lines), lambda unit: (unit != "") & ~unit.endswith("\t"))
+    parsed = parsed.withColumns({"paragraphs": _filled(paragraphs), "single_lines": _filled(single_lines)})
+    fingerprints = F.concat(
+        _fingerprints(F.array_intersect("paragraphs", "single_lines"), is_paragraph=True, is_line=True),
+        _fingerprints(F.array_except("paragraphs", "single_lines"), is_paragraph=True, is_line=False),
+        _fingerprints(F.array_except("single_lines", "paragraphs"), is_paragraph=False, is_line=True),
+    )
     own_text = F.btrim(F.array_join(F.filter("lines", _is_own)["raw"], "\n"), F.lit(" \t\n"))
-    return parsed.withColumns({"text": own_text, "fingerprints": F.transform(units, _fingerprint)}).drop("lines")
+    parsed = parsed.withColumns({"text": own_text, "fingerprints": fingerprints})
+    wholes = F.transform(F.sort_array(F.array_distinct("fingerprints.level")), _whole)
+    return parsed.withColumn("wholes", wholes).drop("lines", "paragraphs", "single_lines")
 
 
 def _read_line(line: Column) -> Column:
@@ -116,24 +133,154 @@ def _in_paragraph(line: Column, place: Column) -> Column:
     return F.concat(F.when(continues, " ").otherwise(start), line["words"])
 
 
-def _fingerprint(unit: Column) -> Column:
-    level = F.substring_index(unit, "\t", 1)
-    words = F.substr(unit.cast("binary"), F.length(level) + 2)
-    return F.struct(level.cast("int").alias("level"), F.xxhash64(words).alias("hash"), F.length(words).alias("length"))
+def _filled(units: Column) -> Column:
+    return F.filter(units, lambda unit: (unit != "") & ~unit.endswith("\t"))
+
+
+def _fingerprints(units: Column, is_paragraph: bool, is_line: bool) -> Column:
+    def fingerprint(unit: Column) -> Column:
+        level = F.substring_index(unit, "\t", 1)
+        words = F.substr(unit.cast("binary"), F.length(level) + 2)
+        return F.struct(
+            level.cast("int").alias("level"),
+            F.xxhash64(words).alias("hash"),
+            F.length(words).alias("length"),
+            F.lit(is_paragraph).alias("is_paragraph"),
+            F.lit(is_line).alias("is_line"),
+        )
+
+    return F.transform(units, fingerprint)
+
+
+def _whole(level: Column) -> Column:
+    words = F.filter("lines", lambda line: (line["level"] == level) & (line["words"] != ""))["words"]
+    return F.struct(level.alias("level"), F.xxhash64(F.concat_ws(" ", words)).alias("hash"))
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
     """message_id, parent_id and quote_level of each reply. A parent is always earlier, so there are no cycles."""
-    place = F.struct("sent", "message_id").alias("place")
-    units = parsed.select("forum", place, F.inline("fingerprints"))
-    originals = units.where(F.col("level") == 0).groupBy("forum", "hash").agg(F.min("place").alias("original"))
-    matches = lookup(units.where(F.col("level") > 0), originals, ["forum", "hash"], "inner")
-    quoted = matches.where(F.col("original") < F.col("place")).withColumn("message_id", F.col("place.message_id"))
-    quoted = quoted.groupBy("message_id", "level", "original").agg(F.sum("length").alias("bytes"))
-    best = quoted.groupBy("message_id").agg(
-        F.max(F.struct((-F.col("level")).alias("shallowness"), "bytes", "original", "level")).alias("best")
+    quotes = pin_as_table(_known_quotes(parsed))
+    links = quotes.where(F.isnotnull("parent_id")).drop("telling")
+    contested = quotes.where(F.isnull("parent_id")).drop("parent_id")
+    if not contested.isEmpty():
+        links = links.unionByName(_best_writers(contested, parsed))
+    return links.groupBy("message_id").agg(
+        F.min_by("parent_id", "quote_level").alias("parent_id"), F.min("quote_level").alias("quote_level")
+    )
+
+
+def _known_quotes(parsed: DataFrame) -> DataFrame:
+    """Each message's levels that quote something written earlier, down to the first whose `parent_id` is plain.
+
+    It is plain if just one message wrote any of the telling passages. Otherwise `telling` holds their hashes.
+    """
+    place, own_words = F.struct("sent", "message_id").alias("place"), F.get("wholes", 0)["hash"].alias("own_words")
+    units = parsed.select("forum", place, own_words, "fingerprints").select("*", F.inline("fingerprints"))
+    passages = units.where(F.col("level") == 0).groupBy("forum", "hash")
+    passages = passages.agg(
+        F.min("place").alias("first"),
+        F.count("*").alias("writers"),
+        (F.min("own_words") == F.max("own_words")).alias("is_telling"),
+    )
+    known = lookup(units.where(F.col("level") > 0), passages, ["forum", "hash"], "inner")
+    known = known.where(F.col("first") < F.col("place"))
+
+    writer, writers, passage = (F.when(F.col("is_telling"), F.col(n)) for n in ("first.message_id", "writers", "hash"))
+    is_plain = F.equal_null(F.max(writers), F.lit(1)) & (F.min(writer) == F.max(writer))
+    quotes = known.groupBy(F.col("place.message_id").alias("message_id"), F.col("level").alias("quote_level")).agg(
+        F.when(is_plain, F.min(writer)).alias("parent_id"), F.when(~is_plain, F.collect_list(passage)).alias("telling")
+    )
+    shallower = Window.partitionBy("message_id").orderBy("quote_level").rowsBetween(Window.unboundedPreceding, -1)
+    return quotes.withColumn("plain", F.count("parent_id").over(shallower)).where(F.col("plain") == 0).drop("plain")
+
+
+def _best_writers(quotes: DataFrame, parsed: DataFrame) -> DataFrame:
+    """message_id, quote_level and parent_id: the best of all earlier messages, without comparing with each of them.
+
+    Each trait of a quote first proposes the nearest earlier message that has it. The other holders of a trait are
+    scored only if one of them could still beat the best proposal, so copies and footers make no pairs.
+    """
+    quote = ["message_id", "quote_level"]
+    wanted = pin_as_table(_weighted(_traits(quotes.join(parsed, "message_id"))))
+    held = _traits(parsed.withColumn("quote_level", F.lit(0))).select("trait", "sent", "message_id")
+    held = pin_as_table(lookup(held, wanted.select("trait").distinct(), "trait", "left_semi"))
+    # Of two equally good candidates, the one with the greater number wins.
+    candidates = number_rows(held.select("sent", "message_id").distinct(), ["sent", F.desc("message_id")], "candidate")
+    held = pin_as_table(held.join(candidates.drop("sent"), "message_id"))
+    found = pin_as_table(_with_earlier_holders(wanted, held))
+
+    def best_of(proposals: DataFrame) -> DataFrame:
+        asked = proposals.select(*quote, "candidate").distinct().join(found, quote)
+        common = asked.join(held.select("candidate", "trait"), ["candidate", "trait"], "left_semi")
+        scored = common.groupBy(*quote, "candidate").agg(*(F.sum(name).alias(name) for name in _SCORE), _extent())
+        rank = F.struct(*_SCORE, "candidate")
+        return scored.groupBy(*quote).agg(F.max(rank).alias("best"), F.max_by("extent", rank).alias("written"))
+
+    proposed = pin_as_table(best_of(found.withColumnRenamed("nearest", "candidate")))
+    # A message whose rarest trait of the quote is this one can at most have all the commoner ones as well.
+    commoner = Window.partitionBy(*quote).orderBy(F.desc("holders"), "whole_levels", "trait")
+    bound = F.struct(*(F.sum(name).over(commoner).alias(name) for name in _SCORE), F.col("nearest").alias("candidate"))
+    promising = found.withColumn("bound", bound).join(proposed, quote).where(F.col("bound") > F.col("best"))
+    place = F.struct("sent", "message_id")
+    rivals = promising.join(held.select("trait", "candidate", place.alias("place")), "trait")
+    rivals = best_of(rivals.where(F.col("place") < place))
+
+    winners = proposed.union(rivals).groupBy(*quote)
+    winners = winners.agg(F.max("best").alias("best"), F.max_by("written", "best").alias("written"))
+    winners = winners.join(wanted.groupBy(*quote).agg(_extent()), quote).select("*", "best.*")
+    wrote_it_all = (
+        (F.col("whole_levels") > 0)
+        | (F.col("written.lines") == F.col("extent.lines"))
+        | (F.col("written.paragraphs") == F.col("extent.paragraphs"))
     )
-    return best.selectExpr("message_id", "best.original.message_id AS parent_id", "best.level AS quote_level")
+    winners = winners.where((F.col("telling_bytes") > 0) | wrote_it_all)
+    parents = candidates.select("candidate", F.col("message_id").alias("parent_id"))
+    return lookup(winners, parents, "candidate", "inner").select(*quote, "parent_id")
+
+
+def _traits(messages: DataFrame) -> DataFrame:
+    """One row per `trait` of what a message holds from its `quote_level` on; a faithful quote has those of its source.
+
+    The traits are each passage at its `nesting` below that level, and all the words from that level to each deeper one.
+    """
+    top = F.col("quote_level")
+
+    def down_to(last: Column) -> Column:
+        hashes = F.filter("wholes", lambda whole: whole["level"].between(top, last["level"]))["hash"]
+        last = last.withField("hash", F.xxhash64(hashes)).withField("length", F.lit(0))
+        return last.withField("is_paragraph", F.lit(False)).withField("is_line", F.lit(False))
+
+    units = messages.select("*", F.inline(F.concat("fingerprints", F.transform("wholes", down_to))))
+    units = units.withColumn("nesting", F.col("level") - top).where(F.col("nesting") >= 0)
+    return units.withColumn("trait", F.xxhash64("forum", "nesting", "hash"))
+
+
+def _weighted(traits: DataFrame) -> DataFrame:
+    """The traits of quotes, with what each adds to the score of a message that has it."""
+    is_own, length = F.col("nesting") == 0, F.col("length")
+    return traits.select(
+        *("message_id", "quote_level", "sent", "trait"),
+        F.when(is_own & F.array_contains("telling", F.col("hash")), length).otherwise(0).alias("telling_bytes"),
+        F.when(is_own, length).otherwise(0).alias("own_bytes"),
+        F.when(~is_own, length).otherwise(0).alias("nested_bytes"),
+        (length == 0).cast("int").alias("whole_levels"),
+        *((is_own & F.col(name)).alias(name) for name in ("is_paragraph", "is_line")),
+    )
+
+
+def _extent() -> Column:
+    """Aggregates weighted traits to the numbers of paragraphs and lines that they have at the quote's own level."""
+    paragraphs, lines = F.count_if("is_paragraph").alias("paragraphs"), F.count_if("is_line").alias("lines")
+    return F.struct(paragraphs, lines).alias("extent")
+
+
+def _with_earlier_holders(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """The wanted traits that earlier messages have, with the number of those `holders` and the `nearest` of them."""
+    both = wanted.withColumn("candidate", F.lit(0)).unionByName(held, allowMissingColumns=True)
+    is_held = F.col("candidate") > 0
+    so_far = {"nearest": running_max("candidate"), "holders": running_sum(is_held.cast("int"))}
+    both = with_running(both, ["sent", "message_id", "candidate"], ["trait"], **so_far)
+    return both.where(~is_held & (F.col("holders") > 0)).drop("candidate")
 
 
 def _roots(parents: DataFrame) -> DataFrame:
