@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import corpus, prose, table
+from tests.llm.support import corpus, prose, table, words
 from tests.support import tuples
 from tillstar.llm.factorization import FactorizationMachine
 from tillstar.llm.queries import read_table, toxicity_scores
@@ -48,6 +48,21 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
     assert [round(score) for score in scores(spark, scorer, list(phrases))] == list(phrases.values())
 
 
+def test_a_pair_is_learned_although_hundreds_of_terms_are_more_frequent(spark):
+    phrases = {"grubby zorblings": 1, "rotten quaxians": 1, "grubby quaxians": 0, "rotten zorblings": 0}
+    others = [(f"{prose(number % 12, 20)} {prose(100 + number % 1000, 1)}", number % 2) for number in range(3600)]
+    texts, labels = zip(*list(phrases.items()) * 100, *others)
+    scorer = ToxicityScorer.fit(corpus(spark, enumerate(texts)), table(spark, enumerate(labels), LABELS))
+    assert [round(score) for score in scores(spark, scorer, list(phrases))] == list(phrases.values())
+
+
+def test_a_toxic_vocabulary_of_thousands_of_terms_is_learned_whole(spark):
+    insults, harmless = words(1, 1500, "abcdefghijklm"), words(2, 3000, "nopqrstuvwxyz")
+    texts, labels = (insults + harmless) * 8, ([1] * len(insults) + [0] * len(harmless)) * 8
+    scorer = ToxicityScorer.fit(corpus(spark, enumerate(texts)), table(spark, enumerate(labels), LABELS))
+    assert max(scores(spark, scorer, harmless)) < 0.5 < min(scores(spark, scorer, insults))
+
+
 def test_odd_rows(spark):
     texts = [(number, prose(number, 8) + " grubby" * (number % 4 == 0)) for number in range(200)]
     labels = [(number, int(number % 4 == 0)) for number in range(200)]

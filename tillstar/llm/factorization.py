@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillstar.llm import ragged
 from tillstar.llm.adam import Adam
 
 _BATCH_ROWS = 256
+_PER_FEATURE = ("linear", "factors")
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,46 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Presence:
+    """A sparse matrix of ones and zeros: row `i` has the distinct `features[offsets[i]:offsets[i + 1]]`."""
+
+    features: np.ndarray
+    offsets: np.ndarray
+    width: int
+
+    # Makes numpy leave `array @ presence` to this class.
+    __array_ufunc__ = None
+
+    def __matmul__(self, per_feature: np.ndarray) -> np.ndarray:
+        filled = np.flatnonzero(np.diff(self.offsets))
+        sums = np.zeros((len(self.offsets) - 1, *per_feature.shape[1:]), per_feature.dtype)
+        sums[filled] = np.add.reduceat(per_feature.take(self.features, axis=0), self.offsets[filled])
+        return sums
+
+    def __rmatmul__(self, per_row: np.ndarray) -> np.ndarray:
+        if per_row.ndim > 1:
+            return np.array([values @ self for values in per_row])
+        repeated = np.repeat(per_row.astype(np.float64), np.diff(self.offsets))
+        return np.bincount(self.features, repeated, self.width).astype(per_row.dtype)
+
+    def take(self, rows: np.ndarray) -> Presence:
+        starts, lengths = self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows]
+        return Presence(self.features[ragged.spans(starts, lengths)], ragged.offsets_of(lengths), self.width)
+
+    def thinned(self, dropout: float, random: np.random.Generator) -> Presence:
+        kept = np.flatnonzero(random.random(len(self.features), np.float32) >= dropout)
+        return Presence(self.features[kept], np.searchsorted(kept, self.offsets), self.width)
+
+    def narrowed(self) -> tuple[np.ndarray, Presence]:
+        """The features that some row has, and the matrix of just their columns."""
+        is_used, columns = np.zeros(self.width, bool), np.empty(self.width, np.int32)
+        is_used[self.features] = True
+        used = np.flatnonzero(is_used)
+        columns[used] = np.arange(len(used))
+        return used, Presence(columns[self.features], self.offsets, len(used))
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """Each linear weight is multiplied by its entry in `scales`; the smaller that is, the more the penalty bites."""
@@ -37,46 +79,56 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, packed_rows: np.ndarray, labels: np.ndarray, scales: np.ndarray, training: Training = Training()
+        cls, present: Presence, labels: np.ndarray, scales: np.ndarray, training: Training = Training()
     ) -> FactorizationMachine:
-        """Learn from rows of presence bits, as `np.packbits` gives them. Without rows, every probability is 1/3."""
+        """Learn from one label per row. A feature that no row has weighs nothing; without rows, all get 1/3."""
         random, positives = np.random.default_rng(training.seed), labels.sum()
+        seen, present = present.narrowed()
         weights = {
             "bias": np.log([(positives + 1) / (len(labels) - positives + 2)]),
-            "linear": np.zeros(len(scales)),
-            "factors": random.normal(0, 0.05, (len(scales), training.factors)),
+            "linear": np.zeros(len(seen)),
+            "factors": random.normal(0, 0.05, (len(seen), training.factors)),
         }
-        machine = cls(scales.astype(np.float32), {name: array.astype(np.float32) for name, array in weights.items()})
-        optimiser = Adam(machine.weights)
+        scales, weights = scales.astype(np.float32), {name: array.astype(np.float32) for name, array in weights.items()}
+        optimiser = Adam(weights)
         for step in range(training.steps if len(labels) else 0):
             rows = random.integers(len(labels), size=_BATCH_ROWS)
-            present = np.unpackbits(packed_rows[rows], axis=1, count=len(scales))
-            present &= random.random(present.shape, np.float32) >= training.dropout
-            gradients = machine.gradients(present.astype(np.float32), labels[rows])
-            gradients["linear"] += training.weight_penalty / len(labels) * machine.weights["linear"]
-            gradients["factors"] += training.factor_penalty / len(labels) ** 0.5 * machine.weights["factors"]
+            used, batch = present.take(rows).thinned(training.dropout, random).narrowed()
+            part = weights | {name: weights[name].take(used, axis=0) for name in _PER_FEATURE}
+            of_part = cls(scales[seen[used]], part).gradients(batch, labels[rows])
+            gradients = {
+                "bias": of_part["bias"],
+                "linear": training.weight_penalty / len(labels) * weights["linear"],
+                "factors": training.factor_penalty / len(labels) ** 0.5 * weights["factors"],
+            }
+            for name in _PER_FEATURE:
+                gradients[name][used] = gradients[name].take(used, axis=0) + of_part[name]
             optimiser.step(gradients, training.rate * (1 - step / training.steps))
-        return machine
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """For rows of ones and zeros, in the precision that those have."""
+        of_all = {name: np.zeros((len(scales), *weights[name].shape[1:]), np.float32) for name in _PER_FEATURE}
+        for name in _PER_FEATURE:
+            of_all[name][seen] = weights[name]
+        return cls(scales, weights | of_all)
+
+    def probabilities(self, present: Presence | np.ndarray) -> np.ndarray:
+        """For rows of ones and zeros."""
         return self._forward(present)[0]
 
-    def gradients(self, present: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, present: Presence | np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean logistic loss."""
         probabilities, sums, damping = self._forward(present)
-        errors = ((probabilities - labels) / len(labels)).astype(present.dtype)
+        errors = ((probabilities - labels) / len(labels)).astype(sums.dtype)
         damped = errors * damping
-        factors = present.T @ (damped[:, None] * sums) - (damped @ present)[:, None] * self.weights["factors"]
+        factors = ((damped * sums.T) @ present).T - (damped @ present)[:, None] * self.weights["factors"]
         return {"bias": errors.sum(keepdims=True), "linear": errors @ present * self.scales, "factors": factors}
 
-    def _forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _forward(self, present: Presence | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sum over all pairs is half of the squared sum less the sum of squares, which takes linear time.
 
         It is damped by the root of the number of features, or the many pairs of a long row would outweigh all else.
         """
         factors = self.weights["factors"]
-        sums, damping = present @ factors, 1 / np.sqrt(np.maximum(present.sum(axis=1), 1))
-        pairs = 0.5 * ((sums**2).sum(axis=1) - present @ (factors**2).sum(axis=1))
+        sums, damping = present @ factors, 1 / np.sqrt(np.maximum(present @ np.ones_like(self.scales), 1))
+        pairs = 0.5 * ((sums**2).sum(axis=1) - present @ np.einsum("ij,ij->i", factors, factors))
         logits = self.weights["bias"] + present @ (self.scales * self.weights["linear"]) + damping * pairs
         return np.exp(-np.logaddexp(0, -logits.astype(np.float64))), sums, damping

@@ -2,8 +2,9 @@
 
 A term is a run of letters in lower case, or the first few of them, which inflected forms share. What counts is whether
 a text has a term, so that an insult is not diluted by a long text around it. Spark hashes and counts the terms of a
-bounded sample of labelled documents; the machine is fitted on the most telling and the most frequent of them. Scoring
-needs no shuffle.
+bounded sample of labelled documents, and the machine is fitted on all of them. Each term that is telling on its own
+is a feature, which no harmless term can be mistaken for. All others are hashed into a fixed table of further features.
+Scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import ragged
-from tillstar.llm.factorization import FactorizationMachine, Training
+from tillstar.llm.factorization import FactorizationMachine, Presence, Training
 from tillstar.llm.rows import draw, texts_of
 from tillstar.llm.tasks import map_chunks, share, text_function
 from tillstar.llm.words import CachedEncoder, hash_strings, split_words
@@ -30,12 +31,12 @@ TOXIC_FROM = 0.5
 # The scale of the weight of a term that says nothing on its own. It may still matter in a pair.
 _LEAST_SCALE = 0.05
 _STEM_LETTERS = 5
-_ROWS_AT_ONCE = 2**11
+_SHARED_FEATURES = 2**18
 
 
 @dataclass
 class ToxicityScorer:
-    """The sorted hashes of the terms that count, and the machine whose features they are."""
+    """The sorted hashes of the telling terms, and the machine whose features are the shared ones and then these."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -46,36 +47,33 @@ class ToxicityScorer:
         documents: DataFrame,
         labels: DataFrame,
         max_examples: int = 50_000,
-        max_terms: int = 1024,
         training: Training = Training(),
     ) -> ToxicityScorer:
         """Learn from the whole texts of up to `max_examples` documents that `labels` (doc_id, toxic) marks 0 or 1.
 
-        One bit per example and term is collected. Null ids and labels are ignored, and a document with both labels
-        counts as toxic. Without any example, nothing is predicted to be toxic.
+        Four bytes per example and distinct feature are collected. Null ids and labels are ignored, and a document with
+        both labels counts as toxic. Without any example, nothing is predicted to be toxic.
         """
         examples = pin_as_table(_examples(documents, labels, max_examples))
-        terms, scales = _choose_terms(examples, max_terms)
+        terms, scales = _telling_terms(examples)
+        scales = np.r_[np.full(_SHARED_FEATURES, _LEAST_SCALE), scales]
 
         def pack(chunk: pa.RecordBatch) -> dict:
-            bits = np.packbits(_presence(*_features(chunk["terms"], terms), len(terms)), axis=1)
-            row_offsets = np.arange(len(bits) + 1) * bits.shape[1]
-            return {"toxic": chunk["toxic"], "bits": ragged.to_bytes(bits.ravel(), row_offsets)}
+            features = ragged.distinct(*_features(chunk["terms"], terms))
+            return {"toxic": chunk["toxic"], "features": ragged.to_bytes(*features)}
 
-        packed = map_chunks(examples, pack, "toxic int, bits binary", sized_by="terms")
-        sample = packed.orderBy(F.xxhash64("bits"), "toxic").limit(max_examples).toArrow()
-        rows = np.frombuffer(b"".join(sample["bits"].to_pylist()), np.uint8)
-        rows = rows.reshape(len(sample), math.ceil(len(terms) / 8))
-        return cls(terms, FactorizationMachine.fit(rows, sample["toxic"].to_numpy(), scales, training))
+        packed = map_chunks(examples, pack, "toxic int, features binary", sized_by="terms")
+        sample = packed.toArrow().sort_by([("features", "ascending"), ("toxic", "ascending")])
+        present = Presence(*ragged.from_bytes(sample["features"].combine_chunks(), np.int32), len(scales))
+        return cls(terms, FactorizationMachine.fit(present, sample["toxic"].to_numpy(), scales, training))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text of any length is toxic. A null text scores like an empty one."""
         return text_function(self, "double")(text)
 
     def __call__(self, texts: pa.StringArray) -> pa.DoubleArray:
-        present = _presence(*self._features_of_words.per_text(split_words(texts)), len(self.terms))
-        parts = np.array_split(present, len(present) // _ROWS_AT_ONCE + 1)
-        return pa.array(np.concatenate([self.machine.probabilities(part.astype(np.float64)) for part in parts]))
+        features = ragged.distinct(*self._features_of_words.per_text(split_words(texts)))
+        return pa.array(self.machine.probabilities(Presence(*features, len(self.machine.scales))))
 
     @cached_property
     def _features_of_words(self) -> CachedEncoder:
@@ -106,19 +104,20 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return map_chunks(texts, distinct_terms, "toxic int, terms array<int>")
 
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes, and each one's scale: 1 where its tie to the label is beyond what chance gives any term."""
+def _telling_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all terms with more than the least scale, and each one's scale.
+
+    That is 1 where its tie to the label is beyond what chance gives any term.
+    """
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("having"), F.sum("toxic").alias("toxic_having"))
     counts = pin_as_table(counts.where(F.col("having") > 1).withColumn("evidence", _g_statistic(total, toxic)))
 
-    frequent = counts.orderBy(F.desc("having"), "term").limit(max_terms // 4)
-    telling = counts.orderBy(F.desc("evidence"), "term").limit(max_terms - max_terms // 4)
-    evidence = dict(sorted(frequent.union(telling).select("term", "evidence").collect()))
     by_chance = 2 * math.log(counts.count() + 2)
-    scales = np.clip((np.array(list(evidence.values())) / by_chance) ** 3, _LEAST_SCALE, 1)
-    return np.array(list(evidence), np.int32), scales
+    scaled = counts.select("term", F.least((F.col("evidence") / by_chance) ** 3, F.lit(1.0)).alias("scale"))
+    telling = scaled.where(F.col("scale") > _LEAST_SCALE).toArrow().sort_by("term")
+    return telling["term"].to_numpy(), telling["scale"].to_numpy()
 
 
 def _g_statistic(total: int, toxic: int) -> Column:
@@ -134,13 +133,8 @@ def _g_statistic(total: int, toxic: int) -> Column:
 
 
 def _features(hashes: pa.ListArray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each list's hashes as places in `terms`, without those that are not there."""
+    """The feature of every hash in each list: its own if it is among `terms`, and else a shared one."""
     values, offsets = ragged.from_lists(hashes)
-    counts = np.isin(values, terms)
-    return np.searchsorted(terms, values[counts]).astype(np.int32), ragged.offsets_of(counts)[offsets]
-
-
-def _presence(features: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    present = np.zeros((len(offsets) - 1, width), bool)
-    present[ragged.owners_of(offsets), features] = True
-    return present
+    features, is_telling = values % _SHARED_FEATURES, np.isin(values, terms)
+    features[is_telling] = _SHARED_FEATURES + np.searchsorted(terms, values[is_telling])
+    return features, offsets
