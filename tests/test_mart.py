@@ -1,5 +1,6 @@
 """The whole load over several nights, including the bad ones."""
 
+import threading
 from datetime import date
 from decimal import Decimal
 
@@ -14,10 +15,11 @@ from tillstar.plans.gold.calendar import DIM_DATE
 from tillstar.plans.gold.dimension_loads import Mode
 from tillstar.plans.gold.repairs import compact_keys
 from tillstar.plans.ingest.extract import land_above_mark
-from tillstar.plans.mart import withdrawal
-from tillstar.plans.mart.drills import DrillStop, load_with_a_stop
+from tillstar.plans.ingest.watermark import current_mark
+from tillstar.plans.mart import drills, withdrawal
+from tillstar.plans.mart.drills import DrillStop, load_with_a_stop, star_figures
 from tillstar.plans.mart.load import MartPaths, Step, load_in_ranges, load_mart, mart_inputs, read_mart
-from tillstar.schema import BRONZE, FACT, SILVER, SOURCE, STAR_TABLES, STORE, TRANSACTION
+from tillstar.schema import BRONZE, FACT, SILVER, SOURCE, STAR_TABLES, STORE, TRANSACTION, WATERMARK
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.catalog import STAR_VIEW
 from tillstar.sources.inputs import read_input
@@ -275,3 +277,54 @@ def test_reports_during_overlapping_loads_see_the_old_state_or_the_new(spark, re
     one_load = f"""WITH bronze_sales AS (SELECT *, 0 AS load_id, 0 AS loaded_at FROM source_sales WHERE false)
                    SELECT count(*), sum(revenue) FROM ({sql_of(mart.mart_incremental_load)})"""
     assert [(loaded.fact_rows, loaded.total_revenue)] == tuples(run_sql(data_dir, one_load))
+
+
+def test_a_bad_state_that_lasts_for_a_single_step_is_reported(spark, paths, monkeypatch):
+    def load_with_an_early_mark(source, paths, mode, on_step=lambda step: None):
+        def show_the_mark_early(step: Step) -> None:
+            if step is not Step.FACT_WRITTEN:
+                return on_step(step)
+            with monkeypatch.context() as patch:
+                patch.setattr(drills, "star_figures", figures_with_the_new_mark)
+                on_step(step)
+
+        return load_mart(source, paths, mode, on_step=show_the_mark_early)
+
+    def figures_with_the_new_mark(star, *others):
+        return star_figures(star.replace(txn(2), txn(3), "last_load"), *others)
+
+    load_mart(frame(spark, SOURCE, FIRST_NIGHT), paths)
+    monkeypatch.setattr(drills, "load_mart", load_with_an_early_mark)
+    inputs = {**mart_inputs(spark, paths), SOURCE.name: frame(spark, SOURCE, SECOND_NIGHT)}
+    seen = sorted(mart.overlapping_load_guard(spark, inputs).collect())
+    assert [(row.fact_rows, row.is_consistent) for row in seen] == [(2, True), (2, False), (3, True)]
+    assert [row.seen_at.split("; ") for row in seen] == [
+        ["before", "first load: landed", "second load: landed", "second load: silver and dimensions written"],
+        ["second load: fact written"],
+        ["second load: published", "first load: overtaken by another load", "first load: landed"],
+    ]
+
+
+def test_a_report_that_races_two_loads_sees_the_old_state_or_the_new(spark, data_dir, paths, tmp_path):
+    warehouse = open_warehouse(spark, str(tmp_path), data_dir, adopting=[*STAR_TABLES, WATERMARK])
+    source, mark = read_input(spark, data_dir, SOURCE), current_mark(warehouse.table(WATERMARK))
+    ended, seen = threading.Event(), set()
+
+    def report():
+        return star_figures(warehouse.database.read(STAR_VIEW), source, mark).first()
+
+    def load_twice() -> None:
+        try:
+            side_by_side(spark, *[lambda: load_mart(source, paths, Mode.INCREMENTAL)] * 2)
+        finally:
+            ended.set()
+
+    def keep_reporting() -> None:
+        while not ended.wait(0.2):
+            seen.add(report())
+
+    before = report()
+    side_by_side(spark, load_twice, keep_reporting)
+    after = report()
+    assert seen and seen <= {before, after}
+    assert after.is_complete and after.fact_rows > before.fact_rows and after.dangling_rows <= before.dangling_rows

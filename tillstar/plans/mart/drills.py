@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.frames import literal_rows, stack
+from tillstar.frames import stack
 from tillstar.functions.aggregates import money_total, whole_total
-from tillstar.parallel import side_by_side
 from tillstar.plans.gold.dimension_loads import Mode
 from tillstar.plans.ingest.watermark import current_mark
 from tillstar.plans.mart.load import MartPaths, Step, load_mart, read_mart
 from tillstar.schema import DIMENSIONS, FACT, SOURCE, STAR_TABLES, WATERMARK
-from tillstar.scratch import work_folder
+from tillstar.scratch import pin, work_folder
 from tillstar.sources.catalog import STAR_VIEW
 from tillstar.sources.inputs import Inputs, read_input
 from tillstar.sources.warehouse import open_warehouse
 
-_SECONDS_BETWEEN_REPORTS = 0.2
-
 
 class DrillStop(RuntimeError):
     """Ends a load on purpose."""
@@ -64,24 +58,6 @@ def star_figures(star: DataFrame, source: DataFrame, after_id: str) -> DataFrame
     )
 
 
-def report_during(spark: SparkSession, report: Callable[[], DataFrame], *loads: Callable[[], object]) -> set[Row]:
-    """Run the loads at the same time, and a one-row report again and again until after they have ended."""
-    ended, seen = threading.Event(), set()
-
-    def load() -> None:
-        try:
-            side_by_side(spark, *loads)
-        finally:
-            ended.set()
-
-    def keep_reporting() -> None:
-        while not ended.wait(_SECONDS_BETWEEN_REPORTS):
-            seen.add(report().first())
-
-    side_by_side(spark, load, keep_reporting)
-    return seen | {report().first()}
-
-
 def mart_restart_after_stop(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Load the source up to the stored mark, stop the next load before the fact table, and start it again.
 
@@ -102,26 +78,34 @@ def mart_restart_after_stop(spark: SparkSession, inputs: Inputs, work_dir: str |
 
 
 def overlapping_load_guard(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
-    """Run two nightly loads at the same time while a report keeps reading the star by name, and list what it saw.
+    """Let one nightly load overtake another, read the star by name after every step of both, and list what was seen.
 
-    Whichever load is second to publish is refused and carries on from the other's result. Returns one row per state
-    seen, which should be two: before and after. A state is consistent if the fact table holds every new sale up to the
-    mark that was read with it, and has no more dangling rows than before the loads.
+    The second load runs once the first has landed its sales, so the first is refused and carries on from the other's
+    result. Returns one row per state, which should be two: before and after. `seen_at` names the steps that showed it.
+    A state is consistent if the fact table holds every new sale up to the mark that was read with it, and has no more
+    dangling rows than before the loads.
     """
     work_dir = work_folder(spark, work_dir)
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[*STAR_TABLES, WATERMARK])
     warehouse.restore_names()
     source, first_mark = read_input(spark, inputs, SOURCE), current_mark(warehouse.table(WATERMARK))
+    paths, reports, steps = MartPaths.under(work_dir), [], []
 
-    def report() -> DataFrame:
-        return star_figures(warehouse.database.read(STAR_VIEW), source, first_mark)
+    def report(moment: str) -> None:
+        figures = star_figures(warehouse.database.read(STAR_VIEW), source, first_mark)
+        reports.append(pin(figures.withColumns({"number": F.lit(len(reports)), "moment": F.lit(moment)})))
 
-    def load() -> None:
-        load_mart(source, MartPaths.under(work_dir), Mode.INCREMENTAL)
+    def after_step(step: Step) -> None:
+        report(f"first load: {step.value}")
+        steps.append(step)
+        if steps == [Step.LANDED]:
+            load_mart(source, paths, Mode.INCREMENTAL, on_step=lambda own: report(f"second load: {own.value}"))
 
-    before = report().first()
-    seen = literal_rows(spark, {before} | report_during(spark, report, load, load), report().schema)
+    report("before")
+    load_mart(source, paths, Mode.INCREMENTAL, on_step=after_step)
+    seen = stack(reports).withColumn("dangling_before", reports[0].select("dangling_rows").scalar())
     return seen.groupBy("last_load", "fact_rows", "total_revenue").agg(
         F.max("dangling_rows").alias("dangling_rows"),
-        F.every(F.col("is_complete") & (F.col("dangling_rows") <= before.dangling_rows)).alias("is_consistent"),
+        F.every(F.col("is_complete") & (F.col("dangling_rows") <= F.col("dangling_before"))).alias("is_consistent"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("number", "moment")))["moment"], "; ").alias("seen_at"),
     )
