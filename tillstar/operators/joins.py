@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has most of the rows, and that broadcast only what they have measured."""
+"""Joins that hold up when one key has most of the rows, and that broadcast only what is measured or bounded."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ from tillstar.scratch import pin
 # Up to this many stored rows per row of a batch, shuffling them costs little more than shuffling the batch.
 _LONG_HISTORY = 4
 
+# A sieve has at most so many words of 64 bits. Ten million keys set a seventh of the bits.
+_SIEVE_WORDS = 2**20
+
 _BYTES_PER_FIELD = 8
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -36,8 +39,27 @@ def broadcast_if_small(entries: DataFrame) -> DataFrame:
     Spark takes what was derived from a large table to be large, and finds out otherwise only after it has shuffled both
     sides of the join. Entries beyond the threshold are returned as they are, and joined by a shuffle.
     """
-    size = entries.agg(_total_bytes(entries)).first()[0]
-    return F.broadcast(entries) if _fits_broadcast(entries.sparkSession, size) else entries
+    return F.broadcast(entries) if is_small(entries) else entries
+
+
+def is_small(entries: DataFrame) -> bool:
+    """Whether pinned `entries` measure within the session's threshold for broadcasts."""
+    return _fits_broadcast(entries.sparkSession, entries.agg(_total_bytes(entries)).first()[0])
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows`, without shuffling them, into those that may equal a row of `keys` and those that surely do not.
+
+    Each key sets one bit in a sieve of bounded size, which is broadcast. The more keys there are, the more rows meet
+    such a bit by chance, so the first part still needs an exact step. Each part reads `rows` on its own.
+    """
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))
+    word = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    sieve = pin(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    may_match = F.zeroifnull(F.col("_bits").bitwiseAND(bit)) != 0
+    return marked.where(may_match).select(*rows.columns), marked.where(~may_match).select(*rows.columns)
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, key: str, stretch: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.frames import stack
-from tillstar.operators.joins import broadcast_if_small
+from tillstar.operators.joins import is_small, sift
 from tillstar.scratch import pin
 
 
@@ -35,19 +35,23 @@ def find_changes(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     """
     values = [name for name in incoming.columns if name not in keys]
     can_match = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    is_change = ["incoming_rows > 1", "stored_rows = 0", *(f"{name}_varies" for name in values)]
 
-    both = stack([stored.select(*incoming.columns), incoming.withColumn("is_incoming", F.lit(True))])
+    # The values are compared as one struct, in which null equals null, so the shuffle has no aggregates per column.
+    both = stack(
+        [stored.select(*keys, F.struct(*values).alias("_old")), incoming.select(*keys, F.struct(*values).alias("_new"))]
+    )
     compared = (
         both.where(can_match)
         .groupBy(*keys)
         .agg(
-            F.expr("count(is_incoming) AS incoming_rows"),
-            F.expr("count(*) - count(is_incoming) AS stored_rows"),
-            *(F.expr(f"max(if(is_incoming, {name}, NULL)) AS {name}") for name in values),
-            *(F.expr(f"{_varies(name)} AS {name}_varies") for name in values),
+            F.count("_new").alias("incoming_rows"),
+            F.count("_old").alias("stored_rows"),
+            F.max("_new").alias("_new"),
+            F.min("_old").alias("_least"),
+            F.max("_old").alias("_greatest"),
         )
-        .where(f"incoming_rows > 0 AND ({' OR '.join(is_change)})")
+        .where("incoming_rows > 0 AND (incoming_rows > 1 OR stored_rows = 0 OR _new != _least OR _new != _greatest)")
+        .withColumns({name: F.col("_new")[name] for name in values})
         .select(*incoming.columns, "incoming_rows", "stored_rows")
     )
     changes = pin(stack([compared, incoming.where(~can_match).withColumn("stored_rows", F.lit(0))]))
@@ -69,13 +73,12 @@ def inserts(changes: DataFrame) -> DataFrame:
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows with the updates made and the inserts added. `stored` need only hold the rows to be updated."""
-    overwriting = broadcast_if_small(updates(changes))
+    overwriting, untouched = updates(changes), stored.limit(0)
+    if is_small(overwriting):
+        overwriting = F.broadcast(overwriting)
+    else:
+        stored, untouched = sift(stored, overwriting.select(*keys))
     values = [name for name in overwriting.columns if name not in keys]
     matched = stored.join(overwriting.select(*keys, F.struct(*values).alias("_new")), list(keys), "left")
     updated = matched.withColumns({name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in values})
-    return stack([updated.select(*stored.columns), inserts(changes)])
-
-
-def _varies(name: str) -> str:
-    """SQL for whether a group has several values in a column, null counting as one."""
-    return f"(min({name}) < max({name}) OR count({name}) NOT IN (0, count(*)))"
+    return stack([updated.select(*stored.columns), untouched, inserts(changes)])

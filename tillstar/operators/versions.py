@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.frames import stack
 from tillstar.functions.sales import category_code, revenue_per_unit
+from tillstar.operators.joins import sift
 from tillstar.operators.ordering import first_per_group
 from tillstar.schema import SILVER
 
 
-def latest_versions(landed: DataFrame) -> DataFrame:
-    """One row per transaction: that of its highest load. Copies are dropped before the shuffle."""
-    return first_per_group(landed, ["transaction_id"], [F.desc("load_id")], 1, "_version").drop("_version")
+def latest_versions(landed: DataFrame, by_transaction: bool = True) -> DataFrame:
+    """One row per transaction: that of its highest load. Copies are dropped before the shuffle.
+
+    The result is partitioned `by_transaction`, which a join on the id reuses. A caller without such a join can waive
+    that. The ids are then counted first, and only the sales that may have landed more than once are shuffled whole.
+    """
+    if by_transaction:
+        return first_per_group(landed, ["transaction_id"], [F.desc("load_id")], 1, "_version").drop("_version")
+    repeated, single = sift(landed, landed.groupBy("transaction_id").count().where("count > 1").drop("count"))
+    return stack([single, latest_versions(repeated)])
 
 
 def earliest_versions(landed: DataFrame) -> DataFrame:
@@ -26,9 +35,9 @@ def with_silver_columns(sales: DataFrame) -> DataFrame:
     return sales.withColumns(derived).select(*SILVER.schema.names)
 
 
-def to_silver(landed: DataFrame) -> DataFrame:
+def to_silver(landed: DataFrame, by_transaction: bool = True) -> DataFrame:
     """The latest version of each landed sale, in the shape of silver."""
-    return with_silver_columns(latest_versions(landed))
+    return with_silver_columns(latest_versions(landed, by_transaction))
 
 
 def with_stored_version(incoming: DataFrame, stored: DataFrame, key: str = "transaction_id") -> DataFrame:

@@ -22,6 +22,7 @@ from tillstar.schema import (
     FACT_KEYS,
     MEASURES,
     SALE,
+    SHARED_DIMENSIONS,
     STAR_TABLES,
     TRANSACTION,
     Table,
@@ -29,6 +30,7 @@ from tillstar.schema import (
 )
 from tillstar.scratch import pin_as_table
 from tillstar.sources.inputs import Inputs
+from tillstar.sources.layout import COMPRESSION
 from tillstar.sources.warehouse import Draft, Release, Warehouse, open_warehouse
 
 HELD_BACK = Table("held_back_sales", columns(*(SALE[name] for name in BUSINESS_KEYS), *FACT.schema))
@@ -41,23 +43,33 @@ def fact_values(release: Release, sales: DataFrame) -> list[Column | str]:
     return [*MEASURES, *(derived.get(name, name) for name in details)]
 
 
-def stage_fact_merge(draft: Draft, keyed: DataFrame) -> None:
+def stage_fact_merge(draft: Draft, keyed: DataFrame, has_all_members: bool = False) -> None:
     """Upsert sales that carry their business and surrogate keys into the draft's fact table, on all four keys.
 
     Only the partitions in which an amount changes are rewritten. A sale that lacks a key could never match again and
     would be inserted anew by every run. It waits in the held-back table instead, until it comes in with all its keys.
+
+    If the star `has_all_members` that the sales name, only a null product, store or vendor leaves a key out. Those
+    sales are then set aside before the lookups, and the others drop each business key once it has been looked up.
     """
-    keyed = pin_as_table(keyed.select(*BUSINESS_KEYS, *FACT_KEYS, *fact_values(draft, keyed)))
-    lacks_key = F.greatest(*(F.isnull(key) for key in FACT_KEYS))
+    keyed = keyed.select(*BUSINESS_KEYS, *FACT_KEYS, *fact_values(draft, keyed))
+    if has_all_members:
+        lacks_key = F.greatest(*(F.isnull(dimension.business_key) for dimension in SHARED_DIMENSIONS))
+        incoming = pin_as_table(keyed.where(~lacks_key).drop(*BUSINESS_KEYS), COMPRESSION)
+    else:
+        lacks_key = F.greatest(*(F.isnull(key) for key in FACT_KEYS))
+        keyed = pin_as_table(keyed, COMPRESSION)
+        incoming = keyed.where(~lacks_key).drop(*BUSINESS_KEYS)
 
     def merge() -> None:
-        incoming = keyed.where(~lacks_key).drop(*BUSINESS_KEYS)
         changes = find_changes(stored_for(draft, FACT, incoming, TRANSACTION.key), incoming, FACT_KEYS)
         draft.rewrite(FACT, updates(changes), lambda stored: apply_changes(stored, changes, FACT_KEYS))
         stage_dates(draft)
 
     def hold_back() -> None:
-        still_waiting = draft.read(HELD_BACK).join(keyed, "transaction_id", "left_anti")
+        # For distinct ids, Spark leaves out the lookups.
+        arrived = keyed.select("transaction_id").distinct()
+        still_waiting = draft.read(HELD_BACK).join(arrived, "transaction_id", "left_anti")
         draft.write(HELD_BACK, stack([still_waiting, keyed.where(lacks_key)]))
 
     side_by_side(draft.spark, merge, hold_back)

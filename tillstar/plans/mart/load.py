@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
+from tillstar.operators.ordering import first_per_group
 from tillstar.operators.star import readable_fact, with_keys, with_members
 from tillstar.operators.versions import replaced_versions, to_silver, with_silver_columns
 from tillstar.parallel import side_by_side
@@ -32,9 +33,11 @@ from tillstar.schema import (
     FACT_KEYS,
     MEASURES,
     PRODUCT,
+    SHARED_DIMENSIONS,
     SILVER,
     SOURCE,
     STAR_TABLES,
+    TRANSACTION,
     VENDOR,
     WATERMARK,
     Table,
@@ -43,6 +46,7 @@ from tillstar.scratch import pin_as_table, work_folder
 from tillstar.sources.bronze import Bronze
 from tillstar.sources.files import ConcurrentLoadError
 from tillstar.sources.inputs import Inputs, LiveTables, input_path, read_input
+from tillstar.sources.layout import COMPRESSION
 from tillstar.sources.warehouse import BLOCK_ROWS_NOTE, Draft, Release, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -197,7 +201,7 @@ def _load_incremental(source: DataFrame, bronze: Bronze, draft: Draft, on_step:
     # only the id of a replaced version matters.
     compared = with_known_transactions(compare_with_silver(draft, landed), draft, landed)
     replaced = F.when(F.isnotnull("replaced"), F.struct("transaction_id"))
-    sales = pin_as_table(compared.withColumns({"is_change": is_real_change(), "replaced": replaced}))
+    sales = pin_as_table(compared.withColumns({"is_change": is_real_change(), "replaced": replaced}), COMPRESSION)
     changes, earlier = sales.where("is_change"), draft.read(SILVER) if draft.has(SILVER) else None
     keyed, _ = side_by_side(
         draft.spark,
@@ -207,7 +211,7 @@ def _load_incremental(source: DataFrame, bronze: Bronze, draft: Draft, on_step:
     draft.publish()
     on_step(Step.MEMBERS_WRITTEN)
 
-    stage_fact_merge(draft, keyed)
+    stage_fact_merge(draft, keyed, has_all_members=True)
     _finish(draft, new_mark, last_load, on_step)
 
 
@@ -250,16 +254,21 @@ def wide_star_upkeep(spark: SparkSession, inputs: Inputs, work_dir: str | None =
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=[*STAR_TABLES, WATERMARK])
     stored = {name for table in STAR_TABLES for name in warehouse.release().columns(table)}
     attributes = (*PRODUCT.optional, *VENDOR.optional)
-    for added, widen in ((attributes, widen_dimensions), (FACT_DETAILS, widen_fact)):
-        if not stored.issuperset(added):
-            widen(warehouse, current_sales(spark, inputs))
+    if not stored.issuperset(attributes):
+        widen_dimensions(warehouse, current_sales(spark, inputs, by_transaction=False))
+    if not stored.issuperset(FACT_DETAILS):
+        widen_fact(warehouse, current_sales(spark, inputs))
     _load_night(spark, inputs, work_dir)
 
-    # The fact table also holds repeats, and rows from before a correction of their keys.
+    # The fact table also holds repeats, which the load has made equal, and rows from before a correction of their keys.
+    # One shuffle of it by its keys drops both kinds, and brings each remaining row its transaction id.
     dimensions = named_dimensions(warehouse)
-    current_keys = with_keys(warehouse.table(SILVER).select(*BUSINESS_KEYS), dimensions)
-    fact = warehouse.table(FACT).distinct().join(current_keys, list(FACT_KEYS), "left_semi")
-    star = lookup(with_members(fact, dimensions), warehouse.table(DIM_DATE), DATE_KEY)
+    shared = {dimension: dimensions[dimension] for dimension in SHARED_DIMENSIONS}
+    current_keys = with_keys(warehouse.table(SILVER).select(*BUSINESS_KEYS), shared)
+    current_keys = with_keys(current_keys, {TRANSACTION: dimensions[TRANSACTION]})
+    fact = first_per_group(warehouse.table(FACT), FACT_KEYS, MEASURES, 1, "_repeat")
+    fact = fact.join(current_keys.select(*FACT_KEYS, "transaction_id"), list(FACT_KEYS))
+    star = lookup(with_members(fact, shared), warehouse.table(DIM_DATE), DATE_KEY)
     details = (name for name in FACT_DETAILS if name != DATE_KEY)
     return star.select(*BUSINESS_KEYS, *MEASURES, *details, DATE_KEY, "calendar_date", *attributes)
 

@@ -16,11 +16,14 @@ from tillstar.sources.warehouse import Draft, Release
 _STRETCHES = {"transaction_id": f"{ID_NUMBER} div {2**16}", TRANSACTION.key: f"{TRANSACTION.key} div {2**16}"}
 
 
-def current_sales(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each sale at its latest: stored silver if the inputs have it, as a mart's do, or else derived from bronze."""
+def current_sales(spark: SparkSession, inputs: Inputs, by_transaction: bool = True) -> DataFrame:
+    """Each sale at its latest: stored silver if the inputs have it, as a mart's do, or else derived from bronze.
+
+    For `by_transaction`, see `latest_versions`.
+    """
     if has_input(spark, inputs, SILVER):
         return read_input(spark, inputs, SILVER)
-    return to_silver(read_input(spark, inputs, BRONZE))
+    return to_silver(read_input(spark, inputs, BRONZE), by_transaction)
 
 
 def stored_for(release: Release, table: Table, batch: DataFrame, key: str = "transaction_id") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.operators.bundles import rebalanced
 from tillstar.schema import Layout
 
 # What Spark calls the folder of a null partition value.
@@ -21,6 +22,9 @@ MAX_APPENDED_FOLDERS = 512
 # About so many rows make a block, and so are rewritten for one correction.
 BLOCK_ROWS = 2**20
 
+# For tables that grow with the sales, and for working copies of them.
+COMPRESSION = "zstd"
+
 _QUANTILES = 64
 # A gap between quantiles is a jump if it is so many times as wide as three quarters of them.
 _JUMP = 4
@@ -95,10 +99,10 @@ def partitions_of(rows: DataFrame, layout: Layout) -> set[Partition]:
 
 
 def write_laid_out(rows: DataFrame, layout: Layout, path: str) -> None:
-    """Write each partition as few files. Unlike a repartition, the rebalance hint also splits a hot partition."""
+    """Write each partition as few files. Unlike a repartition, a rebalance also splits a hot partition."""
     levels = {level: F.expr(expression) for level, expression in layout.partition_by.items()}
     if levels:
-        rows = rows.withColumns(levels).hint("rebalance", *levels)
+        rows = rebalanced(rows.withColumns(levels), list(levels))
     if layout.sort_by:
         rows = rows.sortWithinPartitions(*levels, *layout.sort_by)
-    rows.write.partitionBy(*levels).parquet(path)
+    rows.write.partitionBy(*levels).parquet(path, compression=COMPRESSION)
