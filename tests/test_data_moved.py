@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, frame, landing, sale, tuples, txn, w
 from tillstar.operators import bundles, joins
 from tillstar.operators.merge import find_changes, upsert
 from tillstar.operators.versions import latest_versions
-from tillstar.plans import mart
+from tillstar.plans import gold, mart
 from tillstar.schema import BRONZE
 
 SALES = 20_000
@@ -69,6 +69,10 @@ def test_keeping_a_wide_star_moves_few_bytes_per_sale(spark, history_dir, bytes_
     assert 0 < bytes_moved(lambda: mart.wide_star_upkeep(spark, history_dir).toArrow()) / SALES < 400
 
 
+def test_a_rebuild_moves_few_bytes_per_sale(spark, history_dir, bytes_moved):
+    assert 0 < bytes_moved(lambda: gold.gold_rebuild_from_silver(spark, history_dir).toArrow()) / SALES < 170
+
+
 def test_bundles_keep_every_row_and_type(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(bundles, "_HELD_BYTES", 1000)

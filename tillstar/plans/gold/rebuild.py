@@ -12,9 +12,10 @@ from tillstar.plans.gold.fact_loads import HELD_BACK, fact_values
 from tillstar.plans.gold.star_loads import stage_members
 from tillstar.plans.reports.stores import units_report
 from tillstar.plans.versioned import current_sales
-from tillstar.schema import DIMENSION_TABLES, FACT, FACT_KEYS, SILVER, TRANSACTION, Table
+from tillstar.schema import BUSINESS_KEYS, DIMENSION_TABLES, FACT, FACT_KEYS, SILVER, TRANSACTION, Table
 from tillstar.scratch import pin_as_table
 from tillstar.sources.inputs import Inputs
+from tillstar.sources.layout import COMPRESSION
 from tillstar.sources.warehouse import Draft, Warehouse, open_warehouse
 
 STORE_YEAR_UNITS = Table("units_by_store_year")
@@ -22,8 +23,12 @@ STORE_YEAR_UNITS = Table("units_by_store_year")
 
 def stage_star(draft: Draft) -> None:
     """Upsert the dimensions from the draft's silver, and replace the fact table by one row for each of its sales."""
-    sales = with_keys(draft.read(SILVER), dimensions_of(draft, [TRANSACTION]))
-    keyed = stage_members(draft, pin_as_table(sales) if draft.has(TRANSACTION.table) else sales)
+    sales = draft.read(SILVER)
+    facts = sales.select(*BUSINESS_KEYS, *fact_values(draft, sales), "load_id")
+    facts = with_keys(facts, dimensions_of(draft, [TRANSACTION]))
+    if draft.has(TRANSACTION.table):
+        facts = pin_as_table(facts, COMPRESSION)
+    keyed = stage_members(draft, sales, facts=facts)
     draft.write(FACT, keyed.select(*FACT_KEYS, *fact_values(draft, keyed)))
     draft.forget(HELD_BACK)
     stage_dates(draft)
@@ -50,6 +55,6 @@ def gold_rebuild_from_silver(spark: SparkSession, inputs: Inputs, work_dir: str
     """
     warehouse = open_warehouse(spark, work_dir, inputs, adopting=DIMENSION_TABLES)
     if not warehouse.release().has(SILVER):
-        warehouse.save(SILVER, pin_as_table(current_sales(spark, inputs)))
+        warehouse.save(SILVER, current_sales(spark, inputs, by_transaction=False))
     rebuild_gold(warehouse)
     return readable_fact(warehouse.table(FACT), named_dimensions(warehouse), "product_category_code", "store_name")

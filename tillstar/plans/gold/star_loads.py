@@ -46,13 +46,22 @@ def with_known_transactions(sales: DataFrame, release: Release, landed: DataFram
 
 
 def stage_members(
-    draft: Draft, sales: DataFrame, earlier: DataFrame | None = None, outdated: DataFrame | None = None
+    draft: Draft,
+    sales: DataFrame,
+    earlier: DataFrame | None = None,
+    outdated: DataFrame | None = None,
+    *,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Bring all four dimensions up to date, and return the sales with their four keys and the fact table's values.
 
     `sales` come from `with_known_transactions` and are read several times, so they should be pinned or stored. Unless
     they are all sales, `earlier` holds those stored so far, and `outdated` the ids of the ones that no longer count.
+
+    Stored sales need not go through that join whole. `facts` then holds the same sales with their transaction's key,
+    and with just their business keys, their load and the fact table's values.
     """
+    facts = sales if facts is None else facts
     dimensions = [as_stored(draft, dimension) for dimension in SHARED_DIMENSIONS]
 
     def stage_shared() -> None:
@@ -65,7 +74,7 @@ def stage_members(
         draft.notes[_DESCRIBED] = _described(dimensions)
         _stage_shared_dimensions(draft, dimensions)
 
-    keyed, _ = side_by_side(draft.spark, lambda: _stage_transactions(draft, sales), stage_shared)
+    keyed, _ = side_by_side(draft.spark, lambda: _stage_transactions(draft, facts), stage_shared)
     return with_keys(keyed, dimensions_of(draft, SHARED_DIMENSIONS))
 
 
